@@ -39,6 +39,9 @@ class Dataset:
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
+    def by_name(self, *tables: Table) -> dict[str, DataFrame]:
+        return {table.name: self.read(table) for table in tables}
+
     def stream(self, table: Table) -> DataFrame:
         return stream_parquet(self.spark, self.location(table), table)
 

@@ -6,23 +6,25 @@ import hashlib
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DOCUMENT_ID = "_id"
 _END_MARK = "end of document"
 
 
-def parse_object(text: Column | str) -> Column:
-    """The document as a variant, or null unless it is exactly one well-formed JSON object.
+def with_parsed(rows: DataFrame, text: str = "document", name: str = "parsed") -> DataFrame:
+    """Add the document as a variant, which is null unless the text is exactly one well-formed JSON object.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
-    item of a list, with a mark as the second, makes trailing text an error.
+    item of a list, with a mark as the second, makes trailing text an error. The one-item ``explode``
+    keeps later filters and projections from parsing the text again.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(listed, "$[1]", "string") == _END_MARK
+    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     is_object = F.regexp_like(text, F.lit(r"^\s*\{"))
-    return F.when(is_whole & is_object, F.try_variant_get(listed, "$[0]", "variant"))
+    document = F.when(is_whole & is_object, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, F.explode(F.array(listed))).withColumn(name, document)
 
 
 def field_text(document: Column, name: str) -> Column:

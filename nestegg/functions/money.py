@@ -38,6 +38,11 @@ def is_deposit() -> Column:
     return (side() == "buy") & (F.col("amount") > 0)
 
 
+def on_side(name: str, value: Column) -> Column:
+    """``value`` for a transaction of that side, otherwise null."""
+    return F.when(side() == name, value)
+
+
 def naira_value() -> Column:
     return F.col("amount") * F.col("rate")
 

@@ -14,12 +14,19 @@ def capitalize_words(text: Column) -> Column:
     Spark's ``initcap`` would not start a new word after the apostrophe or the hyphen.
     """
     pieces = F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_GAP), 0)
-    capitalized = F.transform(pieces, lambda piece: F.concat(F.upper(F.left(piece, F.lit(1))), F.substr(piece, F.lit(2))))
-    return F.array_join(capitalized, "")
+    return F.array_join(F.transform(pieces, _upper_first), "")
 
 
-def state_code(state: Column | str = "state") -> Column:
-    return F.upper(F.trim(state))
+def _upper_first(text: Column) -> Column:
+    return F.concat(F.upper(F.left(text, F.lit(1))), F.substr(text, F.lit(2)))
+
+
+def state_code() -> Column:
+    return F.upper(F.trim("state"))
+
+
+def occupation() -> Column:
+    return F.lower(F.trim("occupation"))
 
 
 def clean_user_fields() -> dict[str, Column]:
@@ -27,7 +34,7 @@ def clean_user_fields() -> dict[str, Column]:
     return {
         "first_name": capitalize_words(F.trim("first_name")),
         "last_name": capitalize_words(F.trim("last_name")),
-        "occupation": F.lower(F.trim("occupation")),
+        "occupation": occupation(),
         "state_code": state_code(),
     }
 

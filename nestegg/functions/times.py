@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-MICROS_PER_DAY = 86_400_000_000
 
 # The span of the date dimension, and the end date of dimension rows that are still valid.
 CALENDAR_START = date(2020, 1, 1)
@@ -25,9 +24,13 @@ def now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def from_micros(micros: int | None) -> datetime | None:
+def from_micros(since_epoch: int | None) -> datetime | None:
     """The instant for a collected ``unix_micros``. Collected timestamps would be in the machine's zone."""
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+    return None if since_epoch is None else EPOCH + timedelta(microseconds=since_epoch)
+
+
+def micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
 
 
 def instant(moment: datetime) -> Column:
@@ -52,6 +55,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def slot_of(time: Column | str, length: timedelta) -> Column:
+    """A number shared by exactly the times in one clock interval of that length."""
+    return F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(micros(length)))
+
+
 def in_calendar(date_day: Column) -> Column:
     return date_day.between(day(CALENDAR_START), day(CALENDAR_END))
 

@@ -12,7 +12,6 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._arrays = spark._jvm.java.util.Arrays
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, location: str):
@@ -35,20 +34,8 @@ class Files:
 
     def children(self, folder: str) -> list[str]:
         """Names directly under ``folder``; none if it is missing."""
-        return [status.getPath().getName() for status in self._sorted_listing(folder)]
-
-    def last_child(self, folder: str) -> str | None:
-        """The greatest name directly under ``folder``, without fetching the others."""
-        listing = self._sorted_listing(folder)
-        return listing[len(listing) - 1].getPath().getName() if len(listing) else None
-
-    def _sorted_listing(self, folder: str):
         system, path = self._locate(folder)
-        if not system.exists(path):
-            return []
-        listing = system.listStatus(path)
-        self._arrays.sort(listing)
-        return listing
+        return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
 
     def read_text(self, location: str) -> str:
         system, path = self._locate(location)
@@ -70,13 +57,17 @@ class Files:
         system.mkdirs(path.getParent())
         return not system.exists(path) and system.rename(draft, path)
 
+    def expire_at_exit(self, own_folder: str) -> None:
+        """Have a folder that this application created removed when the application ends."""
+        system, path = self._locate(own_folder)
+        system.deleteOnExit(path)
 
-def input_bytes(rows: DataFrame) -> int:
-    """Stored size of everything that ``rows`` reads. Inputs of unknown size count as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` reads is stored in no more than the session's broadcast limit.
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    Inputs of unknown size are not small, and nothing is when broadcasts are switched off.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+    return stored_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

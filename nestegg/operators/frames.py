@@ -4,21 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Frames = Mapping[str, DataFrame]
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_labelled(column: str, frames: Frames) -> DataFrame:
+    """Like ``stack``, with a first column that names the frame of each row."""
+    return stack(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+
+
 def named(**columns: Column) -> list[Column]:
     """The expressions under the given names, for ``select``, ``groupBy`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence]) -> DataFrame:
     """A handful of report or seed rows as a DataFrame, without starting Python workers."""
 
@@ -28,8 +41,3 @@ def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence
     records = [record(values) for values in rows or [[None] * len(columns)]]
     frame = spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
     return frame if rows else frame.limit(0)
-
-
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column such that later filters and projections cannot repeat its computation."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -9,7 +9,7 @@ from operator import and_, eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestegg.jvm import broadcast_limit, input_bytes
+from nestegg.jvm import is_small
 from nestegg.session import hot_key_rows, shuffle_partitions
 
 # Any key beyond this many has under a thousandth of the rows, and is left to adaptive execution.
@@ -20,18 +20,18 @@ SAMPLED_PER_HOT_KEY = 32
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], where: Column | None = None) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that has one or a few rows per key.
+def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with one row per key: by broadcast if it is small, else salted."""
+    return left_join(rows, F.broadcast(table), keys) if is_small(table) else salted_join(rows, table, keys)
 
-    If everything that the table reads fits the session's broadcast limit, it is broadcast. Otherwise a
-    sample finds the hot keys of ``rows`` (null may be one); their rows are spread over many tasks by a
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` of any size with few rows per key; ``where`` is a further condition.
+
+    A sample finds the hot keys of ``rows`` (null may be one). Their rows are spread over many tasks by a
     hash of their other columns, and only their table rows are repeated for each of those tasks.
-    ``where`` is a further join condition.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if input_bytes(table) <= broadcast_limit(rows.sparkSession):
-        return left_join(rows, F.broadcast(table), keys, where)
-    hot = _hot_key_hashes(rows, keys)
+    hot = [] if is_small(rows) else _hot_key_hashes(rows, keys)
     if not hot:
         return left_join(rows, table, keys, where)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
@@ -63,7 +63,7 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number that stands for a key of any columns and types, nulls included."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    return F.xxhash64(*keys)
 
 
 def has_key_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:

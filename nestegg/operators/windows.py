@@ -8,15 +8,18 @@ cuts; it affects only the balance, never the result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from nestegg.jvm import is_small
 from nestegg.operators.joins import has_key_hash, key_hash, left_join
-from nestegg.session import hot_key_rows, shuffle_partitions
+from nestegg.session import checkpoint, hot_key_rows, shuffle_partitions
 
 MAX_CUTS = 8_192
 SAMPLED_PER_SLICE = 32
@@ -88,8 +91,8 @@ def _up_to(window: WindowSpec, end: int) -> WindowSpec:
 class OrderedGroups:
     """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), with the large ones cut.
 
-    The cuts come from ``rows``, which are counted and sampled once, and serve any frame derived from
-    them. In a scanned frame, ``order`` must be unique within each group.
+    The cuts come from ``rows``, which are counted and sampled once unless they are small, and serve any
+    frame derived from them. In a scanned frame, ``order`` must be unique within each group.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -97,7 +100,7 @@ class OrderedGroups:
         self._order = list(order)
         self._sort_key = F.struct(*keys, *order)
         sort_columns = rows.select(*keys, *order)
-        cuts = self._sample_cuts(sort_columns)
+        cuts = [] if is_small(rows) else self._sample_cuts(sort_columns)
         self._cut_count = len(cuts)
         if cuts:
             listing = "[" + ",".join(cut.point for cut in cuts) + "]"
@@ -126,8 +129,8 @@ class OrderedGroups:
             .agg(*(function.summary(order).alias(name) for name, function in functions.items()))
         )
         slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        across = (function.across(F.col(name), slices).alias(f"_carried_{name}") for name, function in functions.items())
-        return summaries.select(*self._keys, _SLICE, *across)
+        across = {f"_carried_{name}": function.across(F.col(name), slices) for name, function in functions.items()}
+        return summaries.withColumns(across).drop(*functions)
 
     def _slice_number(self) -> Column:
         """The number of cuts at or before the row, by binary search."""
@@ -147,8 +150,8 @@ class OrderedGroups:
         sample = sort_columns.sample(min(1.0, SAMPLED_PER_SLICE / slice_rows), seed=1)
         rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
         cuts = sample.withColumn("_rank", rank).filter(F.col("_rank") % SAMPLED_PER_SLICE == 0)
-        described = cuts.select(key_hash(self._keys).alias("key"), F.to_json(self._sort_key, _EXACT_TIMES).alias("point"))
-        return described.limit(MAX_CUTS).collect()
+        point = F.to_json(self._sort_key, _EXACT_TIMES)
+        return cuts.select(key_hash(self._keys).alias("key"), point.alias("point")).collect()
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -162,3 +165,17 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ranked = OrderedGroups(present, keys, [value]).scan(counts, _through=running_sum(size), _all=group_sum(size))
     covers_middle = (2 * F.col("_through") >= F.col("_all")) & (2 * (F.col("_through") - size) < F.col("_all"))
     return ranked.filter(covers_middle).select(*keys, value)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``rows`` sorted by ``order``, with a first column that numbers them from 1 without gaps.
+
+    Every partition of a distributed sort numbers its own rows. Only the partitions' sizes are collected,
+    to tell each one where to start.
+    """
+    ordered = checkpoint(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    partition, place = F.shiftright("_place", 33).cast("int"), F.col("_place") % (1 << 33)
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[partition]
+    return ordered.select((start + place).alias(name), *rows.columns)

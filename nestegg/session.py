@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nestegg.jvm import Files, is_small
+
 HOT_KEY_ROWS = "spark.nestegg.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
@@ -21,6 +23,7 @@ REQUIRED_SETTINGS = {
 # Only applied to sessions that the library starts itself.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -49,20 +52,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder name under ``spark.checkpoint.dir``, which every executor can reach."""
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a local session may leave it unset, and then gets a temporary folder."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="nestegg-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = folder or tempfile.mkdtemp(prefix="nestegg-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder name under the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+    """Compute ``rows`` once into a new shared folder, which lasts until the application ends.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the result has
     a true size for join planning, and its readers scan only the columns they need.
@@ -70,4 +78,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
+    Files(spark).expire_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` for more than one reader: materialized, unless they are small and cheaper to compute again."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for when the partitions and the order of their rows must stay as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -13,21 +13,24 @@ class Table:
     """A table's name, column types and key.
 
     ``partitions`` maps each folder-level column to the SQL expression that derives it. It may be one
-    of ``columns``, or exist only in storage.
+    of ``columns``, or exist only in storage. With ``gather``, the rows of a partition are shuffled
+    together before they are written, which pays unless there are only a few partitions.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     partitions: Mapping[str, str] = field(default_factory=dict)
+    gather: bool = True
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly this table's columns, in its order and types."""
-        return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items()))
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """``rows`` with this table's columns, in its order and types, and no others but the ``extra`` ones."""
+        casts = (f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())
+        return rows.selectExpr(*casts, *extra)
 
 
 def _plan_columns(time_type: str) -> dict[str, str]:

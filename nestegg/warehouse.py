@@ -86,6 +86,18 @@ class Snapshot:
         rows = self._reconcile(table, layers, partitions)
         return _without_removed(rows, layers).select(*table.columns)
 
+    def read_newest(self, table: Table, time: str) -> DataFrame:
+        """A part of the table that is sure to hold the greatest value of a time column.
+
+        Nothing hides the last layer, so older rows cannot matter and are skipped before any join.
+        """
+        layers = self.layers(table)
+        rows = self.read(table)
+        if len(layers) < 2:
+            return rows
+        floor = self._scan(table, layers[-1]).agg(F.unix_micros(F.max(time))).first()[0]
+        return rows if floor is None else rows.filter(F.col(time) >= F.timestamp_micros(F.lit(floor)))
+
     def mark(self, name: str):
         """The progress value last committed under ``name``, or None."""
         return self._marks.get(name)
@@ -125,6 +137,10 @@ class Transaction(Snapshot):
             raise ValueError(f"table {table.name} already exists")
         self._set_layers(table, [Layer(self._warehouse.files.qualified(location))])
 
+    def clone(self, original: Table, table: Table) -> None:
+        """Start ``table`` as ``original`` is now, without copying. Columns that the latter lacks are null."""
+        self._set_layers(table, self.layers(original))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._set_layers(table, [self._write(table, table.conform(rows), supersedes=False)])
@@ -141,6 +157,11 @@ class Transaction(Snapshot):
             changes = changes.unionByName(markers, allowMissingColumns=True)
         return self._add_layer(table, changes, supersedes=True)
 
+    def merge(self, table: Table, rows: DataFrame, is_removed: Column) -> Written:
+        """Like ``upsert``, for one frame in which a condition tells the rows to remove from those to store."""
+        flagged = rows.withColumn(REMOVED, F.when(is_removed, True))
+        return self._add_layer(table, table.conform(flagged, REMOVED), supersedes=True)
+
     def compact(self, table: Table) -> None:
         """Rewrite the table as one layer, so that reading it needs no join."""
         if len(self.layers(table)) > 1:
@@ -173,9 +194,9 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, supersedes: bool) -> Layer:
         layer = Layer(f"{table.name}/{uuid.uuid4().hex}", supersedes)
-        if table.partitions:
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
+        if table.partitions and table.gather:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            rows = rows.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
             rows = rows.hint("rebalance", *table.partitions)
         rows.write.partitionBy(*table.partitions).parquet(self._warehouse.resolve(layer.location))
         return layer
@@ -195,7 +216,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.files = Files(spark)
-        self.root = self.files.qualified(root)
+        self.root = self.files.qualified(str(root))
+        self._newest_seen = 0
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self, self._latest()[1])
@@ -211,6 +233,18 @@ class Warehouse:
         yield transaction
         self._commit(start, {"tables": transaction._tables, "marks": transaction._marks})
 
+    def create(self, *tables: Table) -> None:
+        """Declare as empty those of the tables that do not exist."""
+        with self.transaction() as transaction:
+            for table in tables:
+                transaction.create(table)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table in a transaction of its own, and read them back."""
+        with self.transaction() as transaction:
+            transaction.replace(table, rows)
+        return transaction.read(table)
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use. Safe to expire while no job is running."""
         snapshot = self.snapshot()
@@ -229,11 +263,19 @@ class Warehouse:
     def size(self, layer: Layer) -> int:
         return self.files.size(self.resolve(layer.location))
 
+    def _commit_file(self, number: int) -> str:
+        return self.resolve(f"_commits/{number:012d}.json")
+
     def _latest(self) -> tuple[int, dict]:
-        name = self.files.last_child(self.resolve("_commits"))
-        if name is None:
+        """The newest commit. Numbers have no gaps, so it is found in a few probes rather than by a listing."""
+        number, stride = self._newest_seen, 1
+        while stride:
+            found = self.files.exists(self._commit_file(number + stride))
+            number, stride = (number + stride, 2 * stride) if found else (number, stride // 2)
+        self._newest_seen = number
+        if not number:
             return 0, {"tables": {}, "marks": {}}
-        return int(name.removesuffix(".json")), json.loads(self.files.read_text(self.resolve(f"_commits/{name}")))
+        return number, json.loads(self.files.read_text(self._commit_file(number)))
 
     def _commit(self, start: dict, end: dict) -> None:
         """Carry what changed from ``start`` to ``end`` over to the latest commit."""
@@ -249,7 +291,7 @@ class Warehouse:
                 if record[section].get(name) != start[section].get(name):
                     raise ConcurrentWriteError(f"{name} was changed by another run")
                 record[section][name] = value
-            target = self.resolve(f"_commits/{number + 1:012d}.json")
+            target = self._commit_file(number + 1)
             if self.files.publish_text(target, json.dumps(record, indent=1), self.resolve("_drafts")):
                 return
             if not self.files.exists(target):
