@@ -33,11 +33,13 @@ def ready_made_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL that returns the same rows as ``query``, if there is any."""
     file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
-    return _with_fragments(file.read_text("utf-8")) if file.is_file() else None
+    return with_fragments(file.read_text("utf-8")) if file.is_file() else None
 
 
-def _with_fragments(sql: str) -> str:
+def with_fragments(sql: str) -> str:
+    """``sql`` with the shared fragments that it names written out."""
+
     def fragment(mention: re.Match) -> str:
-        return _with_fragments((resources.files("nestegg") / "sql" / f"{mention[1]}.sql").read_text("utf-8"))
+        return with_fragments((resources.files("nestegg") / "sql" / f"{mention[1]}.sql").read_text("utf-8"))
 
     return re.sub(r"\{\{(\w+)\}\}", fragment, sql).strip()

@@ -1 +1,40 @@
 """The learned models, each trained on and applied to a folder's raw tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from nestegg.dataset import LAST_FULL_MONTH, Dataset
+from nestegg.learning import anomalies, cancellation, forecast, lapse, segments
+from nestegg.session import scratch_folder
+from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS
+
+
+def plan_cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan's probability of being cancelled, judged by its terms and first 30 days."""
+    tables = Dataset(spark, folder).read_all(RAW_PLANS, RAW_TRANSACTIONS)
+    scores, _ = cancellation.score_plans(*tables, scratch_folder(spark, "cancellation-model"))
+    return scores
+
+
+def user_lapse_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active saver's probability of making no transaction in the 30 days from the last full month's start."""
+    tables = Dataset(spark, folder).read_all(RAW_TRANSACTIONS, RAW_PLANS)
+    return lapse.score_savers(*tables, LAST_FULL_MONTH, scratch_folder(spark, "lapse-model"))
+
+
+def saver_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The savers in five segments by activity, money moved, withdrawals and use of foreign currency."""
+    data = Dataset(spark, folder)
+    behaviour = segments.saver_behaviour(*data.read_all(RAW_TRANSACTIONS, RAW_PLANS))
+    return segments.segment_savers(data.warehouse(), behaviour)
+
+
+def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Four weeks of daily counts as forecast before the last full month, beside what happened."""
+    return forecast.forecast_volume(Dataset(spark, folder).read(RAW_TRANSACTIONS), LAST_FULL_MONTH)
+
+
+def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """All live transactions, ranked by how unusual they are for their plan, user and day."""
+    return anomalies.rank_transactions(*Dataset(spark, folder).read_all(RAW_TRANSACTIONS, RAW_PLANS))

@@ -9,6 +9,7 @@ from nestegg.functions.money import currency, is_live, side
 from nestegg.functions.text import user_key
 from nestegg.functions.times import OPEN_END, calendar, day
 from nestegg.models.staging import plan_owners, stage_users
+from nestegg.operators.frames import named
 from nestegg.operators.joins import lookup
 from nestegg.tables import Table
 
@@ -97,3 +98,10 @@ def transaction_fact(transactions: DataFrame, user_keys: DataFrame) -> DataFrame
     link, _ = user_keys.columns
     derived = {"currency": currency(), "side": side(), "transaction_date": F.to_date("txn_timestamp")}
     return lookup(transactions.filter(is_live()), user_keys, link).withColumns(derived).select(*FACT.columns)
+
+
+def activity_by_date(dates: DataFrame, fact: DataFrame) -> DataFrame:
+    """The date dimension with each day's fact rows and distinct users, for slicing by weekday, month or year."""
+    counts = named(transactions=F.count("*"), users=F.count_distinct("user_key"))
+    days = fact.groupBy(F.col("transaction_date").alias("date_day")).agg(*counts)
+    return dates.join(days, "date_day", "left").fillna(0, ["transactions", "users"])

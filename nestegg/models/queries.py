@@ -51,6 +51,13 @@ def dim_users(spark: SparkSession, folder: str) -> DataFrame:
     return data.warehouse().replace(marts.DIM_USERS, marts.user_dimension(staging.stage_users(data.read(RAW_USERS))))
 
 
+def dim_date_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The date dimension, with the transactions and users that the fact has on each of its days."""
+    data = Dataset(spark, folder)
+    fact = marts.transaction_fact(data.read(RAW_TRANSACTIONS), marts.keys_by_plan(*data.read_all(RAW_PLANS, RAW_USERS)))
+    return marts.activity_by_date(marts.date_dimension(spark), fact)
+
+
 def fact_savings_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction fact, built in full."""
     data = Dataset(spark, folder)

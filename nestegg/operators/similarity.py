@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestegg.operators.frames import named, stack
+from nestegg.operators.frames import named, present, stack
+from nestegg.operators.graphs import connected_components
 from nestegg.operators.joins import lookup
 from nestegg.session import materialize, shuffle_partitions
 
@@ -66,6 +67,21 @@ def near_equal_pairs(rows: DataFrame) -> DataFrame:
     return pairs.select(*ordered, "distance")
 
 
+def near_equal_groups(rows: DataFrame) -> DataFrame:
+    """The rows that a chain of near-equal texts ties to others, with their group's least id and its size.
+
+    Unlike the pairs, this never has more rows than its input, however common a text is.
+    """
+    spellings = spellings_of(rows)
+    components = connected_components(one_edit_apart(spellings).select("spelling_a", "spelling_b"))
+    labelled = spellings.join(components.toDF("spelling", "group_id"), "spelling", "left")
+    labelled = labelled.withColumn("group_id", F.coalesce("group_id", "spelling"))
+    sizes = labelled.groupBy("group_id").agg(F.sum("size").alias("group_size")).filter(F.col("group_size") > 1)
+    grouped = materialize(lookup(labelled, sizes, "group_id").filter(present("group_size")), "spelling-groups")
+    members = lookup(rows, grouped, "scope", "text").filter(present("group_id"))
+    return members.select("id", "scope", "group_id", "group_size")
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from nestegg.models.monitoring import raw_freshness
 from nestegg.models.repairs import repair_user_keys
 from nestegg.models.staging import stage_users
 from nestegg.plans.build import build_models, run_data_tests
+from nestegg.plans.catch_up import catch_up_models
 from nestegg.quality.expectations import Outcome, Relationship, evaluate, require_passed
 from nestegg.sources import SavingsSources
 from nestegg.sync.control import SyncResult
@@ -23,6 +25,16 @@ from nestegg.warehouse import Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 
+class Refresh(StrEnum):
+    """How a run brings the staged transactions and the fact up to date."""
+
+    INCREMENTAL = "incremental"
+    """Add what is newer than they hold. The cheapest way, but older fact rows drift from the truth."""
+    EXACT = "exact"
+    """Apply everything loaded since the last such run. The result is that of a full refresh."""
+    FULL = "full"
+
+
 @dataclass(frozen=True)
 class NightlyRun:
     """What a run loaded, what the data tests found, and how old each raw table's newest load then was."""
@@ -36,7 +48,7 @@ def run_nightly(
     warehouse: Warehouse,
     sources: SavingsSources,
     run_time: datetime,
-    full_refresh: bool = False,
+    refresh: Refresh = Refresh.INCREMENTAL,
     lookback: timedelta = timedelta(0),
 ) -> NightlyRun:
     """Sync the sources, build the models, test them and check freshness, on a new or an existing warehouse.
@@ -45,7 +57,10 @@ def run_nightly(
     stopped anywhere is simply started again.
     """
     syncs = sync_all(warehouse, sources, run_time, lookback)
-    built = build_models(warehouse, full_refresh=full_refresh)
+    if refresh == Refresh.EXACT:
+        built = catch_up_models(warehouse, run_time)
+    else:
+        built = build_models(warehouse, full_refresh=refresh == Refresh.FULL)
     return NightlyRun(syncs, run_data_tests(built), check_staleness(built, run_time))
 
 

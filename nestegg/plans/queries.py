@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestegg.dataset import SOURCES_READ_AT, Dataset
+from nestegg.dataset import LAST_LOAD_DATE, SOURCES_READ_AT, Dataset
 from nestegg.models.marts import FACT, keys_by_plan, transaction_fact
-from nestegg.plans import build, nightly
+from nestegg.plans import build, catch_up, nightly
 from nestegg.quality.expectations import outcome_rows
 from nestegg.sync.relational import savings_tables, sync_tables
 from nestegg.sync.users import sync_users
@@ -41,7 +42,7 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after a run that syncs the sources and rebuilds every model."""
     data = Dataset(spark, folder)
     warehouse = data.warehouse(*RAW_TABLES, CONTROL)
-    nightly.run_nightly(warehouse, data.sources(), SOURCES_READ_AT, full_refresh=True)
+    nightly.run_nightly(warehouse, data.sources(), SOURCES_READ_AT, nightly.Refresh.FULL)
     return warehouse.read(FACT)
 
 
@@ -54,6 +55,15 @@ def end_to_end_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(FACT)
 
 
+def end_to_end_exact_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after a nightly run that writes only what changed, yet ends where a full refresh would."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse(*RAW_TABLES, CONTROL)
+    catch_up.catch_up_models(warehouse, datetime.combine(LAST_LOAD_DATE, time.max))
+    nightly.run_nightly(warehouse, data.sources(), SOURCES_READ_AT, nightly.Refresh.EXACT)
+    return warehouse.read(FACT)
+
+
 def fact_user_key_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows whose user key had to be repaired after a sync of users and plans."""
     data = Dataset(spark, folder)

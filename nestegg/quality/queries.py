@@ -115,6 +115,11 @@ def similar_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return suspects.similar_users(Dataset(spark, folder).read(RAW_USERS))
 
 
+def similar_user_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The same suspects as one row per user, grouped into cases."""
+    return suspects.similar_groups(Dataset(spark, folder).read(RAW_USERS))
+
+
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable, weighted sample of 25 transactions from every month and currency."""
     return audit.stratified_sample(Dataset(spark, folder).read(RAW_TRANSACTIONS))

@@ -14,7 +14,7 @@ from nestegg.functions.text import state_code
 from nestegg.functions.times import micros, micros_between
 from nestegg.operators.frames import named, present
 from nestegg.operators.joins import lookup
-from nestegg.operators.similarity import near_equal_pairs
+from nestegg.operators.similarity import near_equal_groups, near_equal_pairs
 from nestegg.operators.windows import OrderedGroups, lower_median, previous
 from nestegg.session import reusable
 
@@ -52,10 +52,10 @@ def repeated_payments(transactions: DataFrame, within: timedelta = timedelta(sec
     return followed.filter(F.col("gap_micros") <= micros(within))
 
 
-def with_median_rate(rows: DataFrame) -> DataFrame:
-    """Add the exact lower ``median_rate`` of the rows with the same ``currency`` and ``transaction_date``."""
+def with_median_rate(rows: DataFrame, booked: DataFrame) -> DataFrame:
+    """Add the exact lower ``median_rate`` that was ``booked`` in the row's ``currency`` on its ``transaction_date``."""
     keys = ["currency", "transaction_date"]
-    medians = lower_median(rows, keys, "rate").withColumnRenamed("rate", "median_rate")
+    medians = lower_median(booked, keys, "rate").withColumnRenamed("rate", "median_rate")
     return lookup(rows, reusable(medians, "median-rates"), *keys)
 
 
@@ -64,7 +64,8 @@ def outlying_rates(transactions: DataFrame, tolerance: Decimal = Decimal("0.1"))
     booked = transactions.filter(is_live() & present("rate", "txn_timestamp") & currency().isin(*CURRENCIES)).select(
         "txn_id", *named(currency=currency(), transaction_date=F.to_date("txn_timestamp")), "rate"
     )
-    return with_median_rate(booked).filter(F.abs(F.col("rate") - F.col("median_rate")) > F.abs("median_rate") * tolerance)
+    gap = F.abs(F.col("rate") - F.col("median_rate"))
+    return with_median_rate(booked, booked).filter(gap > F.abs("median_rate") * tolerance)
 
 
 def similar_users(users: DataFrame) -> DataFrame:
@@ -72,6 +73,11 @@ def similar_users(users: DataFrame) -> DataFrame:
     return near_equal_pairs(_full_names(users)).toDF("uid_a", "uid_b", "state_code", "distance")
 
 
+def similar_groups(users: DataFrame) -> DataFrame:
+    """The users that such pairs tie together, as one case to review per group."""
+    return near_equal_groups(_full_names(users)).toDF("uid", "state_code", "group_id", "group_size")
+
+
 def _full_names(users: DataFrame) -> DataFrame:
     first, last = F.trim("first_name"), F.trim("last_name")
     complete = users.filter((first != "") & (last != "") & (state_code() != ""))
