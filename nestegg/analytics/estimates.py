@@ -37,7 +37,8 @@ def daily_user_sketches(transactions: DataFrame, plans: DataFrame) -> DataFrame:
 
 def users_by_period(sketches: DataFrame) -> DataFrame:
     """Transactions and estimated distinct users of every month, quarter and year, from daily sketches alone."""
-    periods = (F.struct(*named(period_type=F.lit(kind), period_start=F.trunc("date_day", kind))) for kind in PERIOD_TYPES)
+    starts = {kind: F.trunc("date_day", kind) for kind in PERIOD_TYPES}
+    periods = (F.struct(*named(period_type=F.lit(kind), period_start=start)) for kind, start in starts.items())
     users = F.hll_sketch_estimate(F.hll_union_agg("users"))
     return (
         sketches.select("*", F.inline(F.array(*periods)))

@@ -76,7 +76,8 @@ def retention(transactions: DataFrame, plans: DataFrame) -> DataFrame:
     # From here on there is one row, with one map entry, for at most each month of the calendar.
     by_month = F.map_from_entries(F.collect_list(F.struct(months_apart("cohort_month", "month"), "count")))
     cohorts = counts.groupBy("cohort_month").agg(*named(by_month=by_month, last_month=F.max("month")))
-    followed = cohorts.withColumn("months", months_apart("cohort_month", F.max("last_month").over(Window.partitionBy())))
+    last_of_all = F.max("last_month").over(Window.partitionBy())
+    followed = cohorts.withColumn("months", months_apart("cohort_month", last_of_all))
     grid = followed.withColumn("months_since", F.explode(F.sequence(F.lit(0), "months")))
     size, active = F.col("by_month")[0], or_zero(F.try_element_at("by_month", F.col("months_since")))
     figures = named(cohort_size=size, active_users=active, retention=active / size)
@@ -87,7 +88,8 @@ def funnel(users: DataFrame, plans: DataFrame, transactions: DataFrame) -> DataF
     """By month of first load, how many users opened a plan, paid into one, and completed one they paid into."""
     funded = transactions.filter(is_live() & is_deposit()).groupBy("plan_id").agg(F.lit(True).alias("is_funded"))
     step = F.when(F.col("is_funded").isNull(), 1).when(F.lower("status") == "completed", 3).otherwise(2)
-    furthest = plan_owners(plans, "status").join(funded, "plan_id", "left").groupBy("user_id").agg(F.max(step).alias("step"))
+    opened = plan_owners(plans, "status").join(funded, "plan_id", "left")
+    furthest = opened.groupBy("user_id").agg(F.max(step).alias("step"))
     arrivals = users.select(*named(user_id=F.col("uid"), first_seen_month=month_of("extracted_at")))
     steps = enumerate(["with_plan", "with_funded_plan", "with_completed_plan"], start=1)
     return (

@@ -47,24 +47,20 @@ def progress(plans: DataFrame, transactions: DataFrame) -> DataFrame:
     """How much each live plan has saved towards its target, and when it first got there.
 
     The target is entered as a debt before the plan's first transaction. It is reached when the balance
-    is no longer negative, so transactions and plans need no join.
+    is no longer negative, so transactions and plans need no join. Within one moment the withdrawals
+    come first, so the balance cannot touch the target there without ending on it.
     """
-    time, target = F.col("txn_timestamp"), F.col("target_amount")
-    debts = plans.filter(is_live()).select(
-        "plan_id", *named(is_plan=F.lit(True), target_amount=F.col("amount"), step=-F.col("amount"))
-    )
+    time, value, target = F.col("txn_timestamp"), F.col("value"), F.col("target_amount")
+    debts = plans.filter(is_live()).select("plan_id", F.col("amount").alias("target_amount"))
     payments = transactions.filter(is_live() & present("plan_id")).select(
-        "plan_id", time, *named(saved_value=signed_value(), step=F.when(time.isNotNull(), signed_value()))
-    )
-    plan_facts = named(is_plan=F.max("is_plan"), target_amount=F.max(target), saved_value=total("saved_value"))
-    moments = (
-        stack([debts, payments])
-        .groupBy("plan_id", time)
-        .agg(*plan_facts, *named(transactions=F.count("saved_value"), step=total("step")))
+        "plan_id", time, *named(value=signed_value(), tie_break=F.hash("txn_id"))
     )
-    balances = OrderedGroups(payments, ["plan_id"], ["txn_timestamp"]).scan(moments, balance=running_sum(F.col("step")))
+    step = F.coalesce(-target, F.when(time.isNotNull(), value), F.lit(0))
+    by_plan = OrderedGroups(payments, ["plan_id"], ["txn_timestamp", "value", "tie_break"])
+    balances = by_plan.scan(stack([debts, payments]), balance=running_sum(step))
     summed = balances.groupBy("plan_id").agg(
-        *plan_facts, *named(transactions=F.sum("transactions"), reached_at=F.min(F.when(F.col("balance") >= 0, time)))
+        *named(is_plan=F.bool_or(value.isNull()), target_amount=F.max(target), transactions=F.count(value)),
+        *named(saved_value=total(value), reached_at=F.min(F.when(F.col("balance") >= 0, time))),
     )
     return summed.filter("is_plan").select(
         "plan_id",

@@ -55,7 +55,8 @@ def monthly_statements(transactions: DataFrame, plans: DataFrame, first_month: d
     def if_active(name: str) -> Column:
         return F.when(F.col("month") == F.col("active_month"), F.col(name)).otherwise(0)
 
-    months = balances.withColumn("month", F.explode(F.sequence("active_month", "holds_through", F.expr("interval 1 month"))))
+    held_months = F.sequence("active_month", "holds_through", F.expr("interval 1 month"))
+    months = balances.withColumn("month", F.explode(held_months))
     bought, sold = if_active("bought"), if_active("sold")
     lines = {"bought": bought, "sold": sold, "opening_balance": F.col("closing_balance") - bought + sold}
     return STATEMENTS.conform(months.filter(F.col("month") >= first).withColumns(lines))

@@ -10,42 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DOCUMENT_ID = "_id"
-_END_MARK = "end of document"
+# The type that takes any document, as a map from its top-level fields to their JSON values.
+ANY_OBJECT = "map<string, variant>"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-def with_parsed(rows: DataFrame, text: str = "document", name: str = "parsed") -> DataFrame:
-    """Add the document as a variant, which is null unless the text is exactly one well-formed JSON object.
-
-    Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
-    item of a list, with a mark as the second, makes trailing text an error. The one-item ``explode``
-    keeps later filters and projections from parsing the text again.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    is_object = F.regexp_like(text, F.lit(r"^\s*\{"))
-    document = F.when(is_whole & is_object, F.try_variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, F.explode(F.array(listed))).withColumn(name, document)
-
-
-def field_text(document: Column, name: str) -> Column:
-    """A string field's content, another type's JSON text, or null if the field is missing or null."""
-    return F.try_variant_get(document, f"$.{name}", "string")
 
+def with_parsed(rows: DataFrame, schema: str) -> DataFrame:
+    """Add ``document`` as a ``parsed`` value of that type; null unless it is exactly one well-formed JSON object.
 
-def string_field(document: Column, name: str) -> Column:
-    """The field's content if it is a JSON string, else null."""
-    return string_value(F.try_variant_get(document, f"$.{name}", "variant"))
+    Spark's parser stops after the first value and ignores what follows. Inside an envelope that must be
+    read to its end, trailing text becomes an error. The one-item ``explode`` keeps later filters and
+    projections from parsing the text again.
+    """
+    wrapped = F.concat(F.lit('{"items":['), "document", F.lit('],"ended":true}'))
+    envelope = F.from_json(wrapped, f"items array<{schema}>, ended boolean, error string", _STRICT)
+    is_whole = F.expr("parsed.ended AND parsed.error IS NULL AND size(parsed.items) = 1")
+    content = F.when(is_whole, F.get("parsed.items", 0))
+    return rows.withColumn("parsed", F.explode(F.array(envelope))).withColumn("parsed", content)
 
 
 def string_value(value: Column) -> Column:
+    """The content of a variant that is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def top_level_fields(document: Column) -> Column:
-    """The document as a map from field name to variant value."""
-    return document.cast("map<string, variant>")
-
-
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, object and array."""
     schema = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))

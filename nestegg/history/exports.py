@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nestegg.functions.documents import DOCUMENT_ID, fingerprint, json_type, string_value, top_level_fields, with_parsed
+from nestegg.functions.documents import ANY_OBJECT, DOCUMENT_ID, fingerprint, json_type, string_value, with_parsed
 from nestegg.operators.changes import latest_per_key
 from nestegg.operators.frames import named, present
 from nestegg.operators.joins import lookup
@@ -73,10 +73,7 @@ def field_changes(snapshots: DataFrame) -> DataFrame:
     """The top-level fields that were added, removed or changed since each user's previous appearance."""
     pairs = appearances(snapshots, "document").withColumn("earlier", F.lag("document").over(in_export_order()))
     rewritten = pairs.filter(F.col("document") != F.col("earlier")).select(
-        "uid",
-        "exported_at",
-        top_level_fields(F.parse_json("earlier")).alias("old"),
-        top_level_fields(F.parse_json("document")).alias("new"),
+        "uid", "exported_at", *named(old=F.from_json("earlier", ANY_OBJECT), new=F.from_json("document", ANY_OBJECT))
     )
     field = F.col("field")
     old, new = F.try_element_at("old", field), F.try_element_at("new", field)
@@ -93,8 +90,8 @@ def field_changes(snapshots: DataFrame) -> DataFrame:
 
 def schema_drift(snapshots: DataFrame) -> DataFrame:
     """How many of each export's objects have each top-level field with each JSON type, and which are new."""
-    objects = with_parsed(snapshots.distinct()).filter(present("parsed"))
-    fields = objects.select("exported_at", F.posexplode_outer(top_level_fields(F.col("parsed"))))
+    objects = with_parsed(snapshots.distinct(), ANY_OBJECT).filter(present("parsed"))
+    fields = objects.select("exported_at", F.posexplode_outer("parsed"))
     # Every object has exactly one first row here, an empty one too, which saves a second pass to count them.
     is_first = F.coalesce("pos", F.lit(0)) == 0
     grouped = fields.groupBy("exported_at", *named(field=F.col("key"), json_type=json_type(F.col("value"))))

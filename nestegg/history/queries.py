@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from nestegg.dataset import Dataset
 from nestegg.history import exports, feeds, users
 from nestegg.operators.frames import stack
-from nestegg.tables import PLAN_CHANGES, RAW_PLANS, RAW_TRANSACTIONS, TRANSACTION_CHANGES, USER_DOCUMENTS, USER_SNAPSHOTS
+from nestegg.tables import (
+    PLAN_CHANGES,
+    RAW_PLANS,
+    RAW_TRANSACTIONS,
+    TRANSACTION_CHANGES,
+    USER_DOCUMENTS,
+    USER_SNAPSHOTS,
+)
 
 
 def dim_users_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +33,8 @@ def dim_plans_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_point_in_time_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction with its user's occupation and state as they were known at the time."""
-    return users.users_at_transaction_time(*Dataset(spark, folder).read_all(RAW_TRANSACTIONS, RAW_PLANS, USER_SNAPSHOTS))
+    tables = Dataset(spark, folder).read_all(RAW_TRANSACTIONS, RAW_PLANS, USER_SNAPSHOTS)
+    return users.users_at_transaction_time(*tables)
 
 
 def user_field_changes(spark: SparkSession, folder: str) -> DataFrame:

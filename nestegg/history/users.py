@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestegg.functions.text import clean_user_fields, occupation, state_code, user_key
 from nestegg.functions.money import is_live
+from nestegg.functions.text import clean_user_fields, occupation, state_code, user_key
 from nestegg.functions.times import OPEN_END, day
 from nestegg.history.exports import appearances, in_export_order
 from nestegg.models.marts import DIM_USERS
@@ -104,5 +104,5 @@ def identities(documents: DataFrame) -> DataFrame:
     components = connected_components(anchored).withColumnRenamed("node", "uid")
     members = uids.join(components, "uid", "left").withColumn("identity_id", F.coalesce("component", "uid"))
     members = materialize(members, "identities")
-    sizes = members.groupBy("identity_id").agg(*named(identity_uids=F.count("*"), identity_documents=F.sum("documents")))
-    return lookup(members.select("uid", "identity_id"), sizes, "identity_id")
+    sizes = named(identity_uids=F.count("*"), identity_documents=F.sum("documents"))
+    return lookup(members.select("uid", "identity_id"), members.groupBy("identity_id").agg(*sizes), "identity_id")

@@ -62,12 +62,19 @@ class Files:
         system, path = self._locate(own_folder)
         system.deleteOnExit(path)
 
+    def expire_now(self, own_folder: str) -> None:
+        """Remove a folder early that was passed to ``expire_at_exit``. Any other is left alone."""
+        system, path = self._locate(own_folder)
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size in storage of everything that ``rows`` reads. An input of unknown size counts as enormous."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).computeStats().sizeInBytes())) for index in range(inputs.size()))
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is stored in no more than the session's broadcast limit.
 
-    Inputs of unknown size are not small, and nothing is when broadcasts are switched off.
-    """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
-    return stored_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

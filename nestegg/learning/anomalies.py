@@ -1,12 +1,15 @@
 """Ranking transactions for review by how unusual their amount, rate and timing are.
 
 Each of the three scores is about the number of standard deviations from what is normal. What is normal
-for a plan is learned from its other transactions; the fewer it has, the more its owner's and then
-everybody's count instead. All of it comes from sums, so the busiest plan costs no more than its rows.
+for a plan is learned from its other transactions of the same currency and side; the fewer it has, the
+more its owner's other plans count, and behind those everybody's. All of it comes from sums, so the
+busiest plan costs no more than its rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from nestegg.operators.frames import named
 from nestegg.operators.joins import lookup
 from nestegg.operators.windows import number_rows
 from nestegg.quality.suspects import with_median_rate
-from nestegg.session import materialize
+from nestegg.session import materialize, reusable
 
 # What the wider group does weighs as much as this many of the narrower group's own transactions.
 PRIOR_TRANSACTIONS = 3
@@ -26,30 +29,42 @@ USUAL_RATE_GAP = 0.05
 PARTS_OF_DAY = 6
 
 _KIND = ("currency", "side")
-_SUMS = ("count", "sized", "size_sum", "size_squares", *(f"in_part_{part}" for part in range(PARTS_OF_DAY)))
-# From the widest group to the narrowest.
-_LEVELS = ("everybody", "owner", "plan")
+_SIZE_SUMS = ("sized", "size_sum", "size_squares")
+_PART_COUNTS = tuple(f"in_part_{part}" for part in range(PARTS_OF_DAY))
+_SUMS = (*_SIZE_SUMS, "timed", *_PART_COUNTS)
+
+Sums = Mapping[str, Column]
 
 
 def rank_transactions(transactions: DataFrame, plans: DataFrame) -> DataFrame:
-    """Every live transaction with its three scores, their combination, and its ``position`` from the oddest."""
+    """Every live transaction with its three scores, their combination, and its ``position`` from the oddest.
+
+    A score is 0 where the value to judge is missing. An amount below zero counts as zero.
+    """
+    amount, time = F.col("amount"), F.col("txn_timestamp")
     live = transactions.filter(is_live()).select(
         "txn_id",
-        "plan_id",
         "rate",
-        *named(plan_key=_or_blank(F.col("plan_id")), currency=_or_blank(currency()), side=_or_blank(side())),
-        *named(size=F.log1p(F.greatest("amount", F.col("amount") * 0)), transaction_date=F.to_date("txn_timestamp")),
-        F.floor(F.hour("txn_timestamp") * PARTS_OF_DAY / 24).cast("int").alias("part"),
+        *named(plan_id=_or_blank(F.col("plan_id")), currency=_or_blank(currency()), side=_or_blank(side())),
+        *named(size=F.log1p(F.when(amount < 0, 0).otherwise(amount)), transaction_date=F.to_date(time)),
+        F.floor(F.hour(time) * PARTS_OF_DAY / 24).cast("int").alias("part"),
     )
-    compared = with_median_rate(lookup(live, _habits(live, plans), "plan_key", *_KIND), live)
-    scores = {"amount": _amount_score(), "rate": _rate_score(), "timing": _timing_score()}
+    compared = lookup(with_median_rate(live, live), _habits(live, plans), "plan_id", *_KIND)
+    measured = {"amount": _amount_score(), "rate": _rate_score(), "timing": _timing_score()}
     scored = compared.select(
-        "txn_id", "plan_id", "user_id", *(or_zero(score, "double").alias(f"{name}_score") for name, score in scores.items())
+        "txn_id",
+        F.nullif("plan_id", F.lit("")).alias("plan_id"),
+        "user_id",
+        *(or_zero(score, "double").alias(f"{reason}_score") for reason, score in measured.items()),
     )
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in scores))
-    combined = F.round(F.sqrt(sum(F.col(f"{name}_score") ** 2 for name in scores)), 6)
-    judged = scored.withColumns({"anomaly_score": combined, "main_reason": strongest["name"]})
-    return number_rows(materialize(judged, "anomaly-scores"), [F.desc("anomaly_score"), "txn_id"], "position")
+    scores = {reason: F.col(f"{reason}_score") for reason in measured}
+    highest = F.greatest(*scores.values())
+    verdict = {
+        "anomaly_score": F.round(F.sqrt(sum(score * score for score in scores.values())), 6),
+        "main_reason": F.coalesce(*(F.when(score == highest, reason) for reason, score in scores.items())),
+    }
+    judged = materialize(scored.withColumns(verdict), "anomaly-scores")
+    return number_rows(judged, [F.desc("anomaly_score"), "txn_id"], "position")
 
 
 def _or_blank(code: Column) -> Column:
@@ -57,49 +72,73 @@ def _or_blank(code: Column) -> Column:
 
 
 def _habits(live: DataFrame, plans: DataFrame) -> DataFrame:
-    """For each plan and kind of transaction: its owner and term, and a struct of ``_SUMS`` for each level."""
-    size = F.col("size")
-    parts = (F.count_if(F.col("part") == part) for part in range(PARTS_OF_DAY))
-    sums = [F.count("part"), F.count(size), F.sum(size), F.sum(size * size), *parts]
-    terms = plan_owners(plans, "start_date", "end_date").withColumnRenamed("plan_id", "plan_key")
-    by_plan = live.groupBy("plan_key", *_KIND).agg(F.struct(*named(**dict(zip(_SUMS, sums)))).alias("plan"))
-    habits = by_plan = materialize(by_plan.join(terms, "plan_key", "left"), "plan-habits")
-    added_up = F.struct(*(F.sum(F.col("plan")[name]).alias(name) for name in _SUMS))
-    for level, keys in {"owner": ("user_id", *_KIND), "everybody": _KIND}.items():
-        habits = lookup(habits, materialize(by_plan.groupBy(*keys).agg(added_up.alias(level)), "habits"), *keys)
-    return habits
+    """For each plan and kind of transaction: its owner and term, its sums, and what the wider groups suggest."""
+    plan, owner, everybody = (
+        {name: or_zero(F.col(level)[name], "double") for name in _SUMS} for level in ("plan", "owner", "everybody")
+    )
+    other_plans = {name: F.greatest(owner[name] - plan[name], F.lit(0)) for name in _SUMS}
+    overall = _refined(everybody, everybody["size_sum"] / F.greatest(everybody["sized"], F.lit(1)), F.lit(1))
+    mean, variance = _refined(other_plans, *overall)
+
+    def share(count: str) -> Column:
+        """How much of the plan's activity is expected in a part of the day, leaving out the transaction there."""
+        expected = F.lit(1 / PARTS_OF_DAY)
+        for sums in (everybody, other_plans):
+            expected = _blend(sums[count], sums["timed"], expected)
+        return _blend(plan[count] - 1, plan["timed"] - 1, expected)
+
+    habits = _sums_by_level(live, plans).select(
+        "plan_id",
+        *_KIND,
+        "user_id",
+        "start_date",
+        "end_date",
+        *(plan[name].alias(name) for name in _SIZE_SUMS),
+        *named(prior_mean=mean, prior_variance=variance, shares=F.array(*map(share, _PART_COUNTS))),
+    )
+    return materialize(habits, "habits")
 
 
-def _of_others(level: str, name: str, own: Column | int) -> Column:
-    """A sum over the level's transactions but this one, which must not make itself look normal."""
-    return F.coalesce(F.col(level)[name] - own, F.lit(0))
+def _sums_by_level(live: DataFrame, plans: DataFrame) -> DataFrame:
+    """For each plan and kind of transaction, the ``_SUMS`` of the ``plan``, its ``owner`` and ``everybody``."""
+    size, part = F.col("size"), F.col("part")
+    sums = [F.count(size), F.sum(size), F.sum(size * size), F.count(part)]
+    sums += [F.count_if(part == number) for number in range(PARTS_OF_DAY)]
+    by_plan = live.groupBy("plan_id", *_KIND).agg(F.struct(*named(**dict(zip(_SUMS, sums)))).alias("plan"))
+    terms = plan_owners(plans, "start_date", "end_date")
+    levels = by_plan = materialize(by_plan.join(terms, "plan_id", "left"), "plan-sums")
+    added_up = F.struct(*(F.sum(F.col("plan")[name]).alias(name) for name in _SUMS))
+    for level, keys in {"owner": ("user_id", *_KIND), "everybody": _KIND}.items():
+        levels = lookup(levels, reusable(by_plan.groupBy(*keys).agg(added_up.alias(level)), "group-sums"), *keys)
+    return levels
 
 
 def _blend(evidence: Column, count: Column, prior: Column) -> Column:
     return (evidence + PRIOR_TRANSACTIONS * prior) / (count + PRIOR_TRANSACTIONS)
 
 
+def _refined(sums: Sums, mean: Column, variance: Column) -> tuple[Column, Column]:
+    """The mean and variance of a group's log amounts, drawn towards those expected of it."""
+    count, summed, squares = (sums[name] for name in _SIZE_SUMS)
+    scatter = squares - summed * summed / F.greatest(count, F.lit(1))
+    return _blend(summed, count, mean), _blend(scatter, F.greatest(count - 1, F.lit(0)), variance)
+
+
 def _amount_score() -> Column:
+    """The transaction is taken out of its plan's sums, so that it cannot make itself look normal."""
     size = F.col("size")
-    mean, variance = size, F.lit(1.0)
-    for level in _LEVELS:
-        count, summed = _of_others(level, "sized", 1), _of_others(level, "size_sum", size)
-        scatter = _of_others(level, "size_squares", size * size) - summed * summed / F.greatest(count, F.lit(1))
-        mean, variance = _blend(summed, count, mean), _blend(scatter, F.greatest(count - 1, F.lit(0)), variance)
+    others = {name: F.col(name) - own for name, own in zip(_SIZE_SUMS, (1, size, size * size))}
+    mean, variance = _refined(others, F.col("prior_mean"), F.col("prior_variance"))
     return F.abs(size - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_AMOUNT_SPREAD**2)))
 
 
 def _rate_score() -> Column:
-    gap = F.try_divide(F.abs(F.col("rate") - F.col("median_rate")), F.greatest(F.abs("rate"), F.abs("median_rate")))
-    return gap / USUAL_RATE_GAP
+    rate, median = F.col("rate").cast("double"), F.col("median_rate").cast("double")
+    return F.try_divide(F.abs(rate - median), F.greatest(F.abs(rate), F.abs(median))) / USUAL_RATE_GAP
 
 
 def _timing_score() -> Column:
     """Grows with how much rarer than average the time of day is, and with the distance from the plan's term."""
-    share = F.lit(1 / PARTS_OF_DAY)
-    for level in _LEVELS:
-        in_own_part = F.get(F.array(*(F.col(level)[f"in_part_{part}"] for part in range(PARTS_OF_DAY))), "part")
-        share = _blend(F.coalesce(in_own_part - 1, F.lit(0)), _of_others(level, "count", 1), share)
-    rarity = F.greatest(-2 * F.log(share * PARTS_OF_DAY), F.lit(0))
-    days_off = F.greatest(F.datediff("start_date", "transaction_date"), F.datediff("transaction_date", "end_date"), F.lit(0))
-    return F.when(F.col("part").isNotNull(), F.sqrt(rarity + F.log1p(days_off) ** 2))
+    rarity = F.greatest(-2 * F.log(F.get("shares", "part") * PARTS_OF_DAY), F.lit(0))
+    early, late = F.datediff("start_date", "transaction_date"), F.datediff("transaction_date", "end_date")
+    return F.sqrt(rarity + F.log1p(F.greatest(early, late, F.lit(0))) ** 2)

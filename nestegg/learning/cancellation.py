@@ -48,7 +48,8 @@ def plan_examples(plans: DataFrame, transactions: DataFrame) -> DataFrame:
 def score_plans(plans: DataFrame, transactions: DataFrame, model_folder: str) -> tuple[DataFrame, Quality]:
     """Learn from the train plans and score every plan. The model is saved to a new folder and tested."""
     examples = materialize(plan_examples(plans, transactions), "plan-examples")
-    model = fit_classifier(examples.filter(F.col("role") == "train"), "cancelled", list(_numbers()), list(_categories()))
+    training = examples.filter(F.col("role") == "train")
+    model = fit_classifier(training, "cancelled", list(_numbers()), list(_categories()))
     model.save(model_folder)
     scored = with_probability(model, examples, "cancel_probability")
     quality = measure(scored.filter(F.col("role") == "test"), "cancelled", "cancel_probability")

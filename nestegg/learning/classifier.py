@@ -28,7 +28,9 @@ class Quality(NamedTuple):
     area_under_roc: float | None
 
 
-def fit_classifier(examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()
+) -> PipelineModel:
     """A logistic regression of the boolean ``label`` on non-null numbers and on categories.
 
     One blank example of each outcome serves as a prior, which keeps the model finite when the examples
@@ -38,10 +40,13 @@ def fit_classifier(examples: DataFrame, label: str, numbers: Sequence[str], cate
     blank = [*[0.0] * len(numbers), *[None] * len(categories)]
     prior = literal_rows(examples.sparkSession, columns, [(0.0, *blank), (1.0, *blank)])
     training = examples.select(*(F.col(name).cast(kind) for name, kind in columns.items())).union(prior)
-    hashers = [FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=CATEGORY_SLOTS)] if categories else []
-    assembler = VectorAssembler(inputCols=[*numbers, *(hasher.getOutputCol() for hasher in hashers)], outputCol="features")
-    regression = LogisticRegression(labelCol=label, regParam=REGULARIZATION, tol=1e-5)
-    return Pipeline(stages=[*hashers, assembler, regression]).fit(training)
+    stages = [
+        VectorAssembler(inputCols=[*numbers, "hashed"] if categories else numbers, outputCol="features"),
+        LogisticRegression(labelCol=label, regParam=REGULARIZATION, tol=1e-5),
+    ]
+    if categories:
+        stages.insert(0, FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=CATEGORY_SLOTS))
+    return Pipeline(stages=stages).fit(training)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -23,9 +23,9 @@ TRAINING_CUTOFFS = 4
 def saver_examples(transactions: DataFrame, plans: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """For each ``cutoff``, the users active in the 90 days before it, as known then, and whether they ``lapsed``."""
     time, age = F.col("txn_timestamp"), F.col("age")
-    in_reach = (time >= day(min(cutoffs) - timedelta(RECENT_DAYS))) & (time < day(max(cutoffs) + timedelta(HORIZON_DAYS)))
+    start, end = min(cutoffs) - timedelta(RECENT_DAYS), max(cutoffs) + timedelta(HORIZON_DAYS)
     by_plan = (
-        transactions.filter(is_live() & in_reach)
+        transactions.filter(is_live() & (time >= day(start)) & (time < day(end)))
         .withColumn("cutoff", F.explode(F.array(*map(day, cutoffs))))
         .withColumn("age", F.datediff("cutoff", F.to_date(time)))
         .filter(age.between(1 - HORIZON_DAYS, RECENT_DAYS))

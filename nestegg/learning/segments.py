@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from nestegg.functions.money import FOREIGN_CURRENCIES, currency, is_live, naira_value, side, total
 from nestegg.models.staging import plan_owners
 from nestegg.operators.frames import literal_rows, named, present
-from nestegg.session import materialize
+from nestegg.session import materialize, side_by_side
 from nestegg.tables import Table
 from nestegg.warehouse import Warehouse
 
@@ -55,7 +57,8 @@ def segment_savers(warehouse: Warehouse, behaviour: DataFrame, segments: int = 5
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="unscaled").transform(savers)
     scaling = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors)
     scaled = scaling.transform(vectors)
-    fits = (KMeans(k=segments, seed=seed, predictionCol="segment").fit(scaled) for seed in range(STARTS))
+    starts = (KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(STARTS))
+    fits = side_by_side(warehouse.spark, *(partial(start.fit, scaled) for start in starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [
         (segment, *described)

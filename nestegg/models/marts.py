@@ -96,8 +96,9 @@ def transaction_fact(transactions: DataFrame, user_keys: DataFrame) -> DataFrame
     ``user_keys`` is ``keys_by_user`` for staged transactions, or ``keys_by_plan`` for any.
     """
     link, _ = user_keys.columns
+    live = transactions.filter(is_live()).drop(*set(transactions.columns) - {link, *FACT.columns})
     derived = {"currency": currency(), "side": side(), "transaction_date": F.to_date("txn_timestamp")}
-    return lookup(transactions.filter(is_live()), user_keys, link).withColumns(derived).select(*FACT.columns)
+    return lookup(live, user_keys, link).withColumns(derived).select(*FACT.columns)
 
 
 def activity_by_date(dates: DataFrame, fact: DataFrame) -> DataFrame:

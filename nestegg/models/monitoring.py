@@ -18,12 +18,14 @@ def freshness(tables: Frames, check_time: datetime | None = None) -> DataFrame:
     """Each table's latest ``extracted_at`` and its age at ``check_time``, or else whenever the result is read."""
     latest = {name: rows.agg(F.max("extracted_at").alias("last_update")) for name, rows in tables.items()}
     checked_at = F.current_timestamp() if check_time is None else instant(check_time)
-    return stack_labelled("table_name", latest).withColumn("staleness_micros", micros_between("last_update", checked_at))
+    age = micros_between("last_update", checked_at)
+    return stack_labelled("table_name", latest).withColumn("staleness_micros", age)
 
 
 def raw_freshness(stored: Snapshot, check_time: datetime | None = None) -> DataFrame:
-    """The freshness of a warehouse's raw tables."""
-    return freshness({table.name: stored.read_newest(table, "extracted_at") for table in RAW_TABLES}, check_time)
+    """The freshness of a warehouse's raw tables, with the ``staleness`` as an interval as well."""
+    ages = freshness({table.name: stored.read_newest(table, "extracted_at") for table in RAW_TABLES}, check_time)
+    return ages.withColumn("staleness", F.expr("staleness_micros * INTERVAL '0 00:00:00.000001' DAY TO SECOND"))
 
 
 def volumes(tables: Frames) -> DataFrame:

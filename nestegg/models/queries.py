@@ -11,7 +11,15 @@ from nestegg.models import incremental, marts, monitoring, repairs, staging
 from nestegg.operators.changes import changed_after
 from nestegg.session import reusable
 from nestegg.sync.control import TRANSACTIONS_SOURCE, read_watermarks
-from nestegg.tables import CONTROL, RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS, SOURCE_PLANS, SOURCE_TRANSACTIONS
+from nestegg.tables import (
+    CONTROL,
+    RAW_PLANS,
+    RAW_TABLES,
+    RAW_TRANSACTIONS,
+    RAW_USERS,
+    SOURCE_PLANS,
+    SOURCE_TRANSACTIONS,
+)
 
 # Transactions and plans as of two successive runs: as last loaded, and as their sources hold them now.
 _TWO_RUNS = ((RAW_TRANSACTIONS, RAW_PLANS), (SOURCE_TRANSACTIONS, SOURCE_PLANS))

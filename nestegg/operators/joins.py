@@ -9,9 +9,11 @@ from operator import and_, eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestegg.jvm import is_small
-from nestegg.session import hot_key_rows, shuffle_partitions
+from nestegg.jvm import broadcast_threshold, stored_bytes
+from nestegg.session import hot_key_rows, is_small, shuffle_partitions
 
+# Spark holds its broadcast threshold against compressed files. Rows measured as text may be this much larger.
+UNPACKED_FACTOR = 10
 # Any key beyond this many has under a thousandth of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 2_048
@@ -21,8 +23,21 @@ _SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with one row per key: by broadcast if it is small, else salted."""
-    return left_join(rows, F.broadcast(table), keys) if is_small(table) else salted_join(rows, table, keys)
+    """Left-join ``rows`` to a ``table`` with one row per key, shuffling a large side only if both are large."""
+    if is_small(rows) and not is_small(table):
+        return left_join(rows, matching(table, rows, keys), keys)
+    if fits_broadcast(table):
+        return left_join(rows, F.broadcast(table), keys)
+    return salted_join(rows, table, keys)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether every executor can hold ``table``. Where the size of its files leaves doubt, its rows are measured."""
+    threshold, stored = broadcast_threshold(table.sparkSession), stored_bytes(table)
+    if not threshold < stored <= UNPACKED_FACTOR * threshold:
+        return stored <= threshold
+    unpacked = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return unpacked <= UNPACKED_FACTOR * threshold
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:

@@ -27,7 +27,9 @@ def spellings_of(rows: DataFrame) -> DataFrame:
 
 def one_edit_apart(spellings: DataFrame) -> DataFrame:
     """Every two spellings of one scope that differ by one edit, once, with columns ending in _a and _b."""
-    hashes = _deletion_hashes(spellings)
+    # Spark would size the hashes like the texts they come from and might broadcast them. A merge join also
+    # lets both sides share one shuffle.
+    hashes = _deletion_hashes(spellings).hint("merge")
     candidates = (
         hashes.toDF("spelling_a", "hash")
         .join(hashes.toDF("spelling_b", "hash"), "hash")
@@ -97,7 +99,7 @@ def _deletion_hashes(spellings: DataFrame) -> DataFrame:
     def hash_at(place: Column) -> Column:
         return F.when(F.col("character") != "", F.xxhash64("character", place)).otherwise(0)
 
-    characters = spellings.repartition("spelling").select(
+    characters = spellings.repartition(shuffle_partitions(spellings.sparkSession), "spelling").select(
         "spelling",
         F.xxhash64("scope").alias("scope_hash"),
         F.posexplode(F.array_append(F.split("text", ""), "")).alias("place", "character"),

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from nestegg.jvm import is_small
 from nestegg.operators.joins import has_key_hash, key_hash, left_join
-from nestegg.session import checkpoint, hot_key_rows, shuffle_partitions
+from nestegg.session import checkpoint, hot_key_rows, is_small, reusable, shuffle_partitions
 
 MAX_CUTS = 8_192
 SAMPLED_PER_SLICE = 32
@@ -92,7 +91,7 @@ class OrderedGroups:
     """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), with the large ones cut.
 
     The cuts come from ``rows``, which are counted and sampled once unless they are small, and serve any
-    frame derived from them. In a scanned frame, ``order`` must be unique within each group.
+    frame derived from them. Rows that tie in ``order`` stay in one slice, in no particular order.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -159,10 +158,9 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Equal values are counted before anything is sorted, and no task holds a large group's values.
     """
-    present = rows.filter(F.col(value).isNotNull())
-    counts = present.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    size = F.col("_rows")
-    ranked = OrderedGroups(present, keys, [value]).scan(counts, _through=running_sum(size), _all=group_sum(size))
+    counts = reusable(rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).count(), "value-counts")
+    size = F.col("count")
+    ranked = OrderedGroups(counts, keys, [value]).scan(counts, _through=running_sum(size), _all=group_sum(size))
     covers_middle = (2 * F.col("_through") >= F.col("_all")) & (2 * (F.col("_through") - size) < F.col("_all"))
     return ranked.filter(covers_middle).select(*keys, value)
 

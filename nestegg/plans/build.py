@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestegg.operators.frames import literal_rows, stack_labelled
-from nestegg.plans.project import DATA_TESTS, MODELS, Model
+from nestegg.plans.project import BUILD_STEPS, DATA_TESTS, MODELS, Model
 from nestegg.quality.expectations import Outcome, evaluate
-from nestegg.warehouse import Snapshot, Warehouse
+from nestegg.session import side_by_side
+from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +50,20 @@ def build_models(warehouse: Warehouse, select: Collection[str] = (), full_refres
     Afterwards the session can query the models by name.
     """
     with warehouse.transaction() as transaction:
-        for model in _models_to_build(transaction, select):
-            if model.store:
-                model.store(transaction, full_refresh)
-                log.info("built %s", model.name)
+        store_models(transaction, _models_to_build(transaction, select), full_refresh)
     publish_models(transaction)
     return transaction
 
 
+def store_models(transaction: Transaction, models: Collection[Model], full_refresh: bool) -> None:
+    """Bring the tables of these models up to date, each after those it reads."""
+    for step in BUILD_STEPS:
+        due = [model for model in step if model.store and model in models]
+        side_by_side(transaction.spark, *(partial(model.store, transaction, full_refresh) for model in due))
+        for model in due:
+            log.info("built %s", model.name)
+
+
 def build_gated(warehouse: Warehouse, select: Collection[str] = (), full_refresh: bool = False) -> GatedBuild:
     """Like ``build_models``, but test each model at once, and skip the readers of one that did not pass."""
     statuses: dict[str, str] = {}
@@ -65,8 +73,7 @@ def build_gated(warehouse: Warehouse, select: Collection[str] = (), full_refresh
             if any(statuses.get(name, "passed") != "passed" for name in model.upstream):
                 statuses[model.name] = "skipped"
                 continue
-            if model.store:
-                model.store(transaction, full_refresh)
+            store_models(transaction, [model], full_refresh)
             own = run_data_tests(transaction, [model.name])
             statuses[model.name] = "passed" if all(outcome.passed for outcome in own) else "failed"
             outcomes += own

@@ -14,7 +14,7 @@ from nestegg.models.staging import STAGED_TRANSACTIONS, plan_owners, stage_trans
 from nestegg.operators.changes import changed_after
 from nestegg.operators.frames import present
 from nestegg.operators.joins import lookup
-from nestegg.plans.build import publish_models
+from nestegg.plans.build import publish_models, store_models
 from nestegg.plans.project import MODELS
 from nestegg.session import reusable
 from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, Table
@@ -32,9 +32,8 @@ def catch_up_models(warehouse: Warehouse, loaded_through: datetime) -> Snapshot:
     """
     with warehouse.transaction() as transaction:
         since = transaction.mark(_EXACT_THROUGH)
-        for model in MODELS:
-            if model.store and (since is None or model.materialization == "table"):
-                model.store(transaction, True)
+        rebuilt = [model for model in MODELS if since is None or model.materialization == "table"]
+        store_models(transaction, rebuilt, full_refresh=True)
         if since is not None:
             _apply_loads(transaction, datetime.fromisoformat(since))
         transaction.set_mark(_EXACT_THROUGH, as_utc(loaded_through).isoformat())
@@ -46,15 +45,18 @@ def _apply_loads(transaction: Transaction, since: datetime) -> None:
     is_reloaded = changed_after(since, ["extracted_at"])
     plans, users = transaction.read(RAW_PLANS), transaction.read(DIM_USERS)
     _reassign(transaction, STAGED_TRANSACTIONS, plan_owners(plans.filter(is_reloaded)), "user_id")
-    keyed = lookup(plan_owners(plans, "extracted_at"), users, "user_id")
-    _reassign(transaction, FACT, keyed.filter(changed_after(since, ["extracted_at", "effective_start_date"])), "user_key")
+    versions = users.select("user_id", "user_key", "effective_start_date")
+    keyed = lookup(plan_owners(plans, "extracted_at"), versions, "user_id")
+    rekeyed = keyed.filter(changed_after(since, ["extracted_at", "effective_start_date"]))
+    _reassign(transaction, FACT, rekeyed, "user_key")
     staged = stage_transactions(transaction.read(RAW_TRANSACTIONS).filter(is_reloaded), plans)
-    merge_changes(transaction, transaction.upsert(STAGED_TRANSACTIONS, staged).rows, keys_by_user(users))
+    merge_changes(transaction, transaction.upsert(STAGED_TRANSACTIONS, staged), keys_by_user(users))
 
 
 def _reassign(transaction: Transaction, table: Table, plans: DataFrame, column: str) -> None:
     """Give the stored rows of these plans their plan's value of ``column``, where they have another."""
     values = reusable(plans.select("plan_id", F.struct(column).alias("now")), "plan-values")
     wanted = F.col("now")[column]
-    outdated = lookup(transaction.read(table), values, "plan_id").filter(present("now") & ~wanted.eqNullSafe(F.col(column)))
+    compared = lookup(transaction.read(table), values, "plan_id")
+    outdated = compared.filter(present("now") & ~wanted.eqNullSafe(F.col(column)))
     transaction.upsert(table, outdated.withColumn(column, wanted))

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from nestegg.models.staging import stage_users
 from nestegg.plans.build import build_models, run_data_tests
 from nestegg.plans.catch_up import catch_up_models
 from nestegg.quality.expectations import Outcome, Relationship, evaluate, require_passed
+from nestegg.session import side_by_side
 from nestegg.sources import SavingsSources
 from nestegg.sync.control import SyncResult
 from nestegg.sync.runs import sync_all
@@ -61,15 +63,13 @@ def run_nightly(
         built = catch_up_models(warehouse, run_time)
     else:
         built = build_models(warehouse, full_refresh=refresh == Refresh.FULL)
-    return NightlyRun(syncs, run_data_tests(built), check_staleness(built, run_time))
+    checks = partial(run_data_tests, built), partial(check_staleness, built, run_time)
+    return NightlyRun(syncs, *side_by_side(warehouse.spark, *checks))
 
 
 def check_staleness(stored: Snapshot, check_time: datetime) -> dict[str, timedelta | None]:
     """The age of each raw table's newest load; None if it has none."""
-    ages = {
-        row.table_name: None if row.staleness_micros is None else timedelta(microseconds=row.staleness_micros)
-        for row in raw_freshness(stored, check_time).collect()
-    }
+    ages = dict(raw_freshness(stored, check_time).select("table_name", "staleness").collect())
     for name, age in ages.items():
         log.info("age of the newest load of %s: %s", name, age)
     return ages

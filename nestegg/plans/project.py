@@ -67,15 +67,21 @@ def _store_fact(transaction: Transaction, full_refresh: bool) -> None:
     load_fact(transaction, transaction.read(STAGED_TRANSACTIONS), user_keys, full_refresh)
 
 
-MODELS = (
-    _view("stg_users", "staging", _staged_users),
-    _view("stg_savings_plan", "staging", _staged_plans),
-    _stored(STAGED_TRANSACTIONS, "staging", "incremental", _store_staging),
-    _stored(DIM_USERS, "marts", "table", _store_users, "stg_users"),
-    _stored(DIM_DATE, "marts", "table", _store_dates),
-    _stored(FACT, "marts", "incremental", _store_fact, "stg_savings_transactions", "dim_users"),
-    _view("data_freshness", "monitoring", raw_freshness),
+# No table of a step reads another table of that step, so they can be built at the same time.
+BUILD_STEPS = (
+    (
+        _view("stg_users", "staging", _staged_users),
+        _view("stg_savings_plan", "staging", _staged_plans),
+        _stored(STAGED_TRANSACTIONS, "staging", "incremental", _store_staging),
+        _stored(DIM_USERS, "marts", "table", _store_users, "stg_users"),
+        _stored(DIM_DATE, "marts", "table", _store_dates),
+    ),
+    (
+        _stored(FACT, "marts", "incremental", _store_fact, "stg_savings_transactions", "dim_users"),
+        _view("data_freshness", "monitoring", raw_freshness),
+    ),
 )
+MODELS = tuple(model for step in BUILD_STEPS for model in step)
 
 DATA_TESTS = (
     NotNull("stg_users", "user_id"),

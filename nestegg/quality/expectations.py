@@ -106,7 +106,9 @@ def evaluate(models: Frames, tests: Sequence[Expectation]) -> list[Outcome]:
                 raise ValueError(f"{test} names {model}.{column}, which does not exist")
     if not tests:
         return []
-    found = stack(test.offenders(models).select(F.lit(index).alias("test"), "failures") for index, test in enumerate(tests))
+    found = stack(
+        test.offenders(models).select(F.lit(index).alias("test"), "failures") for index, test in enumerate(tests)
+    )
     failures = dict(found.groupBy("test").sum("failures").collect())
     outcomes = [Outcome(test.model, test.column, test.name, failures.get(index, 0)) for index, test in enumerate(tests)]
     for outcome in outcomes:

@@ -1,14 +1,18 @@
-"""Session settings, and the shared folder that holds intermediate results."""
+"""Session settings, the shared folder that holds intermediate results, and running steps together."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from nestegg.jvm import Files, is_small
+from nestegg.jvm import Files, broadcast_threshold, stored_bytes
 
 HOT_KEY_ROWS = "spark.nestegg.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -29,6 +33,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def start_session(name: str = "nestegg", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session with the recommended settings, overridden by ``settings``."""
@@ -52,6 +58,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within the broadcast threshold, and so needs no guard against skew."""
+    return stored_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at the same time so that one fills the cores another leaves idle.
+
+    Every step has ended before the first failure is raised.
+    """
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """``spark.checkpoint.dir``. Only a local session may leave it unset, and then gets a temporary folder."""
     context = spark.sparkContext
@@ -79,6 +102,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     Files(spark).expire_at_exit(folder)
+    _short_lived_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -87,6 +111,19 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Let what the ``with`` block materializes expire with the block, so that an endless job fills no disk."""
+    made: list[str] = []
+    outer = _short_lived_folders.set(made)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(outer)
+        for folder in made:
+            Files(spark).expire_now(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for when the partitions and the order of their rows must stay as they are."""
     shared_folder(rows.sparkSession)

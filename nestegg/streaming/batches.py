@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nestegg.operators.frames import stack
 from nestegg.operators.joins import matching
-from nestegg.session import reusable
+from nestegg.session import reusable, short_lived_results
 from nestegg.tables import Table
-from nestegg.warehouse import Transaction, Warehouse
+from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
 
 class LostCheckpointError(RuntimeError):
-    """A stream started over although its tables already hold later batches."""
+    """A stream would start over although its tables already hold later batches."""
 
 
 def follow(
@@ -26,10 +26,12 @@ def follow(
     It polls at the interval ``every``, such as "1 minute"; with None it stops when it has caught up.
     Spark repeats the batch that was running at a stop, and its committed number tells whether to skip it.
     """
-    progress = f"stream {name}"
+    progress, checkpoint = f"stream {name}", warehouse.resolve(f"_streams/{name}")
+    if warehouse.snapshot().mark(progress) is not None and not warehouse.files.exists(checkpoint):
+        raise LostCheckpointError(f"{name} has stored batches, but {checkpoint} is gone")
 
     def commit(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as transaction:
+        with short_lived_results(warehouse.spark), warehouse.transaction() as transaction:
             committed = transaction.mark(progress)
             if committed is not None and number < committed:
                 raise LostCheckpointError(f"{name} is at batch {number}, but batch {committed} is already stored")
@@ -37,16 +39,18 @@ def follow(
                 apply(transaction, batch)
                 transaction.set_mark(progress, number)
 
-    writer = feed.writeStream.foreachBatch(commit).option("checkpointLocation", warehouse.resolve(f"_streams/{name}"))
+    writer = feed.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def accumulate(transaction: Transaction, table: Table, rows: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
+def accumulate(stored: Snapshot, table: Table, rows: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
     """The new rows of a table of aggregates for the keys in ``rows``.
 
     ``combine`` gives each column an aggregate, such as a sum or a minimum, that may be applied twice.
     """
     aggregates = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-    arrived = reusable(rows.groupBy(*table.key).agg(*aggregates), "batch-totals")
-    stored = matching(transaction.read(table), arrived, table.key)
-    return stack([arrived, stored]).groupBy(*table.key).agg(*aggregates)
+    arrived = rows.groupBy(*table.key).agg(*aggregates)
+    if not stored.layers(table):
+        return arrived
+    arrived = reusable(arrived, "batch-totals")
+    return stack([arrived, matching(stored.read(table), arrived, table.key)]).groupBy(*table.key).agg(*aggregates)

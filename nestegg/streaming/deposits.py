@@ -31,7 +31,11 @@ _EARLY_DEPOSITS = Table(
 
 
 def track_first_deposits(
-    warehouse: Warehouse, plan_changes: DataFrame, transaction_changes: DataFrame, since: datetime, every: str | None = None
+    warehouse: Warehouse,
+    plan_changes: DataFrame,
+    transaction_changes: DataFrame,
+    since: datetime,
+    every: str | None = None,
 ) -> StreamingQuery:
     """For each plan first captured at or after ``since``, keep the deposits of its first seven days.
 
@@ -44,12 +48,12 @@ def track_first_deposits(
 
     def match(transaction: Transaction, batch: DataFrame) -> None:
         sightings = batch.filter(~present("txn_id")).withColumnRenamed("captured_at", "opened_at")
-        opened = transaction.upsert(_OPENINGS, accumulate(transaction, _OPENINGS, sightings, opened_at=F.min)).rows
+        opened = transaction.upsert(_OPENINGS, accumulate(transaction, _OPENINGS, sightings, opened_at=F.min))
         openings = matching(transaction.read(_OPENINGS), batch.select("plan_id").distinct(), ["plan_id"])
         openings = reusable(openings, "openings")
         dated = lookup(batch.filter(present("txn_id")), openings, "plan_id")
         may_count = ~present("opened_at") | (is_new & (_wait() <= micros(DEPOSIT_WINDOW)))
-        paid = transaction.append(_EARLY_DEPOSITS, dated.filter(may_count).distinct()).rows
+        paid = transaction.append(_EARLY_DEPOSITS, dated.filter(may_count).distinct())
         touched = matching(openings, stack([opened, paid]).select("plan_id").distinct(), ["plan_id"])
         transaction.merge(FIRST_DEPOSITS, _count(touched, transaction.read(_EARLY_DEPOSITS)), is_removed=~is_new)
 

@@ -39,4 +39,4 @@ def append_first_deliveries(transaction: Transaction, table: Table, batch: DataF
         first, last = dated.agg(F.min("captured_date"), F.max("captured_date")).first()
         stored = transaction.read(table).filter(F.col("captured_date").between(first, last))
         unseen = unseen.join(stored, "change_id", "left_anti")
-    return transaction.append(table, unseen).rows
+    return transaction.append(table, unseen)

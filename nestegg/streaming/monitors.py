@@ -22,7 +22,9 @@ SILENT_AFTER = timedelta(hours=1)
 _COUNTERS = dict.fromkeys(["changes", "deletes", "late", "invalid"], "bigint")
 HOURLY_VOLUME = Table("hourly_change_volume", {"hour_start": "timestamp", **_COUNTERS}, key=("hour_start",))
 _COUNTED_CHANGES = Table(
-    "hourly_counted_changes", {"change_id": "bigint", "captured_date": "date", **HOURLY_VOLUME.columns}, key=("change_id",)
+    "hourly_counted_changes",
+    {"change_id": "bigint", "captured_date": "date", **HOURLY_VOLUME.columns},
+    key=("change_id",),
 )
 
 SILENCES = Table(
@@ -50,7 +52,8 @@ def count_changes_hourly(warehouse: Warehouse, changes: DataFrame, every: str |
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
         unseen = append_first_deliveries(transaction, _COUNTED_CHANGES, batch)
-        transaction.upsert(HOURLY_VOLUME, accumulate(transaction, HOURLY_VOLUME, unseen, **dict.fromkeys(_COUNTERS, F.sum)))
+        hours = accumulate(transaction, HOURLY_VOLUME, unseen, **dict.fromkeys(_COUNTERS, F.sum))
+        transaction.upsert(HOURLY_VOLUME, hours)
 
     warehouse.create(HOURLY_VOLUME, _COUNTED_CHANGES)
     return follow(warehouse, HOURLY_VOLUME.name, marked, count, every)

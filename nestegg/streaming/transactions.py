@@ -82,12 +82,13 @@ def _applied_to(target: Table) -> Table:
 
 def _advance(transaction: Transaction, applied: Table, batch: DataFrame) -> DataFrame:
     """Record and return each transaction's last change in the batch, if it is newer than the one applied."""
-    fed_before = matching(transaction.read(applied).filter(present("change_id")), batch.select("txn_id").distinct(), ["txn_id"])
+    fed = transaction.read(applied).filter(present("change_id"))
+    fed_before = matching(fed, batch.select("txn_id").distinct(), ["txn_id"])
     compared = latest_per_key(batch, ["txn_id"], "change_id").join(
         fed_before.select("txn_id", F.col("change_id").alias("applied_id")), "txn_id", "left"
     )
     newer = compared.filter(F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id")))
-    return transaction.upsert(applied, newer).rows
+    return transaction.upsert(applied, newer)
 
 
 def _shares(versions: DataFrame, sign: int) -> DataFrame:

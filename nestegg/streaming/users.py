@@ -30,7 +30,8 @@ def sync_exports(warehouse: Warehouse, snapshots: DataFrame, every: str | None =
 
 def _sync(transaction: Transaction, exports: DataFrame) -> None:
     _check_order(transaction, exports)
-    stored = transaction.read(EXPORTED_USERS).select("uid", F.struct("record_hash", "extracted_at", "updates").alias("old"))
+    carried = F.struct("record_hash", "extracted_at", "updates")
+    stored = transaction.read(EXPORTED_USERS).select("uid", carried.alias("old"))
     old = F.col("old")
     came_changed = F.coalesce(old["record_hash"] != F.col("first_hash"), F.lit(False))
     users = synced_users(sync_outcomes(exports)).join(stored, "uid", "left")

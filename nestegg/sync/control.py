@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +15,12 @@ from pyspark.sql import functions as F
 from nestegg.functions.money import AMOUNT_TOTAL
 from nestegg.functions.times import EPOCH, as_utc, from_micros, instant
 from nestegg.operators.frames import literal_rows, named, stack
+from nestegg.session import side_by_side
 from nestegg.tables import CONTROL, RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS, Table
 from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 # The names under which the three sources appear in the control table.
 USERS_SOURCE = "mongodb_users"
 PLANS_SOURCE = "postgres_savings_plan"
@@ -35,6 +41,12 @@ class SyncResult:
     written: int
     outcomes: DataFrame
     """One row that splits ``fetched`` into the four ``OUTCOMES``. It costs nothing until it is read."""
+    advances: bool = True
+    """Whether the source's control row moves on."""
+
+
+# The loads from one store in their order, by control name. Each is handed the transaction and its watermark.
+Loads = Mapping[str, Callable[[Transaction, datetime], SyncResult]]
 
 
 def initialize(warehouse: Warehouse, run_time: datetime, source_names: Sequence[str] = SOURCE_NAMES) -> None:
@@ -56,18 +68,23 @@ def read_watermarks(control: DataFrame, source_names: Sequence[str] = SOURCE_NAM
     return {name: stored.get(name) or EPOCH for name in source_names}
 
 
-def record_success(transaction: Transaction, results: Sequence[SyncResult], run_time: datetime) -> None:
-    """Move the sources' watermarks to ``run_time``. A source without a control row is not given one."""
-    counts = F.create_map(*(F.lit(item) for result in results for item in (result.source_name, result.fetched)))
-    fetched = F.try_element_at(counts, F.col("source_name"))
-    values = {
-        "last_extracted_timestamp": instant(run_time),
-        "last_extraction_status": F.lit("success"),
-        "records_extracted": fetched,
-        "updated_at": instant(run_time),
-    }
-    updates = {name: F.when(fetched.isNotNull(), value).otherwise(F.col(name)) for name, value in values.items()}
-    transaction.replace(CONTROL, transaction.read(CONTROL).withColumns(updates))
+def run_loads(warehouse: Warehouse, run_time: datetime, *stores: Loads) -> list[SyncResult]:
+    """Load from the stores side by side. All tables and control rows change together or not at all.
+
+    ``run_time`` becomes the next watermark, so it must be taken before any source is read.
+    """
+    with warehouse.transaction() as transaction:
+        watermarks = read_watermarks(transaction.read(CONTROL), list(chain(*stores)))
+
+        def load_in_turn(loads: Loads) -> list[SyncResult]:
+            return [load(transaction, watermarks[name]) for name, load in loads.items()]
+
+        results = list(chain(*side_by_side(warehouse.spark, *(partial(load_in_turn, loads) for loads in stores))))
+        if advancing := [result for result in results if result.advances]:
+            _record_success(transaction, advancing, run_time)
+    for result in results:
+        log.info("%s: fetched %d records, wrote %d", result.source_name, result.fetched, result.written)
+    return results
 
 
 def run_report(stored: Snapshot, results: Sequence[SyncResult]) -> DataFrame:
@@ -95,6 +112,20 @@ def load_status(stored: Snapshot, targets: Mapping[str, Table] = TARGETS) -> Dat
     return contents.join(stored.read(CONTROL).drop("updated_at"), "source_name", "left")
 
 
+def _record_success(transaction: Transaction, results: Sequence[SyncResult], run_time: datetime) -> None:
+    """Move the sources' watermarks to ``run_time``. A source without a control row is not given one."""
+    counts = F.create_map(*(F.lit(item) for result in results for item in (result.source_name, result.fetched)))
+    fetched = F.try_element_at(counts, F.col("source_name"))
+    values = {
+        "last_extracted_timestamp": instant(run_time),
+        "last_extraction_status": F.lit("success"),
+        "records_extracted": fetched,
+        "updated_at": instant(run_time),
+    }
+    updates = {name: F.when(fetched.isNotNull(), value).otherwise(F.col(name)) for name, value in values.items()}
+    transaction.replace(CONTROL, transaction.read(CONTROL).withColumns(updates))
+
+
 def _control_totals(rows: DataFrame) -> DataFrame:
     def optional(name: str) -> Column:
         return F.col(name) if name in rows.columns else F.lit(None)

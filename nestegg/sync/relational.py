@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,12 @@ from nestegg.functions.times import instant
 from nestegg.operators.changes import changed_after, latest_per_key, new_or_different
 from nestegg.operators.frames import named
 from nestegg.operators.joins import matching
-from nestegg.operators.keys import repeated_values
 from nestegg.session import materialize
 from nestegg.sources import SavingsSources, SchemaDriftError, Source
-from nestegg.sync.control import PLANS_SOURCE, TRANSACTIONS_SOURCE, SyncResult, read_watermarks, record_success
-from nestegg.tables import CONTROL, RAW_PLANS, RAW_TRANSACTIONS, Table
+from nestegg.sync.control import PLANS_SOURCE, TRANSACTIONS_SOURCE, Loads, SyncResult, run_loads
+from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, Table
 from nestegg.warehouse import Transaction, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 class DuplicateKeyError(ValueError):
     """A source delivered one key twice, so there is no telling which row to keep."""
@@ -62,13 +59,13 @@ def sync_tables(
     so it must be taken before the sources are read. With a ``lookback``, extraction starts that much
     earlier to catch back-dated rows and slow commits, and rows that are already stored are left alone.
     """
-    with warehouse.transaction() as transaction:
-        watermarks = read_watermarks(transaction.read(CONTROL), [table.control_name for table in tables])
-        results = [_sync(transaction, table, watermarks[table.control_name], run_time, lookback) for table in tables]
-        record_success(transaction, results, run_time)
-    for result in results:
-        log.info("%s: fetched %d rows, wrote %d", result.source_name, result.fetched, result.written)
-    return results
+    return run_loads(warehouse, run_time, table_loads(tables, run_time, lookback))
+
+
+def table_loads(tables: Sequence[TableSync], run_time: datetime, lookback: timedelta) -> Loads:
+    if lookback < timedelta(0):
+        raise ValueError(f"a lookback of {lookback} would skip changes")
+    return {table.control_name: partial(_load, table, run_time, lookback) for table in tables}
 
 
 def reload_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: datetime) -> None:
@@ -82,36 +79,42 @@ def append_unseen(warehouse: Warehouse, table: TableSync, run_time: datetime) ->
     """Add the source rows whose key is not stored, whatever their times, and tell how many there were."""
     with warehouse.transaction() as transaction:
         unseen = table.read(warehouse.spark).join(transaction.read(table.target), list(table.target.key), "left_anti")
-        return transaction.append(table.target, _stamped(unseen, run_time)).count
+        return transaction.append(table.target, _stamped(unseen, run_time)).count()
 
 
-def apply_backlog(warehouse: Warehouse, target: Table, changes: DataFrame, run_time: datetime) -> int:
+def apply_backlog(warehouse: Warehouse, target: Table, changes: DataFrame, run_time: datetime) -> None:
     """Upsert a batch with any number of changes per key, of which the greatest ``change_id`` wins."""
     with warehouse.transaction() as transaction:
-        return transaction.upsert(target, _stamped(latest_per_key(changes, target.key, "change_id"), run_time)).count
+        transaction.upsert(target, _stamped(latest_per_key(changes, target.key, "change_id"), run_time))
 
 
-def _sync(
-    transaction: Transaction, table: TableSync, watermark: datetime, run_time: datetime, lookback: timedelta
+def _load(
+    table: TableSync, run_time: datetime, lookback: timedelta, transaction: Transaction, watermark: datetime
 ) -> SyncResult:
     key = table.target.key
     stored = transaction.read(table.target)
-    batch = table.read(transaction.spark).filter(changed_after(watermark - lookback))
+    batch = changes = table.read(transaction.spark).filter(changed_after(watermark - lookback))
     if lookback:
+        # The comparison and the counters must all see one read of a source that may be changing.
         batch = materialize(batch, "extract")
-        written = transaction.upsert(table.target, _stamped(new_or_different(batch, stored, key), run_time))
-        fetched = batch.count()
-    else:
-        written = transaction.upsert(table.target, _stamped(batch, run_time))
-        fetched = written.count
-    if repeated := repeated_values(written.rows, *key).first():
-        raise DuplicateKeyError(f"{table.control_name} delivered a key more than once: {repeated}")
+        changes = new_or_different(batch, stored, key)
+    upserted = transaction.upsert(table.target, _stamped(changes, run_time))
+    written = _count_unique(upserted, table)
+    fetched = batch.count() if lookback else written
     updated = F.count("*")
-    outcomes = matching(stored, written.rows, key).agg(
-        *named(inserted=written.count - updated, updated=updated),
-        *named(unchanged=F.lit(fetched - written.count), skipped=F.lit(0)),
+    outcomes = matching(stored, upserted, key).agg(
+        *named(inserted=written - updated, updated=updated, unchanged=F.lit(fetched - written), skipped=F.lit(0))
     )
-    return SyncResult(table.control_name, watermark, fetched, written.count, outcomes)
+    return SyncResult(table.control_name, watermark, fetched, written, outcomes)
+
+
+def _count_unique(rows: DataFrame, table: TableSync) -> int:
+    """The number of rows, each of which must have a key of its own."""
+    keys = rows.groupBy(*table.target.key).count()
+    count, repeated = keys.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
+    if repeated:
+        raise DuplicateKeyError(f"{table.control_name} delivered {repeated} keys more than once")
+    return count
 
 
 def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:

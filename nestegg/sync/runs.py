@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 
 from nestegg.functions.times import now
 from nestegg.sources import SavingsSources
-from nestegg.sync.control import SyncResult, initialize
-from nestegg.sync.relational import savings_tables, sync_tables
-from nestegg.sync.users import sync_users
+from nestegg.sync.control import SyncResult, initialize, run_loads
+from nestegg.sync.relational import savings_tables, table_loads
+from nestegg.sync.users import user_loads
 from nestegg.warehouse import Warehouse
 
 DEFAULT_COMMIT_LAG = timedelta(hours=1)
@@ -18,10 +18,10 @@ DEFAULT_COMMIT_LAG = timedelta(hours=1)
 def sync_all(
     warehouse: Warehouse, sources: SavingsSources, run_time: datetime, lookback: timedelta = timedelta(0)
 ) -> list[SyncResult]:
-    """Set up whatever is missing, then sync the users, and then the plans and transactions."""
+    """Set up whatever is missing, then sync the users, plans and transactions in one commit."""
     initialize(warehouse, run_time)
-    users = sync_users(warehouse, sources.users, run_time)
-    return [users, *sync_tables(warehouse, savings_tables(sources), run_time, lookback)]
+    tables = table_loads(savings_tables(sources), run_time, lookback)
+    return run_loads(warehouse, run_time, user_loads(sources.users, run_time), tables)
 
 
 def sync_live(

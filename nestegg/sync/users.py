@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestegg.functions.documents import field_text, fingerprint, string_field, with_parsed
+from nestegg.functions.documents import fingerprint, string_value, with_parsed
 from nestegg.functions.money import total
 from nestegg.functions.times import instant
 from nestegg.operators.changes import latest_per_key
-from nestegg.operators.frames import literal_rows, named
+from nestegg.operators.frames import literal_rows, named, present
 from nestegg.operators.joins import lookup
-from nestegg.session import materialize
+from nestegg.session import materialize, reusable, side_by_side
 from nestegg.sources import Source
-from nestegg.sync.control import OUTCOMES, USERS_SOURCE, SyncResult, read_watermarks, record_success
-from nestegg.tables import CONTROL, RAW_USERS, Table
-from nestegg.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
+from nestegg.sync.control import OUTCOMES, USERS_SOURCE, Loads, SyncResult, run_loads
+from nestegg.tables import RAW_USERS, Table
+from nestegg.warehouse import Transaction, Warehouse
 
 # The document field that names the user, and the field behind each other column of the raw table.
 UID_FIELD = "Uid"
 USER_FIELDS = {"first_name": "firstName", "last_name": "lastName", "occupation": "occupation", "state": "state"}
+# The fields take another JSON type as its text. The id keeps its type, since only a string names a user.
+USER_SCHEMA = f"struct<{UID_FIELD}: variant, {', '.join(f'{field}: string' for field in USER_FIELDS.values())}>"
 
 ACCEPTED_DOCUMENTS = Table(
     "accepted_user_documents", dict.fromkeys(["doc_id", "outcome", "uid", *USER_FIELDS], "string"), key=("doc_id",)
@@ -37,9 +37,9 @@ QUARANTINED_DOCUMENTS = Table(
 def parse_users(documents: DataFrame) -> DataFrame:
     """Add ``well_formed``, the four user fields, and ``uid``, which is null unless it is a non-empty string."""
     parsed = F.col("parsed")
-    fields = {column: field_text(parsed, field) for column, field in USER_FIELDS.items()}
-    columns = {"well_formed": parsed.isNotNull(), "uid": F.nullif(string_field(parsed, UID_FIELD), F.lit("")), **fields}
-    return with_parsed(documents).withColumns(columns).drop("parsed")
+    fields = {column: parsed[field] for column, field in USER_FIELDS.items()}
+    columns = {"well_formed": parsed.isNotNull(), "uid": F.nullif(string_value(parsed[UID_FIELD]), F.lit("")), **fields}
+    return with_parsed(documents, USER_SCHEMA).withColumns(columns).drop("parsed")
 
 
 def usable_users(documents: DataFrame) -> DataFrame:
@@ -71,40 +71,48 @@ def sync_users(warehouse: Warehouse, source: Source, run_time: datetime) -> Sync
     An update keeps the user's first ``extracted_at``, and nobody is ever removed. An empty collection
     is more likely an outage than the truth, so it does not even advance the control row.
     """
-    with warehouse.transaction() as transaction:
-        watermark = read_watermarks(transaction.read(CONTROL))[USERS_SOURCE]
-        classified = classify_users(source.read(warehouse.spark), transaction.read(RAW_USERS))
-        # The counters and the upsert must come from the same read of a collection that may be changing.
-        decisions = materialize(_decisions(classified, run_time), "user-changes")
-        fetched, inserted, updated, unchanged = decisions.agg(
-            total("documents", "bigint"),
-            *(F.count_if(F.col("action") == action) for action in ("insert", "update", "unchanged")),
-        ).first()
-        counts = (inserted, updated, unchanged, fetched - inserted - updated - unchanged)
-        outcomes = literal_rows(warehouse.spark, dict.fromkeys(OUTCOMES, "bigint"), [counts])
-        result = SyncResult(USERS_SOURCE, watermark, fetched, inserted + updated, outcomes)
-        if result.written:
-            transaction.upsert(RAW_USERS, decisions.filter(F.col("user").isNotNull()).select("user.*"))
-        if fetched:
-            record_success(transaction, [result], run_time)
-    log.info("%s: fetched %d documents, wrote %d users", USERS_SOURCE, fetched, result.written)
+    (result,) = run_loads(warehouse, run_time, user_loads(source, run_time))
     return result
 
 
+def user_loads(source: Source, run_time: datetime) -> Loads:
+    return {USERS_SOURCE: partial(_load, source, run_time)}
+
+
 def ingest_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     """Store each user's newest document as typed columns, and quarantine the rest with text and reason."""
     parsed = materialize(parse_users(documents), "parsed-documents")
-    newest = parsed.groupBy("uid").agg(F.max("doc_id").alias("newest_doc_id"))
+    by_uid = parsed.filter(present("uid")).groupBy("uid").agg(*named(newest=F.max("doc_id"), rivals=F.count("*")))
+    contested = reusable(by_uid.filter(F.col("rivals") > 1), "contested-uids")
     outcome = (
         F.when(~F.col("well_formed"), "malformed")
         .when(F.col("uid").isNull(), "no_uid")
-        .when(F.col("doc_id") < F.col("newest_doc_id"), "superseded")
+        .when(F.col("doc_id") < F.col("newest"), "superseded")
         .otherwise("accepted")
     )
-    judged = materialize(lookup(parsed, newest, "uid").withColumn("outcome", outcome), "judged-documents")
+    judged = lookup(parsed, contested, "uid").withColumn("outcome", outcome)
+    is_accepted = F.col("outcome") == "accepted"
     with warehouse.transaction() as transaction:
-        transaction.replace(ACCEPTED_DOCUMENTS, judged.filter(F.col("outcome") == "accepted"))
-        transaction.replace(QUARANTINED_DOCUMENTS, judged.filter(F.col("outcome") != "accepted"))
+        side_by_side(
+            warehouse.spark,
+            partial(transaction.replace, ACCEPTED_DOCUMENTS, judged.filter(is_accepted)),
+            partial(transaction.replace, QUARANTINED_DOCUMENTS, judged.filter(~is_accepted)),
+        )
+
+
+def _load(source: Source, run_time: datetime, transaction: Transaction, watermark: datetime) -> SyncResult:
+    classified = classify_users(source.read(transaction.spark), transaction.read(RAW_USERS))
+    # The counters and the upsert must come from the same read of a collection that may be changing.
+    decisions = materialize(_decisions(classified, run_time), "user-changes")
+    fetched, inserted, updated, unchanged = decisions.agg(
+        total("documents", "bigint"),
+        *(F.count_if(F.col("action") == action) for action in ("insert", "update", "unchanged")),
+    ).first()
+    if inserted or updated:
+        transaction.upsert(RAW_USERS, decisions.filter(present("user")).select("user.*"))
+    counts = (inserted, updated, unchanged, fetched - inserted - updated - unchanged)
+    outcomes = literal_rows(transaction.spark, dict.fromkeys(OUTCOMES, "bigint"), [counts])
+    return SyncResult(USERS_SOURCE, watermark, fetched, inserted + updated, outcomes, advances=fetched > 0)
 
 
 def _decisions(classified: DataFrame, run_time: datetime) -> DataFrame:

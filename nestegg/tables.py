@@ -27,6 +27,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def quoted_columns(self) -> list[str]:
+        return [f"`{name}`" for name in self.columns]
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """``rows`` with this table's columns, in its order and types, and no others but the ``extra`` ones."""
         casts = (f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.columns.items())

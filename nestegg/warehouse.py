@@ -15,10 +15,12 @@ leaves only folders that nobody reads.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +30,14 @@ from nestegg.operators.frames import literal_rows, stack
 from nestegg.session import prepare
 from nestegg.tables import Table
 
-MAX_LAYERS = 6
-# Compaction rewrites the base only once the later layers have grown to this share of it.
+MAX_LAYERS = 8
+# A layer is rewritten only once those after it have grown to this share of it.
 REWRITE_SHARE = 0.25
 REMOVED = "_removed"
 
+# Not every file system refuses a rename onto an existing file, so the runs of one application take turns.
+_committing = threading.Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the same table first. Nothing was published, so the run can be repeated."""
@@ -46,14 +51,6 @@ class Layer:
     supersedes: bool = False
 
 
-@dataclass(frozen=True)
-class Written:
-    """The rows that a write stored, read back from storage, and their number."""
-
-    rows: DataFrame
-    count: int
-
-
 class Snapshot:
     """All tables as of one commit. DataFrames taken from it stay valid while later runs commit."""
 
@@ -62,6 +59,8 @@ class Snapshot:
         self._warehouse = warehouse
         self._tables: dict[str, dict] = dict(record["tables"])
         self._marks: dict[str, object] = dict(record["marks"])
+        # A layer never changes, so its files are listed once.
+        self._scan = cache(warehouse.scan)
 
     def exists(self, table: Table) -> bool:
         return table.name in self._tables
@@ -83,8 +82,7 @@ class Snapshot:
         layers = self.layers(table)
         if not layers:
             return literal_rows(self.spark, table.columns, [])
-        rows = self._reconcile(table, layers, partitions)
-        return _without_removed(rows, layers).select(*table.columns)
+        return _without_markers(table, self._reconcile(table, layers, partitions), layers)
 
     def read_newest(self, table: Table, time: str) -> DataFrame:
         """A part of the table that is sure to hold the greatest value of a time column.
@@ -92,31 +90,26 @@ class Snapshot:
         Nothing hides the last layer, so older rows cannot matter and are skipped before any join.
         """
         layers = self.layers(table)
-        rows = self.read(table)
         if len(layers) < 2:
-            return rows
-        floor = self._scan(table, layers[-1]).agg(F.unix_micros(F.max(time))).first()[0]
-        return rows if floor is None else rows.filter(F.col(time) >= F.timestamp_micros(F.lit(floor)))
+            return self.read(table)
+        last = _without_markers(table, self._scan(table, layers[-1]), layers)
+        floor = last.selectExpr(f"coalesce(max({time}), timestamp '0001-01-01')")
+        return self.read(table).filter(F.col(time) >= floor.scalar())
 
     def mark(self, name: str):
         """The progress value last committed under ``name``, or None."""
         return self._marks.get(name)
 
-    def _scan(self, table: Table, layer: Layer) -> DataFrame:
-        schema = f"{table.ddl}, {REMOVED} boolean"
-        return self.spark.read.schema(schema).parquet(self._warehouse.resolve(layer.location))
-
     def _reconcile(self, table: Table, layers: Sequence[Layer], partitions: Column | None = None) -> DataFrame:
         """The rows and removal markers of ``layers`` that no later one of them hides."""
-        scans = [self._scan(table, layer) for layer in layers]
         survivors = []
         hiding: list[DataFrame] = []
-        for layer, scan in zip(reversed(layers), reversed(scans)):
-            rows = scan
+        for layer in reversed(layers):
+            rows = scan = self._scan(table, layer)
             if partitions is not None:
                 derived = {name: F.expr(sql) for name, sql in table.partitions.items() if name not in scan.columns}
                 rows = rows.withColumns(derived).filter(partitions)
-            rows = rows.select(*table.columns, REMOVED)
+            rows = rows.selectExpr(*table.quoted_columns, REMOVED)
             survivors.append(rows.join(stack(hiding), list(table.key), "left_anti") if hiding else rows)
             if layer.supersedes:
                 hiding.append(scan.select(*table.key))
@@ -124,7 +117,11 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """A snapshot that also sees its own writes. Nobody else sees them before the commit."""
+    """A snapshot that also sees its own writes. Nobody else sees them before the commit.
+
+    ``append``, ``upsert`` and ``merge`` return the rows that they stored, read back from storage.
+    Different tables may be written from different threads.
+    """
 
     def create(self, table: Table) -> None:
         """Declare ``table`` as empty unless it exists."""
@@ -145,11 +142,11 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table."""
         self._set_layers(table, [self._write(table, table.conform(rows), supersedes=False)])
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, whose keys the table must not hold yet."""
         return self._add_layer(table, table.conform(rows), supersedes=False)
 
-    def upsert(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> Written:
+    def upsert(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Drop the stored rows that share a key with ``rows`` or ``remove``, then add ``rows``."""
         changes = table.conform(rows)
         if remove is not None:
@@ -157,7 +154,7 @@ class Transaction(Snapshot):
             changes = changes.unionByName(markers, allowMissingColumns=True)
         return self._add_layer(table, changes, supersedes=True)
 
-    def merge(self, table: Table, rows: DataFrame, is_removed: Column) -> Written:
+    def merge(self, table: Table, rows: DataFrame, is_removed: Column) -> DataFrame:
         """Like ``upsert``, for one frame in which a condition tells the rows to remove from those to store."""
         flagged = rows.withColumn(REMOVED, F.when(is_removed, True))
         return self._add_layer(table, table.conform(flagged, REMOVED), supersedes=True)
@@ -171,26 +168,29 @@ class Transaction(Snapshot):
         """Commit a JSON progress value, such as a stream's batch number, together with the data."""
         self._marks[name] = value
 
-    def _add_layer(self, table: Table, rows: DataFrame, supersedes: bool) -> Written:
+    def _add_layer(self, table: Table, rows: DataFrame, supersedes: bool) -> DataFrame:
         self.create(table)
         layer = self._write(table, rows, supersedes)
         stored = self._scan(table, layer)
-        total, removals = stored.agg(F.count("*"), F.count(REMOVED)).first()
-        if total:
+        if not stored.isEmpty():
             self._set_layers(table, [*self.layers(table), layer])
-            self._limit_layers(table)
-        return Written(_without_removed(stored, [layer]).select(*table.columns), total - removals)
-
-    def _limit_layers(self, table: Table) -> None:
-        base, *later = self.layers(table)
-        if len(later) < MAX_LAYERS:
-            return
-        size = self._warehouse.size
-        if sum(map(size, later)) >= REWRITE_SHARE * size(base):
-            self.compact(table)
+        if len(self.layers(table)) > MAX_LAYERS:
+            self._merge_newest_layers(table)
+        return _without_markers(table, stored, [layer])
+
+    def _merge_newest_layers(self, table: Table) -> None:
+        """Rewrite the last layers as one, reaching back only as far as they are of a similar size."""
+        layers = self.layers(table)
+        sizes = [self._warehouse.size(layer) for layer in layers]
+        first = len(layers) - 2
+        while first and sum(sizes[first:]) >= REWRITE_SHARE * sizes[first - 1]:
+            first -= 1
+        kept, newest = layers[:first], layers[first:]
+        if kept:
+            merged = self._write(table, self._reconcile(table, newest), any(layer.supersedes for layer in newest))
+            self._set_layers(table, [*kept, merged])
         else:
-            merged = self._write(table, self._reconcile(table, later), any(layer.supersedes for layer in later))
-            self._set_layers(table, [base, merged])
+            self.compact(table)
 
     def _write(self, table: Table, rows: DataFrame, supersedes: bool) -> Layer:
         layer = Layer(f"{table.name}/{uuid.uuid4().hex}", supersedes)
@@ -231,7 +231,8 @@ class Warehouse:
         _, start = self._latest()
         transaction = Transaction(self, start)
         yield transaction
-        self._commit(start, {"tables": transaction._tables, "marks": transaction._marks})
+        with _committing:
+            self._commit(start, {"tables": transaction._tables, "marks": transaction._marks})
 
     def create(self, *tables: Table) -> None:
         """Declare as empty those of the tables that do not exist."""
@@ -260,6 +261,9 @@ class Warehouse:
         """The warehouse's own folders are recorded relative to its root, so that it can be moved."""
         return location if ":/" in location else f"{self.root}/{location}"
 
+    def scan(self, table: Table, layer: Layer) -> DataFrame:
+        return self.spark.read.schema(f"{table.ddl}, {REMOVED} boolean").parquet(self.resolve(layer.location))
+
     def size(self, layer: Layer) -> int:
         return self.files.size(self.resolve(layer.location))
 
@@ -298,5 +302,7 @@ class Warehouse:
                 raise OSError(f"could not publish {target}")
 
 
-def _without_removed(rows: DataFrame, layers: Sequence[Layer]) -> DataFrame:
-    return rows.filter(F.col(REMOVED).isNull()) if any(layer.supersedes for layer in layers) else rows
+def _without_markers(table: Table, rows: DataFrame, layers: Sequence[Layer]) -> DataFrame:
+    if any(layer.supersedes for layer in layers):
+        rows = rows.filter(f"{REMOVED} IS NULL")
+    return rows.selectExpr(*table.quoted_columns)
