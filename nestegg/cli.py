@@ -5,22 +5,26 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nestegg.catalog import ready_made_queries
 from nestegg.dataset import Dataset
-from nestegg.functions.times import now
+from nestegg.functions.times import EPOCH, now
 from nestegg.plans.build import build_gated, build_models, model_sizes, publish_models, run_data_tests
 from nestegg.plans.nightly import Refresh, check_staleness, run_nightly
+from nestegg.plans.upkeep import backfill_fact, compact_tables, refresh_user_keys
 from nestegg.quality.expectations import Outcome, outcome_rows
 from nestegg.session import start_session
 from nestegg.sources import SavingsSources
 from nestegg.sources.config import sources_from_toml
-from nestegg.sync.control import initialize, run_report
+from nestegg.streaming.folders import STREAMS, FeedFolder
+from nestegg.sync.control import initialize, load_status, run_report
+from nestegg.sync.relational import reload_tables, savings_tables, sync_tables
 from nestegg.sync.runs import sync_all
+from nestegg.sync.users import sync_users
 from nestegg.tables import CONTROL
 from nestegg.warehouse import Warehouse
 
@@ -36,11 +40,23 @@ def init(spark: SparkSession, options: Namespace) -> bool:
 
 def sync(spark: SparkSession, options: Namespace) -> bool:
     """Bring the raw tables up to date with the sources."""
-    warehouse = Warehouse(spark, options.warehouse)
-    results = sync_all(warehouse, _sources(spark, options.sources), options.run_time, options.lookback_hours)
+    warehouse, sources = Warehouse(spark, options.warehouse), _sources(spark, options.sources)
+    if options.only == "users":
+        results = [sync_users(warehouse, sources.users, options.run_time)]
+    elif options.only == "tables":
+        results = sync_tables(warehouse, savings_tables(sources), options.run_time, options.lookback_hours)
+    else:
+        results = sync_all(warehouse, sources, options.run_time, options.lookback_hours)
     return _show(run_report(warehouse.snapshot(), results))
 
 
+def reload(spark: SparkSession, options: Namespace) -> bool:
+    """Replace the raw plans and transactions with all that their sources hold."""
+    warehouse = Warehouse(spark, options.warehouse)
+    reload_tables(warehouse, savings_tables(_sources(spark, options.sources)), options.run_time)
+    return _show(load_status(warehouse.snapshot()))
+
+
 def build(spark: SparkSession, options: Namespace) -> bool:
     """Build the models from the raw tables."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -71,6 +87,25 @@ def freshness(spark: SparkSession, options: Namespace) -> bool:
     return limit is None or all(age is not None and age <= limit for age in ages.values())
 
 
+def backfill(spark: SparkSession, options: Namespace) -> bool:
+    """Reload some months of the fact from the source."""
+    transactions = _sources(spark, options.sources).transactions
+    backfill_fact(Warehouse(spark, options.warehouse), transactions, options.first_month, options.last_month)
+    return True
+
+
+def rekey(spark: SparkSession, options: Namespace) -> bool:
+    """Rebuild the user dimension and give every fact row its user's present key."""
+    return _show(refresh_user_keys(Warehouse(spark, options.warehouse)), options.output)
+
+
+def stream(spark: SparkSession, options: Namespace) -> bool:
+    """Start or resume a stream over the files that arrive in a folder."""
+    feeds = FeedFolder(Dataset(spark, options.folder), options.files_per_batch, options.since)
+    STREAMS[options.stream](Warehouse(spark, options.warehouse), feeds, options.every).awaitTermination()
+    return True
+
+
 def sql(spark: SparkSession, options: Namespace) -> bool:
     """Run a Spark SQL query over the warehouse's tables and models."""
     stored = Warehouse(spark, options.warehouse).snapshot()
@@ -82,11 +117,7 @@ def sql(spark: SparkSession, options: Namespace) -> bool:
 
 def compact(spark: SparkSession, options: Namespace) -> bool:
     """Rewrite each table in one piece, and list the folders that are then no longer needed."""
-    warehouse = Warehouse(spark, options.warehouse)
-    for table in warehouse.snapshot().tables():
-        with warehouse.transaction() as transaction:
-            transaction.compact(table)
-    print(*warehouse.unused_folders(), sep="\n")
+    print(*compact_tables(Warehouse(spark, options.warehouse)), sep="\n")
     return True
 
 
@@ -108,6 +139,13 @@ def _parser() -> ArgumentParser:
         "statement": {"help": "a SELECT statement"},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "folder": {"help": "a folder with one <table>.parquet per table"},
+        "stream": {"choices": list(STREAMS)},
+        "first_month": {"type": _month, "help": "as YYYY-MM"},
+        "last_month": {"type": _month, "help": "as YYYY-MM; included"},
+        "--only": {"choices": ["users", "tables"], "help": "only the document store, or only the relational one"},
+        "--every": {"help": "keep polling at this interval, such as '1 minute'; default: stop when caught up"},
+        "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
+        "--since": {"type": datetime.fromisoformat, "default": EPOCH, "help": "when the transaction feed began"},
         "--sources": {"required": True, "help": "a .toml file that names the sources, or a folder of Parquet copies"},
         "--run-time": {"type": datetime.fromisoformat, "default": now(), "help": "an ISO time in UTC; default: now"},
         "--lookback-hours": {"type": _hours, "default": timedelta(0), "help": "start this long before the watermarks"},
@@ -120,11 +158,15 @@ def _parser() -> ArgumentParser:
     }
     commands: dict[Callable, list[str]] = {
         init: ["warehouse", "--run-time"],
-        sync: ["warehouse", "--sources", "--run-time", "--lookback-hours"],
+        sync: ["warehouse", "--sources", "--run-time", "--lookback-hours", "--only"],
+        reload: ["warehouse", "--sources", "--run-time"],
         build: ["warehouse", "--select", "--full-refresh", "--gated"],
         test: ["warehouse", "--select"],
         nightly: ["warehouse", "--sources", "--run-time", "--lookback-hours", "--refresh"],
         freshness: ["warehouse", "--run-time", "--max-age-hours"],
+        backfill: ["warehouse", "first_month", "last_month", "--sources"],
+        rekey: ["warehouse", "--output"],
+        stream: ["warehouse", "stream", "folder", "--every", "--files-per-batch", "--since"],
         sql: ["warehouse", "statement", "--output"],
         compact: ["warehouse"],
         query: ["name", "folder", "--output"],
@@ -143,6 +185,10 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _sources(spark: SparkSession, location: str) -> SavingsSources:
     if location.endswith(".toml"):
         return sources_from_toml(Path(location).read_text("utf-8"))

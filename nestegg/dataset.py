@@ -42,8 +42,8 @@ class Dataset:
     def by_name(self, *tables: Table) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
-    def stream(self, table: Table) -> DataFrame:
-        return stream_parquet(self.spark, self.location(table), table)
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        return stream_parquet(self.spark, self.location(table), table, files_per_batch)
 
     def sources(self) -> SavingsSources:
         tables = (USER_DOCUMENTS, SOURCE_PLANS, SOURCE_TRANSACTIONS)

@@ -8,20 +8,14 @@ from datetime import datetime, timedelta
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from nestegg.models.marts import DIM_USERS, FACT, keys_by_plan, user_dimension
 from nestegg.models.monitoring import raw_freshness
-from nestegg.models.repairs import repair_user_keys
-from nestegg.models.staging import stage_users
 from nestegg.plans.build import build_models, run_data_tests
 from nestegg.plans.catch_up import catch_up_models
-from nestegg.quality.expectations import Outcome, Relationship, evaluate, require_passed
+from nestegg.quality.expectations import Outcome
 from nestegg.session import side_by_side
 from nestegg.sources import SavingsSources
 from nestegg.sync.control import SyncResult
 from nestegg.sync.runs import sync_all
-from nestegg.tables import RAW_PLANS, RAW_USERS
 from nestegg.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,17 +67,3 @@ def check_staleness(stored: Snapshot, check_time: datetime) -> dict[str, timedel
     for name, age in ages.items():
         log.info("age of the newest load of %s: %s", name, age)
     return ages
-
-
-def refresh_user_keys(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the user dimension and bring the fact's keys in line with it; lists the rows that changed.
-
-    Nothing is published unless every key in the fact then exists in the dimension.
-    """
-    with warehouse.transaction() as transaction:
-        raw_users = transaction.read(RAW_USERS)
-        transaction.replace(DIM_USERS, user_dimension(stage_users(raw_users)))
-        repairs = repair_user_keys(transaction, keys_by_plan(transaction.read(RAW_PLANS), raw_users))
-        tables = {table.name: transaction.read(table) for table in (FACT, DIM_USERS)}
-        require_passed(evaluate(tables, [Relationship(FACT.name, "user_key", DIM_USERS.name, "user_key")]))
-    return repairs

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestegg.dataset import LAST_LOAD_DATE, SOURCES_READ_AT, Dataset
 from nestegg.models.marts import FACT, keys_by_plan, transaction_fact
-from nestegg.plans import build, catch_up, nightly
+from nestegg.plans import build, catch_up, nightly, upkeep
 from nestegg.quality.expectations import outcome_rows
 from nestegg.sync.relational import savings_tables, sync_tables
 from nestegg.sync.users import sync_users
@@ -73,4 +73,4 @@ def fact_user_key_repair(spark: SparkSession, folder: str) -> DataFrame:
     plans, _ = savings_tables(data.sources())
     sync_users(warehouse, data.sources().users, SOURCES_READ_AT)
     sync_tables(warehouse, [plans], SOURCES_READ_AT)
-    return nightly.refresh_user_keys(warehouse)
+    return upkeep.refresh_user_keys(warehouse)
