@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+CHECKS_AT_ONCE = 6
+
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """The result of ``sql`` with each of the folder's tables as a view."""
@@ -30,6 +35,18 @@ def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found_rows) == len(expected_rows)
 
 
+def run_ahead(request: pytest.FixtureRequest, check: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start ``check`` with the parameters of every selected test that uses the fixture.
+
+    A job on small tables mostly waits, so several at once end much sooner. Each test awaits its own.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = [tuple(test.callspec.params[name] for name in parameters) for test in users]
+    with ThreadPoolExecutor(CHECKS_AT_ONCE) as pool:
+        yield {case: pool.submit(check, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
