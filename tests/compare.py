@@ -35,6 +35,11 @@ def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found_rows) == len(expected_rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_ahead(request: pytest.FixtureRequest, check: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
     """For a fixture: start ``check`` with the parameters of every selected test that uses the fixture.
 

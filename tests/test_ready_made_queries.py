@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from nestegg.catalog import equivalent_sql, ready_made_queries
-from tests.compare import assert_same_result, run_ahead, run_sql
+from tests.compare import assert_same_result, physical_plan, run_ahead, run_sql
 
 QUERIES = ready_made_queries()
 # SQL cannot state what these return. They are judged in test_estimates and test_learning.
@@ -27,6 +29,7 @@ def comparisons(request, spark, strained, data_dir, odd_folder, empty_folder):
     def compare(tables: str, name: str) -> None:
         session, folder = settings[tables]
         result = QUERIES[name](session, str(folder))
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
         if name in ESTIMATED:
             rows = result.toArrow()
         else:
