@@ -13,5 +13,6 @@ SELECT
     grid.cohort_month, later::INTEGER AS months_since, cohort_size,
     count(user_id) AS active_users, active_users / cohort_size AS retention
 FROM grid
-LEFT JOIN activity ON activity.cohort_month = grid.cohort_month AND date_diff('month', activity.cohort_month, month) = later
+LEFT JOIN activity
+    ON activity.cohort_month = grid.cohort_month AND date_diff('month', activity.cohort_month, month) = later
 GROUP BY 1, 2, 3

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from nestegg.catalog import ready_made_queries
 from nestegg.dataset import Dataset
 from nestegg.functions.times import EPOCH, now
-from nestegg.plans.build import build_gated, build_models, model_sizes, publish_models, run_data_tests
+from nestegg.plans.build import (
+    build_gated,
+    build_models,
+    list_test_failures,
+    model_sizes,
+    publish_models,
+    run_data_tests,
+)
 from nestegg.plans.nightly import Refresh, check_staleness, run_nightly
 from nestegg.plans.upkeep import backfill_fact, compact_tables, refresh_user_keys
 from nestegg.quality.expectations import Outcome, outcome_rows
@@ -22,7 +29,7 @@ from nestegg.sources import SavingsSources
 from nestegg.sources.config import sources_from_toml
 from nestegg.streaming.folders import STREAMS, FeedFolder
 from nestegg.sync.control import initialize, load_status, run_report
-from nestegg.sync.relational import reload_tables, savings_tables, sync_tables
+from nestegg.sync.relational import heal_tables, reload_tables, savings_tables, sync_tables
 from nestegg.sync.runs import sync_all
 from nestegg.sync.users import sync_users
 from nestegg.tables import CONTROL
@@ -57,6 +64,13 @@ def reload(spark: SparkSession, options: Namespace) -> bool:
     return _show(load_status(warehouse.snapshot()))
 
 
+def heal(spark: SparkSession, options: Namespace) -> bool:
+    """Compare the raw plans and transactions with their sources, and fix the rows that differ."""
+    warehouse = Warehouse(spark, options.warehouse)
+    heal_tables(warehouse, savings_tables(_sources(spark, options.sources)), options.run_time)
+    return _show(load_status(warehouse.snapshot()))
+
+
 def build(spark: SparkSession, options: Namespace) -> bool:
     """Build the models from the raw tables."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -71,6 +85,11 @@ def test(spark: SparkSession, options: Namespace) -> bool:
     return _show_tests(spark, run_data_tests(Warehouse(spark, options.warehouse).snapshot(), options.select))
 
 
+def failures(spark: SparkSession, options: Namespace) -> bool:
+    """List the values that make the data tests fail."""
+    return _show(list_test_failures(Warehouse(spark, options.warehouse).snapshot()), options.output)
+
+
 def nightly(spark: SparkSession, options: Namespace) -> bool:
     """Sync, build, test and check freshness."""
     warehouse, sources = Warehouse(spark, options.warehouse), _sources(spark, options.sources)
@@ -160,8 +179,10 @@ def _parser() -> ArgumentParser:
         init: ["warehouse", "--run-time"],
         sync: ["warehouse", "--sources", "--run-time", "--lookback-hours", "--only"],
         reload: ["warehouse", "--sources", "--run-time"],
+        heal: ["warehouse", "--sources", "--run-time"],
         build: ["warehouse", "--select", "--full-refresh", "--gated"],
         test: ["warehouse", "--select"],
+        failures: ["warehouse", "--output"],
         nightly: ["warehouse", "--sources", "--run-time", "--lookback-hours", "--refresh"],
         freshness: ["warehouse", "--run-time", "--max-age-hours"],
         backfill: ["warehouse", "first_month", "last_month", "--sources"],

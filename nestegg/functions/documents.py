@@ -27,7 +27,7 @@ def with_parsed(rows: DataFrame, schema: str) -> DataFrame:
     envelope = F.from_json(wrapped, f"items array<{schema}>, ended boolean, error string", _STRICT)
     is_whole = F.expr("parsed.ended AND parsed.error IS NULL AND size(parsed.items) = 1")
     content = F.when(is_whole, F.get("parsed.items", 0))
-    return rows.withColumn("parsed", F.explode(F.array(envelope))).withColumn("parsed", content)
+    return rows.withColumn("parsed", envelope).withColumn("parsed", F.explode(F.array(content)))
 
 
 def string_value(value: Column) -> Column:
@@ -58,11 +58,11 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def canonical_md5(texts: pa.Array) -> pa.Array:
-        encode = json.JSONEncoder(sort_keys=True).encode
+        decode, encode = json.JSONDecoder().decode, json.JSONEncoder(sort_keys=True, check_circular=False).encode
 
         def digest(line: str | None) -> str | None:
             try:
-                document = json.loads(line or "")
+                document = decode(line or "")
                 if not isinstance(document, dict):
                     return None
                 document.pop(DOCUMENT_ID, None)

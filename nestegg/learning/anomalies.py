@@ -60,7 +60,8 @@ def rank_transactions(transactions: DataFrame, plans: DataFrame) -> DataFrame:
     scores = {reason: F.col(f"{reason}_score") for reason in measured}
     highest = F.greatest(*scores.values())
     verdict = {
-        "anomaly_score": F.round(F.sqrt(sum(score * score for score in scores.values())), 6),
+        # Six decimals, so that the order in which sums were added does not decide between equal transactions.
+        "anomaly_score": F.rint(F.sqrt(sum(score * score for score in scores.values())) * 1e6) / 1e6,
         "main_reason": F.coalesce(*(F.when(score == highest, reason) for reason, score in scores.items())),
     }
     judged = materialize(scored.withColumns(verdict), "anomaly-scores")

@@ -43,8 +43,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, count_as: s
     return winners.select(*keys, "_latest.*", *counted)
 
 
+def pair_up(source: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Each key with its ``source`` row and its ``stored`` row, as structs of the source's other columns.
+
+    A struct is null where that side lacks the key.
+    """
+    values = F.struct(*(name for name in source.columns if name not in keys))
+    source, stored = source.select(*keys, values.alias("source")), stored.select(*keys, values.alias("stored"))
+    return source.join(stored, list(keys), how)
+
+
+def differs() -> Column:
+    """Whether a pair's rows are unequal in any column, or one is missing. Nulls are equal."""
+    return ~F.col("source").eqNullSafe(F.col("stored"))
+
+
 def new_or_different(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows that ``stored`` does not hold with the same value in every column of the batch."""
-    same = matching(stored, batch, keys).select(*keys, F.struct(*batch.columns).alias("_stored"))
-    compared = batch.join(same, list(keys), "left")
-    return compared.filter(~F.struct(*batch.columns).eqNullSafe(F.col("_stored"))).select(*batch.columns)
+    return pair_up(batch, matching(stored, batch, keys), keys).filter(differs()).select(*keys, "source.*")

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestegg.operators.frames import literal_rows, stack_labelled
+from nestegg.operators.frames import Frames, literal_rows, stack_labelled
 from nestegg.plans.project import BUILD_STEPS, DATA_TESTS, MODELS, Model
-from nestegg.quality.expectations import Outcome, evaluate
+from nestegg.quality.expectations import Expectation, Outcome, evaluate, offending_values
 from nestegg.session import side_by_side
 from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
@@ -83,10 +83,12 @@ def build_gated(warehouse: Warehouse, select: Collection[str] = (), full_refresh
 
 def run_data_tests(stored: Snapshot, select: Collection[str] = ()) -> list[Outcome]:
     """Run the declared tests of all models, or of the selected ones."""
-    names = {model.name for model in _selected(select)}
-    tests = [test for test in DATA_TESTS if test.model in names]
-    needed = {name for test in tests for name, _ in test.columns}
-    return evaluate({model.name: model.read(stored) for model in MODELS if model.name in needed}, tests)
+    return evaluate(*_tests_of(stored, select))
+
+
+def list_test_failures(stored: Snapshot) -> DataFrame:
+    """The values behind the failures that ``run_data_tests`` counts."""
+    return offending_values(*_tests_of(stored)).drop("number")
 
 
 def publish_models(stored: Snapshot) -> None:
@@ -109,6 +111,14 @@ def model_sizes(stored: Snapshot, select: Collection[str] = ()) -> DataFrame:
     return stack_labelled("model", counts)
 
 
+def _tests_of(stored: Snapshot, select: Collection[str] = ()) -> tuple[Frames, list[Expectation]]:
+    """The models that the selected models' tests read, and those tests."""
+    names = {model.name for model in _selected(select)}
+    tests = [test for test in DATA_TESTS if test.model in names]
+    needed = {name for test in tests for name, _ in test.columns}
+    return {model.name: model.read(stored) for model in MODELS if model.name in needed}, tests
+
+
 def _selected(names: Collection[str]) -> list[Model]:
     unknown = set(names) - {model.name for model in MODELS}
     if unknown:

@@ -38,6 +38,11 @@ def model_test_suite(spark: SparkSession, folder: str) -> DataFrame:
     return outcome_rows(spark, build.run_data_tests(built))
 
 
+def model_test_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that make the data tests fail on freshly built models, and how many rows hold each."""
+    return build.list_test_failures(build.build_models(Dataset(spark, folder).warehouse(*RAW_TABLES)))
+
+
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after a run that syncs the sources and rebuilds every model."""
     data = Dataset(spark, folder)

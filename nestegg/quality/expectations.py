@@ -11,8 +11,8 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestegg.operators.frames import Frames, literal_rows, stack
-from nestegg.operators.keys import orphan_values, repeated_values, unaccepted_values
+from nestegg.operators.frames import Frames, literal_rows, named, stack
+from nestegg.operators.keys import null_values, orphan_values, repeated_values, unaccepted_values
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,8 @@ class Expectation(ABC):
     model: str
     column: str
     name: ClassVar[str]
+    counts_rows: ClassVar[bool] = False
+    """Whether each row with an offending value is a failure, rather than each such value."""
 
     @property
     def columns(self) -> list[tuple[str, str]]:
@@ -47,7 +49,7 @@ class Expectation(ABC):
 
     @abstractmethod
     def offenders(self, models: Frames) -> DataFrame:
-        """What breaks the test, each row with the number of ``failures`` that it counts for."""
+        """The values of the column that break the test, each with its ``n_records``."""
 
 
 @dataclass(frozen=True)
@@ -55,9 +57,10 @@ class NotNull(Expectation):
     """Fails once for each row with a null."""
 
     name = "not_null"
+    counts_rows = True
 
     def offenders(self, models: Frames) -> DataFrame:
-        return models[self.model].filter(F.col(self.column).isNull()).withColumn("failures", F.lit(1))
+        return null_values(models[self.model], self.column)
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class Unique(Expectation):
     name = "unique"
 
     def offenders(self, models: Frames) -> DataFrame:
-        return repeated_values(models[self.model], self.column).withColumn("failures", F.lit(1))
+        return repeated_values(models[self.model], self.column)
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ class AcceptedValues(Expectation):
     name = "accepted_values"
 
     def offenders(self, models: Frames) -> DataFrame:
-        return unaccepted_values(models[self.model], self.column, self.accepted).withColumn("failures", F.lit(1))
+        return unaccepted_values(models[self.model], self.column, self.accepted)
 
 
 @dataclass(frozen=True)
@@ -88,28 +91,41 @@ class Relationship(Expectation):
     parent: str
     parent_column: str
     name = "relationships"
+    counts_rows = True
 
     @property
     def columns(self) -> list[tuple[str, str]]:
         return [*super().columns, (self.parent, self.parent_column)]
 
     def offenders(self, models: Frames) -> DataFrame:
-        orphans = orphan_values(models[self.model], self.column, models[self.parent], self.parent_column)
-        return orphans.withColumnRenamed("n_records", "failures")
+        return orphan_values(models[self.model], self.column, models[self.parent], self.parent_column)
 
 
-def evaluate(models: Frames, tests: Sequence[Expectation]) -> list[Outcome]:
-    """Run all tests as one Spark query. A test that names nothing is an error, never a pass."""
+def offending_values(models: Frames, tests: Sequence[Expectation]) -> DataFrame:
+    """One row for each test, by its ``number`` in the list, and each ``value`` that breaks it.
+
+    A test that names nothing is an error, never a pass.
+    """
     for test in tests:
         for model, column in test.columns:
             if model not in models or column not in models[model].columns:
                 raise ValueError(f"{test} names {model}.{column}, which does not exist")
+    return stack(
+        test.offenders(models).select(
+            *named(number=F.lit(number), model=F.lit(test.model), column_name=F.lit(test.column)),
+            *named(test=F.lit(test.name), value=F.col(test.column).cast("string")),
+            "n_records",
+        )
+        for number, test in enumerate(tests)
+    )
+
+
+def evaluate(models: Frames, tests: Sequence[Expectation]) -> list[Outcome]:
+    """Run all tests as one Spark query."""
     if not tests:
         return []
-    found = stack(
-        test.offenders(models).select(F.lit(index).alias("test"), "failures") for index, test in enumerate(tests)
-    )
-    failures = dict(found.groupBy("test").sum("failures").collect())
+    totals = offending_values(models, tests).groupBy("number").agg(F.count("*"), F.sum("n_records")).collect()
+    failures = {number: rows if tests[number].counts_rows else values for number, values, rows in totals}
     outcomes = [Outcome(test.model, test.column, test.name, failures.get(index, 0)) for index, test in enumerate(tests)]
     for outcome in outcomes:
         log.log(logging.INFO if outcome.passed else logging.WARNING, "%s.%s %s: %d failures", *outcome)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nestegg.dataset import Dataset
+from nestegg.dataset import SOURCES_READ_AT, TRANSACTION_FEED_START, Dataset
+from nestegg.functions.times import EPOCH
 from nestegg.operators.frames import stack_labelled
 from nestegg.quality import audit, constraints, profiles, quarantine, reconciliation, suspects
 from nestegg.sync.control import PLANS_SOURCE, TRANSACTIONS_SOURCE, read_watermarks
@@ -46,14 +49,23 @@ def dq_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_missed_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The source rows that the warehouse has wrong and that no later sync will pick up."""
+    return _for_both_tables(Dataset(spark, folder), reconciliation.missed_changes)
+
+
+def cdc_lookback_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """For choosing a sync's lookback: how many rows each length reads, and how many wrong rows it fixes."""
+    return _for_both_tables(Dataset(spark, folder), reconciliation.lookback_yield)
+
+
+def feed_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the change feeds would get wrong, to be checked before streams replace the nightly polls."""
     data = Dataset(spark, folder)
-    watermarks = read_watermarks(data.read(CONTROL))
-    copies = {PLANS_SOURCE: (SOURCE_PLANS, RAW_PLANS), TRANSACTIONS_SOURCE: (SOURCE_TRANSACTIONS, RAW_TRANSACTIONS)}
-    missed = {
-        name: reconciliation.missed_changes(data.read(source), data.read(raw), *raw.key, watermarks[name])
-        for name, (source, raw) in copies.items()
+    feeds = {PLAN_CHANGES: (SOURCE_PLANS, EPOCH), TRANSACTION_CHANGES: (SOURCE_TRANSACTIONS, TRANSACTION_FEED_START)}
+    found = {
+        feed.name: reconciliation.feed_disagreements(*data.read_all(source, feed), *source.key, since, SOURCES_READ_AT)
+        for feed, (source, since) in feeds.items()
     }
-    return stack_labelled("source_name", missed)
+    return stack_labelled("feed", found)
 
 
 def hard_delete_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +135,14 @@ def similar_user_groups(spark: SparkSession, folder: str) -> DataFrame:
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable, weighted sample of 25 transactions from every month and currency."""
     return audit.stratified_sample(Dataset(spark, folder).read(RAW_TRANSACTIONS))
+
+
+def _for_both_tables(data: Dataset, compare: Callable[..., DataFrame]) -> DataFrame:
+    """A comparison of source, raw table, key and watermark, for the plans and for the transactions."""
+    watermarks = read_watermarks(data.read(CONTROL))
+    copies = {PLANS_SOURCE: (SOURCE_PLANS, RAW_PLANS), TRANSACTIONS_SOURCE: (SOURCE_TRANSACTIONS, RAW_TRANSACTIONS)}
+    found = {
+        name: compare(data.read(source), data.read(raw), *raw.key, watermarks[name])
+        for name, (source, raw) in copies.items()
+    }
+    return stack_labelled("source_name", found)

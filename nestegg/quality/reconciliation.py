@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestegg.functions.money import AMOUNT_TOTAL, currency, is_live, side, total
 from nestegg.functions.times import instant, month_of
-from nestegg.operators.changes import CHANGE_SIGNALS, changed_after, newest_time
-from nestegg.operators.frames import named, stack_labelled
+from nestegg.operators.changes import CHANGE_SIGNALS, changed_after, differs, latest_per_key, newest_time, pair_up
+from nestegg.operators.frames import named, present, stack_labelled
+
+LOOKBACK_DAYS = (0, 1, 3, 7, 14, 30, 90, 365)
+_SOURCE_SIGNALS = [f"source.{signal}" for signal in CHANGE_SIGNALS]
 
 
 def missed_changes(source: DataFrame, stored: DataFrame, key: str, watermark: datetime) -> DataFrame:
     """Source rows that are missing or stale in the warehouse, yet too old for the next sync to extract."""
-    compared = sorted(name for name in source.columns if name != key)
     overlooked = source.filter(~F.coalesce(changed_after(watermark), F.lit(False)))
-    both = overlooked.join(stored.select(key, F.struct(*compared).alias("stored")), key, "left")
-    is_stored = F.col("stored").isNotNull()
-    differing = (F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in compared)
-    return both.filter(~F.struct(*compared).eqNullSafe(F.col("stored"))).select(
+    return pair_up(overlooked, stored, [key]).filter(differs()).select(
         F.col(key).alias("row_id"),
-        F.when(is_stored, "stale").otherwise("missing").alias("problem"),
-        F.when(is_stored, F.concat_ws(",", *differing)).alias("changed_columns"),
-        F.when(F.coalesce(*CHANGE_SIGNALS).isNull(), "no_timestamp").otherwise("old_timestamp").alias("cause"),
+        F.when(present("stored"), "stale").otherwise("missing").alias("problem"),
+        _changed_columns(source, key),
+        F.when(F.coalesce(*_SOURCE_SIGNALS).isNull(), "no_timestamp").otherwise("old_timestamp").alias("cause"),
     )
 
 
+def lookback_yield(
+    source: DataFrame, stored: DataFrame, key: str, watermark: datetime, lookback_days: Sequence[int] = LOOKBACK_DAYS
+) -> DataFrame:
+    """For each lookback, the rows that the next sync would read, and the wrong rows it would fix and leave."""
+
+    def outcome(days: int) -> Column:
+        is_read = F.coalesce(changed_after(watermark - timedelta(days), _SOURCE_SIGNALS), F.lit(False))
+        is_wrong = F.col("is_wrong")
+        counted = {"rows_read": is_read, "rows_fixed": is_read & is_wrong, "rows_left_wrong": ~is_read & is_wrong}
+        counts = (F.count_if(applies).alias(name) for name, applies in counted.items())
+        return F.struct(F.lit(days).alias("lookback_days"), *counts)
+
+    pairs = pair_up(source, stored, [key]).withColumn("is_wrong", differs())
+    return pairs.agg(F.array(*map(outcome, lookback_days)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def feed_disagreements(source: DataFrame, changes: DataFrame, key: str, since: datetime, until: datetime) -> DataFrame:
+    """Where replaying a change feed that began at ``since`` does not give the source as read at ``until``.
+
+    A row is not_fed if it changed since then but the feed lacks it, not_in_source if only the feed has
+    it, and otherwise differs.
+    """
+    replayed = latest_per_key(changes.filter(F.col("captured_at") <= instant(until)), [key], "change_id")
+    should_agree = present("stored") | changed_after(since, _SOURCE_SIGNALS)
+    problem = F.when(~present("stored"), "not_fed").when(~present("source"), "not_in_source").otherwise("differs")
+    wrong = pair_up(source, replayed, [key], "full").filter(should_agree & differs())
+    return wrong.select(*named(row_id=F.col(key), problem=problem), _changed_columns(source, key))
+
+
 def vanished_rows(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Stored rows whose key the source no longer has. No sync notices these, and nothing is removed here."""
     was_deleted = ~is_live() if "deleted_at" in stored.columns else F.lit(False)
@@ -61,17 +90,20 @@ def incremental_drift(loaded: DataFrame, source: DataFrame) -> DataFrame:
     they agree on whatever the extension takes, and elsewhere the first still shows ``loaded``.
     """
 
-    def fact_values(transactions: DataFrame, name: str) -> DataFrame:
-        values = F.struct("plan_id", "amount", "rate", "txn_timestamp", *named(currency=currency(), side=side()))
-        return transactions.filter(is_live()).select("txn_id", values.alias(name))
+    def fact_values(transactions: DataFrame) -> DataFrame:
+        codes = named(currency=currency(), side=side())
+        return transactions.filter(is_live()).select("txn_id", "plan_id", "amount", "rate", "txn_timestamp", *codes)
 
     cutoff = newest_time(loaded.filter(is_live()), "txn_timestamp")
-    old, new = F.col("old"), F.col("new")
-    is_taken = F.coalesce(new["txn_timestamp"] > instant(cutoff), F.lit(False))
-    both = fact_values(loaded, "old").join(fact_values(source, "new"), "txn_id", "full")
-    columns = named(problem=_drift(old, new), incremental_amount=old["amount"], rebuilt_amount=new["amount"])
-    return both.filter(~is_taken & ~old.eqNullSafe(new)).select("txn_id", *columns)
-
-
-def _drift(old: Column, new: Column) -> Column:
-    return F.when(old.isNull(), "missing").when(new.isNull(), "ghost").otherwise("changed")
+    is_taken = F.coalesce(changed_after(cutoff, ["source.txn_timestamp"]), F.lit(False))
+    problem = F.when(~present("stored"), "missing").when(~present("source"), "ghost").otherwise("changed")
+    wrong = pair_up(fact_values(source), fact_values(loaded), ["txn_id"], "full").filter(~is_taken & differs())
+    amounts = named(incremental_amount=F.col("stored.amount"), rebuilt_amount=F.col("source.amount"))
+    return wrong.select("txn_id", problem.alias("problem"), *amounts)
+
+
+def _changed_columns(source: DataFrame, key: str) -> Column:
+    """The columns in which a pair's two rows differ, by name in alphabetical order; null if it has only one."""
+    names = sorted(set(source.columns) - {key})
+    differing = (F.when(~F.col("source")[name].eqNullSafe(F.col("stored")[name]), name) for name in names)
+    return F.when(present("source", "stored"), F.concat_ws(",", *differing)).alias("changed_columns")

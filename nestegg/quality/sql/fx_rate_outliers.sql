@@ -8,4 +8,5 @@ WITH
         SELECT currency, transaction_date, list(rate ORDER BY rate)[(count(*) + 1) // 2] AS median_rate
         FROM booked GROUP BY 1, 2
     )
-SELECT * FROM booked JOIN medians USING (currency, transaction_date) WHERE 10 * abs(rate - median_rate) > abs(median_rate)
+SELECT * FROM booked JOIN medians USING (currency, transaction_date)
+WHERE 10 * abs(rate - median_rate) > abs(median_rate)

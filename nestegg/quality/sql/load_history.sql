@@ -1,7 +1,8 @@
 WITH loaded (table_name, extracted_at, changed_at) AS (
     SELECT 'raw_users', extracted_at, NULL FROM raw_users
     UNION ALL SELECT 'raw_savings_plan', extracted_at, greatest(updated_at, deleted_at) FROM raw_savings_plan
-    UNION ALL SELECT 'raw_savingstransaction', extracted_at, greatest(updated_at, deleted_at) FROM raw_savingstransaction
+    UNION ALL SELECT 'raw_savingstransaction', extracted_at, greatest(updated_at, deleted_at)
+    FROM raw_savingstransaction
 )
 SELECT
     table_name,

@@ -1,6 +1,8 @@
 WITH RECURSIVE
     pairs AS ({{similar_users}}),
-    links AS (SELECT uid_a AS uid, uid_b AS other, state_code FROM pairs UNION SELECT uid_b, uid_a, state_code FROM pairs),
+    links AS (
+        SELECT uid_a AS uid, uid_b AS other, state_code FROM pairs UNION SELECT uid_b, uid_a, state_code FROM pairs
+    ),
     reachable AS (
         SELECT * FROM links
         UNION

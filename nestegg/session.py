@@ -24,10 +24,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Only applied to sessions that the library starts itself.
-RECOMMENDED_SETTINGS = {
+# These only make joins faster, by splitting skewed partitions and by not sorting small ones. A session that
+# has its own values keeps them.
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Only applied to sessions that the library starts itself.
+START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,14 +42,15 @@ _short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 
 def start_session(name: str = "nestegg", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    """Get or start a session for the library's jobs, with any further ``settings``."""
+    builder = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})})
     return prepare(builder.getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings that results depend on: every day, month and zoneless time is UTC."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Make every day, month and zoneless time UTC, and fill in the default settings."""
+    missing = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (missing | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

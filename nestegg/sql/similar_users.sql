@@ -14,5 +14,8 @@ WITH
             AND levenshtein(array_to_string(a.letters, ''), array_to_string(b.letters, '')) <= 4
     )
 SELECT uid_a, uid_b, state_code, (one <> other)::INTEGER AS distance
-FROM (SELECT *, list_position([pair[1] IS DISTINCT FROM pair[2] FOR pair IN list_zip(one, other)], true) AS fork FROM near)
+FROM (
+    SELECT *, list_position([pair[1] IS DISTINCT FROM pair[2] FOR pair IN list_zip(one, other)], true) AS fork
+    FROM near
+)
 WHERE one = other OR one[fork + 1:] IN (other[fork + 1:], other[fork:]) OR one[fork:] = other[fork + 1:]

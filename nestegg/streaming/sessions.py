@@ -83,4 +83,5 @@ def _within_reach(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
         *named(earliest=F.min("session_start"), latest=F.max("session_end"))
     )
     is_near = _is_close("session_end", "earliest") & _is_close("latest", "session_start")
-    return sessions.join(spans, (F.col("user_id") == F.col("arrived_for")) & is_near, "left_semi")
+    recent = sessions.filter(F.col("session_end") >= pieces.agg(F.min("session_start") - F.lit(SESSION_GAP)).scalar())
+    return recent.join(spans, (F.col("user_id") == F.col("arrived_for")) & is_near, "left_semi")

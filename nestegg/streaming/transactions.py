@@ -16,6 +16,7 @@ from nestegg.models.repairs import merge_changes
 from nestegg.operators.changes import latest_per_key
 from nestegg.operators.frames import named, present, stack
 from nestegg.operators.joins import matching
+from nestegg.session import reusable
 from nestegg.streaming.batches import accumulate, follow
 from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, TRANSACTION_CHANGES, Table
 from nestegg.warehouse import Transaction, Warehouse
@@ -45,7 +46,8 @@ def keep_fact_current(warehouse: Warehouse, changes: DataFrame, every: str | Non
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         newer = _advance(transaction, applied, batch)
         plans = matching(transaction.read(RAW_PLANS), newer.select("plan_id").distinct(), ["plan_id"])
-        merge_changes(transaction, newer, keys_by_plan(plans, transaction.read(RAW_USERS)))
+        owners = reusable(plans.select("plan_id", "customer_uid"), "batch-plans")
+        merge_changes(transaction, newer, keys_by_plan(owners, transaction.read(RAW_USERS)))
 
     return follow(warehouse, FACT.name, changes, merge, every)
 
@@ -81,8 +83,11 @@ def _applied_to(target: Table) -> Table:
 
 
 def _advance(transaction: Transaction, applied: Table, batch: DataFrame) -> DataFrame:
-    """Record and return each transaction's last change in the batch, if it is newer than the one applied."""
-    fed = transaction.read(applied).filter(present("change_id"))
+    """Record and return each transaction's last change in the batch, if it is newer than the one applied.
+
+    Changes from before the whole batch cannot stand in its way, so the files that hold those are skipped.
+    """
+    fed = transaction.read(applied).filter(F.col("change_id") >= batch.agg(F.min("change_id")).scalar())
     fed_before = matching(fed, batch.select("txn_id").distinct(), ["txn_id"])
     compared = latest_per_key(batch, ["txn_id"], "change_id").join(
         fed_before.select("txn_id", F.col("change_id").alias("applied_id")), "txn_id", "left"

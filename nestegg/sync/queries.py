@@ -122,6 +122,14 @@ def raw_clear_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(RAW_TRANSACTIONS)
 
 
+def raw_heal_from_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw transactions after a full comparison has fixed missed rows and soft-deleted purged ones."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse(RAW_PLANS, RAW_TRANSACTIONS)
+    relational.heal_tables(warehouse, relational.savings_tables(data.sources()), SOURCES_READ_AT)
+    return warehouse.read(RAW_TRANSACTIONS)
+
+
 def append_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The raw transactions after those that were never loaded have been appended."""
     data = Dataset(spark, folder)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestegg.functions.times import instant
-from nestegg.operators.changes import changed_after, latest_per_key, new_or_different
+from nestegg.operators.changes import changed_after, differs, latest_per_key, new_or_different, pair_up
 from nestegg.operators.frames import named
 from nestegg.operators.joins import matching
 from nestegg.session import materialize
@@ -75,6 +75,22 @@ def reload_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: d
             transaction.replace(table.target, _stamped(table.read(warehouse.spark), run_time))
 
 
+def heal_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: datetime) -> None:
+    """Compare the raw tables with their whole sources, and write only the rows that the syncs got wrong.
+
+    A row that its source has purged is soft-deleted at ``run_time``, so that the models drop it too. An
+    empty source is more likely an outage than the truth, and changes nothing.
+    """
+    purged = F.col("stored").withField("deleted_at", F.coalesce("stored.deleted_at", instant(run_time)))
+    with warehouse.transaction() as transaction:
+        for table in tables:
+            rows, key = table.read(warehouse.spark), table.target.key
+            if not rows.isEmpty():
+                pairs = pair_up(rows, transaction.read(table.target), key, "full")
+                wrong = pairs.withColumn("source", F.coalesce("source", purged)).filter(differs())
+                transaction.upsert(table.target, _stamped(wrong.select(*key, "source.*"), run_time))
+
+
 def append_unseen(warehouse: Warehouse, table: TableSync, run_time: datetime) -> int:
     """Add the source rows whose key is not stored, whatever their times, and tell how many there were."""
     with warehouse.transaction() as transaction:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -50,5 +51,7 @@ def test_only_estimates_go_without_sql():
     assert {name for name, query in QUERIES.items() if not equivalent_sql(query)} == ESTIMATED
 
 
-def test_every_query_says_what_it_returns():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_list_for_users_describes_every_query():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", listing, re.MULTILINE))
+    assert described == {name: query.__doc__ for name, query in QUERIES.items()}

@@ -17,7 +17,8 @@ from nestegg.operators.joins import lookup
 from nestegg.operators.windows import OrderedGroups, position
 from nestegg.quality import queries as quality
 from nestegg.session import HOT_KEY_ROWS
-from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS
+from nestegg.sync.users import usable_users
+from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, USER_DOCUMENTS
 from tests.compare import physical_plan
 from tests.rows import frame, may, payment
 
@@ -79,6 +80,11 @@ def test_a_month_of_the_fact_is_read_from_its_own_folder(spark, odd_folder):
     assert re.search(r"PartitionFilters: \[.*transaction_month#\d+ = 2025-05-01", plan)
 
 
+def test_documents_are_parsed_once_however_many_fields_are_used(spark, odd_folder):
+    users = usable_users(Dataset(spark, odd_folder).read(USER_DOCUMENTS))
+    assert physical_plan(users.filter(F.col("state") != F.col("occupation"))).count("from_json(") == 1
+
+
 def test_freshness_reads_one_column(spark, odd_folder):
     schemas = re.findall(r"ReadSchema: (.*)", physical_plan(models.data_freshness(spark, odd_folder)))
     assert schemas == ["struct<extracted_at:timestamp>"] * 3

@@ -10,7 +10,15 @@ from urllib.parse import urlparse
 import pytest
 
 from nestegg.jvm import Files
-from nestegg.session import is_small, materialize, prepare, shared_folder, short_lived_results, side_by_side
+from nestegg.session import (
+    DEFAULT_SETTINGS,
+    is_small,
+    materialize,
+    prepare,
+    shared_folder,
+    short_lived_results,
+    side_by_side,
+)
 
 
 def folder_of(rows) -> Path:
@@ -40,10 +48,11 @@ def test_nothing_is_small_when_broadcasts_are_off(spark, strained):
     assert not is_small(spark.range(10**9)) and not is_small(strained.range(10))
 
 
-def test_any_session_is_pinned_to_utc(spark):
-    abroad = spark.newSession()
-    abroad.conf.set("spark.sql.session.timeZone", "Africa/Lagos")
-    assert prepare(abroad).conf.get("spark.sql.session.timeZone") == "UTC"
+def test_a_session_is_pinned_to_utc_but_keeps_its_own_tuning(spark):
+    zone, (own, unset), session = "spark.sql.session.timeZone", DEFAULT_SETTINGS, spark.newSession()
+    session.conf.set(zone, "Africa/Lagos")
+    session.conf.set(own, "false")
+    assert list(map(prepare(session).conf.get, [zone, own, unset])) == ["UTC", "false", DEFAULT_SETTINGS[unset]]
 
 
 def test_steps_keep_their_order_and_the_callers_job_properties(spark):

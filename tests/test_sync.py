@@ -192,6 +192,22 @@ def test_a_reload_replaces_both_tables_or_neither(ready):
     assert loaded(ready, "extracted_at") == {"unstamped": may(4)}
 
 
+def test_healing_writes_only_what_differs_and_distrusts_an_empty_source(ready):
+    stored = [*usual_payments("same", "silent", "purged"), payment("deleted, then purged", deleted_at=may(1))]
+    sync_tables(ready, sources(plans=[plan("p1")], payments=stored), may(2))
+    now = sources(payments=[payment("same"), payment("silent", side=None), payment("unstamped", None)])
+    for day in (3, 4):
+        relational.heal_tables(ready, relational.savings_tables(now), may(day))
+    assert loaded(ready, "side", "deleted_at", "extracted_at") == {
+        "same": ("buy", None, may(2)),
+        "silent": (None, None, may(3)),
+        "unstamped": ("buy", None, may(3)),
+        "purged": ("buy", may(3), may(3)),
+        "deleted, then purged": ("buy", may(1), may(2)),
+    }
+    assert keyed(ready.read(RAW_PLANS), "plan_id", "deleted_at") == {"p1": None}
+
+
 def test_appending_leaves_stored_rows_alone_and_adds_nothing_twice(ready):
     sync_tables(ready, sources(payments=[payment("old")]), may(2))
     _, table = relational.savings_tables(sources(payments=[payment("old", side="sell"), payment("new", None)]))
