@@ -43,15 +43,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: Column | None = None) -> DataFrame:
     """Left-join ``rows`` to a ``table`` of any size with few rows per key; ``where`` is a further condition.
 
-    A sample finds the hot keys of ``rows`` (null may be one). Their rows are spread over many tasks by a
-    hash of their other columns, and only their table rows are repeated for each of those tasks.
+    A sample finds the hot keys of ``rows`` (null may be one). Their rows are spread over many tasks, and
+    only their table rows are repeated for each of those tasks.
     """
     hot = [] if is_small(rows) else _hot_key_hashes(rows, keys)
     if not hot:
         return left_join(rows, table, keys, where)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     is_hot = has_key_hash(keys, hot)
-    spread = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+    # The partition's number parts equal rows. Unlike a random number, it is the same when a task is repeated.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    spread = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return left_join(spread, repeated, [*keys, _SALT], where).drop(_SALT)
 

@@ -40,7 +40,8 @@ def cluster(spark):
 @pytest.fixture(params=[7, None])
 def skewed(request, cluster):
     """Rows of which a third share one key, or have none."""
-    return cluster.range(ROWS).withColumn("key", F.when(F.col("id") % 3 == 0, request.param).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, request.param).otherwise(F.col("id"))
+    return cluster.range(ROWS, numPartitions=2 * TASKS).withColumn("key", key)
 
 
 def busiest_task(rows, column: str) -> int:
@@ -49,10 +50,11 @@ def busiest_task(rows, column: str) -> int:
     return max(task.rows for task in tasks)
 
 
-def test_a_lookup_spreads_a_hot_key(cluster, skewed):
+def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_all_equal(cluster, skewed):
     table = cluster.range(ROWS).selectExpr("id AS key", "id AS label")
     assert busiest_task(skewed.join(table, "key", "left"), "label") > ROWS / 3
-    assert busiest_task(lookup(skewed, table, "key"), "label") < 2 * ROWS / TASKS
+    for rows in (skewed, skewed.drop("id")):
+        assert busiest_task(lookup(rows, table, "key"), "label") < 2 * ROWS / TASKS
 
 
 def test_a_window_spreads_a_hot_key(skewed):
