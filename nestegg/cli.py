@@ -136,7 +136,7 @@ def sql(spark: SparkSession, options: Namespace) -> bool:
 
 def compact(spark: SparkSession, options: Namespace) -> bool:
     """Rewrite each table in one piece, and list the folders that are then no longer needed."""
-    print(*compact_tables(Warehouse(spark, options.warehouse)), sep="\n")
+    print(*compact_tables(Warehouse(spark, options.warehouse), options.bucket_mb * 2**20), sep="\n")
     return True
 
 
@@ -173,6 +173,7 @@ def _parser() -> ArgumentParser:
         "--gated": {"action": "store_true", "help": "test each model, and skip the readers of one that fails"},
         "--refresh": {"type": Refresh, "choices": list(Refresh), "default": Refresh.INCREMENTAL},
         "--max-age-hours": {"type": _hours, "help": "fail if a table's last load is older"},
+        "--bucket-mb": {"type": int, "default": 1024, "help": "the least size of a large table's buckets"},
         "--output": {"help": "write all rows to this new folder as Parquet, instead of showing the first ones"},
     }
     commands: dict[Callable, list[str]] = {
@@ -189,7 +190,7 @@ def _parser() -> ArgumentParser:
         rekey: ["warehouse", "--output"],
         stream: ["warehouse", "stream", "folder", "--every", "--files-per-batch", "--since"],
         sql: ["warehouse", "statement", "--output"],
-        compact: ["warehouse"],
+        compact: ["warehouse", "--bucket-mb"],
         query: ["name", "folder", "--output"],
     }
     parser = ArgumentParser(prog="nestegg", description=__doc__)

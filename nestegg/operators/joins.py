@@ -16,6 +16,8 @@ from nestegg.session import hot_key_rows, is_small, shuffle_partitions
 UNPACKED_FACTOR = 10
 # Any key beyond this many has under a thousandth of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 1_000
+# Pieces reach tasks by hash, so it takes several for each task to even their loads out.
+PIECES_PER_TASK = 16
 MAX_SALTS = 2_048
 # A key at the hot threshold shows up about this often in the sample.
 SAMPLED_PER_HOT_KEY = 32
@@ -49,7 +51,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: C
     hot = [] if is_small(rows) else _hot_key_hashes(rows, keys)
     if not hot:
         return left_join(rows, table, keys, where)
-    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    salts = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     is_hot = has_key_hash(keys, hot)
     # The partition's number parts equal rows. Unlike a random number, it is the same when a task is repeated.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))

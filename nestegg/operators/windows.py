@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from nestegg.operators.joins import has_key_hash, key_hash, left_join
+from nestegg.operators.joins import PIECES_PER_TASK, has_key_hash, key_hash, left_join
 from nestegg.session import checkpoint, hot_key_rows, is_small, reusable, shuffle_partitions
 
-MAX_CUTS = 8_192
+# A sample aims at no more than half of this many cuts.
+MAX_CUTS = 16_384
 SAMPLED_PER_SLICE = 32
 _SLICE = "_slice"
+_POINT = "_point"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -100,18 +102,16 @@ class OrderedGroups:
         self._sort_key = F.struct(*keys, *order)
         sort_columns = rows.select(*keys, *order)
         cuts = [] if is_small(rows) else self._sample_cuts(sort_columns)
-        self._cut_count = len(cuts)
-        if cuts:
-            listing = "[" + ",".join(cut.point for cut in cuts) + "]"
-            self._cuts = F.sort_array(F.from_json(F.lit(listing), ArrayType(sort_columns.schema), _EXACT_TIMES))
-            self._is_cut = has_key_hash(self._keys, sorted({cut.key for cut in cuts}))
+        self._cuts = [cut.point for cut in cuts]
+        self._cut_type = ArrayType(sort_columns.schema)
+        self._is_cut = has_key_hash(self._keys, sorted({cut.key for cut in cuts}))
 
     def scan(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
         """``rows`` with one more column for each named window function."""
-        if not self._cut_count:
+        if not self._cuts:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: function.within(window) for name, function in functions.items()})
-        sliced = rows.withColumn(_SLICE, F.when(self._is_cut, self._slice_number()).otherwise(0))
+        sliced = self._sliced(rows)
         window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         local = sliced.withColumns({name: function.within(window) for name, function in functions.items()})
         # There are at most two slices for each cut, so the carried values are safe to broadcast.
@@ -131,26 +131,28 @@ class OrderedGroups:
         across = {f"_carried_{name}": function.across(F.col(name), slices) for name, function in functions.items()}
         return summaries.withColumns(across).drop(*functions)
 
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        steps = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + step - 1) <= self._sort_key, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row of a cut group, found by binary search bit by bit."""
+        rows = rows.withColumns({_POINT: F.when(self._is_cut, self._sort_key), _SLICE: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            listing = "[" + ",".join(self._cuts[2**bit - 1 :: 2 ** (bit + 1)]) + "]"
+            pivot = F.get(F.from_json(F.lit(listing), self._cut_type, _EXACT_TIMES), _SLICE)
+            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(F.col(_POINT) >= pivot, 1).otherwise(0))
+        return rows.drop(_POINT)
 
     def _sample_cuts(self, sort_columns: DataFrame) -> list:
         spark = sort_columns.sparkSession
         row_count = sort_columns.count()
-        slice_rows = max(hot_key_rows(spark), row_count / min(4 * shuffle_partitions(spark), MAX_CUTS))
+        slices = min(PIECES_PER_TASK * shuffle_partitions(spark), MAX_CUTS // 2)
+        slice_rows = max(hot_key_rows(spark), row_count / slices)
         if row_count <= slice_rows:
             return []
         sample = sort_columns.sample(min(1.0, SAMPLED_PER_SLICE / slice_rows), seed=1)
         rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
         cuts = sample.withColumn("_rank", rank).filter(F.col("_rank") % SAMPLED_PER_SLICE == 0)
         point = F.to_json(self._sort_key, _EXACT_TIMES)
-        return cuts.select(key_hash(self._keys).alias("key"), point.alias("point")).collect()
+        in_order = cuts.orderBy(*self._keys, *self._order).limit(MAX_CUTS)
+        return in_order.select(key_hash(self._keys).alias("key"), point.alias("point")).collect()
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -36,9 +36,9 @@ def refresh_user_keys(warehouse: Warehouse) -> DataFrame:
     return repairs
 
 
-def compact_tables(warehouse: Warehouse) -> list[str]:
-    """Rewrite each table in one piece, and list the folders that are then no longer needed."""
+def compact_tables(warehouse: Warehouse, bucket_bytes: int | None = None) -> list[str]:
+    """Rewrite each table in one piece, large ones in buckets of that size, and list the folders left unused."""
     for table in warehouse.snapshot().tables():
         with warehouse.transaction() as transaction:
-            transaction.compact(table)
+            transaction.compact(table, bucket_bytes)
     return warehouse.unused_folders()

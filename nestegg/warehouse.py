@@ -9,7 +9,8 @@ JSON file that lists the layers of every table::
     <root>/_commits/000000000042.json
 
 An upsert therefore costs as much as its batch, however large the table, and a run that stops early
-leaves only folders that nobody reads.
+leaves only folders that nobody reads. Compaction can bucket a base by its key, after which the
+anti-join shuffles only the changes.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestegg.buckets import read_bucketed, write_bucketed
 from nestegg.jvm import Files
 from nestegg.operators.frames import literal_rows, stack
 from nestegg.session import prepare
@@ -49,6 +51,7 @@ class Layer:
 
     location: str
     supersedes: bool = False
+    buckets: int = 0
 
 
 class Snapshot:
@@ -136,6 +139,8 @@ class Transaction(Snapshot):
 
     def clone(self, original: Table, table: Table) -> None:
         """Start ``table`` as ``original`` is now, without copying. Columns that the latter lacks are null."""
+        if table.key != original.key:
+            raise ValueError(f"{table.name} must have the key of {original.name}")
         self._set_layers(table, self.layers(original))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -159,10 +164,20 @@ class Transaction(Snapshot):
         flagged = rows.withColumn(REMOVED, F.when(is_removed, True))
         return self._add_layer(table, table.conform(flagged, REMOVED), supersedes=True)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one layer, so that reading it needs no join."""
-        if len(self.layers(table)) > 1:
-            self.replace(table, self.read(table))
+    def compact(self, table: Table, bucket_bytes: int | None = None) -> None:
+        """Rewrite the table as one layer, so that reading it needs no join.
+
+        With ``bucket_bytes``, a table that has a key and no partitions is cut into buckets of at least that
+        size, if it fills two. Otherwise it keeps the buckets that it has.
+        """
+        layers = self.layers(table)
+        buckets = present = layers[0].buckets if layers else 0
+        if bucket_bytes and table.key and not table.partitions:
+            # A power of two, so that the number only changes when the table has doubled.
+            filled = sum(map(self._warehouse.size, layers)) // bucket_bytes
+            buckets = 1 << (filled.bit_length() - 1) if filled > 1 else 0
+        if len(layers) > 1 or buckets != present:
+            self._set_layers(table, [self._write(table, self.read(table), supersedes=False, buckets=buckets)])
 
     def set_mark(self, name: str, value) -> None:
         """Commit a JSON progress value, such as a stream's batch number, together with the data."""
@@ -192,13 +207,17 @@ class Transaction(Snapshot):
         else:
             self.compact(table)
 
-    def _write(self, table: Table, rows: DataFrame, supersedes: bool) -> Layer:
-        layer = Layer(f"{table.name}/{uuid.uuid4().hex}", supersedes)
+    def _write(self, table: Table, rows: DataFrame, supersedes: bool, buckets: int = 0) -> Layer:
+        layer = Layer(f"{table.name}/{uuid.uuid4().hex}", supersedes, buckets)
+        folder = self._warehouse.resolve(layer.location)
+        if buckets:
+            write_bucketed(rows, folder, table.key, buckets)
+            return layer
         rows = rows.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
         if table.partitions and table.gather:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
             rows = rows.hint("rebalance", *table.partitions)
-        rows.write.partitionBy(*table.partitions).parquet(self._warehouse.resolve(layer.location))
+        rows.write.partitionBy(*table.partitions).parquet(folder)
         return layer
 
     def _set_layers(self, table: Table, layers: Sequence[Layer]) -> None:
@@ -262,7 +281,10 @@ class Warehouse:
         return location if ":/" in location else f"{self.root}/{location}"
 
     def scan(self, table: Table, layer: Layer) -> DataFrame:
-        return self.spark.read.schema(f"{table.ddl}, {REMOVED} boolean").parquet(self.resolve(layer.location))
+        folder, ddl = self.resolve(layer.location), f"{table.ddl}, {REMOVED} boolean"
+        if layer.buckets:
+            return read_bucketed(self.spark, folder, ddl, table.key, layer.buckets)
+        return self.spark.read.schema(ddl).parquet(folder)
 
     def size(self, layer: Layer) -> int:
         return self.files.size(self.resolve(layer.location))

@@ -12,7 +12,7 @@ from nestegg.models.staging import STAGED_TRANSACTIONS
 from nestegg.plans import project
 from nestegg.plans.build import build_gated, build_models, run_data_tests
 from nestegg.plans.nightly import Refresh, run_nightly
-from nestegg.plans.upkeep import refresh_user_keys
+from nestegg.plans.upkeep import compact_tables, refresh_user_keys
 from nestegg.tables import RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS
 from tests.compare import assert_same_result
 from tests.rows import document, frame, keyed, may, payment, plan, sources, user
@@ -99,7 +99,7 @@ def test_a_run_that_stops_in_the_build_is_simply_started_again(warehouse, monkey
     assert keyed(warehouse.read(FACT), "txn_id", "user_key") == {"t1": "u1_20250502000000"}
 
 
-def test_exact_runs_end_where_a_full_refresh_would(warehouse):
+def test_exact_runs_end_where_a_full_refresh_would_even_across_a_compaction(warehouse):
     on_own_plan = [payment(name, plan_id=name) for name in ("sold", "abandoned", "late plan", "late user")]
     first = sources(
         [document("d1", "u1"), document("d2", "u2")],
@@ -114,6 +114,8 @@ def test_exact_runs_end_where_a_full_refresh_would(warehouse):
         [payment(name, updated_at=may(3), **values) for name, values in edits.items()],
     )
     run_nightly(warehouse, first, may(2), Refresh.EXACT)
+    compact_tables(warehouse, bucket_bytes=1_000)
+    assert warehouse.snapshot().layers(STAGED_TRANSACTIONS)[0].buckets
     assert failures(run_nightly(warehouse, second, may(4), Refresh.EXACT).tests) == []
     exact, rebuilt = warehouse.snapshot(), build_models(warehouse, full_refresh=True)
     for table in (STAGED_TRANSACTIONS, FACT):

@@ -15,10 +15,12 @@ from nestegg.models.marts import FACT, keys_by_plan, transaction_fact
 from nestegg.operators.changes import changed_after
 from nestegg.operators.joins import lookup
 from nestegg.operators.windows import OrderedGroups, position
+from nestegg.plans.upkeep import compact_tables
 from nestegg.quality import queries as quality
 from nestegg.session import HOT_KEY_ROWS
 from nestegg.sync.users import usable_users
-from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, USER_DOCUMENTS
+from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, USER_DOCUMENTS, Table
+from nestegg.warehouse import Warehouse
 from tests.compare import physical_plan
 from tests.rows import frame, may, payment
 
@@ -74,6 +76,20 @@ def test_an_upserted_table_is_read_without_a_shuffle_and_with_filters_in_every_s
     assert plan.count("GreaterThan(updated_at,") == 2 and "hashpartitioning" not in plan
 
 
+def test_after_compaction_into_buckets_only_the_changes_are_shuffled(cluster, tmp_path):
+    table = Table("numbers", {"id": "string", "version": "int"}, key=("id",))
+    warehouse = Warehouse(cluster, tmp_path / "the team's warehouse")
+    warehouse.replace(table, cluster.range(20_000).withColumn("version", F.lit(1)))
+    compact_tables(warehouse, bucket_bytes=10_000)
+    with warehouse.transaction() as transaction:
+        transaction.upsert(table, cluster.range(15_000, 21_000).withColumn("version", F.lit(2)))
+    rows = Warehouse(cluster, warehouse.root).read(table)
+    plan = physical_plan(rows)
+    assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
+    assert dict(rows.groupBy("version").count().collect()) == {1: 15_000, 2: 6_000}
+    assert rows.filter(F.col("id") == "77").count() == 1 and not cluster.catalog.listTables()
+
+
 def test_a_month_of_the_fact_is_read_from_its_own_folder(spark, odd_folder):
     data = Dataset(spark, odd_folder)
     warehouse, user_keys = data.warehouse(), keys_by_plan(*data.read_all(RAW_PLANS, RAW_USERS))
