@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestegg.catalog import ready_made_queries
 from nestegg.dataset import Dataset
-from nestegg.functions.times import EPOCH, now
+from nestegg.functions.times import EPOCH, as_utc, now
 from nestegg.plans.build import (
     build_gated,
     build_models,
@@ -22,6 +22,7 @@ from nestegg.plans.build import (
     run_data_tests,
 )
 from nestegg.plans.nightly import Refresh, check_staleness, run_nightly
+from nestegg.plans.reports import REPORTS, report_on
 from nestegg.plans.upkeep import backfill_fact, compact_tables, refresh_user_keys
 from nestegg.quality.expectations import Outcome, outcome_rows
 from nestegg.session import start_session
@@ -125,6 +126,12 @@ def stream(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def report(spark: SparkSession, options: Namespace) -> bool:
+    """Compute a report from the warehouse's raw tables."""
+    stored = Warehouse(spark, options.warehouse).snapshot()
+    return _show(report_on(stored, options.report, as_utc(options.run_time).date()), options.output)
+
+
 def sql(spark: SparkSession, options: Namespace) -> bool:
     """Run a Spark SQL query over the warehouse's tables and models."""
     stored = Warehouse(spark, options.warehouse).snapshot()
@@ -159,6 +166,7 @@ def _parser() -> ArgumentParser:
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "folder": {"help": "a folder with one <table>.parquet per table"},
         "stream": {"choices": list(STREAMS)},
+        "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
         "first_month": {"type": _month, "help": "as YYYY-MM"},
         "last_month": {"type": _month, "help": "as YYYY-MM; included"},
         "--only": {"choices": ["users", "tables"], "help": "only the document store, or only the relational one"},
@@ -189,6 +197,7 @@ def _parser() -> ArgumentParser:
         backfill: ["warehouse", "first_month", "last_month", "--sources"],
         rekey: ["warehouse", "--output"],
         stream: ["warehouse", "stream", "folder", "--every", "--files-per-batch", "--since"],
+        report: ["warehouse", "report", "--run-time", "--output"],
         sql: ["warehouse", "statement", "--output"],
         compact: ["warehouse", "--bucket-mb"],
         query: ["name", "folder", "--output"],

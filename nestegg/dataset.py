@@ -13,8 +13,7 @@ from nestegg.sources.files import ParquetSource, read_parquet, stream_parquet
 from nestegg.tables import SOURCE_PLANS, SOURCE_TRANSACTIONS, USER_DOCUMENTS, Table
 from nestegg.warehouse import Warehouse
 
-# The timeline that the ready-made queries assume unless told otherwise. The jobs beneath them take
-# every time as an argument.
+# The timeline that the ready-made queries assume. The jobs beneath them take every time as an argument.
 FIRST_MONTH = date(2023, 7, 1)
 TRANSACTION_FEED_START = datetime(2025, 4, 1, tzinfo=timezone.utc)
 LAST_FULL_MONTH = date(2025, 5, 1)

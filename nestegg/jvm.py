@@ -27,6 +27,10 @@ class Files:
         system, path = self._locate(location)
         return system.exists(path)
 
+    def is_file(self, location: str) -> bool:
+        system, path = self._locate(location)
+        return system.isFile(path)
+
     def size(self, location: str) -> int:
         """Bytes in a file, or in everything under a folder."""
         system, path = self._locate(location)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +27,17 @@ def catch_up_models(warehouse: Warehouse, loaded_through: datetime) -> Snapshot:
     """Carry everything loaded since the last call into the models. The first call builds them in full.
 
     Rows are chosen by when they were loaded rather than by their own times, so late rows, corrections,
-    deletes, new owners and changed users all arrive. Later syncs must have a run time after
-    ``loaded_through``. Rows that a reload dropped from the raw tables take a full refresh.
+    deletes, new owners and changed users all arrive. ``loaded_through`` is the run time of the last load;
+    any other load since the last call must be timed after that call's. Rows that a reload dropped from
+    the raw tables take a full refresh.
     """
     with warehouse.transaction() as transaction:
         since = transaction.mark(_EXACT_THROUGH)
         rebuilt = [model for model in MODELS if since is None or model.materialization == "table"]
         store_models(transaction, rebuilt, full_refresh=True)
         if since is not None:
-            _apply_loads(transaction, datetime.fromisoformat(since))
+            # A run that is repeated under its old time may have loaded more rows under that time.
+            _apply_loads(transaction, min(datetime.fromisoformat(since), as_utc(loaded_through) - timedelta.resolution))
         transaction.set_mark(_EXACT_THROUGH, as_utc(loaded_through).isoformat())
     publish_models(transaction)
     return transaction

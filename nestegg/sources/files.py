@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestegg.functions.times import with_utc_times
+from nestegg.jvm import Files
 from nestegg.session import prepare
 from nestegg.sources import SchemaDriftError
 from nestegg.tables import Table
@@ -24,8 +25,10 @@ def stream_parquet(spark: SparkSession, location: str, table: Table, files_per_b
     reader = prepare(spark).readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern but no plain file, so the last name is made a pattern.
-    return with_utc_times(reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", location)))
+    if Files(spark).is_file(location):
+        # The file source takes a folder or a pattern but no plain file, so the file's name is made a pattern.
+        location = re.sub(r"[^/]+$", r"{\g<0>}", location)
+    return with_utc_times(reader.parquet(location))
 
 
 @dataclass(frozen=True)

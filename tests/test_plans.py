@@ -99,6 +99,12 @@ def test_a_run_that_stops_in_the_build_is_simply_started_again(warehouse, monkey
     assert keyed(warehouse.read(FACT), "txn_id", "user_key") == {"t1": "u1_20250502000000"}
 
 
+def test_an_exact_run_repeated_under_the_same_time_takes_what_came_since(warehouse):
+    run_nightly(warehouse, FIRST_NIGHT, may(2), Refresh.EXACT)
+    run_nightly(warehouse, SECOND_NIGHT, may(2), Refresh.EXACT)
+    assert set(keyed(warehouse.read(FACT), "txn_id")) == {"t1", "t2"}
+
+
 def test_exact_runs_end_where_a_full_refresh_would_even_across_a_compaction(warehouse):
     on_own_plan = [payment(name, plan_id=name) for name in ("sold", "abandoned", "late plan", "late user")]
     first = sources(

@@ -7,13 +7,14 @@ import uuid
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from nestegg.sources import SchemaDriftError
 from nestegg.sources.config import sources_from_toml
 from nestegg.sources.databases import DocumentStoreSource, JdbcSource, uuid_ranges
-from nestegg.sources.files import JsonLinesSource, ParquetSource
+from nestegg.sources.files import JsonLinesSource, ParquetSource, stream_parquet
 from nestegg.tables import SOURCE_PLANS, SOURCE_TRANSACTIONS, Table
 from tests.rows import keyed, may, payment, tuples, write_tables
 
@@ -49,6 +50,11 @@ def test_a_new_column_in_any_parquet_file_is_an_error(spark, tmp_path):
         ParquetSource(str(tmp_path / "savingstransaction.parquet"), SOURCE_TRANSACTIONS).read(spark)
 
 
+def test_a_stream_over_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_parquet(spark, str(tmp_path / "mistyped"), SOURCE_TRANSACTIONS)
+
+
 def test_json_lines_keep_their_text_and_get_an_id(spark, tmp_path):
     # The last line is cut off on purpose.
     plain, wrapped, cut = '{"_id": "d1", "Uid": "a"}', '{"_id": {"$oid": "d2"}, "Uid": "b"}', '{"Uid": "c'
