@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from nestegg.functions.money import is_live
 from nestegg.functions.times import day
 from nestegg.models.marts import FACT, transaction_fact
-from nestegg.operators.joins import lookup
-from nestegg.session import materialize
+from nestegg.operators.joins import fits_broadcast, lookup
+from nestegg.session import materialize, reusable
 from nestegg.warehouse import Transaction
 
 
@@ -42,9 +42,24 @@ def repair_user_keys(transaction: Transaction, keys_by_plan: DataFrame) -> DataF
 
     The reason is late if the row had no key, lost if it has none now, and otherwise stale.
     """
-    old, new = F.col("old_user_key"), F.col("user_key")
-    fact = transaction.read(FACT).withColumnRenamed("user_key", "old_user_key")
-    repaired = materialize(lookup(fact, keys_by_plan, "plan_id").filter(~old.eqNullSafe(new)), "repaired-keys")
+    repaired = materialize(reassigned(transaction.read(FACT), keys_by_plan, "user_key", "left"), "repaired-keys")
     transaction.upsert(FACT, repaired)
+    old, new = F.col("old_user_key"), F.col("user_key")
     reason = F.when(old.isNull(), "late").when(new.isNull(), "lost").otherwise("stale")
     return repaired.select("txn_id", old, new.alias("new_user_key"), reason.alias("reason"))
+
+
+def reassigned(rows: DataFrame, plans: DataFrame, column: str, how: str) -> DataFrame:
+    """The rows whose ``column`` is not that of their plan, with the plan's value and their own as ``old_<column>``.
+
+    Rows of other plans are left out if ``how`` is inner, and get null if it is left. If the plans are too
+    many to broadcast, those concerned are first found from two columns alone, and usually are few enough.
+    """
+    old, plans = f"old_{column}", plans.select("plan_id", column)
+    rows, is_outdated = rows.withColumnRenamed(column, old), ~F.col(old).eqNullSafe(F.col(column))
+    if fits_broadcast(plans):
+        return rows.join(F.broadcast(plans), "plan_id", how).filter(is_outdated)
+    compared = rows.select("plan_id", old).distinct().join(plans, "plan_id", how)
+    concerned = compared.filter(is_outdated).select("plan_id", column, F.lit(True).alias("is_concerned")).distinct()
+    marked = lookup(rows, reusable(concerned, "outdated-plans"), "plan_id")
+    return marked.filter(F.col("is_concerned") & is_outdated).drop("is_concerned")

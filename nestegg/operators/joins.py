@@ -38,7 +38,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     threshold, stored = broadcast_threshold(table.sparkSession), stored_bytes(table)
     if not threshold < stored <= UNPACKED_FACTOR * threshold:
         return stored <= threshold
-    unpacked = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    unpacked = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
     return unpacked <= UNPACKED_FACTOR * threshold
 
 
@@ -53,7 +53,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: C
         return left_join(rows, table, keys, where)
     salts = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     is_hot = has_key_hash(keys, hot)
-    # The partition's number parts equal rows. Unlike a random number, it is the same when a task is repeated.
+    # The partition's number separates equal rows. Unlike a random number, it is the same when a task is repeated.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     spread = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -4,20 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from nestegg.functions.times import as_utc
 from nestegg.models.marts import DIM_USERS, FACT, keys_by_user
-from nestegg.models.repairs import merge_changes
+from nestegg.models.repairs import merge_changes, reassigned
 from nestegg.models.staging import STAGED_TRANSACTIONS, plan_owners, stage_transactions
 from nestegg.operators.changes import changed_after
-from nestegg.operators.frames import present
 from nestegg.operators.joins import lookup
 from nestegg.plans.build import publish_models, store_models
 from nestegg.plans.project import MODELS
-from nestegg.session import reusable
-from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, Table
+from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS
 from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
 _EXACT_THROUGH = "models exact through"
@@ -46,19 +41,13 @@ def catch_up_models(warehouse: Warehouse, loaded_through: datetime) -> Snapshot:
 def _apply_loads(transaction: Transaction, since: datetime) -> None:
     is_reloaded = changed_after(since, ["extracted_at"])
     plans, users = transaction.read(RAW_PLANS), transaction.read(DIM_USERS)
-    _reassign(transaction, STAGED_TRANSACTIONS, plan_owners(plans.filter(is_reloaded)), "user_id")
-    versions = users.select("user_id", "user_key", "effective_start_date")
-    keyed = lookup(plan_owners(plans, "extracted_at"), versions, "user_id")
-    rekeyed = keyed.filter(changed_after(since, ["extracted_at", "effective_start_date"]))
-    _reassign(transaction, FACT, rekeyed, "user_key")
+    owners = plan_owners(plans, "extracted_at")
+    keyed = lookup(owners, users.select("user_id", "user_key", "effective_start_date"), "user_id")
+    inherited = {
+        STAGED_TRANSACTIONS: (owners.filter(is_reloaded), "user_id"),
+        FACT: (keyed.filter(changed_after(since, ["extracted_at", "effective_start_date"])), "user_key"),
+    }
+    for table, (changed_plans, column) in inherited.items():
+        transaction.upsert(table, reassigned(transaction.read(table), changed_plans, column, "inner"))
     staged = stage_transactions(transaction.read(RAW_TRANSACTIONS).filter(is_reloaded), plans)
     merge_changes(transaction, transaction.upsert(STAGED_TRANSACTIONS, staged), keys_by_user(users))
-
-
-def _reassign(transaction: Transaction, table: Table, plans: DataFrame, column: str) -> None:
-    """Give the stored rows of these plans their plan's value of ``column``, where they have another."""
-    values = reusable(plans.select("plan_id", F.struct(column).alias("now")), "plan-values")
-    wanted = F.col("now")[column]
-    compared = lookup(transaction.read(table), values, "plan_id")
-    outdated = compared.filter(present("now") & ~wanted.eqNullSafe(F.col(column)))
-    transaction.upsert(table, outdated.withColumn(column, wanted))
