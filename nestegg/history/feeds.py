@@ -78,7 +78,7 @@ def restatements(changes: DataFrame) -> DataFrame:
     described = named(terms=terms, live=is_live(), value=F.when(is_live(), signed_value()).otherwise(0))
     versions = changes.select("txn_id", "change_id", F.to_date("captured_at").alias("captured_date"), *described)
     transactions = OrderedGroups(changes, ["txn_id"], ["change_id"])
-    steps = transactions.scan(versions.distinct(), before=previous("terms", "live", "value"))
+    steps = transactions.scan(transactions.distinct(versions), before=previous("terms", "live", "value"))
     kind = (
         F.when(F.col("before.live") & ~F.col("live"), "deleted")
         .when(~F.col("before.live") & F.col("live"), "restored")
@@ -94,6 +94,6 @@ def restatements(changes: DataFrame) -> DataFrame:
 
 def _turning_points(plans: OrderedGroups, changes: DataFrame, state: Column) -> DataFrame:
     """Each plan's first change, and every change whose ``state`` is not that of the change before."""
-    delivered = changes.select("plan_id", "change_id", "captured_at", state.alias("state")).distinct()
+    delivered = plans.distinct(changes.select("plan_id", "change_id", "captured_at", state.alias("state")))
     compared = plans.scan(delivered, before=previous("state"))
-    return reusable(compared.filter(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before"), "turning-points")
+    return plans.rescannable(compared.filter(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before"))

@@ -120,6 +120,14 @@ class OrderedGroups:
         final = {name: function.combine(F.col(name), F.col(f"_carried_{name}")) for name, function in functions.items()}
         return joined.withColumns(final).select(*rows.columns, *functions)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without copies. Unless a group is cut, one shuffle serves this and the scans after it."""
+        return (rows if self._cuts else rows.repartition(*self._keys)).distinct()
+
+    def rescannable(self, scanned: DataFrame) -> DataFrame:
+        """One scan's result made ready for another, which reads its input twice if a group is cut."""
+        return reusable(scanned, "scanned-groups") if self._cuts else scanned
+
     def _carried(self, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
         order = F.struct(*self._order)
         summaries = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nestegg.analytics import queries as analytics
 from nestegg.dataset import Dataset
 from nestegg.functions.times import EPOCH
+from nestegg.history.feeds import plan_versions
 from nestegg.models import queries as models
 from nestegg.models.marts import FACT, keys_by_plan, transaction_fact
 from nestegg.operators.changes import changed_after
@@ -19,7 +20,7 @@ from nestegg.plans.upkeep import compact_tables
 from nestegg.quality import queries as quality
 from nestegg.session import HOT_KEY_ROWS
 from nestegg.sync.users import usable_users
-from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, USER_DOCUMENTS, Table
+from nestegg.tables import PLAN_CHANGES, RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, USER_DOCUMENTS, Table
 from nestegg.warehouse import Warehouse
 from tests.compare import physical_plan
 from tests.rows import frame, may, payment
@@ -103,6 +104,11 @@ def test_documents_are_parsed_once_however_many_fields_are_used(spark, odd_folde
     assert physical_plan(users.filter(F.col("state") != F.col("occupation"))).count("from_json(") == 1
 
 
+def test_plan_history_takes_one_shuffle_when_no_plan_is_hot(cluster, data_dir):
+    versions = plan_versions(Dataset(cluster, data_dir / "sf0.1").read(PLAN_CHANGES))
+    assert physical_plan(versions).count("hashpartitioning") == 1
+
+
 def test_freshness_reads_one_column(spark, odd_folder):
     schemas = re.findall(r"ReadSchema: (.*)", physical_plan(models.data_freshness(spark, odd_folder)))
     assert schemas == ["struct<extracted_at:timestamp>"] * 3
