@@ -1,4 +1,4 @@
-"""The command line. A command exits with status 1 if a data test or a freshness limit failed."""
+"""Run the savings warehouse's jobs. A command exits with status 1 if a data test or a freshness limit failed."""
 
 from __future__ import annotations
 

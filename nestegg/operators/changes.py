@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestegg.functions.times import EPOCH, from_micros, instant
-from nestegg.operators.joins import matching
 
 CHANGE_SIGNALS = ("updated_at", "deleted_at")
 
@@ -60,4 +59,4 @@ def differs() -> Column:
 
 def new_or_different(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows that ``stored`` does not hold with the same value in every column of the batch."""
-    return pair_up(batch, matching(stored, batch, keys), keys).filter(differs()).select(*keys, "source.*")
+    return pair_up(batch, stored, keys).filter(differs()).select(*keys, "source.*")

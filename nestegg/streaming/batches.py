@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nestegg.operators.frames import stack
-from nestegg.operators.joins import matching
 from nestegg.session import reusable, short_lived_results
 from nestegg.tables import Table
 from nestegg.warehouse import Snapshot, Transaction, Warehouse
@@ -53,4 +52,4 @@ def accumulate(stored: Snapshot, table: Table, rows: DataFrame, **combine: Calla
     if not stored.layers(table):
         return arrived
     arrived = reusable(arrived, "batch-totals")
-    return stack([arrived, matching(stored.read(table), arrived, table.key)]).groupBy(*table.key).agg(*aggregates)
+    return stack([arrived, stored.read(table, keys_of=arrived)]).groupBy(*table.key).agg(*aggregates)

@@ -49,8 +49,7 @@ def track_first_deposits(
     def match(transaction: Transaction, batch: DataFrame) -> None:
         sightings = batch.filter(~present("txn_id")).withColumnRenamed("captured_at", "opened_at")
         opened = transaction.upsert(_OPENINGS, accumulate(transaction, _OPENINGS, sightings, opened_at=F.min))
-        openings = matching(transaction.read(_OPENINGS), batch.select("plan_id").distinct(), ["plan_id"])
-        openings = reusable(openings, "openings")
+        openings = reusable(transaction.read(_OPENINGS, keys_of=batch.select("plan_id").distinct()), "openings")
         dated = lookup(batch.filter(present("txn_id")), openings, "plan_id")
         may_count = ~present("opened_at") | (is_new & (_wait() <= micros(DEPOSIT_WINDOW)))
         paid = transaction.append(_EARLY_DEPOSITS, dated.filter(may_count).distinct())

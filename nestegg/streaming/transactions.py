@@ -15,7 +15,6 @@ from nestegg.models.marts import FACT, keys_by_plan
 from nestegg.models.repairs import merge_changes
 from nestegg.operators.changes import latest_per_key
 from nestegg.operators.frames import named, present, stack
-from nestegg.operators.joins import matching
 from nestegg.session import reusable
 from nestegg.streaming.batches import accumulate, follow
 from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, TRANSACTION_CHANGES, Table
@@ -45,7 +44,7 @@ def keep_fact_current(warehouse: Warehouse, changes: DataFrame, every: str | Non
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
         newer = _advance(transaction, applied, batch)
-        plans = matching(transaction.read(RAW_PLANS), newer.select("plan_id").distinct(), ["plan_id"])
+        plans = transaction.read(RAW_PLANS, keys_of=newer.select("plan_id").distinct())
         owners = reusable(plans.select("plan_id", "customer_uid"), "batch-plans")
         merge_changes(transaction, newer, keys_by_plan(owners, transaction.read(RAW_USERS)))
 
@@ -65,9 +64,10 @@ def keep_balances_current(warehouse: Warehouse, changes: DataFrame, every: str |
         transaction.merge(PLAN_BALANCES, totals, is_removed=F.col("transactions") == 0)
 
     def rebook(transaction: Transaction, batch: DataFrame) -> None:
-        versions = transaction.read(applied)
         newer = _advance(transaction, applied, batch)
-        book(transaction, stack([_shares(newer, 1), _shares(matching(versions, newer, ["txn_id"]), -1)]))
+        # The last commit still has the versions that this transaction has just replaced.
+        replaced = warehouse.snapshot().read(applied, keys_of=newer)
+        book(transaction, stack([_shares(newer, 1), _shares(replaced, -1)]))
 
     with warehouse.transaction() as first_run:
         if not first_run.exists(PLAN_BALANCES):
@@ -87,8 +87,8 @@ def _advance(transaction: Transaction, applied: Table, batch: DataFrame) -> Data
 
     Changes from before the whole batch cannot stand in its way, so the files that hold those are skipped.
     """
-    fed = transaction.read(applied).filter(F.col("change_id") >= batch.agg(F.min("change_id")).scalar())
-    fed_before = matching(fed, batch.select("txn_id").distinct(), ["txn_id"])
+    known = transaction.read(applied, keys_of=batch.select("txn_id").distinct())
+    fed_before = known.filter(F.col("change_id") >= batch.agg(F.min("change_id")).scalar())
     compared = latest_per_key(batch, ["txn_id"], "change_id").join(
         fed_before.select("txn_id", F.col("change_id").alias("applied_id")), "txn_id", "left"
     )

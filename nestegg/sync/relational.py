@@ -113,7 +113,7 @@ def _load(
     if lookback:
         # The comparison and the counters must all see one read of a source that may be changing.
         batch = materialize(batch, "extract")
-        changes = new_or_different(batch, stored, key)
+        changes = new_or_different(batch, transaction.read(table.target, keys_of=batch), key)
     upserted = transaction.upsert(table.target, _stamped(changes, run_time))
     written = _count_unique(upserted, table)
     fetched = batch.count() if lookback else written

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from nestegg.buckets import read_bucketed, write_bucketed
 from nestegg.jvm import Files
 from nestegg.operators.frames import literal_rows, stack
+from nestegg.operators.joins import matching
 from nestegg.session import prepare
 from nestegg.tables import Table
 
@@ -80,12 +81,15 @@ class Snapshot:
             raise LookupError(f"table {table.name} does not exist in {self._warehouse.root}")
         return [Layer(**layer) for layer in self._tables[table.name]["layers"]]
 
-    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
-        """The table's rows; with a filter on its partition columns, only the folders that pass it."""
+    def read(self, table: Table, partitions: Column | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table's rows: all, those in the ``partitions`` that pass a filter, or those with the ``keys_of`` a batch.
+
+        Both narrow each layer before the layers are joined, so a small batch never has the table shuffled.
+        """
         layers = self.layers(table)
         if not layers:
             return literal_rows(self.spark, table.columns, [])
-        return _without_markers(table, self._reconcile(table, layers, partitions), layers)
+        return _without_markers(table, self._reconcile(table, layers, partitions, keys_of), layers)
 
     def read_newest(self, table: Table, time: str) -> DataFrame:
         """A part of the table that is sure to hold the greatest value of a time column.
@@ -103,12 +107,16 @@ class Snapshot:
         """The progress value last committed under ``name``, or None."""
         return self._marks.get(name)
 
-    def _reconcile(self, table: Table, layers: Sequence[Layer], partitions: Column | None = None) -> DataFrame:
+    def _reconcile(
+        self, table: Table, layers: Sequence[Layer], partitions: Column | None = None, keys_of: DataFrame | None = None
+    ) -> DataFrame:
         """The rows and removal markers of ``layers`` that no later one of them hides."""
         survivors = []
         hiding: list[DataFrame] = []
         for layer in reversed(layers):
             rows = scan = self._scan(table, layer)
+            if keys_of is not None:
+                rows = scan = matching(scan, keys_of, table.key)
             if partitions is not None:
                 derived = {name: F.expr(sql) for name, sql in table.partitions.items() if name not in scan.columns}
                 rows = rows.withColumns(derived).filter(partitions)

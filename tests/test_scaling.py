@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tests.rows import frame, may, payment
 
 ROWS = 300_000
 TASKS = 16
+NUMBERS = Table("numbers", {"id": "string", "version": "int"}, key=("id",))
 
 
 @pytest.fixture(scope="module")
@@ -78,19 +80,31 @@ def test_an_upserted_table_is_read_without_a_shuffle_and_with_filters_in_every_s
 
 
 def test_after_compaction_into_buckets_only_the_changes_are_shuffled(cluster, tmp_path):
-    table = Table("numbers", {"id": "string", "version": "int"}, key=("id",))
     warehouse = Warehouse(cluster, tmp_path / "the team's warehouse")
-    warehouse.replace(table, cluster.range(20_000).withColumn("version", F.lit(1)))
+    warehouse.replace(NUMBERS, cluster.range(20_000).withColumn("version", F.lit(1)))
     compact_tables(warehouse, bucket_bytes=10_000)
     with warehouse.transaction() as transaction:
-        transaction.upsert(table, cluster.range(15_000, 21_000).withColumn("version", F.lit(2)))
-    rows = Warehouse(cluster, warehouse.root).read(table)
+        transaction.upsert(NUMBERS, cluster.range(15_000, 21_000).withColumn("version", F.lit(2)))
+    rows = Warehouse(cluster, warehouse.root).read(NUMBERS)
     plan = physical_plan(rows)
     assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
     assert dict(rows.groupBy("version").count().collect()) == {1: 15_000, 2: 6_000}
     assert rows.filter(F.col("id") == "77").count() == 1 and not cluster.catalog.listTables()
 
 
+def test_a_small_batch_finds_its_rows_without_shuffling_large_layers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    with Warehouse(session, tmp_path).transaction() as transaction:
+        for version, size in enumerate([30_000, 20_000, 10_000]):
+            transaction.upsert(NUMBERS, session.range(size).withColumn("version", F.lit(version)))
+    batch = session.range(5, 40_000, 10_000).selectExpr("string(id) AS id")
+    found = transaction.read(NUMBERS, keys_of=batch)
+    steps = re.findall(r"^\(\d+\) (Scan parquet|Exchange|\w+Join)", physical_plan(found), re.MULTILINE)
+    assert {after for step, after in pairwise(steps) if step == "Scan parquet"} == {"BroadcastHashJoin"}
+    assert dict(found.collect()) == {"5": 2, "10005": 1, "20005": 0}
+
+
 def test_a_month_of_the_fact_is_read_from_its_own_folder(spark, odd_folder):
     data = Dataset(spark, odd_folder)
     warehouse, user_keys = data.warehouse(), keys_by_plan(*data.read_all(RAW_PLANS, RAW_USERS))
