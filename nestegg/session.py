@@ -17,6 +17,10 @@ from nestegg.jvm import Files, broadcast_threshold, stored_bytes
 HOT_KEY_ROWS = "spark.nestegg.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+# Stored bytes per core: fewer are not worth a task, and more come in enough row groups to occupy every core.
+MIN_SPREAD_BYTES = 256 * 2**10
+MAX_SPREAD_BYTES = 32 * 2**20
+
 # Results depend on these, so they are set on every session that the library is handed. Spark's default
 # timestamp encoding has no min/max statistics, which would keep time filters from skipping data.
 REQUIRED_SETTINGS = {
@@ -69,6 +73,13 @@ def is_small(rows: DataFrame) -> bool:
     return stored_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """``rows`` for work that costs more than a shuffle: repartitioned, if their files may leave cores idle."""
+    size, cores = stored_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_SPREAD_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * MAX_SPREAD_BYTES else rows
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, run at the same time so that one fills the cores another leaves idle.
 

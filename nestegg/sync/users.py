@@ -14,7 +14,7 @@ from nestegg.functions.times import instant
 from nestegg.operators.changes import latest_per_key
 from nestegg.operators.frames import literal_rows, named, present
 from nestegg.operators.joins import lookup
-from nestegg.session import materialize, reusable, side_by_side
+from nestegg.session import materialize, reusable, side_by_side, spread_out
 from nestegg.sources import Source
 from nestegg.sync.control import OUTCOMES, USERS_SOURCE, Loads, SyncResult, run_loads
 from nestegg.tables import RAW_USERS, Table
@@ -39,7 +39,7 @@ def parse_users(documents: DataFrame) -> DataFrame:
     parsed = F.col("parsed")
     fields = {column: parsed[field] for column, field in USER_FIELDS.items()}
     columns = {"well_formed": parsed.isNotNull(), "uid": F.nullif(string_value(parsed[UID_FIELD]), F.lit("")), **fields}
-    return with_parsed(documents, USER_SCHEMA).withColumns(columns).drop("parsed")
+    return with_parsed(spread_out(documents), USER_SCHEMA).withColumns(columns).drop("parsed")
 
 
 def usable_users(documents: DataFrame) -> DataFrame:

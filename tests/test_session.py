@@ -18,6 +18,7 @@ from nestegg.session import (
     shared_folder,
     short_lived_results,
     side_by_side,
+    spread_out,
 )
 
 
@@ -48,6 +49,12 @@ def test_nothing_is_small_when_broadcasts_are_off(spark, strained):
     assert not is_small(spark.range(10**9)) and not is_small(strained.range(10))
 
 
+def test_only_inputs_of_middling_size_are_spread_over_the_cores(spark):
+    tiny, middling, large = (spark.range(rows, numPartitions=1) for rows in (10, 2**17, 2**40))
+    assert spread_out(tiny) is tiny and spread_out(large) is large
+    assert spread_out(middling).rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_a_session_is_pinned_to_utc_but_keeps_its_own_tuning(spark):
     zone, (own, unset), session = "spark.sql.session.timeZone", DEFAULT_SETTINGS, spark.newSession()
     session.conf.set(zone, "Africa/Lagos")
