@@ -49,17 +49,22 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, location: str, text: str, drafts: str) -> bool:
-        """Make a new file appear whole, by a rename from ``drafts``. False if it already exists."""
+    def write_bytes(self, location: str, content: bytes) -> None:
+        """Create a file, which must not exist yet."""
         system, path = self._locate(location)
-        draft = self._path(f"{drafts}/{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, location: str, text: str, drafts: str) -> bool:
+        """Make a new file appear whole, by a rename from ``drafts``. False if it already exists."""
+        system, path = self._locate(location)
+        draft = f"{drafts}/{uuid.uuid4().hex}"
+        self.write_bytes(draft, text.encode())
         system.mkdirs(path.getParent())
-        return not system.exists(path) and system.rename(draft, path)
+        return not system.exists(path) and system.rename(self._path(draft), path)
 
     def expire_at_exit(self, own_folder: str) -> None:
         """Have a folder that this application created removed when the application ends."""

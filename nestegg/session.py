@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +38,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# For a job of several written steps: no step needs the shuffle files of the one before.
+STEPWISE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 # Only applied to sessions that the library starts itself.
 START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -43,6 +52,7 @@ START_SETTINGS = {
 }
 
 _short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
+_applications_with_package: set[str] = set()
 
 
 def start_session(name: str = "nestegg", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,12 +63,48 @@ def start_session(name: str = "nestegg", settings: Mapping[str, str] | None = No
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make every day, month and zoneless time UTC, and fill in the default settings."""
-    missing = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in (missing | REQUIRED_SETTINGS).items():
+    set_defaults(spark, DEFAULT_SETTINGS)
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and name them."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
+@contextmanager
+def passing_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, for the ``with`` block only."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package. One that came as an archive on ``--py-files`` is there already."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if not package.is_dir() or context.applicationId in _applications_with_package:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    files = Files(spark)
+    location = files.qualified(f"{scratch_folder(spark, package.name)}.zip")
+    files.write_bytes(location, content.getvalue())
+    files.expire_at_exit(location)
+    context.addPyFile(location)
+    _applications_with_package.add(context.applicationId)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which one key is worth spreading over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
@@ -115,12 +161,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the result has
     a true size for join planning, and its readers scan only the columns they need.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
+    return _read_expiring(rows, folder)
+
+
+def materialize_steps(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``job``, and free the disk that its own materialized steps took."""
+    folder = scratch_folder(spark, label)
+    with short_lived_results(spark), passing_defaults(spark, STEPWISE_SETTINGS):
+        rows = job()
+        rows.write.parquet(folder)
+    return _read_expiring(rows, folder)
+
+
+def _read_expiring(written: DataFrame, folder: str) -> DataFrame:
+    spark = written.sparkSession
     Files(spark).expire_at_exit(folder)
     _short_lived_folders.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(written.schema).parquet(folder)
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
