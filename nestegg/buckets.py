@@ -7,26 +7,73 @@ external table for as long as the call takes; dropping such an entry leaves its
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nestegg.jvm import stored_bytes
+from nestegg.operators.joins import matching
+from nestegg.session import is_small, shuffle_partitions
 
-def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
-    """Write one file for each bucket to a new folder."""
+MIN_BUCKET_BYTES = "spark.nestegg.minBucketBytes"
+DEFAULT_MIN_BUCKET_BYTES = 8 * 2**20
+MAX_PUSHED_KEYS = 4_096
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """One bucket for each shuffle partition, or fewer if the inputs would not fill them. Small ones need none."""
+    spark = rows.sparkSession
+    if is_small(rows):
+        return 0
+    filled = stored_bytes(rows) // int(spark.conf.get(MIN_BUCKET_BYTES, str(DEFAULT_MIN_BUCKET_BYTES)))
+    return max(2, min(filled, shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))))
+
+
+def write_bucketed(rows: DataFrame, folder: str, key: Sequence[str], buckets: int, partitions: Sequence[str]) -> None:
+    """Write one file for each bucket of each partition to a new folder, sorted by the key."""
+    writer = rows.repartition(buckets, *key).write.partitionBy(*partitions).bucketBy(buckets, *key).sortBy(*key)
     with _passing_name(rows.sparkSession) as name:
-        rows.repartition(buckets, *key).write.bucketBy(buckets, *key).saveAsTable(name, "parquet", path=folder)
+        writer.saveAsTable(name, "parquet", path=folder)
 
 
 def read_bucketed(spark: SparkSession, folder: str, ddl: str, key: Sequence[str], buckets: int) -> DataFrame:
-    layout = f"CLUSTERED BY ({', '.join(f'`{column}`' for column in key)}) INTO {buckets} BUCKETS"
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {layout} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {name} {external_table(folder, ddl, key, buckets)}")
         return spark.table(name)
 
 
+def external_table(folder: str, ddl: str, key: Sequence[str], buckets: int) -> str:
+    """What follows the name in a CREATE TABLE for the folder. Spark finds any partitions by their subfolders."""
+    clustering = f" CLUSTERED BY ({', '.join(f'`{name}`' for name in key)}) INTO {buckets} BUCKETS" if buckets else ""
+    return f"({ddl}) USING parquet{clustering} LOCATION {sql_string(folder)}"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among ``others``. With equal buckets on both sides, nothing is shuffled or sorted."""
+    keys = others.select(*key)
+    return rows.join(keys if is_small(keys) else keys.hint("shuffle_hash"), list(key), "left_anti")
+
+
+def narrowing_to(batch: DataFrame, key: Sequence[str], buckets: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows the scan of a folder to the keys of ``batch``, without shuffling that folder.
+
+    A few keys become a filter, by which Spark skips the other buckets and Parquet the other pages.
+    """
+    keys = batch.select(*key)
+    if not buckets:
+        return lambda scan: matching(scan, keys, key)
+    leading = [value for (value,) in keys.select(key[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
+    may_match = F.col(key[0]).isin(leading) if len(leading) <= MAX_PUSHED_KEYS else F.lit(True)
+    aligned = keys if is_small(keys) else keys.repartition(buckets, *key)
+    return lambda scan: matching(scan.filter(may_match), aligned, key)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     name = f"nestegg_{uuid.uuid4().hex}"

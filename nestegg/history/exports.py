@@ -20,9 +20,14 @@ from nestegg.warehouse import Warehouse
 
 
 def appearances(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per ``uid`` and ``exported_at``, with these columns of the user's newest document in it."""
+    """One row per ``uid`` and ``exported_at``, with the id and these columns of the user's newest document in it."""
     documents = usable_users(snapshots).select("uid", "exported_at", "doc_id", *columns)
-    return latest_per_key(documents, ["uid", "exported_at"], "doc_id").drop("doc_id")
+    return latest_per_key(documents, ["uid", "exported_at"], "doc_id")
+
+
+def hashed_appearances(snapshots: DataFrame) -> DataFrame:
+    """Each appearance with the user's fields as they are, and the document's fingerprint as ``record_hash``."""
+    return appearances(snapshots, *USER_FIELDS, fingerprint("document").alias("record_hash"))
 
 
 def in_export_order() -> WindowSpec:
@@ -33,12 +38,11 @@ def sync_outcomes(snapshots: DataFrame) -> DataFrame:
     """Each appearance with its fields, its fingerprint, and the ``outcome`` that a sync of its export had."""
     before = F.lag("record_hash").over(in_export_order())
     outcome = F.when(before.isNull(), "inserted").when(before == F.col("record_hash"), "unchanged").otherwise("updated")
-    hashed = appearances(snapshots, *USER_FIELDS, fingerprint("document").alias("record_hash"))
-    return hashed.withColumn("outcome", outcome)
+    return hashed_appearances(snapshots).withColumn("outcome", outcome)
 
 
 def synced_users(outcomes: DataFrame) -> DataFrame:
-    """The raw users that these syncs leave behind, with each one's ``updates`` and ``first_hash``."""
+    """The raw users that these syncs leave behind, with each one's ``updates``."""
     users = (
         outcomes.filter(F.col("outcome") != "unchanged")
         .groupBy("uid")
@@ -47,7 +51,6 @@ def synced_users(outcomes: DataFrame) -> DataFrame:
             F.min("exported_at").alias("extracted_at"),
             F.max("exported_at").alias("updated_at"),
             F.count_if(F.col("outcome") == "updated").alias("updates"),
-            F.min_by("record_hash", "exported_at").alias("first_hash"),
         )
     )
     return users.select("*", "latest.*").drop("latest")

@@ -6,12 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stores that cannot rename in one step, but where an upload appears whole.
+OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 class Files:
     """Small-file access on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, location: str):
@@ -51,20 +55,24 @@ class Files:
 
     def write_bytes(self, location: str, content: bytes) -> None:
         """Create a file, which must not exist yet."""
-        system, path = self._locate(location)
-        stream = system.create(path, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        _write(*self._locate(location), content, overwrite=False)
 
-    def publish_text(self, location: str, text: str, drafts: str) -> bool:
-        """Make a new file appear whole, by a rename from ``drafts``. False if it already exists."""
+    def swap_text(self, location: str, text: str) -> None:
+        """Give a file new content in one step, so that a reader finds either the old or the new."""
         system, path = self._locate(location)
-        draft = f"{drafts}/{uuid.uuid4().hex}"
-        self.write_bytes(draft, text.encode())
-        system.mkdirs(path.getParent())
-        return not system.exists(path) and system.rename(self._path(draft), path)
+        draft, scheme = self._path(f"{location}.{uuid.uuid4().hex}"), system.getUri().getScheme()
+        if scheme in OBJECT_STORES:
+            _write(system, path, text.encode(), overwrite=True)
+        elif scheme == "file":
+            # Hadoop's usual view of local files keeps checksums beside them, which would take a second rename.
+            _write(system.getRawFileSystem(), draft, text.encode(), overwrite=False)
+            if not system.getRawFileSystem().rename(draft, path):
+                raise OSError(f"could not replace {location}")
+        else:
+            _write(system, draft, text.encode(), overwrite=False)
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(system.getUri(), self._conf).rename(draft, path, options)
 
     def expire_at_exit(self, own_folder: str) -> None:
         """Have a folder that this application created removed when the application ends."""
@@ -78,6 +86,14 @@ class Files:
             system.delete(path, True)
 
 
+def _write(system, path, content: bytes, overwrite: bool) -> None:
+    stream = system.create(path, overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size in storage of everything that ``rows`` reads. An input of unknown size counts as enormous."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

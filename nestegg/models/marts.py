@@ -48,6 +48,7 @@ FACT = Table(
     },
     key=("txn_id",),
     partitions={"transaction_month": "trunc(transaction_date, 'month')"},
+    bucketed=True,
 )
 
 

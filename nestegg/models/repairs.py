@@ -26,15 +26,15 @@ def backfill_months(
     """Make the fact agree with ``source`` from the month of one date through that of the other.
 
     A month of which the source has nothing ends up empty, and a transaction that has moved into the
-    range leaves its old month.
+    range leaves its old month. The files of other months stay as they are.
     """
     if last_month.replace(day=1) < first_month.replace(day=1):
         raise ValueError(f"the range ends in {last_month:%Y-%m}, before it begins in {first_month:%Y-%m}")
-    start, end = day(first_month.replace(day=1)), F.add_months(day(last_month.replace(day=1)), 1)
-    time, month = F.col("txn_timestamp"), F.col("transaction_month")
-    reloaded = source.filter(is_live() & (time >= start) & (time < end))
-    stored = transaction.read(FACT, partitions=(month >= start) & (month < end))
-    transaction.upsert(FACT, transaction_fact(reloaded, user_keys), remove=stored.join(reloaded, "txn_id", "left_anti"))
+    first, last = first_month.replace(day=1), last_month.replace(day=1)
+    time = F.col("txn_timestamp")
+    reloaded = source.filter(is_live() & (time >= day(first)) & (time < F.add_months(day(last), 1)))
+    months = f"transaction_month BETWEEN DATE '{first}' AND DATE '{last}'"
+    transaction.replace_partitions(FACT, months, transaction_fact(reloaded, user_keys))
 
 
 def repair_user_keys(transaction: Transaction, keys_by_plan: DataFrame) -> DataFrame:

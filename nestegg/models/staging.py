@@ -30,6 +30,7 @@ STAGED_TRANSACTIONS = Table(
         "is_deleted": "boolean",
     },
     key=("txn_id",),
+    bucketed=True,
 )
 
 

@@ -11,11 +11,13 @@ from functools import partial
 from nestegg.models.monitoring import raw_freshness
 from nestegg.plans.build import build_models, run_data_tests
 from nestegg.plans.catch_up import catch_up_models
+from nestegg.plans.project import MODELS
 from nestegg.quality.expectations import Outcome
 from nestegg.session import side_by_side
 from nestegg.sources import SavingsSources
 from nestegg.sync.control import SyncResult
 from nestegg.sync.runs import sync_all
+from nestegg.tables import RAW_TABLES
 from nestegg.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,6 +59,7 @@ def run_nightly(
         built = catch_up_models(warehouse, run_time)
     else:
         built = build_models(warehouse, full_refresh=refresh == Refresh.FULL)
+    warehouse.fold(*RAW_TABLES, *(model.table for model in MODELS if model.table), only_if_due=True)
     checks = partial(run_data_tests, built), partial(check_staleness, built, run_time)
     return NightlyRun(syncs, *side_by_side(warehouse.spark, *checks))
 

@@ -36,9 +36,7 @@ def refresh_user_keys(warehouse: Warehouse) -> DataFrame:
     return repairs
 
 
-def compact_tables(warehouse: Warehouse, bucket_bytes: int | None = None) -> list[str]:
-    """Rewrite each table in one piece, large ones in buckets of that size, and list the folders left unused."""
-    for table in warehouse.snapshot().tables():
-        with warehouse.transaction() as transaction:
-            transaction.compact(table, bucket_bytes)
+def compact_tables(warehouse: Warehouse) -> list[str]:
+    """Fold each table's changes into its base, and list the folders left unused."""
+    warehouse.fold(*warehouse.snapshot().tables())
     return warehouse.unused_folders()

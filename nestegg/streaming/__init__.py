@@ -1,6 +1,6 @@
 """Streams that keep warehouse tables current.
 
-Changes may arrive repeatedly, out of order and days late, and none may be dropped. Spark's own state
-stores could only do that by holding every key for ever, so these streams keep their state in warehouse
-tables, and commit each micro-batch's tables together with its number.
+Changes may arrive repeatedly, out of order and days late, and none may be dropped, so no stream has a
+watermark. Repeated deliveries are recognised by Spark's RocksDB state store. What else a stream remembers is
+in bucketed warehouse tables, which each micro-batch searches by its own keys and publishes with its number.
 """

@@ -2,44 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nestegg.operators.frames import stack
-from nestegg.session import reusable, short_lived_results
+from nestegg.session import reusable, set_defaults, short_lived_results
 from nestegg.tables import Table
 from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
+# State that never expires belongs on disk, with only each batch's changes sent to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LostCheckpointError(RuntimeError):
     """A stream would start over although its tables already hold later batches."""
 
 
-def follow(
-    warehouse: Warehouse, name: str, feed: DataFrame, apply: Callable[[Transaction, DataFrame], None], every: str | None
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """A stream of changes without their repeated deliveries, however late those come."""
+    set_defaults(changes.sparkSession, STATE_SETTINGS)
+    return changes.dropDuplicates(["change_id"])
+
+
+def start_stream(
+    warehouse: Warehouse, name: str, writer: DataStreamWriter, every: str | None, has_batches: bool
 ) -> StreamingQuery:
-    """Start or resume the stream ``name``, which hands each batch of ``feed`` to ``apply`` in a transaction.
+    """Start or resume the stream ``name``. If it ``has_batches`` stored, its checkpoint must be there too.
 
     It polls at the interval ``every``, such as "1 minute"; with None it stops when it has caught up.
-    Spark repeats the batch that was running at a stop, and its committed number tells whether to skip it.
     """
-    progress, checkpoint = f"stream {name}", warehouse.resolve(f"_streams/{name}")
-    if warehouse.snapshot().mark(progress) is not None and not warehouse.files.exists(checkpoint):
+    checkpoint = warehouse.resolve(f"_streams/{name}")
+    if has_batches and not warehouse.files.exists(checkpoint):
         raise LostCheckpointError(f"{name} has stored batches, but {checkpoint} is gone")
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def follow(
+    warehouse: Warehouse,
+    tables: Sequence[Table],
+    feed: DataFrame,
+    apply: Callable[[Transaction, DataFrame], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Keep ``tables`` current by handing each batch of ``feed`` to ``apply`` in a transaction.
+
+    The first table names the stream. Spark repeats the batch that was running at a stop, and its published
+    number tells whether to skip it. Changes are folded in between batches, once a batch can be read.
+    """
+    name = tables[0].name
+    progress = f"stream {name}"
 
     def commit(batch: DataFrame, number: int) -> None:
         with short_lived_results(warehouse.spark), warehouse.transaction() as transaction:
             committed = transaction.mark(progress)
             if committed is not None and number < committed:
                 raise LostCheckpointError(f"{name} is at batch {number}, but batch {committed} is already stored")
-            if number != committed:
+            if number == committed:
+                # Spark's own state moves on only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
                 apply(transaction, batch)
                 transaction.set_mark(progress, number)
+        warehouse.fold(*tables, only_if_due=True)
 
-    writer = feed.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    warehouse.create(*tables)
+    has_batches = warehouse.snapshot().mark(progress) is not None
+    return start_stream(warehouse, name, feed.writeStream.foreachBatch(commit), every, has_batches)
 
 
 def accumulate(stored: Snapshot, table: Table, rows: DataFrame, **combine: Callable[[str], Column]) -> DataFrame:
@@ -49,7 +85,7 @@ def accumulate(stored: Snapshot, table: Table, rows: DataFrame, **combine: Calla
     """
     aggregates = [aggregate(name).alias(name) for name, aggregate in combine.items()]
     arrived = rows.groupBy(*table.key).agg(*aggregates)
-    if not stored.layers(table):
+    if not stored.layout(table).base:
         return arrived
     arrived = reusable(arrived, "batch-totals")
     return stack([arrived, stored.read(table, keys_of=arrived)]).groupBy(*table.key).agg(*aggregates)

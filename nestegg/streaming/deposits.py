@@ -23,10 +23,15 @@ FIRST_DEPOSITS = Table(
     "plan_first_deposits",
     {"plan_id": "string", "opened_at": "timestamp", "deposits": "bigint", "first_deposit_at": "timestamp"},
     key=("plan_id",),
+    bucketed=True,
 )
-_OPENINGS = Table("plan_openings", {"plan_id": "string", "opened_at": "timestamp"}, key=("plan_id",))
+_OPENINGS = Table("plan_openings", {"plan_id": "string", "opened_at": "timestamp"}, key=("plan_id",), bucketed=True)
+# The whole key spreads a busy plan over the buckets, and within each the deposits of a plan lie together.
 _EARLY_DEPOSITS = Table(
-    "plan_early_deposits", {"plan_id": "string", "txn_id": "string", "captured_at": "timestamp"}, key=()
+    "plan_early_deposits",
+    {"plan_id": "string", "txn_id": "string", "captured_at": "timestamp"},
+    key=("plan_id", "txn_id", "captured_at"),
+    bucketed=True,
 )
 
 
@@ -52,12 +57,12 @@ def track_first_deposits(
         openings = reusable(transaction.read(_OPENINGS, keys_of=batch.select("plan_id").distinct()), "openings")
         dated = lookup(batch.filter(present("txn_id")), openings, "plan_id")
         may_count = ~present("opened_at") | (is_new & (_wait() <= micros(DEPOSIT_WINDOW)))
-        paid = transaction.append(_EARLY_DEPOSITS, dated.filter(may_count).distinct())
-        touched = matching(openings, stack([opened, paid]).select("plan_id").distinct(), ["plan_id"])
-        transaction.merge(FIRST_DEPOSITS, _count(touched, transaction.read(_EARLY_DEPOSITS)), is_removed=~is_new)
+        paid = transaction.upsert(_EARLY_DEPOSITS, dated.filter(may_count).distinct())
+        touched = reusable(matching(openings, stack([opened, paid]).select("plan_id").distinct(), ["plan_id"]), "plans")
+        kept = reusable(transaction.read(_EARLY_DEPOSITS, keys_of=touched.filter(is_new)), "deposits")
+        transaction.merge(FIRST_DEPOSITS, _count(touched, kept), is_removed=~is_new)
 
-    warehouse.create(FIRST_DEPOSITS, _OPENINGS, _EARLY_DEPOSITS)
-    return follow(warehouse, FIRST_DEPOSITS.name, feed, match, every)
+    return follow(warehouse, [FIRST_DEPOSITS, _OPENINGS, _EARLY_DEPOSITS], feed, match, every)
 
 
 def _wait() -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nestegg.streaming.batches import follow
+from nestegg.streaming.batches import first_deliveries, start_stream
 from nestegg.tables import TRANSACTION_CHANGES, Table
-from nestegg.warehouse import Transaction, Warehouse
+from nestegg.warehouse import Warehouse
 
 LANDED_CHANGES = Table(
     "landed_transaction_changes",
@@ -19,24 +19,15 @@ LANDED_CHANGES = Table(
 
 
 def land_changes(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store each change of the transaction feed once, under the day on which it was captured."""
+    """Store each change of the transaction feed once, under the day on which it was captured.
 
-    def land(transaction: Transaction, batch: DataFrame) -> None:
-        append_first_deliveries(transaction, LANDED_CHANGES, batch)
-
-    warehouse.create(LANDED_CHANGES)
-    return follow(warehouse, LANDED_CHANGES.name, changes, land, every)
-
-
-def append_first_deliveries(transaction: Transaction, table: Table, batch: DataFrame) -> DataFrame:
-    """Append the changes that ``table`` does not hold yet, and return them.
-
-    A repeated delivery is an exact copy, so only the stored days that the batch spans are searched.
+    The table only grows, so Spark's own file sink appends to it, and shows readers whole batches only.
     """
-    dated = batch.withColumn("captured_date", F.to_date("captured_at"))
-    unseen = dated.distinct()
-    if transaction.layers(table):
-        first, last = dated.agg(F.min("captured_date"), F.max("captured_date")).first()
-        stored = transaction.read(table).filter(F.col("captured_date").between(first, last))
-        unseen = unseen.join(stored, "change_id", "left_anti")
-    return transaction.append(table, unseen)
+    folder = warehouse.resolve(f"{LANDED_CHANGES.name}/days")
+    dated = first_deliveries(changes).withColumn("captured_date", F.to_date("captured_at"))
+    writer = LANDED_CHANGES.conform(dated).writeStream.format("parquet").partitionBy("captured_date")
+    has_batches = bool(warehouse.files.children(folder))
+    with warehouse.transaction() as transaction:
+        if not transaction.exists(LANDED_CHANGES):
+            transaction.attach(LANDED_CHANGES, folder)
+    return start_stream(warehouse, LANDED_CHANGES.name, writer.option("path", folder), every, has_batches)

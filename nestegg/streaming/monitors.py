@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from nestegg.functions.money import has_bad_side, is_live
 from nestegg.functions.times import micros, micros_between, slot_of
 from nestegg.operators.frames import Frames, named, stack_labelled
-from nestegg.streaming.batches import accumulate, follow
-from nestegg.streaming.landing import append_first_deliveries
+from nestegg.session import materialize
+from nestegg.streaming.batches import accumulate, first_deliveries, follow
 from nestegg.tables import Table
 from nestegg.warehouse import Transaction, Warehouse
 
@@ -21,11 +21,6 @@ SILENT_AFTER = timedelta(hours=1)
 
 _COUNTERS = dict.fromkeys(["changes", "deletes", "late", "invalid"], "bigint")
 HOURLY_VOLUME = Table("hourly_change_volume", {"hour_start": "timestamp", **_COUNTERS}, key=("hour_start",))
-_COUNTED_CHANGES = Table(
-    "hourly_counted_changes",
-    {"change_id": "bigint", "captured_date": "date", **HOURLY_VOLUME.columns},
-    key=("change_id",),
-)
 
 SILENCES = Table(
     "feed_silences",
@@ -48,15 +43,15 @@ def count_changes_hourly(warehouse: Warehouse, changes: DataFrame, every: str |
         "invalid": F.col("amount").isNull() | has_bad_side(),
     }
     marks = (F.when(applies, 1).otherwise(0).alias(name) for name, applies in counts_for.items())
-    marked = changes.select("change_id", "captured_at", F.date_trunc("hour", "captured_at").alias("hour_start"), *marks)
+    marked = first_deliveries(changes).select(F.date_trunc("hour", "captured_at").alias("hour_start"), *marks)
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
-        unseen = append_first_deliveries(transaction, _COUNTED_CHANGES, batch)
-        hours = accumulate(transaction, HOURLY_VOLUME, unseen, **dict.fromkeys(_COUNTERS, F.sum))
+        sums = batch.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTERS))
+        # Written out so that the batch passes the state store exactly once.
+        hours = accumulate(transaction, HOURLY_VOLUME, materialize(sums, "hours"), **dict.fromkeys(_COUNTERS, F.sum))
         transaction.upsert(HOURLY_VOLUME, hours)
 
-    warehouse.create(HOURLY_VOLUME, _COUNTED_CHANGES)
-    return follow(warehouse, HOURLY_VOLUME.name, marked, count, every)
+    return follow(warehouse, [HOURLY_VOLUME], marked, count, every)
 
 
 def alert_on_silence(warehouse: Warehouse, feeds: Frames, every: str | None = None) -> StreamingQuery:
@@ -73,8 +68,7 @@ def alert_on_silence(warehouse: Warehouse, feeds: Frames, every: str | None = No
         transaction.upsert(_ACTIVE_HOURS, accumulate(transaction, _ACTIVE_HOURS, batch, first_at=F.min, last_at=F.max))
         transaction.replace(SILENCES, _silences(transaction.read(_ACTIVE_HOURS)))
 
-    warehouse.create(SILENCES, _ACTIVE_HOURS)
-    return follow(warehouse, SILENCES.name, captures, review, every)
+    return follow(warehouse, [SILENCES, _ACTIVE_HOURS], captures, review, every)
 
 
 def _silences(hours: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ SESSIONS = Table(
         "gross_value": VALUE_TOTAL,
     },
     key=("user_id", "session_start"),
+    bucketed=True,
 )
 
 
@@ -51,8 +52,7 @@ def keep_sessions_current(
         nearby = _within_reach(transaction.read(SESSIONS), pieces)
         transaction.upsert(SESSIONS, merge_sessions(stack([pieces, nearby])), remove=nearby)
 
-    warehouse.create(SESSIONS)
-    return follow(warehouse, SESSIONS.name, moments, extend, every)
+    return follow(warehouse, [SESSIONS], moments, extend, every)
 
 
 def merge_sessions(pieces: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ ones too, so that an older change arriving later does nothing.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,34 +23,43 @@ from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, TRANSACTION_C
 from nestegg.warehouse import Transaction, Warehouse
 
 PLAN_BALANCES = Table(
-    "plan_balances", {"plan_id": "string", "transactions": "bigint", "balance": VALUE_TOTAL}, key=("plan_id",)
+    "plan_balances",
+    {"plan_id": "string", "transactions": "bigint", "balance": VALUE_TOTAL},
+    key=("plan_id",),
+    bucketed=True,
+)
+# What each transaction's last version adds to a balance. One that adds nothing has no plan here.
+_BOOKED = Table(
+    "plan_balances_booked_transactions",
+    {"txn_id": "string", "change_id": "bigint", "plan_id": "string", "value": VALUE_TOTAL},
+    key=("txn_id",),
+    bucketed=True,
 )
+_PLAN_KEYS = Table("plan_user_keys", {"plan_id": "string", "user_key": "string"}, key=("plan_id",), bucketed=True)
 
 
 def keep_raw_current(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the feed into the raw transactions. A row's ``extracted_at`` is when its change was captured."""
     applied = _applied_to(RAW_TRANSACTIONS)
-    warehouse.create(RAW_TRANSACTIONS, applied)
 
     def upsert(transaction: Transaction, batch: DataFrame) -> None:
         newer = _advance(transaction, applied, batch)
         transaction.upsert(RAW_TRANSACTIONS, newer.withColumnRenamed("captured_at", "extracted_at"))
 
-    return follow(warehouse, RAW_TRANSACTIONS.name, changes, upsert, every)
+    return follow(warehouse, [RAW_TRANSACTIONS, applied], changes, upsert, every)
 
 
 def keep_fact_current(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Apply the feed's inserts, corrections and deletes to the fact, with the warehouse's plans and users."""
     applied = _applied_to(FACT)
-    warehouse.create(FACT, applied)
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
+        _derive_plan_keys(transaction)
         newer = _advance(transaction, applied, batch)
-        plans = transaction.read(RAW_PLANS, keys_of=newer.select("plan_id").distinct())
-        owners = reusable(plans.select("plan_id", "customer_uid"), "batch-plans")
-        merge_changes(transaction, newer, keys_by_plan(owners, transaction.read(RAW_USERS)))
+        user_keys = transaction.read(_PLAN_KEYS, keys_of=newer.select("plan_id").distinct())
+        merge_changes(transaction, newer, reusable(user_keys, "batch-keys"))
 
-    return follow(warehouse, FACT.name, changes, merge, every)
+    return follow(warehouse, [FACT, applied], changes, merge, every)
 
 
 def keep_balances_current(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -57,29 +68,36 @@ def keep_balances_current(warehouse: Warehouse, changes: DataFrame, every: str |
     A change takes back what the transaction's last version added, on whichever plan, and adds its own
     share. No plan's other transactions are summed again.
     """
-    applied = _applied_to(PLAN_BALANCES)
 
     def book(transaction: Transaction, shares: DataFrame) -> None:
         totals = accumulate(transaction, PLAN_BALANCES, shares, transactions=F.sum, balance=F.sum)
         transaction.merge(PLAN_BALANCES, totals, is_removed=F.col("transactions") == 0)
 
     def rebook(transaction: Transaction, batch: DataFrame) -> None:
-        newer = _advance(transaction, applied, batch)
-        # The last commit still has the versions that this transaction has just replaced.
-        replaced = warehouse.snapshot().read(applied, keys_of=newer)
+        newer = _advance(transaction, _BOOKED, _bookings(batch))
+        # The published table still has the versions that this transaction has just replaced.
+        replaced = warehouse.snapshot().read(_BOOKED, keys_of=newer)
         book(transaction, stack([_shares(newer, 1), _shares(replaced, -1)]))
 
     with warehouse.transaction() as first_run:
         if not first_run.exists(PLAN_BALANCES):
             first_run.create(PLAN_BALANCES)
-            first_run.clone(RAW_TRANSACTIONS, applied)
-            book(first_run, _shares(first_run.read(applied), 1))
-    return follow(warehouse, PLAN_BALANCES.name, changes, rebook, every)
+            first_run.replace(_BOOKED, _bookings(first_run.read(RAW_TRANSACTIONS).withColumn("change_id", F.lit(None))))
+            book(first_run, _shares(first_run.read(_BOOKED), 1))
+    return follow(warehouse, [PLAN_BALANCES, _BOOKED], changes, rebook, every)
 
 
 def _applied_to(target: Table) -> Table:
     """The table of the last change that the stream into ``target`` applied to each transaction."""
-    return Table(f"{target.name}_applied_changes", TRANSACTION_CHANGES.columns, key=("txn_id",))
+    return Table(f"{target.name}_applied_changes", TRANSACTION_CHANGES.columns, key=("txn_id",), bucketed=True)
+
+
+def _derive_plan_keys(transaction: Transaction) -> None:
+    """Store each plan's user key, unless that was done since plans and users were last loaded."""
+    inputs = [asdict(transaction.layout(table)) for table in (RAW_PLANS, RAW_USERS)]
+    if transaction.mark(_PLAN_KEYS.name) != inputs:
+        transaction.replace(_PLAN_KEYS, keys_by_plan(transaction.read(RAW_PLANS), transaction.read(RAW_USERS)))
+        transaction.set_mark(_PLAN_KEYS.name, inputs)
 
 
 def _advance(transaction: Transaction, applied: Table, batch: DataFrame) -> DataFrame:
@@ -96,7 +114,11 @@ def _advance(transaction: Transaction, applied: Table, batch: DataFrame) -> Data
     return transaction.upsert(applied, newer)
 
 
-def _shares(versions: DataFrame, sign: int) -> DataFrame:
-    counting = versions.filter(is_live() & present("plan_id"))
-    value = signed_value() if sign > 0 else -signed_value()
-    return counting.select("plan_id", *named(transactions=F.lit(sign), balance=value))
+def _bookings(versions: DataFrame) -> DataFrame:
+    booked = {"plan_id": F.when(is_live(), F.col("plan_id")), "value": signed_value()}
+    return _BOOKED.conform(versions.withColumns(booked))
+
+
+def _shares(bookings: DataFrame, sign: int) -> DataFrame:
+    value = F.col("value") if sign > 0 else -F.col("value")
+    return bookings.filter(present("plan_id")).select("plan_id", *named(transactions=F.lit(sign), balance=value))

@@ -2,46 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nestegg.functions.money import or_zero
 from nestegg.functions.times import from_micros
-from nestegg.history.exports import sync_outcomes, synced_users
+from nestegg.history.exports import hashed_appearances, in_export_order
+from nestegg.operators.changes import latest_per_key, new_or_different
+from nestegg.session import materialize, reusable
 from nestegg.streaming.batches import follow
+from nestegg.sync.users import USER_FIELDS
 from nestegg.tables import RAW_USERS, Table
 from nestegg.warehouse import Transaction, Warehouse
 
-EXPORTED_USERS = Table("exported_users", {**RAW_USERS.columns, "updates": "bigint"}, key=("uid",))
+EXPORTED_USERS = Table("exported_users", {**RAW_USERS.columns, "updates": "bigint"}, key=("uid",), bucketed=True)
+
+# Each user's last appearance, which a further part of its export may still replace, and what came before it.
+_APPEARANCE = {"exported_at": "timestamp", **dict.fromkeys(["doc_id", *USER_FIELDS, "record_hash"], "string")}
+_EARLIER = {
+    "extracted_at": "timestamp",
+    "earlier_hash": "string",
+    "earlier_change_at": "timestamp",
+    "earlier_changes": "bigint",
+}
+_LAST_SEEN = Table("exported_users_last_seen", {"uid": "string", **_APPEARANCE, **_EARLIER}, ("uid",), bucketed=True)
 
 
 class ExportOrderError(RuntimeError):
-    """An export, or a part of one, arrived after a sync that should have included it."""
+    """An export, or a part of one, arrived after a newer export."""
 
 
 def sync_exports(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the new and changed users of each export, and count every user's ``updates``.
 
-    Exports must arrive whole and oldest first, any number of them at a time.
+    Exports must arrive oldest first. A batch may hold any number of them, or any part of one.
     """
-    warehouse.create(EXPORTED_USERS)
-    return follow(warehouse, EXPORTED_USERS.name, snapshots, _sync, every)
+    return follow(warehouse, [EXPORTED_USERS, _LAST_SEEN], snapshots, _sync, every)
 
 
 def _sync(transaction: Transaction, exports: DataFrame) -> None:
     _check_order(transaction, exports)
-    carried = F.struct("record_hash", "extracted_at", "updates")
-    stored = transaction.read(EXPORTED_USERS).select("uid", carried.alias("old"))
-    old = F.col("old")
-    came_changed = F.coalesce(old["record_hash"] != F.col("first_hash"), F.lit(False))
-    users = synced_users(sync_outcomes(exports)).join(stored, "uid", "left")
-    changed = users.filter(old.isNull() | came_changed | (F.col("updates") > 0)).withColumns(
-        {
-            "extracted_at": F.coalesce(old["extracted_at"], "extracted_at"),
-            "updates": F.coalesce(old["updates"], F.lit(0)) + came_changed.cast("int") + F.col("updates"),
-        }
-    )
-    transaction.upsert(EXPORTED_USERS, changed)
+    arrived = materialize(hashed_appearances(exports), "appearances")
+    known = reusable(transaction.read(_LAST_SEEN, keys_of=arrived), "last-seen")
+    seen = transaction.upsert(_LAST_SEEN, _last_appearances(arrived, known))
+    # A user's first change is the insert, which is no update.
+    updates = F.col("earlier_changes") - F.when(_change_time().isNull(), 1).otherwise(0)
+    users = seen.withColumns({"updated_at": F.coalesce(_change_time(), "earlier_change_at"), "updates": updates})
+    stored = transaction.read(EXPORTED_USERS, keys_of=seen)
+    transaction.upsert(EXPORTED_USERS, new_or_different(EXPORTED_USERS.conform(users), stored, ["uid"]))
+
+
+def _last_appearances(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    winners = latest_per_key(arrived.unionByName(known.drop(*_EARLIER)), ["uid", "exported_at"], "doc_id")
+    in_order = in_export_order()
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = winners.join(known.drop(*_APPEARANCE), "uid", "left")
+    compared = steps.withColumn("earlier_hash", F.coalesce(F.lag("record_hash").over(in_order), "earlier_hash"))
+    summed_up = {
+        "extracted_at": F.coalesce("extracted_at", F.first("exported_at").over(in_order)),
+        "earlier_change_at": F.greatest("earlier_change_at", F.max(_change_time()).over(before)),
+        "earlier_changes": or_zero("earlier_changes") + F.count(_change_time()).over(before),
+        "is_last": F.lead("exported_at").over(in_order).isNull(),
+    }
+    return compared.withColumns(summed_up).filter("is_last")
+
+
+def _change_time() -> Column:
+    return F.when(~F.col("record_hash").eqNullSafe(F.col("earlier_hash")), F.col("exported_at"))
 
 
 def _check_order(transaction: Transaction, exports: DataFrame) -> None:
@@ -49,6 +77,6 @@ def _check_order(transaction: Transaction, exports: DataFrame) -> None:
     if newest is None:
         return
     synced = transaction.mark(EXPORTED_USERS.name)
-    if synced is not None and oldest <= synced:
+    if synced is not None and oldest < synced:
         raise ExportOrderError(f"the export of {from_micros(oldest)} came after that of {from_micros(synced)}")
     transaction.set_mark(EXPORTED_USERS.name, newest)

@@ -95,7 +95,7 @@ def append_unseen(warehouse: Warehouse, table: TableSync, run_time: datetime) ->
     """Add the source rows whose key is not stored, whatever their times, and tell how many there were."""
     with warehouse.transaction() as transaction:
         unseen = table.read(warehouse.spark).join(transaction.read(table.target), list(table.target.key), "left_anti")
-        return transaction.append(table.target, _stamped(unseen, run_time)).count()
+        return transaction.upsert(table.target, _stamped(unseen, run_time)).count()
 
 
 def apply_backlog(warehouse: Warehouse, target: Table, changes: DataFrame, run_time: datetime) -> None:

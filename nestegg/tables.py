@@ -14,7 +14,8 @@ class Table:
 
     ``partitions`` maps each folder-level column to the SQL expression that derives it. It may be one
     of ``columns``, or exist only in storage. With ``gather``, the rows of a partition are shuffled
-    together before they are written, which pays unless there are only a few partitions.
+    together before they are written, which pays unless there are only a few partitions. A table that
+    grows and takes upserts is ``bucketed``: the warehouse lays it out by its key once it is large.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     key: tuple[str, ...]
     partitions: Mapping[str, str] = field(default_factory=dict)
     gather: bool = True
+    bucketed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -101,12 +103,19 @@ RAW_USERS = Table(
         "updated_at": "timestamp",
     },
     key=("uid",),
+    bucketed=True,
+)
+RAW_PLANS = Table(
+    "raw_savings_plan",
+    {**_plan_columns("timestamp"), "extracted_at": "timestamp"},
+    key=("plan_id",),
+    bucketed=True,
 )
-RAW_PLANS = Table("raw_savings_plan", {**_plan_columns("timestamp"), "extracted_at": "timestamp"}, key=("plan_id",))
 RAW_TRANSACTIONS = Table(
     "raw_savingstransaction",
     {**_transaction_columns("timestamp"), "extracted_at": "timestamp"},
     key=("txn_id",),
+    bucketed=True,
 )
 RAW_TABLES = (RAW_USERS, RAW_PLANS, RAW_TRANSACTIONS)
 

@@ -1,16 +1,13 @@
 """Parquet tables that change together or not at all.
 
-Plain Parquet has neither MERGE nor transactions, and overwriting a folder loses it if the job dies.
-So nothing here is ever overwritten. A table is a base folder plus a few folders of later changes (its
-*layers*), reconciled by an anti-join when read. A run writes new folders and then publishes one small
-JSON file that lists the layers of every table::
+Overwriting a folder loses it if the job dies. So a run writes new folders and then swaps one small manifest
+that names the folders of every table; a run that stops early leaves only folders that nobody reads::
 
     <root>/<table>/<random name>/part-*.parquet
-    <root>/_commits/000000000042.json
+    <root>/_manifest.json
 
-An upsert therefore costs as much as its batch, however large the table, and a run that stops early
-leaves only folders that nobody reads. Compaction can bucket a base by its key, after which the
-anti-join shuffles only the changes.
+An upsert leaves a table's base alone and rewrites its one folder of changes. Both have the same buckets, so
+reading the table shuffles nothing. Now and then a job folds the changes into the base.
 """
 
 from __future__ import annotations
@@ -18,28 +15,27 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestegg.buckets import read_bucketed, write_bucketed
+from nestegg.buckets import bucket_count, narrowing_to, read_bucketed, without_keys, write_bucketed
 from nestegg.jvm import Files
 from nestegg.operators.frames import literal_rows, stack
 from nestegg.operators.joins import matching
 from nestegg.session import prepare
 from nestegg.tables import Table
 
-MAX_LAYERS = 8
-# A layer is rewritten only once those after it have grown to this share of it.
-REWRITE_SHARE = 0.25
+# True for a row of changes that only removes its key.
 REMOVED = "_removed"
+# A table gets more buckets once a batch would fill this many times those that it has.
+OUTGROWN = 4
 
-# Not every file system refuses a rename onto an existing file, so the runs of one application take turns.
-_committing = threading.Lock()
+_swapping = threading.Lock()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -47,207 +43,170 @@ class ConcurrentWriteError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Layer:
-    """One folder of a table. If it ``supersedes``, its keys hide the same keys in earlier layers."""
+class Layout:
+    """Where a table's rows are."""
 
-    location: str
-    supersedes: bool = False
+    base: Mapping[str, str] = field(default_factory=dict)
+    """Each folder with the SQL condition for its partitions that count. There is one, unless some were replaced."""
     buckets: int = 0
+    changes: str | None = None
+    rewritten_bytes: int = 0
+    """What rewriting the changes has cost since the base was written."""
 
 
 class Snapshot:
-    """All tables as of one commit. DataFrames taken from it stay valid while later runs commit."""
+    """The tables of one manifest. DataFrames taken from it stay valid while later runs publish."""
 
-    def __init__(self, warehouse: Warehouse, record: dict):
+    def __init__(self, warehouse: Warehouse, manifest: dict):
         self.spark = warehouse.spark
         self._warehouse = warehouse
-        self._tables: dict[str, dict] = dict(record["tables"])
-        self._marks: dict[str, object] = dict(record["marks"])
-        # A layer never changes, so its files are listed once.
+        self._manifest = {section: dict(entries) for section, entries in manifest.items()}
+        # A folder never changes, so its files are listed once.
         self._scan = cache(warehouse.scan)
 
     def exists(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._manifest["tables"]
 
     def tables(self) -> list[Table]:
         """Every stored table, as it was declared when last written."""
-        return [
-            Table(name, entry["columns"], tuple(entry["key"]), entry["partitions"])
-            for name, entry in self._tables.items()
-        ]
+        return [Table(**entry["declared"]) for entry in self._manifest["tables"].values()]
 
-    def layers(self, table: Table) -> list[Layer]:
+    def layout(self, table: Table) -> Layout:
         if not self.exists(table):
             raise LookupError(f"table {table.name} does not exist in {self._warehouse.root}")
-        return [Layer(**layer) for layer in self._tables[table.name]["layers"]]
+        return Layout(**self._manifest["tables"][table.name]["layout"])
+
+    def mark(self, name: str):
+        """The progress value last published under ``name``, or None."""
+        return self._manifest["marks"].get(name)
 
     def read(self, table: Table, partitions: Column | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The table's rows: all, those in the ``partitions`` that pass a filter, or those with the ``keys_of`` a batch.
 
-        Both narrow each layer before the layers are joined, so a small batch never has the table shuffled.
+        The batch may have only the first columns of the key.
         """
-        layers = self.layers(table)
-        if not layers:
+        layout = self.layout(table)
+        if not layout.base:
             return literal_rows(self.spark, table.columns, [])
-        return _without_markers(table, self._reconcile(table, layers, partitions, keys_of), layers)
+        scans = [self._base(table, layout), *self._changes(table, layout)]
+        if keys_of is not None:
+            key = [name for name in table.key if name in keys_of.columns]
+            scans = map(narrowing_to(keys_of, key, layout.buckets), scans)
+        rows, *changes = scans
+        if changes:
+            rows = stack([without_keys(rows, *changes, table.key), _stored_rows(*changes)])
+        return (rows if partitions is None else rows.filter(partitions)).selectExpr(*table.quoted_columns)
 
     def read_newest(self, table: Table, time: str) -> DataFrame:
         """A part of the table that is sure to hold the greatest value of a time column.
 
-        Nothing hides the last layer, so older rows cannot matter and are skipped before any join.
+        Nothing hides the changes, so the scan of the base can skip what is older than their newest row.
         """
-        layers = self.layers(table)
-        if len(layers) < 2:
-            return self.read(table)
-        last = _without_markers(table, self._scan(table, layers[-1]), layers)
-        floor = last.selectExpr(f"coalesce(max({time}), timestamp '0001-01-01')")
-        return self.read(table).filter(F.col(time) >= floor.scalar())
+        rows = self.read(table)
+        if changes := self._changes(table, self.layout(table)):
+            floor = _stored_rows(*changes).selectExpr(f"coalesce(max({time}), timestamp '0001-01-01')")
+            rows = rows.filter(F.col(time) >= floor.scalar())
+        return rows
 
-    def mark(self, name: str):
-        """The progress value last committed under ``name``, or None."""
-        return self._marks.get(name)
-
-    def _reconcile(
-        self, table: Table, layers: Sequence[Layer], partitions: Column | None = None, keys_of: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows and removal markers of ``layers`` that no later one of them hides."""
-        survivors = []
-        hiding: list[DataFrame] = []
-        for layer in reversed(layers):
-            rows = scan = self._scan(table, layer)
-            if keys_of is not None:
-                rows = scan = matching(scan, keys_of, table.key)
-            if partitions is not None:
-                derived = {name: F.expr(sql) for name, sql in table.partitions.items() if name not in scan.columns}
-                rows = rows.withColumns(derived).filter(partitions)
-            rows = rows.selectExpr(*table.quoted_columns, REMOVED)
-            survivors.append(rows.join(stack(hiding), list(table.key), "left_anti") if hiding else rows)
-            if layer.supersedes:
-                hiding.append(scan.select(*table.key))
-        return stack(survivors)
+    def _base(self, table: Table, layout: Layout) -> DataFrame:
+        return stack(self._scan(table, folder, layout.buckets).filter(counts) for folder, counts in layout.base.items())
+
+    def _changes(self, table: Table, layout: Layout) -> list[DataFrame]:
+        return [self._scan(table, layout.changes, layout.buckets)] if layout.changes else []
 
 
 class Transaction(Snapshot):
-    """A snapshot that also sees its own writes. Nobody else sees them before the commit.
+    """A snapshot that also sees its own writes. Nobody else sees them before they are published.
 
-    ``append``, ``upsert`` and ``merge`` return the rows that they stored, read back from storage.
-    Different tables may be written from different threads.
+    ``upsert`` and ``merge`` return the rows that they stored, read back from storage. Different tables may be
+    written from different threads.
     """
 
     def create(self, table: Table) -> None:
         """Declare ``table`` as empty unless it exists."""
         if not self.exists(table):
-            self._set_layers(table, [])
+            self._set(table, Layout())
 
     def attach(self, table: Table, location: str) -> None:
         """Start ``table`` from existing Parquet data without copying it. That data is never changed."""
         if self.exists(table):
             raise ValueError(f"table {table.name} already exists")
-        self._set_layers(table, [Layer(self._warehouse.files.qualified(location))])
-
-    def clone(self, original: Table, table: Table) -> None:
-        """Start ``table`` as ``original`` is now, without copying. Columns that the latter lacks are null."""
-        if table.key != original.key:
-            raise ValueError(f"{table.name} must have the key of {original.name}")
-        self._set_layers(table, self.layers(original))
+        self._set(table, Layout({self._warehouse.files.qualified(location): "true"}))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._set_layers(table, [self._write(table, table.conform(rows), supersedes=False)])
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, whose keys the table must not hold yet."""
-        return self._add_layer(table, table.conform(rows), supersedes=False)
+        buckets = bucket_count(rows) if table.bucketed else 0
+        self._set(table, Layout(self._write_base(table, rows, buckets), buckets))
+
+    def replace_partitions(self, table: Table, condition: str, rows: DataFrame) -> None:
+        """Make ``rows`` all that the partitions which meet a SQL condition hold. Their keys leave the others."""
+        old = self.layout(table)
+        if not old.base:
+            return self.replace(table, rows)
+        kept = {folder: f"{counts} AND ({condition}) IS NOT TRUE" for folder, counts in old.base.items()}
+        written = self._write_base(table, rows, old.buckets)
+        self._set(table, replace(old, base=kept | written))
+        changes = self._changes(table, old)
+        elsewhere = stack([self._base(table, replace(old, base=kept)), *changes])
+        moved = matching(self._base(table, replace(old, base=written)), elsewhere, table.key)
+        self.upsert(table, moved, remove=_stored_rows(*changes).filter(condition) if changes else None)
 
     def upsert(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Drop the stored rows that share a key with ``rows`` or ``remove``, then add ``rows``."""
-        changes = table.conform(rows)
-        if remove is not None:
-            markers = remove.select(*table.key, F.lit(True).alias(REMOVED))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        return self._add_layer(table, changes, supersedes=True)
+        batch = table.conform(rows, f"cast(null as boolean) as {REMOVED}")
+        removals = [] if remove is None else [remove.select(*table.key, F.lit(True).alias(REMOVED))]
+        return self._change(table, stack([batch, *removals]))
 
     def merge(self, table: Table, rows: DataFrame, is_removed: Column) -> DataFrame:
         """Like ``upsert``, for one frame in which a condition tells the rows to remove from those to store."""
-        flagged = rows.withColumn(REMOVED, F.when(is_removed, True))
-        return self._add_layer(table, table.conform(flagged, REMOVED), supersedes=True)
-
-    def compact(self, table: Table, bucket_bytes: int | None = None) -> None:
-        """Rewrite the table as one layer, so that reading it needs no join.
-
-        With ``bucket_bytes``, a table that has a key and no partitions is cut into buckets of at least that
-        size, if it fills two. Otherwise it keeps the buckets that it has.
-        """
-        layers = self.layers(table)
-        buckets = present = layers[0].buckets if layers else 0
-        if bucket_bytes and table.key and not table.partitions:
-            # A power of two, so that the number only changes when the table has doubled.
-            filled = sum(map(self._warehouse.size, layers)) // bucket_bytes
-            buckets = 1 << (filled.bit_length() - 1) if filled > 1 else 0
-        if len(layers) > 1 or buckets != present:
-            self._set_layers(table, [self._write(table, self.read(table), supersedes=False, buckets=buckets)])
+        return self._change(table, table.conform(rows.withColumn(REMOVED, F.when(is_removed, True)), REMOVED))
 
     def set_mark(self, name: str, value) -> None:
-        """Commit a JSON progress value, such as a stream's batch number, together with the data."""
-        self._marks[name] = value
+        """Publish a JSON progress value, such as a stream's batch number, together with the data."""
+        self._manifest["marks"][name] = value
 
-    def _add_layer(self, table: Table, rows: DataFrame, supersedes: bool) -> DataFrame:
+    def _change(self, table: Table, batch: DataFrame) -> DataFrame:
         self.create(table)
-        layer = self._write(table, rows, supersedes)
-        stored = self._scan(table, layer)
+        old = self.layout(table)
+        if not old.base:
+            self.replace(table, _stored_rows(batch))
+            if self.read(table).isEmpty():
+                self._set(table, old)
+            return self.read(table)
+
+        changes = self._changes(table, old)
+        wanted = max(map(bucket_count, [batch, self._base(table, old), *changes])) if table.bucketed else 0
+        buckets = wanted if wanted >= OUTGROWN * old.buckets else old.buckets
+        new = replace(old, buckets=buckets, changes=self._warehouse.write(table, batch, buckets))
+        stored = self._scan(table, new.changes, buckets)
         if not stored.isEmpty():
-            self._set_layers(table, [*self.layers(table), layer])
-        if len(self.layers(table)) > MAX_LAYERS:
-            self._merge_newest_layers(table)
-        return _without_markers(table, stored, [layer])
-
-    def _merge_newest_layers(self, table: Table) -> None:
-        """Rewrite the last layers as one, reaching back only as far as they are of a similar size."""
-        layers = self.layers(table)
-        sizes = [self._warehouse.size(layer) for layer in layers]
-        first = len(layers) - 2
-        while first and sum(sizes[first:]) >= REWRITE_SHARE * sizes[first - 1]:
-            first -= 1
-        kept, newest = layers[:first], layers[first:]
-        if kept:
-            merged = self._write(table, self._reconcile(table, newest), any(layer.supersedes for layer in newest))
-            self._set_layers(table, [*kept, merged])
-        else:
-            self.compact(table)
+            if changes:
+                merged = self._warehouse.write(table, stack([without_keys(*changes, stored, table.key), stored]), buckets)
+                new = replace(new, changes=merged, rewritten_bytes=old.rewritten_bytes + self._warehouse.size(merged))
+            if buckets != old.buckets:
+                new = replace(new, base=self._write_base(table, self._base(table, old), buckets))
+            self._set(table, new)
+        return _stored_rows(stored).selectExpr(*table.quoted_columns)
 
-    def _write(self, table: Table, rows: DataFrame, supersedes: bool, buckets: int = 0) -> Layer:
-        layer = Layer(f"{table.name}/{uuid.uuid4().hex}", supersedes, buckets)
-        folder = self._warehouse.resolve(layer.location)
-        if buckets:
-            write_bucketed(rows, folder, table.key, buckets)
-            return layer
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in table.partitions.items()})
-        if table.partitions and table.gather:
-            # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", *table.partitions)
-        rows.write.partitionBy(*table.partitions).parquet(folder)
-        return layer
+    def _write_base(self, table: Table, rows: DataFrame, buckets: int) -> dict[str, str]:
+        return {self._warehouse.write(table, table.conform(rows), buckets, table.partitions): "true"}
 
-    def _set_layers(self, table: Table, layers: Sequence[Layer]) -> None:
-        self._tables[table.name] = {
-            "columns": dict(table.columns),
-            "key": list(table.key),
-            "partitions": dict(table.partitions),
-            "layers": [asdict(layer) for layer in layers],
-        }
+    def _set(self, table: Table, layout: Layout) -> None:
+        declared = asdict(table) | {"key": list(table.key)}
+        self._manifest["tables"][table.name] = {"declared": declared, "layout": asdict(layout)}
 
 
 class Warehouse:
-    """The tables under one folder of a file system that all executors share."""
+    """The tables under one folder of a file system that all executors share. One application writes at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.files = Files(spark)
         self.root = self.files.qualified(str(root))
-        self._newest_seen = 0
+        self._manifest_file = self.resolve("_manifest.json")
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self, self._latest()[1])
+        return Snapshot(self, self._manifest())
 
     def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
         return self.snapshot().read(table, partitions)
@@ -255,11 +214,11 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes of the ``with`` block at once, or none of them if it raises."""
-        _, start = self._latest()
+        start = self._manifest()
         transaction = Transaction(self, start)
         yield transaction
-        with _committing:
-            self._commit(start, {"tables": transaction._tables, "marks": transaction._marks})
+        if transaction._manifest != start:
+            self._publish(start, transaction._manifest)
 
     def create(self, *tables: Table) -> None:
         """Declare as empty those of the tables that do not exist."""
@@ -273,66 +232,72 @@ class Warehouse:
             transaction.replace(table, rows)
         return transaction.read(table)
 
+    def fold(self, *tables: Table, only_if_due: bool = False) -> None:
+        """Rewrite each table as one folder. That is due once rewriting its changes has cost as much."""
+        stored = self.snapshot()
+        for table, layout in zip(tables, map(stored.layout, tables)):
+            is_due = layout.rewritten_bytes and layout.rewritten_bytes >= sum(map(self.size, layout.base))
+            if is_due or not only_if_due and (layout.changes or len(layout.base) > 1):
+                with self.transaction() as transaction:
+                    transaction.replace(table, transaction.read(table))
+
     def unused_folders(self) -> list[str]:
-        """Folders that the latest commit does not use. Safe to expire while no job is running."""
-        snapshot = self.snapshot()
-        used = {layer.location for table in snapshot.tables() for layer in snapshot.layers(table)}
-        found = (
-            f"{table.name}/{child}"
-            for table in snapshot.tables()
-            for child in self.files.children(self.resolve(table.name))
-        )
-        return [self.resolve(location) for location in found if location not in used]
+        """Folders that the manifest does not name. Safe to expire while no job is running."""
+        stored, unused = self.snapshot(), []
+        for table in stored.tables():
+            layout, parent = stored.layout(table), self.resolve(table.name)
+            used = {self.resolve(folder) for folder in (*layout.base, layout.changes) if folder}
+            unused += sorted({f"{parent}/{child}" for child in self.files.children(parent)} - used)
+        return unused
 
     def resolve(self, location: str) -> str:
         """The warehouse's own folders are recorded relative to its root, so that it can be moved."""
         return location if ":/" in location else f"{self.root}/{location}"
 
-    def scan(self, table: Table, layer: Layer) -> DataFrame:
-        folder, ddl = self.resolve(layer.location), f"{table.ddl}, {REMOVED} boolean"
-        if layer.buckets:
-            return read_bucketed(self.spark, folder, ddl, table.key, layer.buckets)
-        return self.spark.read.schema(ddl).parquet(folder)
-
-    def size(self, layer: Layer) -> int:
-        return self.files.size(self.resolve(layer.location))
-
-    def _commit_file(self, number: int) -> str:
-        return self.resolve(f"_commits/{number:012d}.json")
-
-    def _latest(self) -> tuple[int, dict]:
-        """The newest commit. Numbers have no gaps, so it is found in a few probes rather than by a listing."""
-        number, stride = self._newest_seen, 1
-        while stride:
-            found = self.files.exists(self._commit_file(number + stride))
-            number, stride = (number + stride, 2 * stride) if found else (number, stride // 2)
-        self._newest_seen = number
-        if not number:
-            return 0, {"tables": {}, "marks": {}}
-        return number, json.loads(self.files.read_text(self._commit_file(number)))
-
-    def _commit(self, start: dict, end: dict) -> None:
-        """Carry what changed from ``start`` to ``end`` over to the latest commit."""
-        edits = [
-            (section, name, value)
-            for section, entries in end.items()
-            for name, value in entries.items()
-            if value != start[section].get(name)
-        ]
-        while edits:
-            number, record = self._latest()
-            for section, name, value in edits:
-                if record[section].get(name) != start[section].get(name):
-                    raise ConcurrentWriteError(f"{name} was changed by another run")
-                record[section][name] = value
-            target = self._commit_file(number + 1)
-            if self.files.publish_text(target, json.dumps(record, indent=1), self.resolve("_drafts")):
-                return
-            if not self.files.exists(target):
-                raise OSError(f"could not publish {target}")
-
-
-def _without_markers(table: Table, rows: DataFrame, layers: Sequence[Layer]) -> DataFrame:
-    if any(layer.supersedes for layer in layers):
-        rows = rows.filter(f"{REMOVED} IS NULL")
-    return rows.selectExpr(*table.quoted_columns)
+    def size(self, folder: str) -> int:
+        return self.files.size(self.resolve(folder))
+
+    def scan(self, table: Table, folder: str, buckets: int) -> DataFrame:
+        """One folder of a table. Partition columns that it has no subfolders for are derived."""
+        location, ddl = self.resolve(folder), f"{table.ddl}, {REMOVED} boolean"
+        if buckets:
+            rows = read_bucketed(self.spark, location, ddl, table.key, buckets)
+        else:
+            rows = self.spark.read.schema(ddl).parquet(location)
+        return _with_partitions(rows, {name: sql for name, sql in table.partitions.items() if name not in rows.columns})
+
+    def write(self, table: Table, rows: DataFrame, buckets: int, partitions: Mapping[str, str] | None = None) -> str:
+        """Write a new folder for a table and name it."""
+        folder, partitions = f"{table.name}/{uuid.uuid4().hex}", partitions or {}
+        rows = _with_partitions(rows, partitions)
+        if buckets:
+            write_bucketed(rows, self.resolve(folder), table.key, buckets, list(partitions))
+        else:
+            # Rebalancing gives each partition few files, and still splits a large one over many tasks.
+            gathered = rows.hint("rebalance", *partitions) if partitions and table.gather else rows
+            gathered.write.partitionBy(*partitions).parquet(self.resolve(folder))
+        return folder
+
+    def _manifest(self) -> dict:
+        if not self.files.exists(self._manifest_file):
+            return {"tables": {}, "marks": {}}
+        return json.loads(self.files.read_text(self._manifest_file))
+
+    def _publish(self, start: dict, end: dict) -> None:
+        """Swap the manifest. Streams into other tables may have done so meanwhile, and their entries stay."""
+        with _swapping:
+            manifest = self._manifest()
+            for section, entries in end.items():
+                edits = {name: value for name, value in entries.items() if value != start[section].get(name)}
+                if taken := [name for name in edits if manifest[section].get(name) != start[section].get(name)]:
+                    raise ConcurrentWriteError(f"another run has changed {taken}")
+                manifest[section] |= edits
+            self.files.swap_text(self._manifest_file, json.dumps(manifest, indent=1))
+
+
+def _stored_rows(changes: DataFrame) -> DataFrame:
+    return changes.filter(f"{REMOVED} IS NULL")
+
+
+def _with_partitions(rows: DataFrame, partitions: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in partitions.items()}) if partitions else rows

@@ -40,6 +40,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute ``rows``, in a session without adaptive execution, and tell how many rows the largest scan read."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return max((scan.metrics().apply("numOutputRows").value() for scan in scans), default=0)
+
+
 def run_ahead(request: pytest.FixtureRequest, check: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
     """For a fixture: start ``check`` with the parameters of every selected test that uses the fixture.
 

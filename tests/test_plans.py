@@ -14,6 +14,7 @@ from nestegg.plans.build import build_gated, build_models, run_data_tests
 from nestegg.plans.nightly import Refresh, run_nightly
 from nestegg.plans.upkeep import compact_tables, refresh_user_keys
 from nestegg.tables import RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS
+from nestegg.warehouse import Warehouse
 from tests.compare import assert_same_result
 from tests.rows import document, frame, keyed, may, payment, plan, sources, user
 
@@ -50,7 +51,7 @@ def test_a_named_model_is_built_with_only_what_it_lacks(warehouse):
     assert not users_only.exists(STAGED_TRANSACTIONS)
     built = build_models(warehouse, [FACT.name])
     assert built.read(FACT).count() == 1 and not built.exists(DIM_DATE)
-    assert built.layers(DIM_USERS) == users_only.layers(DIM_USERS)
+    assert built.layout(DIM_USERS) == users_only.layout(DIM_USERS)
     with pytest.raises(ValueError, match="stg_savings_plans"):
         build_models(warehouse, ["stg_savings_plans"])
 
@@ -105,7 +106,8 @@ def test_an_exact_run_repeated_under_the_same_time_takes_what_came_since(warehou
     assert set(keyed(warehouse.read(FACT), "txn_id")) == {"t1", "t2"}
 
 
-def test_exact_runs_end_where_a_full_refresh_would_even_across_a_compaction(warehouse):
+def test_exact_runs_end_where_a_full_refresh_would_even_across_a_compaction(strained, tmp_path):
+    warehouse = Warehouse(strained, tmp_path)
     on_own_plan = [payment(name, plan_id=name) for name in ("sold", "abandoned", "late plan", "late user")]
     first = sources(
         [document("d1", "u1"), document("d2", "u2")],
@@ -120,10 +122,10 @@ def test_exact_runs_end_where_a_full_refresh_would_even_across_a_compaction(ware
         [payment(name, updated_at=may(3), **values) for name, values in edits.items()],
     )
     run_nightly(warehouse, first, may(2), Refresh.EXACT)
-    compact_tables(warehouse, bucket_bytes=1_000)
-    assert warehouse.snapshot().layers(STAGED_TRANSACTIONS)[0].buckets
+    compact_tables(warehouse)
+    assert warehouse.snapshot().layout(STAGED_TRANSACTIONS).buckets
     assert failures(run_nightly(warehouse, second, may(4), Refresh.EXACT).tests) == []
     exact, rebuilt = warehouse.snapshot(), build_models(warehouse, full_refresh=True)
     for table in (STAGED_TRANSACTIONS, FACT):
-        assert len(exact.layers(table)) > 1
+        assert exact.layout(table).changes
         assert_same_result(exact.read(table), rebuilt.read(table).toArrow())

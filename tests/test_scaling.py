@@ -14,10 +14,10 @@ from nestegg.functions.times import EPOCH
 from nestegg.history.feeds import plan_versions
 from nestegg.models import queries as models
 from nestegg.models.marts import FACT, keys_by_plan, transaction_fact
+from nestegg.models.staging import STAGED_TRANSACTIONS
 from nestegg.operators.changes import changed_after
 from nestegg.operators.joins import lookup
 from nestegg.operators.windows import OrderedGroups, position
-from nestegg.plans.upkeep import compact_tables
 from nestegg.quality import queries as quality
 from nestegg.session import HOT_KEY_ROWS
 from nestegg.sync.users import usable_users
@@ -79,20 +79,32 @@ def test_an_upserted_table_is_read_without_a_shuffle_and_with_filters_in_every_s
     assert plan.count("GreaterThan(updated_at,") == 2 and "hashpartitioning" not in plan
 
 
-def test_after_compaction_into_buckets_only_the_changes_are_shuffled(cluster, tmp_path):
+@pytest.mark.parametrize("table", [RAW_TRANSACTIONS, STAGED_TRANSACTIONS, FACT], ids=lambda table: table.name)
+def test_after_seven_upserts_a_table_is_read_without_a_shuffle_or_a_sort(cluster, tmp_path, table):
+    def version(number: int):
+        blank = cluster.range(100 * number, 100 * number + 300).withColumns(dict.fromkeys(table.columns, F.lit(None)))
+        dated = blank.withColumn("transaction_date", F.expr("date'2025-05-01' + int(id % 2) * 31"))
+        return dated.withColumns({"txn_id": F.col("id"), "amount": F.lit(number)})
+
     warehouse = Warehouse(cluster, tmp_path / "the team's warehouse")
-    warehouse.replace(NUMBERS, cluster.range(20_000).withColumn("version", F.lit(1)))
-    compact_tables(warehouse, bucket_bytes=10_000)
-    with warehouse.transaction() as transaction:
-        transaction.upsert(NUMBERS, cluster.range(15_000, 21_000).withColumn("version", F.lit(2)))
-    rows = Warehouse(cluster, warehouse.root).read(NUMBERS)
+    warehouse.replace(table, version(0))
+    for number in range(1, 8):
+        with warehouse.transaction() as transaction:
+            transaction.upsert(table, version(number))
+    rows = Warehouse(cluster, warehouse.root).read(table)
     plan = physical_plan(rows)
-    assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
-    assert dict(rows.groupBy("version").count().collect()) == {1: 15_000, 2: 6_000}
-    assert rows.filter(F.col("id") == "77").count() == 1 and not cluster.catalog.listTables()
+    assert "Bucketed: true" in plan and not re.search("Exchange|Sort", plan) and plan.count("ReadSchema") == 3
+    assert dict(rows.groupBy("amount").count().collect()) == dict.fromkeys(range(7), 100) | {7: 300}
+    assert rows.filter(F.col("txn_id") == "77").count() == 1 and not cluster.catalog.listTables()
+
+
+def test_large_attached_data_gets_its_buckets_with_the_first_upsert(cluster, odd_folder):
+    with Dataset(cluster, odd_folder).warehouse(RAW_TRANSACTIONS).transaction() as transaction:
+        transaction.upsert(RAW_TRANSACTIONS, frame(cluster, RAW_TRANSACTIONS, [payment("t0001")]))
+    assert "Exchange" not in physical_plan(transaction.read(RAW_TRANSACTIONS))
 
 
-def test_a_small_batch_finds_its_rows_without_shuffling_large_layers(spark, tmp_path):
+def test_a_small_batch_finds_its_rows_without_shuffling_a_large_table(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     with Warehouse(session, tmp_path).transaction() as transaction:
@@ -105,8 +117,8 @@ def test_a_small_batch_finds_its_rows_without_shuffling_large_layers(spark, tmp_
     assert dict(found.collect()) == {"5": 2, "10005": 1, "20005": 0}
 
 
-def test_a_month_of_the_fact_is_read_from_its_own_folder(spark, odd_folder):
-    data = Dataset(spark, odd_folder)
+def test_a_month_of_the_fact_is_read_from_its_own_folder(any_session, odd_folder):
+    data = Dataset(any_session, odd_folder)
     warehouse, user_keys = data.warehouse(), keys_by_plan(*data.read_all(RAW_PLANS, RAW_USERS))
     warehouse.replace(FACT, transaction_fact(data.read(RAW_TRANSACTIONS), user_keys))
     plan = physical_plan(warehouse.read(FACT, F.col("transaction_month") == may(1).date()))

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from nestegg import tables
+from nestegg.buckets import MIN_BUCKET_BYTES
 from nestegg.catalog import equivalent_sql
 from nestegg.dataset import TRANSACTION_FEED_START, Dataset
 from nestegg.models.marts import FACT
 from nestegg.streaming import deposits, landing, monitors, queries, sessions, transactions, users
 from nestegg.streaming.batches import LostCheckpointError
 from nestegg.streaming.folders import STREAMS, FeedFolder
-from nestegg.warehouse import Transaction, Warehouse
-from tests.compare import assert_same_result, run_ahead, run_sql
+from nestegg.warehouse import Snapshot, Transaction, Warehouse
+from tests.compare import assert_same_result, rows_scanned, run_ahead, run_sql
 from tests.odd_tables import EXPORTS, odd_tables
 from tests.rows import document, keyed, may, payment, plan, write_tables
 
@@ -67,6 +71,27 @@ def catch_up(name: str, warehouse: Warehouse, feeds: FeedFolder) -> None:
     STREAMS[name](warehouse, feeds, None).awaitTermination()
 
 
+class DyingFeeds(FeedFolder):
+    """Fails a batch while its rows are being read."""
+
+    def stream(self, table):
+        return super().stream(table).filter(F.assert_true(F.col("change_id") % 5 != 0, "power cut").isNull())
+
+
+def cut_power(name: str, warehouse: Warehouse, feeds: FeedFolder, after_commit: bool) -> None:
+    """Stop a stream in its next batch. Spark's own sink, which lands the changes, knows of no warehouse."""
+    if name == "landing" and after_commit:
+        catch_up(name, warehouse, feeds)
+        commits = Path(urlparse(warehouse.resolve(f"_streams/{landing.LANDED_CHANGES.name}/commits")).path)
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for file in (commits / f"{last}", commits / f".{last}.crc"):
+            file.unlink()
+        return
+    dying = (warehouse, DyingFeeds(feeds.data)) if name == "landing" else (DyingWarehouse(warehouse, after_commit), feeds)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        catch_up(name, *dying)
+
+
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, strained, odd_folder, tmp_path_factory):
     root = tmp_path_factory.mktemp("feeds")
@@ -78,8 +103,7 @@ def interrupted_runs(request, spark, strained, odd_folder, tmp_path_factory):
         write_tables(folder, {tables.SOURCE_PLANS: odd_tables()[tables.SOURCE_PLANS]})
         for number, after_commit in enumerate([False, True]):
             write_tables(folder, delivery(number))
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                catch_up(name, DyingWarehouse(warehouse, after_commit), feeds)
+            cut_power(name, warehouse, feeds, after_commit)
             catch_up(name, warehouse, feeds)
         write_tables(folder, delivery(2))
         polling = STREAMS[name](warehouse, replace(feeds, files_per_batch=1), "1 second")
@@ -157,8 +181,64 @@ def test_an_export_out_of_order_stops_the_user_stream(deliver):
         deliver("users", tables.USER_SNAPSHOTS, {**document("d1", "u1"), "exported_at": may(1)})
 
 
-def test_a_stream_does_not_start_over_on_tables_that_it_has_filled(warehouse, deliver):
-    with warehouse.transaction() as transaction:
-        transaction.set_mark(f"stream {landing.LANDED_CHANGES.name}", 0)
+def test_an_export_split_over_batches_ends_as_it_does_in_one(deliver):
+    def line(doc_id: str, uid: str, state: str, day: int) -> dict:
+        return {**document(doc_id, uid, state=state), "exported_at": may(day)}
+
+    batches = [
+        [line("d5", "same", "A", 1), line("d6", "moved", "A", 1), line("d1", "same", "outvoted", 2)],
+        [line("d5", "same", "A", 2), line("d6", "moved", "B", 2), line("d3", "new", "outvoted", 2)],
+        [line("d2", "moved", "outvoted", 2), line("d7", "new", "C", 2), line("d6", "moved", "A", 3)],
+    ]
+    *_, synced = (deliver("users", tables.USER_SNAPSHOTS, *batch) for batch in batches)
+    assert keyed(synced, "uid", "state", "extracted_at", "updated_at", "updates") == {
+        "same": ("A", may(1), may(1), 0),
+        "moved": ("A", may(1), may(3), 2),
+        "new": ("C", may(2), may(2), 0),
+    }
+
+
+@pytest.mark.parametrize("name", ["balances", "fact", "first-deposits"])
+def test_a_small_batch_reads_a_small_part_of_large_tables(spark, tmp_path, monkeypatch, name):
+    session, size = spark.newSession(), 20_000
+    cluster = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        MIN_BUCKET_BYTES: "1",
+        "parquet.page.row.count.limit": "100",
+    }
+    for setting in cluster.items():
+        session.conf.set(*setting)
+    warehouse, folder = Warehouse(session, tmp_path / "warehouse"), tmp_path / "feeds"
+
+    def many(table: tables.Table):
+        blank = session.range(size).withColumns(dict.fromkeys(table.columns, F.lit(None)))
+        ids = dict.fromkeys(["change_id", "txn_id", "plan_id", "customer_uid", "uid"], F.col("id"))
+        return table.conform(blank.withColumns({**ids, "side": F.lit("buy"), "captured_at": F.lit(may(1))}))
+
+    for table in tables.RAW_TABLES:
+        warehouse.replace(table, many(table))
+    for feed in (tables.PLAN_CHANGES, tables.TRANSACTION_CHANGES):
+        many(feed).write.parquet(str(folder / f"{feed.name}.parquet"))
+    catch_up(name, warehouse, FeedFolder(Dataset(session, folder)))
+
+    read, scanned = Snapshot.read, []
+
+    def measured(*arguments, **options):
+        rows = read(*arguments, **options)
+        scanned.append(rows_scanned(rows))
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", measured)
+    write_tables(folder, {tables.TRANSACTION_CHANGES: [change(size, "7", may(2), plan_id="8")]})
+    catch_up(name, warehouse, FeedFolder(Dataset(session, folder)))
+    assert 0 < max(scanned) < size / 5
+
+
+@pytest.mark.parametrize("name", ["landing", "fact"])
+def test_a_stream_does_not_start_over_on_tables_that_it_has_filled(tmp_path, deliver, name):
+    deliver(name, tables.TRANSACTION_CHANGES, change(1))
+    shutil.rmtree(tmp_path / "warehouse" / "_streams")
     with pytest.raises(LostCheckpointError):
-        deliver("landing", tables.TRANSACTION_CHANGES, change(1))
+        deliver(name, tables.TRANSACTION_CHANGES, change(2))

@@ -27,7 +27,7 @@ def progress(warehouse) -> dict:
 
 
 def versions(warehouse, tables=(*RAW_TABLES, CONTROL)) -> list:
-    return list(map(warehouse.snapshot().layers, tables))
+    return list(map(warehouse.snapshot().layout, tables))
 
 
 def loaded(warehouse, *columns) -> dict:

@@ -1,4 +1,4 @@
-"""Tables change together or not at all, and read the same however they are layered."""
+"""Tables change together or not at all, and read the same however they are laid out."""
 
 from __future__ import annotations
 
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from nestegg.plans.upkeep import compact_tables
 from nestegg.session import side_by_side
 from nestegg.tables import Table
-from nestegg.warehouse import MAX_LAYERS, ConcurrentWriteError, Warehouse
+from nestegg.warehouse import ConcurrentWriteError, Warehouse
 from tests.rows import keyed, tuples, write_tables
 
 COLUMNS = {"id": "bigint", "colour": "string"}
-PAINTS = Table("paints", COLUMNS, key=("id",))
+PAINTS = Table("paints", COLUMNS, key=("id",), bucketed=True)
 INKS = Table("inks", COLUMNS, key=("id",))
-BY_INITIAL = Table("by_initial", COLUMNS, key=("id",), partitions={"initial": "left(colour, 1)"})
+BY_INITIAL = Table("by_initial", COLUMNS, key=("id",), partitions={"initial": "left(colour, 1)"}, bucketed=True)
 
 
 @pytest.fixture
@@ -74,29 +74,29 @@ def test_simultaneous_runs_on_different_tables_all_commit(warehouse):
 
 def test_an_empty_batch_changes_nothing(warehouse, colours):
     warehouse.replace(PAINTS, colours({1: "red"}))
-    before = warehouse.snapshot().layers(PAINTS)
+    before = warehouse.snapshot().layout(PAINTS)
     with warehouse.transaction() as transaction:
         transaction.upsert(PAINTS, colours({}))
-    assert warehouse.snapshot().layers(PAINTS) == before
+    assert warehouse.snapshot().layout(PAINTS) == before
 
 
 @pytest.mark.parametrize(("base_rows", "keeps_base"), [(5, False), (50_000, True)])
 def test_many_batches_match_a_dict_and_leave_a_large_base_alone(spark, warehouse, colours, base_rows, keeps_base):
     expected, random = {key: str(key) for key in range(base_rows)}, Random(3)
     warehouse.replace(PAINTS, spark.range(base_rows).withColumn("colour", F.col("id")))
-    base, *_ = warehouse.snapshot().layers(PAINTS)
-    for batch in range(2 * MAX_LAYERS):
+    base = warehouse.snapshot().layout(PAINTS).base
+    for batch in range(16):
         put, dropped = (dict.fromkeys(random.sample(range(25), 3), f"batch {batch}") for _ in range(2))
         with warehouse.transaction() as transaction:
             if batch % 3:
                 transaction.upsert(PAINTS, colours(put), remove=colours(dropped))
                 expected = {key: colour for key, colour in expected.items() if key not in dropped} | put
             else:
-                transaction.append(PAINTS, colours({key: put[key] for key in put.keys() - expected.keys()}))
+                transaction.upsert(PAINTS, colours({key: put[key] for key in put.keys() - expected.keys()}))
                 expected = put | expected
-    layers = warehouse.snapshot().layers(PAINTS)
+        warehouse.fold(PAINTS, only_if_due=True)
     assert stored(warehouse) == expected
-    assert len(layers) <= MAX_LAYERS and (layers[0] == base) == keeps_base
+    assert (warehouse.snapshot().layout(PAINTS).base == base) == keeps_base
 
 
 def test_a_row_that_moves_leaves_its_old_partition(warehouse, colours):
@@ -107,15 +107,43 @@ def test_a_row_that_moves_leaves_its_old_partition(warehouse, colours):
     assert stored(warehouse, BY_INITIAL) == {1: "blue", 2: "rose", 3: None}
 
 
+def test_replaced_partitions_take_over_their_keys_and_leave_other_files_alone(any_session, tmp_path):
+    warehouse = Warehouse(any_session, tmp_path)
+
+    def rows(by_id):
+        return tuples(any_session, by_id.items(), **COLUMNS)
+
+    warehouse.replace(BY_INITIAL, rows({1: "red", 2: "rose", 3: None, 4: "blue", 5: "black", 6: "grey", 7: "green"}))
+    untouched = {file for file in warehouse.read(BY_INITIAL).inputFiles() if "initial=r" not in file}
+    with warehouse.transaction() as transaction:
+        transaction.upsert(BY_INITIAL, rows({4: "rust", 2: "teal", 8: "pink"}), remove=rows({6: ""}))
+    for _ in range(2):
+        with warehouse.transaction() as transaction:
+            transaction.replace_partitions(BY_INITIAL, "initial = 'r'", rows(dict.fromkeys([5, 6, 8, 9], "ruby")))
+        assert stored(warehouse, BY_INITIAL) == {2: "teal", 3: None, 7: "green", **dict.fromkeys([5, 6, 8, 9], "ruby")}
+    assert untouched <= set(warehouse.read(BY_INITIAL).inputFiles())
+    with warehouse.transaction() as transaction:
+        transaction.replace_partitions(BY_INITIAL, "initial IN ('r', 'g')", rows({}))
+    assert stored(warehouse, BY_INITIAL) == {2: "teal", 3: None}
+
+
+def test_the_manifest_is_swapped_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.paints.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(session, "viewfs://paints/data/warehouse")
+    warehouse.create(PAINTS)
+    warehouse.create(INKS)
+    assert [table.name for table in warehouse.snapshot().tables()] == ["paints", "inks"]
+
+
 def test_attached_data_is_never_changed_or_listed_as_unused(warehouse, colours, tmp_path):
     outside = write_tables(tmp_path / "outside", {PAINTS: [{"id": 1, "colour": "red"}]}) / "paints.parquet"
     original = {file: file.read_bytes() for file in outside.iterdir()}
     with warehouse.transaction() as transaction:
         transaction.attach(PAINTS, str(outside))
         transaction.upsert(PAINTS, colours({2: "blue"}))
-    _, change = transaction.layers(PAINTS)
-    assert compact_tables(warehouse) == [warehouse.resolve(change.location)]
-    assert stored(warehouse) == {1: "red", 2: "blue"} and len(warehouse.snapshot().layers(PAINTS)) == 1
+    assert compact_tables(warehouse) == [warehouse.resolve(transaction.layout(PAINTS).changes)]
+    assert stored(warehouse) == {1: "red", 2: "blue"} and not warehouse.snapshot().layout(PAINTS).changes
     assert {file: file.read_bytes() for file in outside.iterdir()} == original
 
 
