@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,22 +16,36 @@ DOCUMENT_ID = "_id"
 ANY_OBJECT = "map<string, variant>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# A field name that no document can know.
+_MARKER = f"marker_{uuid.uuid4().hex}"
 
 
 def with_parsed(rows: DataFrame, schema: str) -> DataFrame:
-    """Add ``document`` as a ``parsed`` value of that type; null unless it is exactly one well-formed JSON object.
+    """Add ``document`` as a ``parsed`` struct or map of that type; null unless it is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. Inside an envelope that must be
-    read to its end, trailing text becomes an error. The one-item ``explode`` keeps later filters and
-    projections from parsing the text again.
+    Spark's parser stops after the first value and ignores what follows. So the text becomes the first item of
+    an array whose second must be a marker, in an envelope that must be read to its end. The one-item ``explode``
+    keeps later filters and projections from parsing the text again.
     """
-    wrapped = F.concat(F.lit('{"items":['), "document", F.lit('],"ended":true}'))
-    envelope = F.from_json(wrapped, f"items array<{schema}>, ended boolean, error string", _STRICT)
-    is_whole = F.expr("parsed.ended AND parsed.error IS NULL AND size(parsed.items) = 1")
-    content = F.when(is_whole, F.get("parsed.items", 0))
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), "document", F.lit(f',{{"{_MARKER}":true}}]}}'))
+    item = re.sub("^struct<", f"struct<{_MARKER}: boolean, ", schema)
+    envelope = F.from_json(wrapped, f"{_MARKER} array<{item}>, error string", _STRICT)
+    items = f"parsed.{_MARKER}"
+    is_whole = F.expr(f"parsed.error IS NULL AND size({items}) = 2 AND get({items}, 1)['{_MARKER}'] IS NOT NULL")
+    content = F.when(is_whole, F.get(items, 0))
     return rows.withColumn("parsed", envelope).withColumn("parsed", F.explode(F.array(content)))
 
 
+def as_documents(texts: DataFrame) -> DataFrame:
+    """A column of JSON texts as ``doc_id`` and ``document``, without the blank ones.
+
+    The id is the ``_id`` field, plain or as ``{"$oid": ...}``. A text without one is named by its MD5.
+    """
+    ids = [F.get_json_object("document", path) for path in (f"$.{DOCUMENT_ID}['$oid']", f"$.{DOCUMENT_ID}")]
+    documents = texts.toDF("document").filter(F.trim("document") != "")
+    return documents.select(F.coalesce(*ids, F.md5("document")).alias("doc_id"), "document")
+
+
 def string_value(value: Column) -> Column:
     """The content of a variant that is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

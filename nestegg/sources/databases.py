@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestegg.functions.documents import DOCUMENT_ID
+from nestegg.functions.documents import as_documents
 from nestegg.functions.times import with_utc_times
 from nestegg.session import prepare
+from nestegg.sources import SchemaDriftError
 
 
 def uuid_ranges(column: str, parts: int) -> list[str]:
@@ -52,15 +53,16 @@ class JdbcSource:
 class DocumentStoreSource:
     """A collection read through a Spark connector that the cluster provides, such as ``mongodb``.
 
-    Connectors give documents a common schema, which cannot tell a null field from a missing one; such
-    fields are left out. Where that difference matters, read an export with ``JsonLinesSource``.
+    The connector must be set up to deliver each document's JSON text in ``document_column``. Typed columns are
+    refused: their common schema loses null fields and mixed types, and so would make users look changed.
     """
 
     options: Mapping[str, str] = field(repr=False)
     connector: str = "mongodb"
+    document_column: str = "document"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        documents = spark.read.format(self.connector).options(**self.options).load()
-        return documents.select(
-            F.col(DOCUMENT_ID).cast("string").alias("doc_id"), F.to_json(F.struct("*")).alias("document")
-        )
+        rows = spark.read.format(self.connector).options(**self.options).load()
+        if (self.document_column, "string") not in rows.dtypes:
+            raise SchemaDriftError(f"{self.connector} must deliver the JSON text in a column {self.document_column}")
+        return as_documents(rows.select(self.document_column))

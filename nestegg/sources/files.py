@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestegg.functions.documents import as_documents
 from nestegg.functions.times import with_utc_times
 from nestegg.jvm import Files
 from nestegg.session import prepare
@@ -48,14 +49,9 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class JsonLinesSource:
-    """An export of a document collection, one JSON document per line.
-
-    The id is the ``_id`` field, plain or as ``{"$oid": ...}``. A line without one is named by its MD5.
-    """
+    """An export of a document collection, one JSON document per line."""
 
     location: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        lines = spark.read.text(self.location).filter(F.trim("value") != "")
-        ids = [F.get_json_object("value", path) for path in ("$._id['$oid']", "$._id")]
-        return lines.select(F.coalesce(*ids, F.md5("value")).alias("doc_id"), F.col("value").alias("document"))
+        return as_documents(spark.read.text(self.location).select("value"))

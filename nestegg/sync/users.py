@@ -50,11 +50,13 @@ def usable_users(documents: DataFrame) -> DataFrame:
 def classify_users(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per uid with its newest document, its number of ``documents``, and the ``action`` it calls for.
 
-    The action is insert, update or unchanged. All documents without a uid share one row whose action is
-    skip. ``extracted_at`` is the stored user's.
+    The action is insert, update or unchanged. All documents without a uid or a fingerprint share one row whose
+    action is skip. ``extracted_at`` is the stored user's.
     """
-    parsed = parse_users(documents).select("uid", "doc_id", *USER_FIELDS, fingerprint("document").alias("record_hash"))
-    incoming = latest_per_key(parsed, ["uid"], "doc_id", count_as="documents")
+    record_hash = fingerprint(F.when(present("uid"), F.col("document")))
+    parsed = parse_users(documents).select("uid", "doc_id", *USER_FIELDS, record_hash.alias("record_hash"))
+    storable = parsed.withColumn("uid", F.when(present("record_hash"), F.col("uid")))
+    incoming = latest_per_key(storable, ["uid"], "doc_id", count_as="documents")
     known = stored.select("uid", "extracted_at", *named(stored_hash=F.col("record_hash"), is_stored=F.lit(True)))
     action = (
         F.when(F.col("uid").isNull(), "skip")

@@ -60,7 +60,13 @@ def test_the_fingerprint_ignores_layout_but_no_content(spark):
 def test_only_one_whole_json_object_is_well_formed(spark):
     cut_or_padded = ['{"Uid":"a"', '{"Uid":"a"} x', '{"Uid":"a"}}', '{"Uid":"a"}]}', '{"Uid":"a"},{}', ""]
     lenient = ["{'Uid':'a'}", '{"Uid":"a",}', '{"Uid":"a","x":NaN}', '{"Uid":"a","x":01}', '{"Uid":"a","x":"\\q"}']
-    malformed = [*cut_or_padded, *lenient, '[{"Uid":"a"}]', "null", "7", '"a"']
+    breaking_out = [
+        '{"Uid":"a","state":"junk"}],"x":[1',
+        '{"Uid":"a"},{}],"x":[1',
+        '{"Uid":"a"},null]} [1',
+        '{"Uid":"a"}],"items":[{"Uid":"b"}',
+    ]
+    malformed = [*cut_or_padded, *lenient, *breaking_out, '[{"Uid":"a"}]', "null", "7", '"a"']
     expected = dict.fromkeys(malformed, (False, None)) | {"{}": (True, None), ' {"Uid":"a"}\n': (True, "a")}
     assert parsed(spark, expected, "well_formed", "uid") == expected
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from random import Random
 
@@ -11,12 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from nestegg.functions.documents import fingerprint
 from nestegg.sources import SchemaDriftError
 from nestegg.sources.config import sources_from_toml
 from nestegg.sources.databases import DocumentStoreSource, JdbcSource, uuid_ranges
 from nestegg.sources.files import JsonLinesSource, ParquetSource, stream_parquet
-from nestegg.tables import SOURCE_PLANS, SOURCE_TRANSACTIONS, Table
-from tests.rows import keyed, may, payment, tuples, write_tables
+from nestegg.tables import SOURCE_PLANS, SOURCE_TRANSACTIONS, USER_DOCUMENTS, Table
+from tests.rows import document, keyed, may, payment, tuples, write_tables
 
 CONFIG = """
 [users]
@@ -63,11 +63,20 @@ def test_json_lines_keep_their_text_and_get_an_id(spark, tmp_path):
     assert (len(ids), ids[plain], ids[wrapped]) == (3, "d1", "d2") and ids[cut]
 
 
-def test_a_connectors_rows_become_documents(spark, tmp_path):
-    content = {"_id": "d1", "Uid": "a", "prefs": {"tags": [1, 2]}}
-    (tmp_path / "users.json").write_text(json.dumps(content))
-    (row,) = DocumentStoreSource({"path": str(tmp_path)}, connector="json").read(spark).collect()
-    assert (row.doc_id, json.loads(row.document)) == ("d1", content)
+def test_null_fields_and_mixed_types_get_one_fingerprint_through_every_source(spark, tmp_path):
+    documents = [document("d1", "a", tier=1, note=None), document("d2", "b", tier="1"), document("d3", "c")]
+    export = tmp_path / "users.jsonl"
+    export.write_text("\n".join(row["document"] for row in documents))
+    write_tables(tmp_path, {USER_DOCUMENTS: documents})
+    ways = [
+        ParquetSource(str(tmp_path / "user_documents.parquet"), USER_DOCUMENTS),
+        JsonLinesSource(str(export)),
+        DocumentStoreSource({"path": str(export)}, connector="text", document_column="value"),
+    ]
+    hashes = [keyed(way.read(spark).withColumn("hash", fingerprint("document")), "doc_id", "hash") for way in ways]
+    assert hashes[0] == hashes[1] == hashes[2] and len(set(hashes[0].values())) == 3
+    with pytest.raises(SchemaDriftError, match="JSON text"):
+        DocumentStoreSource({"path": str(export)}, connector="json").read(spark)
 
 
 @pytest.mark.parametrize("parts", [1, 2, 7])
