@@ -7,32 +7,44 @@ from pyspark.sql import functions as F
 
 from nestegg.functions.money import is_live
 from nestegg.functions.text import clean_user_fields, occupation, state_code, user_key
-from nestegg.functions.times import OPEN_END, day
+from nestegg.functions.times import OPEN_END, day, from_micros
 from nestegg.history.exports import appearances, in_export_order
 from nestegg.models.marts import DIM_USERS
 from nestegg.models.staging import plan_owners
-from nestegg.operators.frames import named, stack
+from nestegg.operators.changes import latest_per_key
+from nestegg.operators.frames import literal_rows, named, stack
 from nestegg.operators.graphs import connected_components
 from nestegg.operators.joins import lookup, salted_join
 from nestegg.session import materialize
 from nestegg.sync.users import USER_FIELDS, usable_users
 from nestegg.tables import Table
-from nestegg.warehouse import Warehouse
+from nestegg.warehouse import Transaction, Warehouse
 
 USER_VERSIONS = Table(
     "dim_users_history",
     {"user_key": "string", "user_id": "string", "version": "int", **DIM_USERS.columns},
     key=("user_id", "version"),
+    bucketed=True,
+)
+# What the versions were made from, so that an export can still be put in between.
+_LISTINGS = Table(
+    "dim_users_history_listings",
+    {
+        "uid": "string",
+        "exported_at": "timestamp",
+        **dict.fromkeys(["doc_id", "first_name", "last_name", "occupation", "state_code"], "string"),
+    },
+    key=("uid", "exported_at"),
+    bucketed=True,
 )
 
 
-def user_versions(snapshots: DataFrame, current: DataFrame) -> DataFrame:
-    """The versions that these exports open, and those of the ``current`` versions that they close.
+def user_versions(listings: DataFrame, current: DataFrame) -> DataFrame:
+    """The versions that these cleaned appearances open, and those of the ``current`` versions that they close.
 
     A version starts when a user first appears, and whenever a cleaned field is not what it last was.
     """
-    cleaned = clean_user_fields()
-    seen = appearances(snapshots, *USER_FIELDS).select("uid", "exported_at", *named(**cleaned))
+    cleaned, seen = clean_user_fields(), listings.drop("doc_id")
     known = current.withColumnsRenamed({"user_id": "uid", "effective_start_date": "exported_at", "version": "stored"})
     fields, in_order = F.struct(*cleaned), in_export_order()
     starts = (
@@ -55,21 +67,39 @@ def user_versions(snapshots: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def update_user_versions(warehouse: Warehouse, snapshots: DataFrame, full_refresh: bool = False) -> None:
-    """Add the exports that are newer than any in the stored dimension. The result equals a rebuild.
+    """Add the exports, or parts of them, that the stored dimension lacks. The result equals a rebuild.
 
-    Older exports in ``snapshots`` are not read, so the whole archive may be passed every time.
+    Exports may come in any order. Those applied before are recognised by their ids and not parsed again, so the
+    whole archive may be passed every time.
     """
+    checksum = F.sum(F.hash("doc_id").cast("long"))
+    offered = set(map(tuple, snapshots.groupBy(F.unix_micros("exported_at")).agg(checksum).collect()))
     with warehouse.transaction() as transaction:
-        transaction.create(USER_VERSIONS)
-        current = transaction.read(USER_VERSIONS).filter("is_current")
-        last_export = None if full_refresh else transaction.mark(USER_VERSIONS.name)
-        if last_export is None:
-            transaction.replace(USER_VERSIONS, user_versions(snapshots, current.limit(0)))
-        else:
-            snapshots = snapshots.filter(F.col("exported_at") > F.timestamp_micros(F.lit(last_export)))
-            transaction.upsert(USER_VERSIONS, user_versions(snapshots, current))
-        newest = snapshots.agg(F.unix_micros(F.max("exported_at"))).first()[0]
-        transaction.set_mark(USER_VERSIONS.name, last_export if newest is None else newest)
+        applied = set() if full_refresh else set(map(tuple, transaction.mark(USER_VERSIONS.name) or ()))
+        pending = [time for time, _ in offered - applied]
+        exports = snapshots.filter(F.col("exported_at").isin(*map(from_micros, pending)))
+        listings = _LISTINGS.conform(appearances(exports, *USER_FIELDS).withColumns(clean_user_fields()))
+        if not applied:
+            transaction.replace(_LISTINGS, listings)
+            transaction.replace(USER_VERSIONS, _all_versions(transaction.read(_LISTINGS)))
+        elif pending and min(pending) > max(time for time, _ in applied):
+            current = transaction.read(USER_VERSIONS).filter("is_current")
+            transaction.upsert(USER_VERSIONS, user_versions(transaction.upsert(_LISTINGS, listings), current))
+        elif pending:
+            _put_in_between(transaction, materialize(listings, "late-listings"))
+        transaction.set_mark(USER_VERSIONS.name, sorted(map(list, applied | offered)))
+
+
+def _put_in_between(transaction: Transaction, late: DataFrame) -> None:
+    """Store late listings, and number all versions of their users anew."""
+    rivals = stack([late, transaction.read(_LISTINGS, keys_of=late)])
+    uids = transaction.upsert(_LISTINGS, latest_per_key(rivals, _LISTINGS.key, "doc_id")).select("uid")
+    outdated = transaction.read(USER_VERSIONS, keys_of=uids.toDF("user_id"))
+    transaction.upsert(USER_VERSIONS, _all_versions(transaction.read(_LISTINGS, keys_of=uids)), remove=outdated)
+
+
+def _all_versions(listings: DataFrame) -> DataFrame:
+    return user_versions(listings, literal_rows(listings.sparkSession, USER_VERSIONS.columns, []))
 
 
 def users_at_transaction_time(transactions: DataFrame, plans: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -33,6 +33,19 @@ def test_adding_exports_to_the_user_history_equals_a_rebuild(warehouse, archive)
     assert extended.agg(F.max("version")).first()[0] > 2
 
 
+@pytest.mark.parametrize("with_archive", [True, False])
+def test_a_held_back_export_or_part_of_one_is_put_in_between(warehouse, archive, with_archive):
+    exported_at = F.col("exported_at")
+    is_held_back = (exported_at == EXPORTS[1]) | ((exported_at == EXPORTS[-1]) & (F.hash("doc_id") > 0))
+    update_user_versions(warehouse, archive.filter(~is_held_back))
+    without = warehouse.read(USER_VERSIONS)
+    update_user_versions(warehouse, archive if with_archive else archive.filter(is_held_back))
+    completed = warehouse.read(USER_VERSIONS)
+    update_user_versions(warehouse, archive, full_refresh=True)
+    assert_same_result(completed, warehouse.read(USER_VERSIONS).toArrow())
+    assert completed.count() > without.count()
+
+
 def test_a_replay_equals_one_sync_per_export(warehouse, archive):
     initialize(warehouse, EXPORTS[0])
     counters = {}
