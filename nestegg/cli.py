@@ -30,9 +30,8 @@ from nestegg.sources import SavingsSources
 from nestegg.sources.config import sources_from_toml
 from nestegg.streaming.folders import STREAMS, FeedFolder
 from nestegg.sync.control import initialize, load_status, run_report
-from nestegg.sync.relational import heal_tables, reload_tables, savings_tables, sync_tables
-from nestegg.sync.runs import sync_all
-from nestegg.sync.users import sync_users
+from nestegg.sync.relational import heal_tables, reload_tables, savings_tables
+from nestegg.sync.runs import STORES, sync_all
 from nestegg.tables import CONTROL
 from nestegg.warehouse import Warehouse
 
@@ -49,12 +48,8 @@ def init(spark: SparkSession, options: Namespace) -> bool:
 def sync(spark: SparkSession, options: Namespace) -> bool:
     """Bring the raw tables up to date with the sources."""
     warehouse, sources = Warehouse(spark, options.warehouse), _sources(spark, options.sources)
-    if options.only == "users":
-        results = [sync_users(warehouse, sources.users, options.run_time)]
-    elif options.only == "tables":
-        results = sync_tables(warehouse, savings_tables(sources), options.run_time, options.lookback_hours)
-    else:
-        results = sync_all(warehouse, sources, options.run_time, options.lookback_hours)
+    stores = [options.only] if options.only else STORES
+    results = sync_all(warehouse, sources, options.run_time, options.lookback_hours, stores)
     return _show(run_report(warehouse.snapshot(), results))
 
 
@@ -169,13 +164,13 @@ def _parser() -> ArgumentParser:
         "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
         "first_month": {"type": _month, "help": "as YYYY-MM"},
         "last_month": {"type": _month, "help": "as YYYY-MM; included"},
-        "--only": {"choices": ["users", "tables"], "help": "only the document store, or only the relational one"},
+        "--only": {"choices": STORES, "help": "only the document store, or only the relational one"},
         "--every": {"help": "keep polling at this interval, such as '1 minute'; default: stop when caught up"},
         "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
         "--since": {"type": datetime.fromisoformat, "default": EPOCH, "help": "when the transaction feed began"},
         "--sources": {"required": True, "help": "a .toml file that names the sources, or a folder of Parquet copies"},
         "--run-time": {"type": datetime.fromisoformat, "default": now(), "help": "an ISO time in UTC; default: now"},
-        "--lookback-hours": {"type": _hours, "default": timedelta(0), "help": "start this long before the watermarks"},
+        "--lookback-hours": {"type": _hours, "help": "start this early; default: a database's commit lag"},
         "--select": {"nargs": "+", "default": (), "metavar": "MODEL", "help": "only these models"},
         "--full-refresh": {"action": "store_true", "help": "rebuild the incremental models from scratch"},
         "--gated": {"action": "store_true", "help": "test each model, and skip the readers of one that fails"},

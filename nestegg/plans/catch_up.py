@@ -12,28 +12,27 @@ from nestegg.operators.changes import changed_after
 from nestegg.operators.joins import lookup
 from nestegg.plans.build import publish_models, store_models
 from nestegg.plans.project import MODELS
+from nestegg.sync.control import MODELS_EXACT_THROUGH
 from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS
 from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
-_EXACT_THROUGH = "models exact through"
-
 
 def catch_up_models(warehouse: Warehouse, loaded_through: datetime) -> Snapshot:
     """Carry everything loaded since the last call into the models. The first call builds them in full.
 
     Rows are chosen by when they were loaded rather than by their own times, so late rows, corrections,
     deletes, new owners and changed users all arrive. ``loaded_through`` is the run time of the last load;
-    any other load since the last call must be timed after that call's. Rows that a reload dropped from
-    the raw tables take a full refresh.
+    any other load since the last call must be timed after that call's. After a reload of the raw tables,
+    the models are built in full again.
     """
     with warehouse.transaction() as transaction:
-        since = transaction.mark(_EXACT_THROUGH)
+        since = transaction.mark(MODELS_EXACT_THROUGH)
         rebuilt = [model for model in MODELS if since is None or model.materialization == "table"]
         store_models(transaction, rebuilt, full_refresh=True)
         if since is not None:
             # A run that is repeated under its old time may have loaded more rows under that time.
             _apply_loads(transaction, min(datetime.fromisoformat(since), as_utc(loaded_through) - timedelta.resolution))
-        transaction.set_mark(_EXACT_THROUGH, as_utc(loaded_through).isoformat())
+        transaction.set_mark(MODELS_EXACT_THROUGH, as_utc(loaded_through).isoformat())
     publish_models(transaction)
     return transaction
 

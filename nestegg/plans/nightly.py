@@ -47,7 +47,7 @@ def run_nightly(
     sources: SavingsSources,
     run_time: datetime,
     refresh: Refresh = Refresh.INCREMENTAL,
-    lookback: timedelta = timedelta(0),
+    lookback: timedelta | None = None,
 ) -> NightlyRun:
     """Sync the sources, build the models, test them and check freshness, on a new or an existing warehouse.
 

@@ -33,6 +33,9 @@ class JdbcSource:
 
     The sync's time filter is evaluated by the database. ``properties`` holds the user, the password
     and any other option of Spark's JDBC reader.
+
+    A row may be stamped before a run and become visible only after that run's read. Syncs therefore look back
+    by ``commit_lag_minutes``, which must cover the longest transaction and the error of the database's clock.
     """
 
     url: str = field(repr=False)
@@ -40,6 +43,7 @@ class JdbcSource:
     key: str
     connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    commit_lag_minutes: float = 60
 
     def read(self, spark: SparkSession) -> DataFrame:
         # Zoneless columns must not pass through the JVM's zone, and rows must stream rather than be buffered.

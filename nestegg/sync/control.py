@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -29,6 +30,8 @@ TARGETS = {USERS_SOURCE: RAW_USERS, PLANS_SOURCE: RAW_PLANS, TRANSACTIONS_SOURCE
 SOURCE_NAMES = tuple(TARGETS)
 
 OUTCOMES = ("inserted", "updated", "unchanged", "skipped")
+# The mark of the load time up to which the models equal a full refresh.
+MODELS_EXACT_THROUGH = "models exact through"
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,7 @@ def run_loads(warehouse: Warehouse, run_time: datetime, *stores: Loads) -> list[
 
     ``run_time`` becomes the next watermark, so it must be taken before any source is read.
     """
+    began = time.monotonic()
     with warehouse.transaction() as transaction:
         watermarks = read_watermarks(transaction.read(CONTROL), list(chain(*stores)))
 
@@ -84,6 +88,7 @@ def run_loads(warehouse: Warehouse, run_time: datetime, *stores: Loads) -> list[
             _record_success(transaction, advancing, run_time)
     for result in results:
         log.info("%s: fetched %d records, wrote %d", result.source_name, result.fetched, result.written)
+    log.info("the sync took %.1f seconds", time.monotonic() - began)
     return results
 
 

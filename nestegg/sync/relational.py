@@ -16,7 +16,8 @@ from nestegg.operators.frames import named
 from nestegg.operators.joins import matching
 from nestegg.session import materialize
 from nestegg.sources import SavingsSources, SchemaDriftError, Source
-from nestegg.sync.control import PLANS_SOURCE, TRANSACTIONS_SOURCE, Loads, SyncResult, run_loads
+from nestegg.sources.databases import JdbcSource
+from nestegg.sync.control import MODELS_EXACT_THROUGH, PLANS_SOURCE, TRANSACTIONS_SOURCE, Loads, SyncResult, run_loads
 from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, Table
 from nestegg.warehouse import Transaction, Warehouse
 
@@ -41,6 +42,11 @@ class TableSync:
             raise SchemaDriftError(f"{self.target.name} has no column for {unknown}")
         return rows
 
+    @property
+    def commit_lag(self) -> timedelta:
+        """How long after its stamp a row may appear. Only a live database has writes in flight."""
+        return timedelta(minutes=self.source.commit_lag_minutes if isinstance(self.source, JdbcSource) else 0)
+
 
 def savings_tables(sources: SavingsSources) -> list[TableSync]:
     """The service's relational tables in the order of their loading: plans, then transactions."""
@@ -51,28 +57,36 @@ def savings_tables(sources: SavingsSources) -> list[TableSync]:
 
 
 def sync_tables(
-    warehouse: Warehouse, tables: Sequence[TableSync], run_time: datetime, lookback: timedelta = timedelta(0)
+    warehouse: Warehouse, tables: Sequence[TableSync], run_time: datetime, lookback: timedelta | None = None
 ) -> list[SyncResult]:
     """Upsert the rows updated or deleted after each table's watermark, and advance the watermarks.
 
     All tables and control rows change together or not at all. ``run_time`` becomes the next watermark,
     so it must be taken before the sources are read. With a ``lookback``, extraction starts that much
     earlier to catch back-dated rows and slow commits, and rows that are already stored are left alone.
+    Unless one is given, each table looks back by its source's commit lag.
     """
     return run_loads(warehouse, run_time, table_loads(tables, run_time, lookback))
 
 
-def table_loads(tables: Sequence[TableSync], run_time: datetime, lookback: timedelta) -> Loads:
-    if lookback < timedelta(0):
+def table_loads(tables: Sequence[TableSync], run_time: datetime, lookback: timedelta | None) -> Loads:
+    if lookback and lookback < timedelta(0):
         raise ValueError(f"a lookback of {lookback} would skip changes")
-    return {table.control_name: partial(_load, table, run_time, lookback) for table in tables}
+    return {
+        table.control_name: partial(_load, table, run_time, table.commit_lag if lookback is None else lookback)
+        for table in tables
+    }
 
 
 def reload_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: datetime) -> None:
-    """Replace the raw tables with all that their sources hold. The old rows stay readable until then."""
+    """Replace the raw tables with all that their sources hold. The old rows stay readable until then.
+
+    A dropped row leaves no load time to follow, so the next exact refresh rebuilds the models.
+    """
     with warehouse.transaction() as transaction:
         for table in tables:
             transaction.replace(table.target, _stamped(table.read(warehouse.spark), run_time))
+        transaction.set_mark(MODELS_EXACT_THROUGH, None)
 
 
 def heal_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: datetime) -> None:

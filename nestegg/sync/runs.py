@@ -1,39 +1,34 @@
-"""Syncing all three sources in one go."""
+"""Syncing the sources in one go."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from nestegg.functions.times import now
 from nestegg.sources import SavingsSources
 from nestegg.sync.control import SyncResult, initialize, run_loads
 from nestegg.sync.relational import savings_tables, table_loads
 from nestegg.sync.users import user_loads
 from nestegg.warehouse import Warehouse
 
-DEFAULT_COMMIT_LAG = timedelta(hours=1)
+STORES = ("users", "tables")
 
 
 def sync_all(
-    warehouse: Warehouse, sources: SavingsSources, run_time: datetime, lookback: timedelta = timedelta(0)
-) -> list[SyncResult]:
-    """Set up whatever is missing, then sync the users, plans and transactions in one commit."""
-    initialize(warehouse, run_time)
-    tables = table_loads(savings_tables(sources), run_time, lookback)
-    return run_loads(warehouse, run_time, user_loads(sources.users, run_time), tables)
-
-
-def sync_live(
     warehouse: Warehouse,
     sources: SavingsSources,
-    commit_lag: timedelta = DEFAULT_COMMIT_LAG,
-    clock: Callable[[], datetime] = now,
+    run_time: datetime,
+    lookback: timedelta | None = None,
+    stores: Sequence[str] = STORES,
 ) -> list[SyncResult]:
-    """Sync sources that are taking writes. A row committed during this run is loaded by it or by the next.
+    """Set up whatever is missing, then sync the users, plans and transactions in one commit.
 
-    The watermark is the time before anything was read, so rows stamped during the run lie after it. A row
-    may also be stamped before the run and become visible only after the read; every run therefore looks
-    back by ``commit_lag``, which must cover the source's longest transaction and its clock's error.
+    The sources may be taking writes. With ``run_time`` taken before this call, and the default ``lookback`` of
+    each database's commit lag, a row committed during the run is loaded by it or by the next.
     """
-    return sync_all(warehouse, sources, clock(), lookback=commit_lag)
+    initialize(warehouse, run_time)
+    loads = {
+        "users": user_loads(sources.users, run_time),
+        "tables": table_loads(savings_tables(sources), run_time, lookback),
+    }
+    return run_loads(warehouse, run_time, *(loads[store] for store in stores))

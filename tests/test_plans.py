@@ -13,6 +13,7 @@ from nestegg.plans import project
 from nestegg.plans.build import build_gated, build_models, run_data_tests
 from nestegg.plans.nightly import Refresh, run_nightly
 from nestegg.plans.upkeep import compact_tables, refresh_user_keys
+from nestegg.sync.relational import reload_tables, savings_tables
 from nestegg.tables import RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS
 from nestegg.warehouse import Warehouse
 from tests.compare import assert_same_result
@@ -106,6 +107,15 @@ def test_an_exact_run_repeated_under_the_same_time_takes_what_came_since(warehou
     assert set(keyed(warehouse.read(FACT), "txn_id")) == {"t1", "t2"}
 
 
+def test_an_exact_run_after_a_reload_drops_what_the_reload_dropped(warehouse):
+    run_nightly(warehouse, SECOND_NIGHT, may(4), Refresh.EXACT)
+    reload_tables(warehouse, savings_tables(FIRST_NIGHT), may(5))
+    run_nightly(warehouse, FIRST_NIGHT, may(6), Refresh.EXACT)
+    exact = warehouse.read(FACT)
+    assert_same_result(exact, build_models(warehouse, full_refresh=True).read(FACT).toArrow())
+    assert set(keyed(exact, "txn_id")) == {"t1"}
+
+
 def test_exact_runs_end_where_a_full_refresh_would_even_across_a_compaction(strained, tmp_path):
     warehouse = Warehouse(strained, tmp_path)
     on_own_plan = [payment(name, plan_id=name) for name in ("sold", "abandoned", "late plan", "late user")]

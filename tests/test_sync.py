@@ -9,14 +9,18 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from nestegg.dataset import SOURCES_READ_AT, Dataset
 from nestegg.functions.times import EPOCH
+from nestegg.operators.changes import changed_after
 from nestegg.sources import SchemaDriftError
+from nestegg.sources.databases import JdbcSource
 from nestegg.sync import control, relational, users
 from nestegg.sync.control import PLANS_SOURCE, TRANSACTIONS_SOURCE, USERS_SOURCE
 from nestegg.sync.extracts import export_changes
-from nestegg.sync.runs import sync_all, sync_live
+from nestegg.sync.runs import sync_all
 from nestegg.tables import CONTROL, RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS, SOURCE_TRANSACTIONS
 from tests.rows import FrameSource, UnreachableSource, document, frame, keyed, may, payment, plan, sources
 
@@ -172,14 +176,30 @@ def test_tasks_that_die_halfway_lose_and_double_nothing(spark, ready):
     assert progress(ready)[TRANSACTIONS_SOURCE] == (may(2), "success", 8)
 
 
-def test_rows_committed_during_a_live_sync_arrive_with_the_next(warehouse):
-    seen = payment("seen", may(2, minutes=-20))
-    sync_live(warehouse, sources(payments=[seen]), clock=lambda: may(2))
-    meanwhile = [payment("slow commit", may(2, minutes=-10)), payment("during the run", may(2, seconds=1))]
-    sync_live(warehouse, sources(payments=[seen, *meanwhile]), clock=lambda: may(3))
+def test_rows_that_a_database_commits_during_a_sync_arrive_with_the_next(spark, warehouse, monkeypatch):
+    committed = [payment("seen", may(2, minutes=-20))]
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, **__: frame(spark, SOURCE_TRANSACTIONS, committed))
+    live = replace(sources(), transactions=JdbcSource("jdbc:none", "payments", "txn_id"))
+    sync_all(warehouse, live, may(2))
+    committed += [payment("slow commit", may(2, seconds=-1)), payment("during the run", may(2, seconds=1))]
+    sync_all(warehouse, live, may(3))
     assert loaded(warehouse, "extracted_at") == {"seen": may(2), "slow commit": may(3), "during the run": may(3)}
 
 
+@pytest.mark.parametrize(("lookback", "loses_rows"), [(None, False), (timedelta(0), True)])
+def test_a_replay_of_slow_commits_loses_rows_only_without_the_commit_lag(
+    spark, ready, data_dir, monkeypatch, lookback, loses_rows
+):
+    final, busy_at = Dataset(spark, data_dir / "sf0.1").read(SOURCE_TRANSACTIONS), SOURCES_READ_AT - timedelta(hours=6)
+    in_flight = F.coalesce(changed_after(busy_at - timedelta(minutes=50)), F.lit(False))
+    reads = iter([final.filter(~in_flight), final])
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, **__: next(reads))
+    live = replace(sources(), transactions=JdbcSource("jdbc:none", "payments", "txn_id"))
+    for run_time in (busy_at, SOURCES_READ_AT):
+        sync_tables(ready, live, run_time, lookback=lookback)
+    assert (ready.read(RAW_TRANSACTIONS).count() < final.filter(changed_after(EPOCH)).count()) == loses_rows
+
+
 def test_a_reload_replaces_both_tables_or_neither(ready):
     sync_tables(ready, sources(plans=[plan("old")], payments=[payment("old")]), may(2))
     before, now = versions(ready), sources(plans=[plan("new")], payments=[payment("unstamped", None)])
