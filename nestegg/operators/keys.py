@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from nestegg.operators.frames import present
 
 
-def null_values(rows: DataFrame, column: str) -> DataFrame:
-    """One row for null, if it occurs."""
-    return _counted(rows.filter(~present(column)), [column])
-
-
 def repeated_values(rows: DataFrame, *columns: str) -> DataFrame:
     """Keys that more than one row holds. Null is no key."""
     return _counted(rows.filter(present(*columns)), columns).filter(F.col("n_records") > 1)

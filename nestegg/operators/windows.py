@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from nestegg.operators.joins import PIECES_PER_TASK, has_key_hash, key_hash, left_join
-from nestegg.session import checkpoint, hot_key_rows, is_small, reusable, shuffle_partitions
+from nestegg.session import checkpoint, hot_key_rows, is_small, materialize, reusable, shuffle_partitions
 
 # A sample aims at no more than half of this many cuts.
 MAX_CUTS = 16_384
@@ -92,7 +92,7 @@ def _up_to(window: WindowSpec, end: int) -> WindowSpec:
 class OrderedGroups:
     """Groups by ``keys``, each sorted by ``order`` (ascending, nulls first), with the large ones cut.
 
-    The cuts come from ``rows``, which are counted and sampled once unless they are small, and serve any
+    The cuts come from ``rows``, which are sampled once unless they are small, and serve any
     frame derived from them. Rows that tie in ``order`` stay in one slice, in no particular order.
     """
 
@@ -150,12 +150,13 @@ class OrderedGroups:
 
     def _sample_cuts(self, sort_columns: DataFrame) -> list:
         spark = sort_columns.sparkSession
-        row_count = sort_columns.count()
-        slices = min(PIECES_PER_TASK * shuffle_partitions(spark), MAX_CUTS // 2)
-        slice_rows = max(hot_key_rows(spark), row_count / slices)
-        if row_count <= slice_rows:
+        sample = sort_columns.sample(min(1.0, SAMPLED_PER_SLICE / hot_key_rows(spark)), seed=1)
+        sample = materialize(sample, "sample")
+        sampled = sample.count()
+        if sampled <= SAMPLED_PER_SLICE:
             return []
-        sample = sort_columns.sample(min(1.0, SAMPLED_PER_SLICE / slice_rows), seed=1)
+        slices = min(PIECES_PER_TASK * shuffle_partitions(spark), MAX_CUTS // 2)
+        sample = sample.sample(min(1.0, SAMPLED_PER_SLICE * slices / sampled), seed=2)
         rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
         cuts = sample.withColumn("_rank", rank).filter(F.col("_rank") % SAMPLED_PER_SLICE == 0)
         point = F.to_json(self._sort_key, _EXACT_TIMES)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestegg.operators.frames import Frames, literal_rows, named, stack
-from nestegg.operators.keys import null_values, orphan_values, repeated_values, unaccepted_values
+from nestegg.operators.frames import Frames, literal_rows, named, present, stack
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,8 @@ class Expectation(ABC):
     name: ClassVar[str]
     counts_rows: ClassVar[bool] = False
     """Whether each row with an offending value is a failure, rather than each such value."""
+    needs_counts: ClassVar[bool] = False
+    """Whether the test needs the column's rows counted by value, rather than one by one."""
 
     @property
     def columns(self) -> list[tuple[str, str]]:
@@ -48,8 +50,8 @@ class Expectation(ABC):
         return [(self.model, self.column)]
 
     @abstractmethod
-    def offenders(self, models: Frames) -> DataFrame:
-        """The values of the column that break the test, each with its ``n_records``."""
+    def flag(self, rows: DataFrame, name: str, models: Frames) -> DataFrame:
+        """Add a column that is true for the offending ``rows``, each of which stands for ``n_records``."""
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,8 @@ class NotNull(Expectation):
     name = "not_null"
     counts_rows = True
 
-    def offenders(self, models: Frames) -> DataFrame:
-        return null_values(models[self.model], self.column)
+    def flag(self, rows: DataFrame, name: str, models: Frames) -> DataFrame:
+        return rows.withColumn(name, ~present(self.column))
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,10 @@ class Unique(Expectation):
     """Fails once for each value that occurs more than once."""
 
     name = "unique"
+    needs_counts = True
 
-    def offenders(self, models: Frames) -> DataFrame:
-        return repeated_values(models[self.model], self.column)
+    def flag(self, rows: DataFrame, name: str, models: Frames) -> DataFrame:
+        return rows.withColumn(name, present(self.column) & (F.col("n_records") > 1))
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,8 @@ class AcceptedValues(Expectation):
     accepted: tuple
     name = "accepted_values"
 
-    def offenders(self, models: Frames) -> DataFrame:
-        return unaccepted_values(models[self.model], self.column, self.accepted)
+    def flag(self, rows: DataFrame, name: str, models: Frames) -> DataFrame:
+        return rows.withColumn(name, ~F.col(self.column).isin(*self.accepted))
 
 
 @dataclass(frozen=True)
@@ -92,32 +95,45 @@ class Relationship(Expectation):
     parent_column: str
     name = "relationships"
     counts_rows = True
+    needs_counts = True
 
     @property
     def columns(self) -> list[tuple[str, str]]:
         return [*super().columns, (self.parent, self.parent_column)]
 
-    def offenders(self, models: Frames) -> DataFrame:
-        return orphan_values(models[self.model], self.column, models[self.parent], self.parent_column)
+    def flag(self, rows: DataFrame, name: str, models: Frames) -> DataFrame:
+        parents = models[self.parent].select(F.col(self.parent_column).alias(name)).distinct()
+        joined = rows.join(parents, F.col(self.column) == F.col(name), "left")
+        return joined.withColumn(name, present(self.column) & ~present(name))
 
 
 def offending_values(models: Frames, tests: Sequence[Expectation]) -> DataFrame:
     """One row for each test, by its ``number`` in the list, and each ``value`` that breaks it.
 
+    A model is read once for each column that must be counted by value, and once for all of its other tests.
     A test that names nothing is an error, never a pass.
     """
-    for test in tests:
+    counted = {(test.model, test.column) for test in tests if test.needs_counts}
+    passes: dict[tuple[str, str | None], dict[int, Expectation]] = defaultdict(dict)
+    for number, test in enumerate(tests):
         for model, column in test.columns:
             if model not in models or column not in models[model].columns:
                 raise ValueError(f"{test} names {model}.{column}, which does not exist")
-    return stack(
-        test.offenders(models).select(
-            *named(number=F.lit(number), model=F.lit(test.model), column_name=F.lit(test.column)),
-            *named(test=F.lit(test.name), value=F.col(test.column).cast("string")),
-            "n_records",
-        )
-        for number, test in enumerate(tests)
-    )
+        passes[test.model, test.column if (test.model, test.column) in counted else None][number] = test
+    return stack(_offenders(models, *read, own) for read, own in passes.items())
+
+
+def _offenders(models: Frames, model: str, counted: str | None, tests: Mapping[int, Expectation]) -> DataFrame:
+    rows = models[model].withColumn("n_records", F.lit(1))
+    if counted:
+        rows = rows.groupBy(counted).agg(F.count("*").alias("n_records"))
+    flags, findings = [f"_fails_{number}" for number in tests], []
+    for flag, (number, test) in zip(flags, tests.items()):
+        rows = test.flag(rows, flag, models)
+        labels = named(number=F.lit(number), model=F.lit(model), column_name=F.lit(test.column), test=F.lit(test.name))
+        findings.append(F.when(F.col(flag), F.struct(*labels, F.col(test.column).cast("string").alias("value"))))
+    found = rows.filter(" OR ".join(flags)).select(F.inline(F.array_compact(F.array(*findings))), "n_records")
+    return found if counted else found.groupBy(*found.columns[:-1]).agg(F.count("*").alias("n_records"))
 
 
 def evaluate(models: Frames, tests: Sequence[Expectation]) -> list[Outcome]:

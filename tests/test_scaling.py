@@ -3,25 +3,39 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from nestegg.analytics import queries as analytics
-from nestegg.dataset import Dataset
+from nestegg.dataset import SOURCES_READ_AT, Dataset
 from nestegg.functions.times import EPOCH
 from nestegg.history.feeds import plan_versions
 from nestegg.models import queries as models
 from nestegg.models.marts import FACT, keys_by_plan, transaction_fact
 from nestegg.models.staging import STAGED_TRANSACTIONS
+from nestegg.operators import joins
 from nestegg.operators.changes import changed_after
 from nestegg.operators.joins import lookup
 from nestegg.operators.windows import OrderedGroups, position
+from nestegg.plans.build import build_models, list_test_failures
+from nestegg.plans.catch_up import catch_up_models
+from nestegg.plans.nightly import Refresh, run_nightly
 from nestegg.quality import queries as quality
 from nestegg.session import HOT_KEY_ROWS
 from nestegg.sync.users import usable_users
-from nestegg.tables import PLAN_CHANGES, RAW_PLANS, RAW_TRANSACTIONS, RAW_USERS, USER_DOCUMENTS, Table
+from nestegg.tables import (
+    CONTROL,
+    PLAN_CHANGES,
+    RAW_PLANS,
+    RAW_TABLES,
+    RAW_TRANSACTIONS,
+    RAW_USERS,
+    USER_DOCUMENTS,
+    Table,
+)
 from nestegg.warehouse import Warehouse
 from tests.compare import physical_plan
 from tests.rows import frame, may, payment
@@ -125,6 +139,27 @@ def test_a_month_of_the_fact_is_read_from_its_own_folder(any_session, odd_folder
     assert re.search(r"PartitionFilters: \[.*transaction_month#\d+ = 2025-05-01", plan)
 
 
+def test_the_data_tests_read_no_model_more_than_twice(spark, odd_folder):
+    built = build_models(Dataset(spark, odd_folder).warehouse(*RAW_TABLES))
+    reads = Counter(re.findall(r"Location: .*", physical_plan(list_test_failures(built))))
+    assert sorted(reads.values()) == [1, 1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("refresh", [Refresh.INCREMENTAL, Refresh.EXACT])
+def test_a_nightly_run_samples_no_key_of_a_table_twice(strained, odd_folder, monkeypatch, refresh):
+    data, find_hot_keys, samples = Dataset(strained, odd_folder), joins._hot_key_hashes, Counter()
+
+    def counted(rows, keys):
+        samples[frozenset(rows.inputFiles()), *keys] += 1
+        return find_hot_keys(rows, keys)
+
+    warehouse = data.warehouse(*RAW_TABLES, CONTROL)
+    catch_up_models(warehouse, may(32))
+    monkeypatch.setattr(joins, "_hot_key_hashes", counted)
+    run_nightly(warehouse, data.sources(), SOURCES_READ_AT, refresh)
+    assert set(samples.values()) == {1}
+
+
 def test_documents_are_parsed_once_however_many_fields_are_used(spark, odd_folder):
     users = usable_users(Dataset(spark, odd_folder).read(USER_DOCUMENTS))
     assert physical_plan(users.filter(F.col("state") != F.col("occupation"))).count("from_json(") == 1
