@@ -53,7 +53,7 @@ def score_plans(plans: DataFrame, transactions: DataFrame, model_folder: str) ->
     model.save(model_folder)
     scored = with_probability(model, examples, "cancel_probability")
     quality = measure(scored.filter(F.col("role") == "test"), "cancelled", "cancel_probability")
-    log.info("cancellation model on the test plans: %s", quality)
+    log.info("saved the cancellation model to %s; on the test plans: %s", model_folder, quality)
     return scored.select("plan_id", "role", "cancelled", "cancel_probability"), quality
 
 

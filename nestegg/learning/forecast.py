@@ -12,9 +12,11 @@ from nestegg.functions.money import is_live
 from nestegg.functions.times import day
 from nestegg.operators.frames import literal_rows
 
-HISTORY_DAYS = 548
-# The level may bend once per this many days; ahead of the last day it is held flat.
+# A day counts half as much as one that is this many days younger.
+HALF_LIFE_DAYS = 182
+# The level may bend about once per this many days, and ever more rarely further back. Ahead it is held flat.
 BEND_DAYS = 91
+BEND_GROWTH = 1.2
 # Pulls each effect towards none, as firmly as this many days that show none.
 SHRINKAGE = {"level": 0.01, "weekday": 0.1, "day_of_month": 2.0}
 # A day this many typical errors off the fit, such as an outage or a promotion, gets half its weight.
@@ -23,16 +25,15 @@ REFITS = 8
 
 
 def forecast_volume(transactions: DataFrame, first_day: date, days: int = 28) -> DataFrame:
-    """The ``actual`` count and a ``forecast`` for each of the days from ``first_day``, made from earlier ones.
+    """The ``actual`` count and a ``forecast`` for each of the days from ``first_day``, made from all earlier ones.
 
     Spark does the counting. Only one number per day is collected, whatever the size of the table.
     """
-    known = [first_day - timedelta(back) for back in range(HISTORY_DAYS, 0, -1)]
     ahead = [first_day + timedelta(offset) for offset in range(days)]
-    time = F.col("txn_timestamp")
-    counted = transactions.filter(is_live() & (time >= day(known[0])) & (time < day(first_day + timedelta(days))))
-    counts = dict(counted.groupBy(F.to_date(time)).count().collect())
-    history = {when: counts.get(when, 0) for when in known if when >= min(counts, default=first_day)}
+    counted = transactions.filter(is_live() & (F.col("txn_timestamp") < day(first_day + timedelta(days))))
+    counts = dict(counted.groupBy(F.to_date("txn_timestamp")).count().collect())
+    known = (first_day - timedelta(back) for back in range((first_day - min(counts, default=first_day)).days, 0, -1))
+    history = {when: counts.get(when, 0) for when in known}
     rows = [(when, counts.get(when, 0), expected) for when, expected in zip(ahead, extrapolate(history, ahead))]
     return literal_rows(transactions.sparkSession, {"date_day": "date", "actual": "bigint", "forecast": "double"}, rows)
 
@@ -41,20 +42,26 @@ def extrapolate(history: dict[date, int], ahead: list[date]) -> list[float]:
     """Expected counts as level times weekday effect times day-of-month effect, by a robust fit of the logs."""
     if not history:
         return [0.0] * len(ahead)
-    design, penalty = _design([*history, *ahead], max(history))
+    dates, last_known = [*history, *ahead], max(history)
+    ages = np.array([max((last_known - when).days, 0) for when in dates])
+    design, penalty = _design(dates, ages)
     past, future = design[: len(history)], design[len(history) :]
-    logs = np.log1p(list(history.values()))
-    centre, weights = np.median(logs), np.ones(len(history))
+    logs, recency = np.log1p(list(history.values())), 0.5 ** (ages[: len(history)] / HALF_LIFE_DAYS)
+
+    def median(values: np.ndarray) -> float:
+        return np.quantile(values, 0.5, weights=recency, method="inverted_cdf")
+
+    centre, weights = median(logs), recency
     for _ in range(REFITS):
         effects = np.linalg.solve((past.T * weights) @ past + penalty, (past.T * weights) @ (logs - centre))
         errors = np.abs(logs - centre - past @ effects)
-        weights = 1 / (1 + (errors / (OUTLIER_ERRORS * max(np.median(errors), 1e-3))) ** 2)
+        weights = recency / (1 + (errors / (OUTLIER_ERRORS * max(median(errors), 1e-3))) ** 2)
     return np.expm1(centre + future @ effects).clip(min=0).tolist()
 
 
-def _design(dates: list[date], last_known: date) -> tuple[np.ndarray, np.ndarray]:
+def _design(dates: list[date], ages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row of regressors for each date, and the ridge penalty of their effects."""
-    bends_ago = np.array([max((last_known - when).days, 0) / BEND_DAYS for when in dates])
+    bends_ago = np.log1p((BEND_GROWTH - 1) * ages / BEND_DAYS) / np.log(BEND_GROWTH)
     blocks = {
         "level": (1 - np.abs(bends_ago[:, None] - np.arange(np.ceil(bends_ago.max()) + 1))).clip(min=0),
         "weekday": np.eye(7)[[when.weekday() for when in dates]],

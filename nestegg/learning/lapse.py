@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,20 +15,25 @@ from nestegg.models.staging import plan_owners
 from nestegg.operators.frames import named, present
 from nestegg.session import materialize
 
+log = logging.getLogger(__name__)
+
 RECENT_DAYS = 90
 HORIZON_DAYS = 30
-TRAINING_CUTOFFS = 4
 
 
-def saver_examples(transactions: DataFrame, plans: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """For each ``cutoff``, the users active in the 90 days before it, as known then, and whether they ``lapsed``."""
+def saver_examples(transactions: DataFrame, plans: DataFrame, last_cutoff: date) -> DataFrame:
+    """For each ``cutoff``, the users active in the 90 days before it, as known then, and whether they ``lapsed``.
+
+    The cut-offs lie 30 days apart, from ``last_cutoff`` back through the whole history.
+    """
     time, age = F.col("txn_timestamp"), F.col("age")
-    start, end = min(cutoffs) - timedelta(RECENT_DAYS), max(cutoffs) + timedelta(HORIZON_DAYS)
+    # A transaction falls in the horizon of the cut-off before it, and is recent for the next few.
+    in_horizon = -F.pmod(F.datediff(F.to_date(time), day(last_cutoff)), F.lit(HORIZON_DAYS))
     by_plan = (
-        transactions.filter(is_live() & (time >= day(start)) & (time < day(end)))
-        .withColumn("cutoff", F.explode(F.array(*map(day, cutoffs))))
-        .withColumn("age", F.datediff("cutoff", F.to_date(time)))
-        .filter(age.between(1 - HORIZON_DAYS, RECENT_DAYS))
+        transactions.filter(is_live() & (time < day(last_cutoff + timedelta(HORIZON_DAYS))))
+        .withColumn("age", F.explode(F.sequence(in_horizon, F.lit(RECENT_DAYS), F.lit(HORIZON_DAYS))))
+        .withColumn("cutoff", F.date_add(F.to_date(time), age))
+        .filter(F.col("cutoff") <= day(last_cutoff))
         .groupBy("plan_id", "cutoff")
         .agg(
             F.min(F.when(age > 0, age)).alias("days_since_last"),
@@ -50,12 +55,12 @@ def saver_examples(transactions: DataFrame, plans: DataFrame, cutoffs: Sequence[
 def score_savers(transactions: DataFrame, plans: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """Score the savers as of ``cutoff``, and save the model to a new folder.
 
-    It learns from earlier cut-offs whose 30 days had passed by then, so nothing later affects a score.
+    It learns from all earlier cut-offs, whose 30 days had passed by then, so nothing later affects a score.
     """
-    cutoffs = [cutoff - timedelta(HORIZON_DAYS * back) for back in range(TRAINING_CUTOFFS + 1)]
-    examples = materialize(saver_examples(transactions, plans, cutoffs), "saver-examples")
+    examples = materialize(saver_examples(transactions, plans, cutoff), "saver-examples")
     model = fit_classifier(examples.filter(F.col("cutoff") < day(cutoff)), "lapsed", list(_features()))
     model.save(model_folder)
+    log.info("saved the lapse model to %s", model_folder)
     scored = with_probability(model, examples.filter(F.col("cutoff") == day(cutoff)), "lapse_probability")
     return scored.select("user_id", "days_since_last", "lapsed", "lapse_probability")
 

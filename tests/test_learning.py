@@ -94,8 +94,15 @@ def test_who_counts_as_recently_active_and_as_lapsed(spark):
     }
     payments = [payment(f"{name} {time}", time, plan_id=name) for name in times for time in times[name]]
     plans = frame(spark, RAW_PLANS, [plan(name, name) for name in times])
-    examples = lapse.saver_examples(frame(spark, RAW_TRANSACTIONS, payments), plans, [CUTOFF])
-    assert keyed(examples, "user_id", "days_since_last", "lapsed") == {"stays": (1, False), "lapses": (90, True)}
+    examples = lapse.saver_examples(frame(spark, RAW_TRANSACTIONS, payments), plans, CUTOFF)
+    latest = examples.filter(F.col("cutoff") == CUTOFF)
+    assert keyed(latest, "user_id", "days_since_last", "lapsed") == {"stays": (1, False), "lapses": (90, True)}
+
+
+def test_the_oldest_transactions_make_examples_too(spark):
+    payments = frame(spark, RAW_TRANSACTIONS, [payment("t1", may(-3_000))])
+    examples = lapse.saver_examples(payments, frame(spark, RAW_PLANS, [plan("p1")]), CUTOFF)
+    assert keyed(examples, "days_since_last", "lapsed") == {1: True, 31: True, 61: True}
 
 
 def test_segments_are_tight_and_follow_from_the_stored_centres(warehouse, usual):
@@ -148,6 +155,14 @@ def test_the_forecast_learns_a_weekly_rhythm_despite_an_outage():
     assert forecast.extrapolate({}, ahead) == [0] * 28
 
 
+def test_the_forecast_counts_old_days_but_is_not_misled_by_a_stray_one():
+    history = {CUTOFF - timedelta(back): 1_000 for back in range(800, 0, -1)}
+    (usual,) = forecast.extrapolate(history, [CUTOFF])
+    assert forecast.extrapolate(history | {CUTOFF - timedelta(700): 1_001}, [CUTOFF])[0] > usual
+    silence = {CUTOFF - timedelta(back): 0 for back in range(20_000, 800, -1)}
+    assert forecast.extrapolate(silence | history, [CUTOFF]) == pytest.approx([usual], rel=0.01)
+
+
 def test_what_is_odd_for_its_own_plan_ranks_first(any_session):
     amounts = {"small": Decimal(10), "large": Decimal(5_000)}
     habitual = [
