@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestegg.analytics import estimates, savers, savings_plans, statements, volumes
+from nestegg.analytics import estimates, holdings, savers, savings_plans, statements, volumes
 from nestegg.dataset import FIRST_MONTH, LAST_FULL_MONTH, LAST_LOAD_DATE, Dataset
 from nestegg.tables import RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS
 
@@ -61,6 +61,11 @@ def plan_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     return savings_plans.ledger(Dataset(spark, folder).read(RAW_TRANSACTIONS))
 
 
+def fx_holding_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """The naira that each plan has gained on foreign currency, by selling it first in, first out, and by holding it."""
+    return holdings.holding_gains(Dataset(spark, folder).read(RAW_TRANSACTIONS))
+
+
 def plan_contribution_adherence(spark: SparkSession, folder: str) -> DataFrame:
     """How faithfully each plan's schedule was kept up to the day before the last load."""
     tables = Dataset(spark, folder).read_all(RAW_PLANS, RAW_TRANSACTIONS)

@@ -18,10 +18,11 @@ from nestegg.plans.build import (
     build_models,
     list_test_failures,
     model_sizes,
-    publish_models,
+    register_models,
     run_data_tests,
 )
 from nestegg.plans.nightly import Refresh, check_staleness, run_nightly
+from nestegg.plans.publish import publish_marts
 from nestegg.plans.reports import REPORTS, report_on
 from nestegg.plans.upkeep import backfill_fact, compact_tables, refresh_user_keys
 from nestegg.quality.expectations import Outcome, outcome_rows
@@ -89,10 +90,16 @@ def failures(spark: SparkSession, options: Namespace) -> bool:
 def nightly(spark: SparkSession, options: Namespace) -> bool:
     """Sync, build, test and check freshness."""
     warehouse, sources = Warehouse(spark, options.warehouse), _sources(spark, options.sources)
-    run = run_nightly(warehouse, sources, options.run_time, options.refresh, options.lookback_hours)
+    run = run_nightly(warehouse, sources, options.run_time, options.refresh, options.lookback_hours, options.publish)
     return _show_tests(spark, run.tests)
 
 
+def publish(spark: SparkSession, options: Namespace) -> bool:
+    """Make the models the views of a catalog database, for tools that do not use this library."""
+    print(publish_marts(Warehouse(spark, options.warehouse), options.database))
+    return True
+
+
 def freshness(spark: SparkSession, options: Namespace) -> bool:
     """Tell how long ago each raw table was last loaded."""
     ages = check_staleness(Warehouse(spark, options.warehouse).snapshot(), options.run_time)
@@ -132,7 +139,7 @@ def sql(spark: SparkSession, options: Namespace) -> bool:
     stored = Warehouse(spark, options.warehouse).snapshot()
     for table in stored.tables():
         stored.read(table).createOrReplaceTempView(table.name)
-    publish_models(stored)
+    register_models(stored)
     return _show(spark.sql(options.statement), options.output)
 
 
@@ -157,6 +164,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> ArgumentParser:
     arguments = {
         "warehouse": {"help": "the warehouse's root folder"},
+        "database": {"help": "the database that gets the views"},
         "statement": {"help": "a SELECT statement"},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "folder": {"help": "a folder with one <table>.parquet per table"},
@@ -171,10 +179,11 @@ def _parser() -> ArgumentParser:
         "--sources": {"required": True, "help": "a .toml file that names the sources, or a folder of Parquet copies"},
         "--run-time": {"type": datetime.fromisoformat, "default": now(), "help": "an ISO time in UTC; default: now"},
         "--lookback-hours": {"type": _hours, "help": "start this early; default: a database's commit lag"},
-        "--select": {"nargs": "+", "default": (), "metavar": "MODEL", "help": "only these models"},
+        "--select": {"nargs": "+", "default": (), "help": "only these, each a model, a layer or layer.model"},
         "--full-refresh": {"action": "store_true", "help": "rebuild the incremental models from scratch"},
         "--gated": {"action": "store_true", "help": "test each model, and skip the readers of one that fails"},
         "--refresh": {"type": Refresh, "choices": list(Refresh), "default": Refresh.INCREMENTAL},
+        "--publish": {"metavar": "DATABASE", "help": "afterwards, publish the models as this database's views"},
         "--max-age-hours": {"type": _hours, "help": "fail if a table's last load is older"},
         "--output": {"help": "write all rows to this new folder as Parquet, instead of showing the first ones"},
     }
@@ -186,7 +195,8 @@ def _parser() -> ArgumentParser:
         build: ["warehouse", "--select", "--full-refresh", "--gated"],
         test: ["warehouse", "--select"],
         failures: ["warehouse", "--output"],
-        nightly: ["warehouse", "--sources", "--run-time", "--lookback-hours", "--refresh"],
+        nightly: ["warehouse", "--sources", "--run-time", "--lookback-hours", "--refresh", "--publish"],
+        publish: ["warehouse", "database"],
         freshness: ["warehouse", "--run-time", "--max-age-hours"],
         backfill: ["warehouse", "first_month", "last_month", "--sources"],
         rekey: ["warehouse", "--output"],

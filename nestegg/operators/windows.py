@@ -43,12 +43,12 @@ class WindowFunction(NamedTuple):
 
 def running_sum(value: Column) -> WindowFunction:
     """The sum of a non-null ``value`` up to and including each row."""
-    return WindowFunction(
-        within=lambda rows: F.sum(value).over(_up_to(rows, 0)),
-        summary=lambda _: F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(_up_to(slices, -1)),
-        combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
-    )
+    return _running(F.sum, value, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+
+
+def running_min(value: Column) -> WindowFunction:
+    """The least ``value`` up to and including each row."""
+    return _running(F.min, value, F.least)
 
 
 def position() -> WindowFunction:
@@ -58,12 +58,12 @@ def position() -> WindowFunction:
 
 def group_sum(value: Column) -> WindowFunction:
     """The sum of a non-null ``value`` over the whole group."""
-    return WindowFunction(
-        within=lambda rows: F.sum(value).over(_up_to(rows, Window.unboundedFollowing)),
-        summary=lambda _: F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(_up_to(slices, Window.unboundedFollowing)),
-        combine=lambda own, whole: F.coalesce(whole, own),
-    )
+    return _over_group(F.sum, value)
+
+
+def group_min(value: Column) -> WindowFunction:
+    """The least ``value`` of the whole group."""
+    return _over_group(F.min, value)
 
 
 def previous(*columns: Column | str) -> WindowFunction:
@@ -76,6 +76,24 @@ def following(*columns: Column | str) -> WindowFunction:
     return _neighbour(F.struct(*columns), F.lead, F.min_by)
 
 
+def _running(aggregate: Callable, value: Column, combine: Callable) -> WindowFunction:
+    return WindowFunction(
+        within=lambda rows: aggregate(value).over(_up_to(rows, 0)),
+        summary=lambda _: aggregate(value),
+        across=lambda summary, slices: aggregate(summary).over(_up_to(slices, -1)),
+        combine=combine,
+    )
+
+
+def _over_group(aggregate: Callable, value: Column) -> WindowFunction:
+    return WindowFunction(
+        within=lambda rows: aggregate(value).over(_up_to(rows, Window.unboundedFollowing)),
+        summary=lambda _: aggregate(value),
+        across=lambda summary, slices: aggregate(summary).over(_up_to(slices, Window.unboundedFollowing)),
+        combine=lambda own, whole: F.coalesce(whole, own),
+    )
+
+
 def _neighbour(record: Column, shift: Callable, edge: Callable) -> WindowFunction:
     return WindowFunction(
         within=lambda rows: shift(record).over(rows),

@@ -51,10 +51,17 @@ def build_models(warehouse: Warehouse, select: Collection[str] = (), full_refres
     """
     with warehouse.transaction() as transaction:
         store_models(transaction, _models_to_build(transaction, select), full_refresh)
-    publish_models(transaction)
+    register_models(transaction)
     return transaction
 
 
+def selected_models(select: Collection[str]) -> list[Model]:
+    """The models that any selector chooses, by model, by layer or as ``layer.model``; all without a selector."""
+    if unmatched := set(select).difference(*(model.selectors for model in MODELS)):
+        raise ValueError(f"no model matches {sorted(unmatched)}")
+    return [model for model in MODELS if not select or model.selectors & set(select)]
+
+
 def store_models(transaction: Transaction, models: Collection[Model], full_refresh: bool) -> None:
     """Bring the tables of these models up to date, each after those it reads."""
     for step in BUILD_STEPS:
@@ -77,7 +84,7 @@ def build_gated(warehouse: Warehouse, select: Collection[str] = (), full_refresh
             own = run_data_tests(transaction, [model.name])
             statuses[model.name] = "passed" if all(outcome.passed for outcome in own) else "failed"
             outcomes += own
-    publish_models(transaction)
+    register_models(transaction)
     return GatedBuild(transaction, statuses, outcomes)
 
 
@@ -91,7 +98,7 @@ def list_test_failures(stored: Snapshot) -> DataFrame:
     return offending_values(*_tests_of(stored)).drop("number")
 
 
-def publish_models(stored: Snapshot) -> None:
+def register_models(stored: Snapshot) -> None:
     """Register every readable model as a temporary view of the session."""
     for model in MODELS:
         if model.is_readable(stored):
@@ -106,28 +113,21 @@ def model_sizes(stored: Snapshot, select: Collection[str] = ()) -> DataFrame:
             F.lit(model.materialization).alias("materialization"),
             F.count("*").alias("row_count"),
         )
-        for model in _selected(select)
+        for model in selected_models(select)
     }
     return stack_labelled("model", counts)
 
 
 def _tests_of(stored: Snapshot, select: Collection[str] = ()) -> tuple[Frames, list[Expectation]]:
     """The models that the selected models' tests read, and those tests."""
-    names = {model.name for model in _selected(select)}
+    names = {model.name for model in selected_models(select)}
     tests = [test for test in DATA_TESTS if test.model in names]
     needed = {name for test in tests for name, _ in test.columns}
     return {model.name: model.read(stored) for model in MODELS if model.name in needed}, tests
 
 
-def _selected(names: Collection[str]) -> list[Model]:
-    unknown = set(names) - {model.name for model in MODELS}
-    if unknown:
-        raise ValueError(f"unknown models: {sorted(unknown)}")
-    return [model for model in MODELS if not names or model.name in names]
-
-
 def _models_to_build(stored: Snapshot, select: Collection[str]) -> list[Model]:
-    wanted = _selected(select)
+    wanted = selected_models(select)
     for model in reversed(MODELS):
         if not model.is_readable(stored) and any(model.name in reader.upstream for reader in wanted):
             wanted.append(model)

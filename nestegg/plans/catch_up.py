@@ -10,7 +10,7 @@ from nestegg.models.repairs import merge_changes, reassigned
 from nestegg.models.staging import STAGED_TRANSACTIONS, plan_owners, stage_transactions
 from nestegg.operators.changes import changed_after
 from nestegg.operators.joins import lookup
-from nestegg.plans.build import publish_models, store_models
+from nestegg.plans.build import register_models, store_models
 from nestegg.plans.project import MODELS
 from nestegg.sync.control import MODELS_EXACT_THROUGH
 from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS
@@ -33,7 +33,7 @@ def catch_up_models(warehouse: Warehouse, loaded_through: datetime) -> Snapshot:
             # A run that is repeated under its old time may have loaded more rows under that time.
             _apply_loads(transaction, min(datetime.fromisoformat(since), as_utc(loaded_through) - timedelta.resolution))
         transaction.set_mark(MODELS_EXACT_THROUGH, as_utc(loaded_through).isoformat())
-    publish_models(transaction)
+    register_models(transaction)
     return transaction
 
 

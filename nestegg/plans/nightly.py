@@ -12,6 +12,7 @@ from nestegg.models.monitoring import raw_freshness
 from nestegg.plans.build import build_models, run_data_tests
 from nestegg.plans.catch_up import catch_up_models
 from nestegg.plans.project import MODELS
+from nestegg.plans.publish import publish_marts
 from nestegg.quality.expectations import Outcome
 from nestegg.session import side_by_side
 from nestegg.sources import SavingsSources
@@ -48,11 +49,12 @@ def run_nightly(
     run_time: datetime,
     refresh: Refresh = Refresh.INCREMENTAL,
     lookback: timedelta | None = None,
+    publish_as: str | None = None,
 ) -> NightlyRun:
     """Sync the sources, build the models, test them and check freshness, on a new or an existing warehouse.
 
     Failing tests are reported but stop nothing. Every step commits whole or not at all, so a run that
-    stopped anywhere is simply started again.
+    stopped anywhere is simply started again. With ``publish_as``, the models end up as the views of that database.
     """
     syncs = sync_all(warehouse, sources, run_time, lookback)
     if refresh == Refresh.EXACT:
@@ -61,7 +63,10 @@ def run_nightly(
         built = build_models(warehouse, full_refresh=refresh == Refresh.FULL)
     warehouse.fold(*RAW_TABLES, *(model.table for model in MODELS if model.table), only_if_due=True)
     checks = partial(run_data_tests, built), partial(check_staleness, built, run_time)
-    return NightlyRun(syncs, *side_by_side(warehouse.spark, *checks))
+    run = NightlyRun(syncs, *side_by_side(warehouse.spark, *checks))
+    if publish_as:
+        publish_marts(warehouse, publish_as)
+    return run
 
 
 def check_staleness(stored: Snapshot, check_time: datetime) -> dict[str, timedelta | None]:

@@ -30,6 +30,11 @@ class Model:
     """Brings the table up to date. The flag asks for a full refresh."""
     upstream: tuple[str, ...] = ()
 
+    @property
+    def selectors(self) -> set[str]:
+        """The ways to choose this model."""
+        return {self.name, self.layer, f"{self.layer}.{self.name}"}
+
     def is_readable(self, stored: Snapshot) -> bool:
         return self.table is None or stored.exists(self.table)
 

@@ -3,20 +3,41 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nestegg.dataset import LAST_LOAD_DATE, SOURCES_READ_AT, Dataset
 from nestegg.models.marts import FACT, keys_by_plan, transaction_fact
-from nestegg.plans import build, catch_up, nightly, upkeep
+from nestegg.operators.frames import named, stack, stack_labelled
+from nestegg.plans import build, catch_up, nightly, publish, upkeep
 from nestegg.quality.expectations import outcome_rows
+from nestegg.session import materialize
 from nestegg.sync.relational import savings_tables, sync_tables
+from nestegg.sync.runs import sync_all
 from nestegg.sync.users import sync_users
 from nestegg.tables import CONTROL, RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS
 
 log = logging.getLogger(__name__)
 
+_SELECTORS = ("monitoring.data_freshness", "marts", "staging", "fact_savings_transactions")
+# Summing by user first keeps the busiest user from crowding the join.
+_DASHBOARD = """
+WITH by_user AS (
+    SELECT year, month, user_key, count(*) AS transactions, sum(amount * rate) AS gross_value
+    FROM {0}.fact_savings_transactions LEFT JOIN {0}.dim_date ON date_day = transaction_date
+    GROUP BY year, month, user_key
+)
+SELECT
+    year, month, state_code, sum(transactions) AS transactions, count(dim_users.user_key) AS users,
+    coalesce(sum(gross_value), 0) AS gross_value,
+    (SELECT max(last_update) FROM {0}.data_freshness WHERE table_name = 'raw_savingstransaction') AS last_update
+FROM by_user LEFT JOIN {0}.dim_users ON dim_users.user_key = by_user.user_key
+GROUP BY year, month, state_code
+"""
+
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every model after all of them have been rebuilt from the raw tables."""
@@ -69,6 +90,31 @@ def end_to_end_exact_run(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(FACT)
 
 
+def warehouse_selective_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every model after each of four builds that follow a sync and choose models by layer or name."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse(*RAW_TABLES, CONTROL)
+    build.build_models(warehouse)
+    sync_all(warehouse, data.sources(), SOURCES_READ_AT)
+    steps = []
+    for step, selector in enumerate(_SELECTORS, 1):
+        sizes = build.model_sizes(build.build_models(warehouse, [selector]))
+        built = F.col("model").isin([model.name for model in build.selected_models([selector])]).alias("built")
+        steps.append(sizes.select(*named(step=F.lit(step), selector=F.lit(selector)), "model", built, "row_count"))
+    return stack(steps)
+
+
+def marts_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity by month and state as a dashboard's plain SQL finds it, published before and after a nightly run."""
+    data = Dataset(spark, folder)
+    warehouse, database = data.warehouse(*RAW_TABLES, CONTROL), f"marts_{uuid.uuid4().hex}"
+    build.build_models(warehouse)
+    publish.publish_marts(warehouse, database)
+    stages = {"initial": materialize(spark.sql(_DASHBOARD.format(database)), "dashboard")}
+    nightly.run_nightly(warehouse, data.sources(), SOURCES_READ_AT, publish_as=database)
+    return stack_labelled("stage", stages | {"nightly": spark.sql(_DASHBOARD.format(database))})
+
+
 def fact_user_key_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows whose user key had to be repaired after a sync of users and plans."""
     data = Dataset(spark, folder)

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from nestegg.analytics import estimates, savers, savings_plans, statements, volumes
+from nestegg.analytics import estimates, holdings, savers, savings_plans, statements, volumes
 from nestegg.learning import anomalies, forecast
 from nestegg.operators.frames import Frames
 from nestegg.quality import audit, constraints, profiles, suspects
@@ -54,6 +54,7 @@ REPORTS: dict[str, Callable[[RawLayer], DataFrame]] = {
     "dq_orphan_keys": lambda raw: constraints.orphan_keys(raw.transactions, raw.plans, raw.users),
     "dq_unaccepted_values": lambda raw: constraints.unaccepted_codes(raw.transactions, raw.plans),
     "duplicate_payment_suspects": lambda raw: suspects.repeated_payments(raw.transactions),
+    "fx_holding_gains": lambda raw: holdings.holding_gains(raw.transactions),
     "fx_rate_outliers": lambda raw: suspects.outlying_rates(raw.transactions),
     "load_history": lambda raw: profiles.past_loads(raw.by_name),
     "open_plans_by_day": lambda raw: savings_plans.open_plans(raw.plans),

@@ -1,15 +1 @@
-WITH
-    old_staging AS ({{staged_transactions}}),
-    old_fact AS ({{raw_fact}}),
-    restaged AS (
-        SELECT {{staged_columns}}
-        FROM ({{synced_transactions}}) AS t LEFT JOIN ({{synced_plans}}) AS p USING (plan_id)
-        WHERE greatest(t.updated_at, t.deleted_at) > (SELECT coalesce(max(updated_at), {{epoch}}) FROM old_staging)
-    ),
-    staging AS (SELECT * FROM restaged UNION ALL SELECT * FROM old_staging ANTI JOIN restaged USING (txn_id)),
-    taken AS (
-        SELECT {{fact_columns}}
-        FROM staging AS t LEFT JOIN ({{synced_users}}) AS u ON u.uid = t.user_id
-        WHERE NOT t.is_deleted AND t.txn_timestamp > (SELECT coalesce(max(txn_timestamp), {{epoch}}) FROM old_fact)
-    )
-SELECT * FROM taken UNION ALL SELECT * FROM old_fact ANTI JOIN taken USING (txn_id)
+{{nightly_fact}}

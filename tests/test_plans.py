@@ -57,6 +57,14 @@ def test_a_named_model_is_built_with_only_what_it_lacks(warehouse):
         build_models(warehouse, ["stg_savings_plans"])
 
 
+def test_models_are_chosen_by_layer_and_a_selector_without_a_match_builds_nothing(warehouse):
+    assert not build_models(fill(warehouse), ["monitoring.data_freshness"]).exists(STAGED_TRANSACTIONS)
+    with pytest.raises(ValueError, match="staging.dim_users"):
+        build_models(warehouse, ["marts", "staging.dim_users"])
+    built = build_models(warehouse, ["staging"])
+    assert built.exists(STAGED_TRANSACTIONS) and not built.exists(DIM_USERS)
+
+
 def test_a_gated_build_of_clean_data_passes_all_thirteen_tests(warehouse):
     result = build_gated(fill(warehouse))
     assert result.succeeded and len(result.tests) == 13 and warehouse.snapshot().exists(FACT)
