@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+from nestegg.catalog import equivalent_sql
 from nestegg.llm import queries
 from nestegg.llm.inputs import MULTILINGUAL_RANKS, WORD_TOKENIZER, vocabulary_file
+from tests.compare import assert_same_result, physical_plan, run_sql
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
 from tests.llm.samples import bag, stored_rows
@@ -88,7 +90,13 @@ def test_document_quality(spark, folder, texts):
     assert not any(row.kept and row.base_failed for row in found)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.near_duplicates, queries.url_verdicts, queries.document_quality]
+)
+def test_a_query_returns_what_its_sql_states(spark, data_dir, query):
+    assert_same_result(query(spark, data_dir / "sf0.001"), run_sql(data_dir / "sf0.001", equivalent_sql(query)))
+
+
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.document_quality])
 def test_the_filters_run_no_python(spark, folder, query):
-    plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas|RDD", plan)
+    assert not re.search("Python|Arrow|Pandas|RDD", physical_plan(query(spark, folder)))
