@@ -50,8 +50,8 @@ class Layout:
     """Each folder with the SQL condition for its partitions that count. There is one, unless some were replaced."""
     buckets: int = 0
     changes: str | None = None
-    rewritten_bytes: int = 0
-    """What rewriting the changes has cost since the base was written."""
+    spent_bytes: int = 0
+    """What has been written for the changes, again and again, since the base was."""
 
 
 class Snapshot:
@@ -177,15 +177,14 @@ class Transaction(Snapshot):
         changes = self._changes(table, old)
         wanted = max(map(bucket_count, [batch, self._base(table, old), *changes])) if table.bucketed else 0
         buckets = wanted if wanted >= OUTGROWN * old.buckets else old.buckets
-        new = replace(old, buckets=buckets, changes=self._warehouse.write(table, batch, buckets))
-        stored = self._scan(table, new.changes, buckets)
+        folder = self._warehouse.write(table, batch, buckets)
+        stored = self._scan(table, folder, buckets)
         if not stored.isEmpty():
             if changes:
-                merged = self._warehouse.write(table, stack([without_keys(*changes, stored, table.key), stored]), buckets)
-                new = replace(new, changes=merged, rewritten_bytes=old.rewritten_bytes + self._warehouse.size(merged))
-            if buckets != old.buckets:
-                new = replace(new, base=self._write_base(table, self._base(table, old), buckets))
-            self._set(table, new)
+                all_changes = stack([without_keys(*changes, stored, table.key), stored])
+                folder = self._warehouse.write(table, table.conform(all_changes, REMOVED), buckets)
+            base = old.base if buckets == old.buckets else self._write_base(table, self._base(table, old), buckets)
+            self._set(table, Layout(base, buckets, folder, old.spent_bytes + self._warehouse.size(folder)))
         return _stored_rows(stored).selectExpr(*table.quoted_columns)
 
     def _write_base(self, table: Table, rows: DataFrame, buckets: int) -> dict[str, str]:
@@ -233,10 +232,10 @@ class Warehouse:
         return transaction.read(table)
 
     def fold(self, *tables: Table, only_if_due: bool = False) -> None:
-        """Rewrite each table as one folder. That is due once rewriting its changes has cost as much."""
+        """Rewrite each table as one folder. That is due once writing its changes has cost as much."""
         stored = self.snapshot()
         for table, layout in zip(tables, map(stored.layout, tables)):
-            is_due = layout.rewritten_bytes and layout.rewritten_bytes >= sum(map(self.size, layout.base))
+            is_due = layout.spent_bytes and layout.spent_bytes >= sum(map(self.size, layout.base))
             if is_due or not only_if_due and (layout.changes or len(layout.base) > 1):
                 with self.transaction() as transaction:
                     transaction.replace(table, transaction.read(table))
