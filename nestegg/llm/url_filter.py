@@ -66,7 +66,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         fetched = salted_join(tokens, index, ["token"])
     fitting = fetched.filter(F.regexp_instr(address, F.col("expression")) > 0)
     best = fitting.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
-    judged = located.join(best.select("host", "path", "best.rule", "best.verdict"), ["host", "path"], "left")
+    # Against a written table, unlike an aggregate, Spark can split the rows of a very common address.
+    decided = materialize(best.select("host", "path", "best.rule", "best.verdict"), "verdicts")
+    judged = located.join(decided, ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
