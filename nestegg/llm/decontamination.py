@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 from pyspark import Broadcast
@@ -34,7 +35,7 @@ from nestegg.operators.frames import stack
 from nestegg.session import materialize, materialize_steps
 
 WINDOW_WORDS = 10
-# Of benchmark text in one broadcast. Its index takes about three times as much, and seven at the most.
+# Of benchmark text in one broadcast. Its index takes about four times as much, and nine at the most.
 MAX_BROADCAST_BYTES = 16 * 2**20
 BYTES_PER_ITEM = 64
 
@@ -89,40 +90,43 @@ def normalised_words(text: bytes) -> list[bytes]:
 
 
 class WindowSet:
-    """The sorted hashes of a benchmark's windows, each with its item, and the items' words to verify hits by."""
+    """The sorted hashes of a benchmark's windows, each with its place in its item's words to verify hits by."""
 
     def __init__(self, items: Iterable[tuple[str | None, bytes]], window_words: int):
         self._items: list[tuple[str | None, int, bytes]] = []
-        windows = []
+        windows, places = [np.empty(0, np.uint64)], [np.empty((0, 2), np.int32)]
         for item_id, text in items:
             if words := normalised_words(text):
-                width = min(window_words, len(words))
-                self._items.append((item_id, width, _spaced(words)))
-                windows.append(np.unique(ngram_hashes(word_hashes(words), width)))
+                width, spaced = min(window_words, len(words)), _spaced(words)
+                offsets = list(accumulate((len(word) + 1 for word in words), initial=0))
+                distinct = {spaced[offsets[start] : end]: start for start, end in enumerate(offsets[width:])}
+                windows.append(ngram_hashes(word_hashes(words), width)[list(distinct.values())])
+                places.append(np.array([(len(self._items), offsets[start]) for start in distinct.values()], np.int32))
+                self._items.append((item_id, width, spaced))
         self._widths = sorted({width for _, width, _ in self._items})
-        hashes = np.concatenate([np.empty(0, np.uint64), *windows])
+        hashes = np.concatenate(windows)
         order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._owners = np.repeat(np.arange(len(windows), dtype=np.int32), [len(own) for own in windows])[order]
+        self._hashes, self._places = hashes[order], np.concatenate(places)[order]
 
     def scan(self, text: bytes) -> tuple[int, list, list, list[str]]:
         """The text's number of words, its hit runs in words and in bytes, and the ids of the items hit."""
         words = normalised_words(text)
         is_hit, item_ids = bytearray(len(words)), set()
-        for start, width, owners in self._hash_hits(words):
+        for start, width, places in self._hash_hits(words):
             window = _spaced(words[start : start + width])
-            for item_id, item_width, item in map(self._items.__getitem__, owners):
-                if item_width == width and window in item:
+            for number, offset in places:
+                item_id, item_width, item = self._items[number]
+                if item_width == width and item.startswith(window, offset):
                     is_hit[start : start + width] = b"\1" * width
                     item_ids.add(item_id)
         if not item_ids:
             return len(words), [], [], []
         runs = [run.span() for run in re.finditer(b"\1+", is_hit)]
-        places = [word.span() for word in _WORD_BYTES.finditer(text)]
-        in_bytes = [(places[start][0], places[end - 1][1]) for start, end in runs]
+        bounds = [word.span() for word in _WORD_BYTES.finditer(text)]
+        in_bytes = [(bounds[start][0], bounds[end - 1][1]) for start, end in runs]
         return len(words), runs, in_bytes, sorted(item_ids - {None})
 
-    def _hash_hits(self, words: list[bytes]) -> Iterator[tuple[int, int, list[int]]]:
+    def _hash_hits(self, words: list[bytes]) -> Iterator[tuple[int, int, list]]:
         hashes = word_hashes(words)
         for width in self._widths:
             windows = ngram_hashes(hashes, width)
@@ -130,7 +134,7 @@ class WindowSet:
             starts = np.flatnonzero(self._hashes.take(firsts, mode="clip") == windows)
             ends = self._hashes.searchsorted(windows[starts], "right")
             for start, first, end in zip(starts.tolist(), firsts[starts].tolist(), ends.tolist()):
-                yield start, width, self._owners[first:end].tolist()
+                yield start, width, self._places[first:end].tolist()
 
 
 def _spaced(words: list[bytes]) -> bytes:

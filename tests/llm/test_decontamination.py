@@ -58,6 +58,12 @@ def test_a_hash_collision_is_no_hit(monkeypatch):
     assert windows.scan(b"x y b c d b") == (6, [(2, 5)], [(4, 9)], ["1"])
 
 
+def test_a_very_long_item_is_verified_window_by_window():
+    long, periodic = prose(5, 200_000).encode(), b"again " * 100_000
+    windows = WindowSet([("long", long), ("periodic", periodic)], 10)
+    assert windows.scan(long)[1] == [(0, 200_000)] and windows.scan(periodic)[1] == [(0, 100_000)]
+
+
 def test_spans_are_cut_out_and_other_texts_left_alone(spark, benchmark):
     docs = with_clashing_columns(documents(spark, [*ROWS[1:4], (6, None)]), "hit_bytes")
     cut = cut_contaminated(docs, benchmark)
