@@ -12,6 +12,7 @@ The automaton matches text, so bytes are held as the Latin-1 characters of the s
 from __future__ import annotations
 
 import base64
+import unicodedata
 from array import array
 from collections.abc import Mapping
 from functools import lru_cache
@@ -26,6 +27,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from nestegg.llm.columns import text_bytes
 from nestegg.llm.tasks import WordMemo, with_batch_results
@@ -82,12 +85,19 @@ class BacktrackingEncoder:
         self._automaton.make_automaton()
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
+        self._native_pattern = Split(Regex(pattern), "removed", invert=True)
         self._packed_ids = WordMemo(self._pack)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._split(text))), np.int32)
 
+    def _split(self, text: str) -> list[str]:
+        """``regex`` is the faster, but knows letters that are newer than the Unicode tables of common tokenizers."""
+        if text.isascii() or not any(unicodedata.category(character) == "Cn" for character in set(text)):
+            return self._pattern.findall(text)
+        return [word for word, _ in self._native_pattern.pre_tokenize_str(text)]
+
     def _pack(self, match: str) -> bytes:
         word = match.encode().decode("latin-1")
         # A word that is a token stays whole, even if no merges lead to it.

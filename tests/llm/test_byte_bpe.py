@@ -44,6 +44,12 @@ def test_ranks_need_not_come_from_training(seed):
         assert own.encode(word).tolist() == library.encode_ordinary(word)
 
 
+def test_recently_assigned_characters_split_words_as_in_the_library(encoders):
+    own, library = encoders
+    text = " ".join(f"the{chr(point)}'s 1{chr(point)}'ll" for point in (0x88F, 0x1C89, 0x11DE0, 0x323B0, 0x50000))
+    assert own.encode(text).tolist() == library.encode_ordinary(text)
+
+
 def test_one_very_long_word_takes_linear_time(encoders):
     own, library = encoders
     word = "thereinhereby" * 20_000 + "a" * 100_001
