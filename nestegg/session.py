@@ -144,7 +144,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = folder or tempfile.mkdtemp(prefix="nestegg-")
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="nestegg-")
+        Files(spark).expire_at_exit(folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -131,7 +131,8 @@ class Transaction(Snapshot):
         """Start ``table`` from existing Parquet data without copying it. That data is never changed."""
         if self.exists(table):
             raise ValueError(f"table {table.name} already exists")
-        self._set(table, Layout({self._warehouse.files.qualified(location): "true"}))
+        folder = self._warehouse.files.qualified(location).removeprefix(f"{self._warehouse.root}/")
+        self._set(table, Layout({folder: "true"}))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -12,10 +12,13 @@ import pytest
 from nestegg.jvm import Files
 from nestegg.session import (
     DEFAULT_SETTINGS,
+    STEPWISE_SETTINGS,
     is_small,
     materialize,
+    materialize_steps,
     prepare,
     shared_folder,
+    ship_package,
     short_lived_results,
     side_by_side,
     spread_out,
@@ -44,6 +47,24 @@ def test_only_the_results_of_a_block_expire_with_it(spark, tmp_path):
     assert (earlier.exists(), inner.exists(), tmp_path.exists()) == (True, False, True)
 
 
+def test_a_job_s_steps_are_freed_and_its_settings_undone_but_its_result_stays(spark):
+    steps = []
+
+    def job():
+        numbers = materialize(spark.range(3), "step")
+        steps.append(folder_of(numbers))
+        return numbers.filter("id > 0")
+
+    assert materialize_steps(spark, "result", job).count() == 2 and not steps[0].exists()
+    assert not any(spark.conf.get(name, None) for name in STEPWISE_SETTINGS)
+
+
+def test_workers_are_sent_the_package_once(spark):
+    ship_package(spark)
+    ship_package(spark)
+    assert sum("nestegg-" in file for file in spark.sparkContext.listFiles) == 1
+
+
 def test_nothing_is_small_when_broadcasts_are_off(spark, strained):
     assert is_small(spark.range(10))
     assert not is_small(spark.range(10**9)) and not is_small(strained.range(10))
