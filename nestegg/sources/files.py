@@ -6,7 +6,6 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nestegg.functions.documents import as_documents
 from nestegg.functions.times import with_utc_times

@@ -87,9 +87,8 @@ def cut_power(name: str, warehouse: Warehouse, feeds: FeedFolder, after_commit:
         for file in (commits / f"{last}", commits / f".{last}.crc"):
             file.unlink()
         return
-    dying = (warehouse, DyingFeeds(feeds.data)) if name == "landing" else (DyingWarehouse(warehouse, after_commit), feeds)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        catch_up(name, *dying)
+        catch_up(name, DyingWarehouse(warehouse, after_commit), DyingFeeds(feeds.data) if name == "landing" else feeds)
 
 
 @pytest.fixture(scope="module")

@@ -148,7 +148,11 @@ def test_plan_status_transitions(result):
     }
     changes = [fed(day, plan(name, status=status)) for name, life in lives.items() for day, status in life.items()]
     assert result(history.plan_status_transitions, {PLAN_CHANGES: changes * 2}) == Counter(
-        [("active", "paused", 3, 2, 2, 0.75), ("active", "completed", 1, 1, 1, 0.25), ("paused", "active", 2, 2, 1.5, 1)]
+        [
+            ("active", "paused", 3, 2, 2, 0.75),
+            ("active", "completed", 1, 1, 1, 0.25),
+            ("paused", "active", 2, 2, 1.5, 1),
+        ]
     )
 
 
@@ -262,7 +266,8 @@ def test_fact_incremental_drift(result):
 
 
 def test_feed_source_reconciliation(result):
-    source = [payment("agrees", rate=None), payment("differs"), payment("unfed"), payment("old", TRANSACTION_FEED_START)]
+    source = [payment("agrees", rate=None), payment("differs"), payment("unfed")]
+    source.append(payment("as old as the feed", TRANSACTION_FEED_START))
     changes = [
         *[fed(2, payment("agrees", rate=None), SOURCES_READ_AT)] * 2,
         fed(1, payment("agrees"), SOURCES_READ_AT),
