@@ -10,7 +10,10 @@ WITH
         FROM (FROM documents UNION ALL BY NAME FROM benchmark)
     ),
     item_windows AS (
-        SELECT item_id, width, unnest([words[first : first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS run
+        SELECT
+            item_id,
+            width,
+            unnest([words[first : first + width - 1] FOR first IN range(1, len(words) - width + 2)]) AS run
         FROM (SELECT *, least(len(words), 10) AS width FROM worded WHERE doc_id IS NULL AND len(words) > 0)
     ),
     document_windows AS (

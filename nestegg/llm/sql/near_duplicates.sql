@@ -13,7 +13,9 @@ WITH RECURSIVE
         FROM worded
         WHERE len(words) > 0
     ),
-    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ),
     links AS (
         SELECT one, other
         FROM (

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from nestegg.llm.inputs import BENCHMARK, DOCUMENTS, MULTILINGUAL_RANKS, vocabulary_file
 from tests.llm.brute_force import library_encoding
-from tests.llm.samples import bag, edited, frame, prose, with_clashing_columns
+from tests.llm.samples import edited, frame, prose, with_clashing_columns
 
 QUESTION, PASSAGE, LONG, TWICE = prose(1, 12), prose(2, 51), prose(3, 60_000), prose(4, 100)
 ODD_TEXTS = [(1, None), (2, ""), (3, LONG), (4, TWICE), (4, TWICE), (None, "no id")]
