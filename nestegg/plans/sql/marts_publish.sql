@@ -15,12 +15,15 @@ WITH
     )
 SELECT
     stage,
-    year(transaction_date)::INT AS year,
-    month(transaction_date)::INT AS month,
+    year(date_day)::INT AS year,
+    month(date_day)::INT AS month,
     state_code,
     count(*) AS transactions,
     count(DISTINCT people.user_key) AS users,
     coalesce(sum({{naira_value}}), 0) AS gross_value,
     last_update
-FROM facts AS t LEFT JOIN people USING (stage, user_key) JOIN loads USING (stage)
+FROM facts AS t
+LEFT JOIN ({{calendar}}) ON date_day = transaction_date
+LEFT JOIN people USING (stage, user_key)
+JOIN loads USING (stage)
 GROUP BY ALL

@@ -11,9 +11,11 @@ from nestegg.models.marts import DIM_DATE, DIM_USERS, FACT
 from nestegg.models.staging import STAGED_TRANSACTIONS
 from nestegg.plans import project
 from nestegg.plans.build import build_gated, build_models, run_data_tests
+from nestegg.plans.catch_up import catch_up_models
 from nestegg.plans.nightly import Refresh, run_nightly
 from nestegg.plans.upkeep import compact_tables, refresh_user_keys
 from nestegg.sync.relational import reload_tables, savings_tables
+from nestegg.sync.runs import sync_all
 from nestegg.tables import RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS
 from nestegg.warehouse import Warehouse
 from tests.compare import assert_same_result
@@ -142,7 +144,8 @@ def test_exact_runs_end_where_a_full_refresh_would_even_across_a_compaction(stra
     run_nightly(warehouse, first, may(2), Refresh.EXACT)
     compact_tables(warehouse)
     assert warehouse.snapshot().layout(STAGED_TRANSACTIONS).buckets
-    assert failures(run_nightly(warehouse, second, may(4), Refresh.EXACT).tests) == []
+    sync_all(warehouse, second, may(4))
+    assert failures(run_data_tests(catch_up_models(warehouse, may(4)))) == []
     exact, rebuilt = warehouse.snapshot(), build_models(warehouse, full_refresh=True)
     for table in (STAGED_TRANSACTIONS, FACT):
         assert exact.layout(table).changes
