@@ -32,8 +32,9 @@ def ready_made_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL that returns the same rows as ``query``, if there is any."""
-    file = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
-    return with_fragments(file.read_text("utf-8")) if file.is_file() else None
+    package = inspect.getmodule(query).__package__
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql" if package else None
+    return with_fragments(file.read_text("utf-8")) if file and file.is_file() else None
 
 
 def with_fragments(sql: str) -> str:
