@@ -51,7 +51,7 @@ class Layout:
     buckets: int = 0
     changes: str | None = None
     spent_bytes: int = 0
-    """What has been written for the changes, again and again, since the base was."""
+    """What has been written for changes and replaced partitions since the table was last written whole."""
 
 
 class Snapshot:
@@ -146,7 +146,8 @@ class Transaction(Snapshot):
             return self.replace(table, rows)
         kept = {folder: f"{counts} AND ({condition}) IS NOT TRUE" for folder, counts in old.base.items()}
         written = self._write_base(table, rows, old.buckets)
-        self._set(table, replace(old, base=kept | written))
+        spent_bytes = old.spent_bytes + self._warehouse.size(*written)
+        self._set(table, replace(old, base=kept | written, spent_bytes=spent_bytes))
         changes = self._changes(table, old)
         elsewhere = stack([self._base(table, replace(old, base=kept)), *changes])
         moved = matching(self._base(table, replace(old, base=written)), elsewhere, table.key)
