@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestegg.llm.byte_bpe import decode_tokens, encode_texts
+from nestegg.llm.byte_bpe import encode_and_decode
 from nestegg.llm.columns import text_bytes
 from nestegg.llm.decontamination import drop_contaminated
 from nestegg.llm.inputs import BENCHMARK, DOCUMENTS, MULTILINGUAL_RANKS, on_all_cores, read_table, vocabulary_file
@@ -49,8 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text counts as empty."""
-    ranks = vocabulary_file(MULTILINGUAL_RANKS)
-    return decode_tokens(encode_texts(on_all_cores(docs), ranks), ranks).select(
+    return encode_and_decode(on_all_cores(docs), vocabulary_file(MULTILINGUAL_RANKS)).select(
         "doc_id",
         "lang",
         "source",

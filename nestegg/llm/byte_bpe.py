@@ -15,8 +15,9 @@ import base64
 import unicodedata
 from array import array
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 from itertools import pairwise
+from math import inf
 from os import PathLike
 from pathlib import Path
 
@@ -36,6 +37,7 @@ from nestegg.llm.tasks import WordMemo, with_batch_results
 # The words within which the public byte-level rank files were trained to merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PAIRS = 2**17
+REMEMBERED_WORDS = 600_000
 
 
 def encode_texts(docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -45,26 +47,25 @@ def encode_texts(docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLI
     A null or empty text has no tokens, special strings are ordinary text, and bytes that are not UTF-8
     count as U+FFFD. Rows are independent, so repeated ones get equal results and nothing is shuffled.
     """
-    content = Path(rank_file).read_bytes()
-
-    def encode(texts: pa.BinaryArray) -> list[pa.Array]:
-        encoder = _encoder(content, pattern)
-        ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        return [pa.array(ids, pa.list_(pa.int32()))]
-
-    return with_batch_results(docs, encode, text_bytes(), "token_ids array<int>")
+    encode = partial(_encode_batch, Path(rank_file).read_bytes(), pattern)
+    return with_batch_results(docs, lambda texts: [encode(texts)], text_bytes(), "token_ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, rank_file: PathLike | str) -> DataFrame:
     """Add ``decoded``: the bytes that ``token_ids`` stand for; null if the list or an id is null or unknown."""
+    decode, ids = partial(_decode_batch, Path(rank_file).read_bytes()), F.col("token_ids").cast("array<int>")
+    return with_batch_results(encoded, lambda lists: [decode(lists)], ids, "decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, with one Python worker for each task instead of two."""
     content = Path(rank_file).read_bytes()
 
-    def decode(lists: pa.ListArray) -> list[pa.Array]:
-        ids, tokens = _vocabulary(content)
-        spelled = pa.ListArray.from_arrays(lists.offsets, tokens.take(pc.index_in(lists.values, ids)))
-        return [pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)]
+    def round_trip(texts: pa.BinaryArray) -> list[pa.Array]:
+        lists = _encode_batch(content, pattern, texts)
+        return [lists, _decode_batch(content, lists)]
 
-    return with_batch_results(encoded, decode, F.col("token_ids").cast("array<int>"), "decoded binary")
+    return with_batch_results(docs, round_trip, text_bytes(), "token_ids array<int>, decoded binary")
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -84,10 +85,11 @@ class BacktrackingEncoder:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
+        self._merge_steps = cache(self._replay_merges)
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         self._pattern = regex.compile(pattern)
         self._native_pattern = Split(Regex(pattern), "removed", invert=True)
-        self._packed_ids = WordMemo(self._pack)
+        self._packed_ids = WordMemo(self._pack, REMEMBERED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._split(text))), np.int32)
@@ -127,12 +129,45 @@ class BacktrackingEncoder:
         return next((token[:size] for size in range(len(token) - 1, 0, -1) if token[:size] in self._ranks), "")
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens gives those two. An empty ``left`` is the start of a word."""
-        parts, ranks = list(left + right), self._ranks
+        """Whether merging the bytes of two tokens gives those two. An empty ``left`` is the start of a word.
+
+        The tokens' own merges are replayed in rank order, the leftmost first, until one across them would be next.
+        """
+        right_steps = self._merge_steps(right)
+        if not left or not right_steps:
+            return bool(right_steps)
+        left_steps, done_left, done_right = self._merge_steps(left), 0, 0
+        while True:
+            (_, last_part, left_rank), (first_part, _, right_rank) = left_steps[done_left], right_steps[done_right]
+            across = self._ranks.get(last_part + first_part, inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == inf:
+                return True
+            if left_rank <= right_rank:
+                done_left += 1
+            else:
+                done_right += 1
+
+    def _replay_merges(self, token: str) -> list[tuple[str, str, float]]:
+        """The first and last part and the next merge's rank, at each step to a token; none if no merges lead there."""
+        parts, ranks, steps = list(token), self._ranks, []
         while merges := [(ranks[a + b], index) for index, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-            _, index = min(merges)
+            rank, index = min(merges)
+            steps.append((parts[0], parts[-1], rank))
             parts[index] += parts.pop(index + 1)
-        return parts == ([left, right] if left else [right])
+        return [*steps, (token, token, inf)] if len(parts) == 1 else []
+
+
+def _encode_batch(content: bytes, pattern: str, texts: pa.BinaryArray) -> pa.ListArray:
+    encode = _encoder(content, pattern).encode
+    return pa.array([encode(text.decode(errors="replace")) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+
+def _decode_batch(content: bytes, lists: pa.ListArray) -> pa.BinaryArray:
+    ids, tokens = _vocabulary(content)
+    spelled = pa.ListArray.from_arrays(lists.offsets, tokens.take(pc.index_in(lists.values, ids)))
+    return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
 
 
 @lru_cache(maxsize=1)

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestegg.llm.byte_bpe import decode_tokens, encode_texts
+from nestegg.llm.byte_bpe import encode_and_decode
 from nestegg.llm.columns import bytes_outside, text_bytes, total_length
 from nestegg.llm.decontamination import find_contamination
 from nestegg.llm.inputs import (
@@ -41,9 +41,7 @@ REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_rep
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded and decoded again: its number of tokens, and digests of the ids and of the bytes."""
-    ranks = vocabulary_file(MULTILINGUAL_RANKS)
-    encoded = encode_texts(read_documents(spark, folder), ranks).select("doc_id", "token_ids")
-    return decode_tokens(encoded, ranks).select(
+    return encode_and_decode(read_documents(spark, folder), vocabulary_file(MULTILINGUAL_RANKS)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nestegg.llm.byte_bpe import BacktrackingEncoder, decode_tokens, encode_texts, parse_ranks
+from nestegg.llm.byte_bpe import BacktrackingEncoder, decode_tokens, encode_and_decode, encode_texts, parse_ranks
 from nestegg.llm.inputs import MULTILINGUAL_RANKS, vocabulary_file
 from tests.llm.brute_force import library_encoding
 from tests.llm.samples import bag, documents, frame, odd_rows, with_clashing_columns
@@ -66,8 +66,8 @@ def test_odd_rows_make_the_round_trip(spark):
     library = library_encoding(RANKS)
     texts = [(key, text or "") for key, text in odd_rows()]
     expected = [(key, tuple(library.encode_ordinary(text)), text.encode(), "extra") for key, text in texts]
-    decoded = decode_tokens(encode_texts(docs, RANKS), RANKS)
-    assert bag(decoded, "doc_id", "token_ids", "decoded", "record") == Counter(expected)
+    for decoded in (decode_tokens(encode_texts(docs, RANKS), RANKS), encode_and_decode(docs, RANKS)):
+        assert bag(decoded, "doc_id", "token_ids", "decoded", "record") == Counter(expected)
 
 
 def test_bytes_that_are_not_utf8_become_the_replacement_character(spark):
