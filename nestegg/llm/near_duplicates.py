@@ -63,8 +63,8 @@ def _label_rows(docs: DataFrame, similarity: Similarity, block_texts: int) -> Da
     nodes = _distinct_sets(rows)
     components = _components(_members(_circles(nodes, similarity), nodes, texts), similarity)
     labelled = _labelled(nodes.select("node", "digest", "first_id"), components)
-    first_ids = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    by_digest = materialize(labelled.join(first_ids, "label").select("digest", "component_id"), "components")
+    named_components = _with_group_values(labelled, "label", component_id=F.min("first_id"))
+    by_digest = materialize(named_components.select("digest", "component_id"), "components")
 
     found = lookup(rows.select("doc_id", "n_shingles", "digest", ROW_KEY), by_digest, "digest")
     component = F.coalesce("component_id", "doc_id")
@@ -91,17 +91,17 @@ def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     # Of the values that two sketches must share, all but one may lie among the commonest.
     needed = F.ceil(F.col("retained") * similarity.least_matches / similarity.sketch_size)
     rarest = F.slice("values", 1, F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int"))
-    lists = materialize(by_node.select("node", "typicality", F.explode(rarest).alias("value")), "lists")
-    hubs = lists.groupBy("value").agg(*named(hub=F.max(F.struct("typicality", "node"))["node"], size=F.count("*")))
-    return materialize(lists.join(hubs.filter(F.col("size") > 1), "value").select("hub", "node").distinct(), "circles")
+    lists = by_node.select("node", "typicality", F.explode(rarest).alias("value"))
+    led = _with_group_values(lists, "value", hub=F.max(F.struct("typicality", "node"))["node"], size=F.count("*"))
+    return led.filter(F.col("size") > 1).select("hub", "node").distinct()
 
 
 def _members(circles: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes of each circle with their texts and sketches, and the number of ``blocks`` that the circle fills."""
     shares = circles.join(nodes.select("node", "block_share"), "node")
-    sizes = shares.groupBy("hub").agg(F.ceil(F.sum("block_share")).alias("blocks"))
-    by_node = circles.join(sizes, "hub").groupBy("node").agg(F.collect_list(F.struct("hub", "blocks")).alias("circles"))
-    with_texts = by_node.join(nodes, "node").join(texts.select(ROW_KEY, "text").dropDuplicates([ROW_KEY]), ROW_KEY)
+    sized = _with_group_values(shares, "hub", blocks=F.ceil(F.sum("block_share")))
+    by_node = sized.groupBy("node").agg(F.collect_list(F.struct("hub", "blocks")).alias("circles"))
+    with_texts = by_node.join(nodes, "node").join(texts.select(ROW_KEY, "text"), ROW_KEY).dropDuplicates([ROW_KEY])
     members = with_texts.select(F.inline("circles"), "node", "n_shingles", "block_share", "sketch", "text")
     return materialize(members, "members")
 
@@ -154,5 +154,11 @@ def _links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     return map_groups(members, ["hub", "block"], link, "node bigint, component bigint", hub_first)
 
 
+def _with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Give each row aggregates of its group. Unlike a window, this gathers no group in one task."""
+    rows = materialize(rows, f"by-{key}")
+    return lookup(rows, rows.groupBy(key).agg(*named(**aggregates)), key)
+
+
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
