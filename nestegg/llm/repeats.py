@@ -37,8 +37,8 @@ from nestegg.llm.columns import (
 )
 from nestegg.llm.suffix_sort import common_prefix, deep_shallow_sort
 from nestegg.llm.tasks import map_rows, with_results
-from nestegg.operators.frames import named, stack
-from nestegg.operators.joins import lookup, matching
+from nestegg.operators.frames import named, present, stack
+from nestegg.operators.joins import lookup
 from nestegg.session import materialize, materialize_steps, prepare
 
 MIN_REPEAT_BYTES = 400
@@ -85,7 +85,7 @@ def _repeated_spans(texts: DataFrame, anchoring: Anchoring, max_pieces_per_core:
     places = pieces.select("piece_id", ROW_KEY, "start", "last_start")
     placed = lookup(places, materialize(matches, "matches"), "piece_id")
     covered = span(F.col("start") + F.col("match_start"), F.col("last_start") + F.col("match_end"))
-    by_text = placed.filter(F.col("match_end").isNotNull()).groupBy(ROW_KEY).agg(F.collect_set(covered).alias("spans"))
+    by_text = placed.filter(present("match_end")).groupBy(ROW_KEY).agg(F.collect_set(covered).alias("spans"))
     return by_text.select(ROW_KEY, merged_spans(F.col("spans")).alias("repeated_bytes"))
 
 
@@ -96,7 +96,8 @@ def _pieces_with_shared_cores(texts: DataFrame, anchoring: Anchoring) -> DataFra
     stored = materialize(listed.select("short_key", "cores"), "cores")
     cores = stored.select("short_key", F.explode("cores").alias("core"))
     shared = cores.groupBy("core").count().filter(F.col("count") > 1)
-    wanted = matching(cores, shared, ["core"]).groupBy("short_key").agg(F.collect_set("core").alias("cores"))
+    recurring = lookup(cores, materialize(shared, "shared-cores"), "core").filter(present("count"))
+    wanted = recurring.groupBy("short_key").agg(F.collect_set("core").alias("cores"))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((key, *piece) for key, text, own in rows for piece in anchoring.pieces(text, set(own)))
@@ -113,9 +114,10 @@ def _split_crowded(pieces: DataFrame, anchoring: Anchoring, max_pieces_per_core:
         crowded = materialize(sizes.filter(F.col("size") > max_pieces_per_core), "crowded")
         if crowded.isEmpty():
             break
-        settled.append(pieces.join(crowded, "core", "left_anti"))
+        sized = lookup(pieces, crowded, "core")
+        settled.append(sized.filter(~present("size")).drop("size"))
         anchoring = anchoring.narrowed()
-        wide = matching(pieces, crowded, ["core"]).select(ROW_KEY, *Piece._fields)
+        wide = sized.filter(present("size")).select(ROW_KEY, *Piece._fields)
         pieces = _stored(map_rows(wide, partial(_split, anchoring), _PIECES))
     return stack([*settled, pieces])
 
