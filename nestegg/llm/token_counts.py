@@ -24,6 +24,8 @@ from nestegg.llm.tasks import WordMemo, with_batch_results
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
+# With twice as many stretches between spaces, about 200 MB in a worker.
+REMEMBERED_WORDS = 600_000
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: PathLike | str) -> DataFrame:
@@ -84,8 +86,8 @@ class TokenCounter:
         self._around_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
         # Where white space only separates words, what stands between spaces can be counted alone and remembered.
         self._drops_spaces = not self._words(" \t\n\v\f\r") and not re.search(r"\s", "".join(specials))
-        self._stretch_counts = WordMemo(self._count_stretch)
-        self._word_counts = WordMemo(self._count_word)
+        self._stretch_counts = WordMemo(self._count_stretch, 2 * REMEMBERED_WORDS)
+        self._word_counts = WordMemo(self._count_word, REMEMBERED_WORDS)
 
     def count(self, text: bytes) -> int:
         return sum(map(self._stretch_counts.__getitem__, text.split() if self._drops_spaces else [text]))
