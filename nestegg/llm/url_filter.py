@@ -7,14 +7,16 @@ expressions of those are run, so the work for an address hardly grows with the l
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from nestegg.llm.columns import lower_ascii, text_or_empty
+from nestegg.llm.columns import let, lower_ascii, text_or_empty, with_fields
 from nestegg.operators.frames import literal_rows, named, present
-from nestegg.operators.joins import fits_broadcast, matching, salted_join
+from nestegg.operators.joins import lookup, salted_join
 from nestegg.session import materialize, prepare
 
 ALLOW, BLOCK = "allow", "block"
@@ -24,6 +26,8 @@ TOKEN = r"[A-Za-z0-9]+"
 WHOLE_TOKEN = r"(?<![A-Za-z0-9*])[A-Za-z0-9]++(?!\*)"
 # Every address has this token, and a rule without a whole token is filed under it.
 ANY_TOKEN = ""
+# Some ten thousand rules.
+MAX_INLINE_BYTES = 2 * 2**20
 
 
 def url_host(url: Column) -> Column:
@@ -41,34 +45,26 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFra
     return literal_rows(spark, {"verdict": "string", "rule": "string"}, rules)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_inline_bytes: int = MAX_INLINE_BYTES
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it (or null) and the ``verdict``.
 
     ``rules`` has ``verdict`` (allow or block) and ``rule``: a host and the start of a path, such as
     ``example.org/forum/``, in both of which ``*`` stands for any text. A rule fits its host and all subdomains.
     The longest rule that fits wins; of equally long ones a block, then the last in sort order. Without any,
     the verdict is ``default``. Rules with a null are ignored, repeated ones count once, and an unknown verdict
-    stops the job. A url that is null or has no ``://`` has an empty host and path. Equal urls are judged once,
-    however long they are, and every row gets its result.
+    stops the job. A url that is null or has no ``://`` has an empty host and path. Urls of any length are taken
+    whole, and repeated rows get equal results.
+
+    An index of up to ``max_inline_bytes`` travels with the plan, and no page is shuffled. A larger one is joined.
     """
     prepare(pages.sparkSession)
     url = text_or_empty("url")
     located = pages.drop("rule", "verdict").withColumns({"host": url_host(url), "path": url_path(url)})
-    addresses = materialize(located.select("host", "path").distinct(), "addresses")
-    address = F.concat("host", "path")
-    own_tokens = F.array_append(F.array_distinct(F.regexp_extract_all(address, F.lit(TOKEN), 0)), ANY_TOKEN)
-    tokens = addresses.withColumn("token", F.explode(own_tokens))
-
-    index = materialize(index_rules(rules, tokens), "rules")
-    if fits_broadcast(index):
-        fetched = tokens.join(F.broadcast(index), "token")
-    else:
-        fetched = salted_join(tokens, index, ["token"])
-    fitting = fetched.filter(F.regexp_instr(address, F.col("expression")) > 0)
-    best = fitting.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
-    # Against a written table, unlike an aggregate, Spark can split the rows of a very common address.
-    decided = materialize(best.select("host", "path", "best.rule", "best.verdict"), "verdicts")
-    judged = located.join(decided, ["host", "path"], "left")
+    index = materialize(index_rules(rules, located.select(F.explode(_tokens()).alias("token"))), "rules")
+    n_rules, size = index.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    judged = _by_inline_index(located, index, n_rules) if (size or 0) <= max_inline_bytes else _by_join(located, index)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
@@ -81,13 +77,54 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     whole_tokens = F.regexp_extract_all(F.concat(host, F.lit("/"), path, F.lit("*")), F.lit(WHOLE_TOKEN), 0)
     distinct = rules.filter(present("rule", "verdict")).select("rule", verdict.alias("verdict")).distinct()
     options = distinct.withColumn("token", F.explode_outer(whole_tokens))
-    counts = matching(tokens.groupBy("token").count(), options, ["token"])
+    in_rules = options.select("token", F.lit(True).alias("is_in_rules")).distinct()
+    counts = lookup(tokens, in_rules, "token").filter("is_in_rules").groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     filed = options.join(counts, "token", "left").groupBy("rule", "verdict").agg(F.min(rarity)["token"].alias("token"))
     entry = named(token=F.coalesce("token", F.lit(ANY_TOKEN)), expression=_expression(host, path))
     return filed.select(*entry, "rule", "verdict")
 
 
+def _by_inline_index(located: DataFrame, index: DataFrame, n_rules: int) -> DataFrame:
+    """The index as a constant hash table. A map would not do, as Spark searches those entry by entry."""
+
+    def slot_of(token: Column) -> Column:
+        return F.pmod(F.hash(token), F.lit(len(slots)))
+
+    slots: list[list[dict]] = [[] for _ in range(n_rules + 1)]
+    for slot, entry in index.select(slot_of(F.col("token")), F.struct("*")).collect():
+        slots[slot].append(entry.asDict())
+    table = F.from_json(F.lit(json.dumps(slots)), ArrayType(ArrayType(index.schema)))
+
+    def fitting(token: Column) -> Column:
+        return F.filter(table[slot_of(token)], lambda entry: F.when(entry["token"] == token, _fits(entry)))
+
+    best = F.array_max(F.transform(F.flatten(F.transform(_tokens(), fitting)), _precedence))
+    return with_fields(located, let(best, lambda found: F.struct(*named(rule=found["rule"], verdict=found["verdict"]))))
+
+
+def _by_join(located: DataFrame, index: DataFrame) -> DataFrame:
+    addresses = materialize(located.select("host", "path").distinct(), "addresses")
+    fetched = salted_join(addresses.withColumn("token", F.explode(_tokens())), index, ["token"])
+    best = fetched.filter(_fits(fetched)).groupBy("host", "path").agg(F.max(_precedence(fetched)).alias("best"))
+    # Against a written table, unlike an aggregate, Spark can split the rows of a very common address.
+    decided = materialize(best.select("host", "path", "best.rule", "best.verdict"), "verdicts")
+    return located.join(decided, ["host", "path"], "left")
+
+
+def _tokens() -> Column:
+    own = F.regexp_extract_all(F.concat("host", "path"), F.lit(TOKEN), 0)
+    return F.array_append(F.array_distinct(own), ANY_TOKEN)
+
+
+def _fits(entry: Column | DataFrame) -> Column:
+    return F.regexp_instr(F.concat("host", "path"), entry["expression"]) > 0
+
+
+def _precedence(entry: Column | DataFrame) -> Column:
+    return F.struct(*named(length=F.length(entry["rule"]), verdict=entry["verdict"], rule=entry["rule"]))
+
+
 def _expression(host: Column, path: Column) -> Column:
     """What a host followed by its path must match. A wildcard in the path takes its first fit and never retries."""
 

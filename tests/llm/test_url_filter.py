@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from nestegg.llm.queries import URL_RULES
-from nestegg.llm.url_filter import ALLOW, BLOCK, index_rules, judge_urls, rule_table
+from nestegg.llm.url_filter import ALLOW, BLOCK, MAX_INLINE_BYTES, index_rules, judge_urls, rule_table
 from tests.llm.brute_force import url_verdict
 from tests.llm.samples import bag, frame, with_clashing_columns
 
@@ -31,14 +32,19 @@ WORKED = {
 }
 
 
-def test_worked_addresses_in_repeated_rows_without_ids(spark):
+@pytest.fixture(params=[MAX_INLINE_BYTES, 0], ids=["inline", "joined"])
+def judge(request):
+    return partial(judge_urls, max_inline_bytes=request.param)
+
+
+def test_worked_addresses_in_repeated_rows_without_ids(spark, judge):
     pages = frame(spark, PAGES, [(None, url) for url in [*WORKED] * 2])
-    judged = judge_urls(with_clashing_columns(pages, "host", "Rule", "token", "best"), rule_table(spark, URL_RULES))
+    judged = judge(with_clashing_columns(pages, "host", "Rule", "token", "best"), rule_table(spark, URL_RULES))
     expected = Counter({(url, *result, "extra"): 2 for url, result in WORKED.items()})
     assert bag(judged, "url", "host", "path", "rule", "verdict", "token") == expected
 
 
-def test_random_rules_with_wildcards_and_ties_equal_brute_force(any_session):
+def test_random_rules_with_wildcards_and_ties_equal_brute_force(any_session, judge):
     chance = random.Random(1)
 
     def address(*extra: str) -> str:
@@ -48,7 +54,7 @@ def test_random_rules_with_wildcards_and_ties_equal_brute_force(any_session):
     rules = [(chance.choice([ALLOW, BLOCK]), address("*")) for _ in range(150)]
     urls = [f"http://{address()}" for _ in range(500)]
     listed = frame(any_session, "verdict string, rule string", [*rules, (None, "a/"), (BLOCK, None)])
-    judged = judge_urls(frame(any_session, PAGES, enumerate(urls)), listed)
+    judged = judge(frame(any_session, PAGES, enumerate(urls)), listed)
     assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter((u, *url_verdict(u, rules)) for u in urls)
 
 
