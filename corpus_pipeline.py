@@ -24,6 +24,8 @@ from nestegg.session import materialize
 NEAR_COPY = Similarity(percent=80, shingle_words=5)
 # Fifty words, even short ones.
 MIN_PASSAGE_BYTES = 200
+# The shuffles of the earlier stages fill an executor's heap, which leaves its Python workers little memory.
+REMEMBERED_WORDS = 120_000
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text counts as empty."""
-    return encode_and_decode(on_all_cores(docs), vocabulary_file(MULTILINGUAL_RANKS)).select(
+    ranks = vocabulary_file(MULTILINGUAL_RANKS)
+    return encode_and_decode(on_all_cores(docs), ranks, remembered_words=REMEMBERED_WORDS).select(
         "doc_id",
         "lang",
         "source",

@@ -36,18 +36,21 @@ from nestegg.llm.tasks import WordMemo, with_batch_results
 
 # The words within which the public byte-level rank files were trained to merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 2**17
 REMEMBERED_WORDS = 600_000
+WORDS_PER_REMEMBERED_PAIR = 4
 
 
-def encode_texts(docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Add ``token_ids``: the ranks of each whole text, every match of ``pattern`` encoded by itself.
 
     ``rank_file`` has one base64 token and its rank per line. It is read here and travels with the job.
     A null or empty text has no tokens, special strings are ordinary text, and bytes that are not UTF-8
     count as U+FFFD. Rows are independent, so repeated ones get equal results and nothing is shuffled.
+    A worker spends about 200 bytes on each of its ``remembered_words``, which save time and never change a result.
     """
-    encode = partial(_encode_batch, Path(rank_file).read_bytes(), pattern)
+    encode = partial(_encode_batch, Path(rank_file).read_bytes(), pattern, remembered_words)
     return with_batch_results(docs, lambda texts: [encode(texts)], text_bytes(), "token_ids array<int>")
 
 
@@ -57,12 +60,14 @@ def decode_tokens(encoded: DataFrame, rank_file: PathLike | str) -> DataFrame:
     return with_batch_results(encoded, lambda lists: [decode(lists)], ids, "decoded binary")
 
 
-def encode_and_decode(docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """``decode_tokens`` of ``encode_texts``, with one Python worker for each task instead of two."""
     content = Path(rank_file).read_bytes()
 
     def round_trip(texts: pa.BinaryArray) -> list[pa.Array]:
-        lists = _encode_batch(content, pattern, texts)
+        lists = _encode_batch(content, pattern, remembered_words, texts)
         return [lists, _decode_batch(content, lists)]
 
     return with_batch_results(docs, round_trip, text_bytes(), "token_ids array<int>, decoded binary")
@@ -76,7 +81,9 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BacktrackingEncoder:
     """Encodes texts by one vocabulary, which must have a token for each single byte."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
+    ):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         if any(chr(byte) not in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -86,10 +93,10 @@ class BacktrackingEncoder:
         self._automaton.make_automaton()
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
         self._merge_steps = cache(self._replay_merges)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        self._compatible = lru_cache(remembered_words // WORDS_PER_REMEMBERED_PAIR)(self._stay_apart)
         self._pattern = regex.compile(pattern)
         self._native_pattern = Split(Regex(pattern), "removed", invert=True)
-        self._packed_ids = WordMemo(self._pack, REMEMBERED_WORDS)
+        self._packed_ids = WordMemo(self._pack, remembered_words)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._split(text))), np.int32)
@@ -159,8 +166,8 @@ class BacktrackingEncoder:
         return [*steps, (token, token, inf)] if len(parts) == 1 else []
 
 
-def _encode_batch(content: bytes, pattern: str, texts: pa.BinaryArray) -> pa.ListArray:
-    encode = _encoder(content, pattern).encode
+def _encode_batch(content: bytes, pattern: str, remembered_words: int, texts: pa.BinaryArray) -> pa.ListArray:
+    encode = _encoder(content, pattern, remembered_words).encode
     return pa.array([encode(text.decode(errors="replace")) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
 
@@ -171,9 +178,9 @@ def _decode_batch(content: bytes, lists: pa.ListArray) -> pa.BinaryArray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes, pattern: str) -> BacktrackingEncoder:
+def _encoder(content: bytes, pattern: str, remembered_words: int) -> BacktrackingEncoder:
     """A worker keeps its encoder, with all that it remembers, from task to task."""
-    return BacktrackingEncoder(parse_ranks(content), pattern)
+    return BacktrackingEncoder(parse_ranks(content), pattern, remembered_words)
 
 
 @lru_cache(maxsize=1)
