@@ -50,11 +50,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return _unpack(rows.withColumn(name, F.explode(F.array(record))), name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def never_broadcast(by_document: DataFrame) -> DataFrame:
+    """For a join side with a list for each document. It packs so well that its files' size is no bound on it."""
+    return by_document.hint("shuffle_hash")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with the columns of ``findings``, which has at most one row for each ``row_key``."""
     key, name = unused_name(docs, ROW_KEY), unused_name(docs, "finding")
     packed = findings.select(F.col(ROW_KEY).alias(key), F.struct(*findings.drop(ROW_KEY).columns).alias(name))
-    return _unpack(docs.withColumn(key, row_key()).join(packed, key, how).drop(key), name)
+    return _unpack(docs.withColumn(key, row_key()).join(never_broadcast(packed), key, "left").drop(key), name)
 
 
 def span(start: Column, end: Column) -> Column:

@@ -28,6 +28,7 @@ from nestegg.llm.columns import (
     ROW_KEY,
     SPANS,
     merged_spans,
+    never_broadcast,
     originals_without,
     row_key,
     span,
@@ -102,7 +103,7 @@ def _pieces_with_shared_cores(texts: DataFrame, anchoring: Anchoring) -> DataFra
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((key, *piece) for key, text, own in rows for piece in anchoring.pieces(text, set(own)))
 
-    asked = texts.join(materialize(wanted, "wanted"), "short_key").select(ROW_KEY, "text", "cores")
+    asked = texts.join(never_broadcast(materialize(wanted, "wanted")), "short_key").select(ROW_KEY, "text", "cores")
     return _stored(map_rows(asked, cut, _PIECES))
 
 
