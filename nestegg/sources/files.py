@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nestegg.functions.documents import as_documents
-from nestegg.functions.times import with_utc_times
-from nestegg.jvm import Files
+from nestegg.functions.times import now, with_utc_times
+from nestegg.jvm import Files, stored_bytes
 from nestegg.session import prepare
 from nestegg.sources import SchemaDriftError
 from nestegg.tables import Table
 
+Receipt = Mapping[str, str]
+# As Spark's filters on the times of files take them, in the session's zone.
+_FILE_TIME = "%Y-%m-%dT%H:%M:%S"
+
 
 def read_parquet(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read with the declared schema. Zoneless times come back as UTC instants."""
@@ -39,11 +46,39 @@ class ParquetSource:
     table: Table
 
     def read(self, spark: SparkSession) -> DataFrame:
-        found = spark.read.option("mergeSchema", True).parquet(self.location).columns
+        self._check_columns(spark)
+        return read_parquet(spark, self.location, self.table)
+
+    def read_with_receipt(self, spark: SparkSession, earlier: Receipt | None) -> tuple[DataFrame, Receipt]:
+        """Like ``read``, but without checking the files again that the receipt of an ``earlier`` read covers.
+
+        A receipt is a moment and a digest of the files that were older. A copy may arrive with an old time of
+        its own; the digest then differs, and all files are checked.
+        """
+        moment = now().strftime(_FILE_TIME)
+        receipt = {"before": moment, "digest": self._digest(spark, moment)}
+        if earlier and earlier["digest"] == self._digest(spark, earlier["before"]):
+            just_before = datetime.fromisoformat(earlier["before"]) - timedelta(seconds=1)
+            self._check_columns(spark, modifiedAfter=just_before.strftime(_FILE_TIME))
+        else:
+            self._check_columns(spark)
+        return read_parquet(spark, self.location, self.table), receipt
+
+    def _check_columns(self, spark: SparkSession, **file_filter: str) -> None:
+        if file_filter and not self._listed(spark, **file_filter).inputFiles():
+            return
+        found = spark.read.options(mergeSchema=True, **file_filter).parquet(self.location).columns
         drifted = sorted(set(found) ^ set(self.table.columns))
         if drifted:
             raise SchemaDriftError(f"{self.location} differs from the declared {self.table.name} in {drifted}")
-        return read_parquet(spark, self.location, self.table)
+
+    def _digest(self, spark: SparkSession, before: str) -> str:
+        older = self._listed(spark, modifiedBefore=before)
+        return sha256(repr((self.table.ddl, sorted(older.inputFiles()), stored_bytes(older))).encode()).hexdigest()
+
+    def _listed(self, spark: SparkSession, **file_filter: str) -> DataFrame:
+        """The files that pass a filter on their times. With a declared schema, Spark opens none of them."""
+        return prepare(spark).read.schema(self.table.ddl).options(**file_filter).parquet(self.location)
 
 
 @dataclass(frozen=True)

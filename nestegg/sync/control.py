@@ -17,6 +17,8 @@ from nestegg.functions.money import AMOUNT_TOTAL
 from nestegg.functions.times import EPOCH, as_utc, from_micros, instant
 from nestegg.operators.frames import literal_rows, named, stack
 from nestegg.session import side_by_side
+from nestegg.sources import Source
+from nestegg.sources.files import ParquetSource
 from nestegg.tables import CONTROL, RAW_PLANS, RAW_TABLES, RAW_TRANSACTIONS, RAW_USERS, Table
 from nestegg.warehouse import Snapshot, Transaction, Warehouse
 
@@ -71,6 +73,16 @@ def read_watermarks(control: DataFrame, source_names: Sequence[str] = SOURCE_NAM
     return {name: stored.get(name) or EPOCH for name in source_names}
 
 
+def read_source(transaction: Transaction, source_name: str, source: Source) -> DataFrame:
+    """A source's rows. Of Parquet files, only those that no published load has seen have their columns checked."""
+    if not isinstance(source, ParquetSource):
+        return source.read(transaction.spark)
+    mark = f"checked files of {source_name}"
+    rows, receipt = source.read_with_receipt(transaction.spark, transaction.mark(mark))
+    transaction.set_mark(mark, receipt)
+    return rows
+
+
 def run_loads(warehouse: Warehouse, run_time: datetime, *stores: Loads) -> list[SyncResult]:
     """Load from the stores side by side. All tables and control rows change together or not at all.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestegg.functions.times import instant
@@ -17,7 +17,15 @@ from nestegg.operators.joins import matching
 from nestegg.session import materialize
 from nestegg.sources import SavingsSources, SchemaDriftError, Source
 from nestegg.sources.databases import JdbcSource
-from nestegg.sync.control import MODELS_EXACT_THROUGH, PLANS_SOURCE, TRANSACTIONS_SOURCE, Loads, SyncResult, run_loads
+from nestegg.sync.control import (
+    MODELS_EXACT_THROUGH,
+    PLANS_SOURCE,
+    TRANSACTIONS_SOURCE,
+    Loads,
+    SyncResult,
+    read_source,
+    run_loads,
+)
 from nestegg.tables import RAW_PLANS, RAW_TRANSACTIONS, Table
 from nestegg.warehouse import Transaction, Warehouse
 
@@ -34,9 +42,9 @@ class TableSync:
     target: Table
     control_name: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, transaction: Transaction) -> DataFrame:
         """The source's rows. Fails rather than drop a column that the target has no place for."""
-        rows = self.source.read(spark)
+        rows = read_source(transaction, self.control_name, self.source)
         unknown = [name for name in rows.columns if name not in self.target.columns]
         if unknown:
             raise SchemaDriftError(f"{self.target.name} has no column for {unknown}")
@@ -85,7 +93,7 @@ def reload_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: d
     """
     with warehouse.transaction() as transaction:
         for table in tables:
-            transaction.replace(table.target, _stamped(table.read(warehouse.spark), run_time))
+            transaction.replace(table.target, _stamped(table.read(transaction), run_time))
         transaction.set_mark(MODELS_EXACT_THROUGH, None)
 
 
@@ -98,7 +106,7 @@ def heal_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: dat
     purged = F.col("stored").withField("deleted_at", F.coalesce("stored.deleted_at", instant(run_time)))
     with warehouse.transaction() as transaction:
         for table in tables:
-            rows, key = table.read(warehouse.spark), table.target.key
+            rows, key = table.read(transaction), table.target.key
             if not rows.isEmpty():
                 pairs = pair_up(rows, transaction.read(table.target), key, "full")
                 wrong = pairs.withColumn("source", F.coalesce("source", purged)).filter(differs())
@@ -108,7 +116,7 @@ def heal_tables(warehouse: Warehouse, tables: Sequence[TableSync], run_time: dat
 def append_unseen(warehouse: Warehouse, table: TableSync, run_time: datetime) -> int:
     """Add the source rows whose key is not stored, whatever their times, and tell how many there were."""
     with warehouse.transaction() as transaction:
-        unseen = table.read(warehouse.spark).join(transaction.read(table.target), list(table.target.key), "left_anti")
+        unseen = table.read(transaction).join(transaction.read(table.target), list(table.target.key), "left_anti")
         return transaction.upsert(table.target, _stamped(unseen, run_time)).count()
 
 
@@ -123,7 +131,7 @@ def _load(
 ) -> SyncResult:
     key = table.target.key
     stored = transaction.read(table.target)
-    batch = changes = table.read(transaction.spark).filter(changed_after(watermark - lookback))
+    batch = changes = table.read(transaction).filter(changed_after(watermark - lookback))
     if lookback:
         # The comparison and the counters must all see one read of a source that may be changing.
         batch = materialize(batch, "extract")

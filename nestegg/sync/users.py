@@ -16,7 +16,7 @@ from nestegg.operators.frames import literal_rows, named, present
 from nestegg.operators.joins import lookup
 from nestegg.session import materialize, reusable, side_by_side, spread_out
 from nestegg.sources import Source
-from nestegg.sync.control import OUTCOMES, USERS_SOURCE, Loads, SyncResult, run_loads
+from nestegg.sync.control import OUTCOMES, USERS_SOURCE, Loads, SyncResult, read_source, run_loads
 from nestegg.tables import RAW_USERS, Table
 from nestegg.warehouse import Transaction, Warehouse
 
@@ -103,7 +103,7 @@ def ingest_documents(warehouse: Warehouse, documents: DataFrame) -> None:
 
 
 def _load(source: Source, run_time: datetime, transaction: Transaction, watermark: datetime) -> SyncResult:
-    classified = classify_users(source.read(transaction.spark), transaction.read(RAW_USERS))
+    classified = classify_users(read_source(transaction, USERS_SOURCE, source), transaction.read(RAW_USERS))
     # The counters and the upsert must come from the same read of a collection that may be changing.
     decisions = materialize(_decisions(classified, run_time), "user-changes")
     fetched, inserted, updated, unchanged = decisions.agg(

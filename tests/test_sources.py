@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -15,6 +17,7 @@ from nestegg.sources import SchemaDriftError
 from nestegg.sources.config import sources_from_toml
 from nestegg.sources.databases import DocumentStoreSource, JdbcSource, uuid_ranges
 from nestegg.sources.files import JsonLinesSource, ParquetSource, stream_parquet
+from nestegg.sync.control import read_source
 from nestegg.tables import SOURCE_PLANS, SOURCE_TRANSACTIONS, USER_DOCUMENTS, Table
 from tests.rows import document, keyed, may, payment, tuples, write_tables
 
@@ -35,6 +38,7 @@ connections = 4
 properties = { user = "reader", password = "${PASSWORD}" }
 """
 VARIABLES = {"HOST": "db.invalid", "PASSWORD": 'made-up "word"'}
+WIDENED = Table(SOURCE_TRANSACTIONS.name, {**SOURCE_TRANSACTIONS.columns, "channel": "string"}, key=())
 
 
 def test_zoneless_parquet_times_are_read_as_utc(spark, tmp_path):
@@ -44,12 +48,44 @@ def test_zoneless_parquet_times_are_read_as_utc(spark, tmp_path):
 
 
 def test_a_new_column_in_any_parquet_file_is_an_error(spark, tmp_path):
-    widened = Table(SOURCE_TRANSACTIONS.name, {**SOURCE_TRANSACTIONS.columns, "channel": "string"}, key=())
-    write_tables(tmp_path, {SOURCE_TRANSACTIONS: [payment("t1")], widened: [payment("t2", channel="app")]})
+    write_tables(tmp_path, {SOURCE_TRANSACTIONS: [payment("t1")], WIDENED: [payment("t2", channel="app")]})
     with pytest.raises(SchemaDriftError, match="channel"):
         ParquetSource(str(tmp_path / "savingstransaction.parquet"), SOURCE_TRANSACTIONS).read(spark)
 
 
+def back_date(folder: Path) -> None:
+    for file in folder.rglob("*.parquet"):
+        os.utime(file, (may(1).timestamp(),) * 2)
+
+
+def test_a_load_does_not_check_the_files_that_an_earlier_one_has_checked(warehouse, tmp_path):
+    folder = write_tables(tmp_path, {SOURCE_TRANSACTIONS: [payment("t1")]}) / "savingstransaction.parquet"
+    source, (checked,) = ParquetSource(str(folder), SOURCE_TRANSACTIONS), folder.iterdir()
+    back_date(folder)
+    with warehouse.transaction() as transaction:
+        read_source(transaction, "payments", source)
+    # Corrupted on purpose, so that opening the file again would fail.
+    checked.write_bytes(bytes(checked.stat().st_size))
+    back_date(folder)
+    for arriving in ({}, {SOURCE_TRANSACTIONS: [payment("t2")]}):
+        write_tables(tmp_path, arriving)
+        with warehouse.transaction() as transaction:
+            assert len(read_source(transaction, "payments", source).inputFiles()) == 1 + len(arriving)
+
+
+@pytest.mark.parametrize("has_old_time", [False, True])
+def test_a_new_column_is_found_after_a_receipt_whatever_the_time_of_its_file(spark, tmp_path, has_old_time):
+    folder = write_tables(tmp_path, {SOURCE_TRANSACTIONS: [payment("t1")]}) / "savingstransaction.parquet"
+    source = ParquetSource(str(folder), SOURCE_TRANSACTIONS)
+    back_date(folder)
+    _, receipt = source.read_with_receipt(spark, None)
+    write_tables(tmp_path, {WIDENED: [payment("t2", channel="app")]})
+    if has_old_time:
+        back_date(folder)
+    with pytest.raises(SchemaDriftError, match="channel"):
+        source.read_with_receipt(spark, receipt)
+
+
 def test_a_stream_over_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_parquet(spark, str(tmp_path / "mistyped"), SOURCE_TRANSACTIONS)
