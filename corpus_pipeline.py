@@ -8,9 +8,16 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import json
+import logging
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestegg.jvm import Files
 from nestegg.llm.byte_bpe import encode_and_decode
 from nestegg.llm.columns import text_bytes
 from nestegg.llm.decontamination import drop_contaminated
@@ -19,7 +26,9 @@ from nestegg.llm.near_duplicates import drop_near_duplicates
 from nestegg.llm.quality_rules import drop_low_quality
 from nestegg.llm.repeats import cut_repeats
 from nestegg.llm.sketches import Similarity
-from nestegg.session import materialize
+from nestegg.session import materialize, short_lived_results, start_session
+
+log = logging.getLogger(__name__)
 
 NEAR_COPY = Similarity(percent=80, shingle_words=5)
 # Fifty words, even short ones.
@@ -77,3 +86,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but every stage's result stays under ``work_dir``, where a later call takes up the work.
+
+    A stage writes a new folder, which it enters in ``stages.json`` once it is whole. One that was cut off is
+    simply done again, and nothing is overwritten. A ``work_dir`` serves one input, which must not change meanwhile.
+    """
+    files, record = Files(spark), f"{work_dir}/stages.json"
+    source = files.qualified(str(sf_dir))
+    progress = json.loads(files.read_text(record)) if files.exists(record) else {"input": source, "finished": {}}
+    if progress["input"] != source:
+        raise ValueError(f"{work_dir} holds the work on {progress['input']}")
+    docs, finished = read_table(spark, sf_dir, DOCUMENTS), progress["finished"]
+    for name, stage in STAGES:
+        if name not in finished:
+            folder = f"{name}-{uuid.uuid4().hex}"
+            with short_lived_results(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{folder}")
+            finished[name] = folder
+            files.swap_text(record, json.dumps(progress, indent=1))
+        docs = spark.read.parquet(f"{work_dir}/{finished[name]}")
+        log.info("%s: %d documents in %s/%s", name, docs.count(), work_dir, finished[name])
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into training tokens. After a stop, run it again.")
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="a shared folder for the stages' results; the last stage's are the tokens")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_resumably(start_session("corpus pipeline"), options.tables, options.work_dir)
+
+
+if __name__ == "__main__":
+    main()

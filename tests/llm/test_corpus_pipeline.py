@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nestegg.llm.inputs import BENCHMARK, DOCUMENTS, MULTILINGUAL_RANKS, vocabulary_file
@@ -62,3 +63,19 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, folder, name, stage):
 def test_an_empty_table_stays_empty(spark, folder):
     as_documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_run_that_was_cut_off_goes_on_after_its_last_whole_stage(spark, folder, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.filter(F.raise_error("text").isNull())
+
+    as_documents(spark, [(1, "short"), (2, prose(5, 50))]).write.parquet(f"{folder}/documents.parquet")
+    (first, *_, last), work_dir = corpus_pipeline.STAGES, f"{folder}/work"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], failing)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main([folder, work_dir])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], failing), last])
+    tokens = corpus_pipeline.run_resumably(spark, folder, work_dir)
+    assert tokens.select("doc_id", "decodes_to_text").collect() == [(2, True)]
+    with pytest.raises(ValueError, match="holds the work on"):
+        corpus_pipeline.run_resumably(spark, f"{folder}/other", work_dir)
