@@ -20,8 +20,8 @@ from pyspark.sql.types import ArrayType
 from nestegg.operators.joins import PIECES_PER_TASK, has_key_hash, key_hash, left_join
 from nestegg.session import checkpoint, hot_key_rows, is_small, materialize, reusable, shuffle_partitions
 
-# A sample aims at no more than half of this many cuts.
-MAX_CUTS = 16_384
+# A sample aims at no more than half of this many cuts: slices of 1.5 GB in 100 TB, and some 8 MB in the plan.
+MAX_CUTS = 131_072
 SAMPLED_PER_SLICE = 32
 _SLICE = "_slice"
 _POINT = "_point"

@@ -101,6 +101,14 @@ def test_window_functions_run_across_the_slices_of_large_groups(any_session):
     assert keyed(scanned, "id", *functions) == expected
 
 
+def test_one_group_can_be_cut_into_tens_of_thousands_of_slices(strained, monkeypatch):
+    monkeypatch.setattr(windows, "PIECES_PER_TASK", windows.MAX_CUTS)
+    rows = strained.range(20_000 * windows.SAMPLED_PER_SLICE).withColumn("key", F.lit("hot"))
+    groups = windows.OrderedGroups(rows, ["key"], ["id"])
+    assert len(groups._cuts) == 20_000
+    assert groups.scan(rows, place=windows.position()).filter("place = id + 1").count() == rows.count()
+
+
 def test_the_lower_median_is_exact(any_session):
     random, groups = Random(9), defaultdict(list)
     rows = [(key, random.choice([None, 3, random.randint(-500, 500)])) for key in skewed_keys(1_500)]
