@@ -50,7 +50,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The kept document of each group, unchanged. Of rows that are equal in id and text, one stays."""
     key = unused_name(docs, ROW_KEY)
     kept = near_duplicate_groups(docs, similarity).filter("kept").select(F.col(ROW_KEY).alias(key))
-    return matching(docs.withColumn(key, row_key()).dropDuplicates([key]), kept, [key]).drop(key)
+    keyed = docs.withColumn(key, row_key())
+    # Collapsing repeated rows sorts all texts on both sides of the shuffle. The keys tell whether there are any.
+    if not kept.groupBy(key).count().filter(F.col("count") > 1).isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    return matching(keyed, kept.hint("shuffle_hash"), [key]).drop(key)
 
 
 def _label_rows(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from nestegg.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from nestegg.llm.sketches import Member, Similarity, link_block
+from tests.compare import physical_plan
 from tests.llm import brute_force
 from tests.llm.samples import bag, documents, edited, odd_rows, prose, with_clashing_columns
 
@@ -85,5 +86,11 @@ def test_one_document_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text") == Counter([rows[1], (3, None), (None, "alone")])
 
 
+def test_texts_are_not_sorted_unless_rows_repeat(strained):
+    kept = drop_near_duplicates(documents(strained, [(1, prose(1, 30)), (2, prose(1, 30)), (3, None)]))
+    assert "Sort" not in physical_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
