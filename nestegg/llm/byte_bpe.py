@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import base64
 import unicodedata
-from array import array
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cache, lru_cache, partial
 from itertools import pairwise
 from math import inf
@@ -32,25 +31,23 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from nestegg.llm.columns import text_bytes
-from nestegg.llm.tasks import WordMemo, with_batch_results
+from nestegg.llm.tasks import BatchMemo, with_batch_results
 
 # The words within which the public byte-level rank files were trained to merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 600_000
-WORDS_PER_REMEMBERED_PAIR = 4
+# What a worker remembers saves time and never changes a result: about a million words, and 15 MB of pairs.
+REMEMBERED_BYTES = 32 * 2**20
+REMEMBERED_PAIRS = 100_000
 
 
-def encode_texts(
-    docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
-) -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``: the ranks of each whole text, every match of ``pattern`` encoded by itself.
 
     ``rank_file`` has one base64 token and its rank per line. It is read here and travels with the job.
     A null or empty text has no tokens, special strings are ordinary text, and bytes that are not UTF-8
     count as U+FFFD. Rows are independent, so repeated ones get equal results and nothing is shuffled.
-    A worker spends about 200 bytes on each of its ``remembered_words``, which save time and never change a result.
     """
-    encode = partial(_encode_batch, Path(rank_file).read_bytes(), pattern, remembered_words)
+    encode = partial(_encode_batch, Path(rank_file).read_bytes(), pattern)
     return with_batch_results(docs, lambda texts: [encode(texts)], text_bytes(), "token_ids array<int>")
 
 
@@ -60,14 +57,12 @@ def decode_tokens(encoded: DataFrame, rank_file: PathLike | str) -> DataFrame:
     return with_batch_results(encoded, lambda lists: [decode(lists)], ids, "decoded binary")
 
 
-def encode_and_decode(
-    docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
-) -> DataFrame:
+def encode_and_decode(docs: DataFrame, rank_file: PathLike | str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``decode_tokens`` of ``encode_texts``, with one Python worker for each task instead of two."""
     content = Path(rank_file).read_bytes()
 
     def round_trip(texts: pa.BinaryArray) -> list[pa.Array]:
-        lists = _encode_batch(content, pattern, remembered_words, texts)
+        lists = _encode_batch(content, pattern, texts)
         return [lists, _decode_batch(content, lists)]
 
     return with_batch_results(docs, round_trip, text_bytes(), "token_ids array<int>, decoded binary")
@@ -81,9 +76,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BacktrackingEncoder:
     """Encodes texts by one vocabulary, which must have a token for each single byte."""
 
-    def __init__(
-        self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
-    ):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         if any(chr(byte) not in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -93,13 +86,19 @@ class BacktrackingEncoder:
         self._automaton.make_automaton()
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
         self._merge_steps = cache(self._replay_merges)
-        self._compatible = lru_cache(remembered_words // WORDS_PER_REMEMBERED_PAIR)(self._stay_apart)
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         self._pattern = regex.compile(pattern)
         self._native_pattern = Split(Regex(pattern), "removed", invert=True)
-        self._packed_ids = WordMemo(self._pack, remembered_words)
+        self._ids_of_words = BatchMemo(self._ids, pa.list_(pa.int32()), REMEMBERED_BYTES)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._split(text))), np.int32)
+        return self.encode_all([text]).flatten().to_numpy()
+
+    def encode_all(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text. A word is encoded once, however often the texts have it."""
+        words = [pa.array([], pa.string()), *(pa.array(self._split(text), pa.string()) for text in texts)]
+        by_word = self._ids_of_words(pa.concat_arrays(words))
+        return pa.ListArray.from_arrays(by_word.offsets.take(np.cumsum(list(map(len, words)))), by_word.values)
 
     def _split(self, text: str) -> list[str]:
         """``regex`` is the faster, but knows letters that are newer than the Unicode tables of common tokenizers."""
@@ -107,11 +106,11 @@ class BacktrackingEncoder:
             return self._pattern.findall(text)
         return [word for word, _ in self._native_pattern.pre_tokenize_str(text)]
 
-    def _pack(self, match: str) -> bytes:
+    def _ids(self, match: str) -> list[int]:
         word = match.encode().decode("latin-1")
         # A word that is a token stays whole, even if no merges lead to it.
         tokens = [word] if word in self._ranks else self._tokens(word)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+        return list(map(self._ranks.__getitem__, tokens))
 
     def _tokens(self, word: str) -> list[str]:
         longest = [""] * (len(word) + 1)
@@ -166,9 +165,11 @@ class BacktrackingEncoder:
         return [*steps, (token, token, inf)] if len(parts) == 1 else []
 
 
-def _encode_batch(content: bytes, pattern: str, remembered_words: int, texts: pa.BinaryArray) -> pa.ListArray:
-    encode = _encoder(content, pattern, remembered_words).encode
-    return pa.array([encode(text.decode(errors="replace")) for text in texts.to_pylist()], pa.list_(pa.int32()))
+def _encode_batch(content: bytes, pattern: str, texts: pa.BinaryArray) -> pa.ListArray:
+    lists = _encoder(content, pattern).encode_all(text.decode(errors="replace") for text in texts.to_pylist())
+    # Arrow would otherwise hold on to the batch's hash tables, which are larger than all that is remembered.
+    pa.default_memory_pool().release_unused()
+    return lists
 
 
 def _decode_batch(content: bytes, lists: pa.ListArray) -> pa.BinaryArray:
@@ -178,9 +179,9 @@ def _decode_batch(content: bytes, lists: pa.ListArray) -> pa.BinaryArray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes, pattern: str, remembered_words: int) -> BacktrackingEncoder:
+def _encoder(content: bytes, pattern: str) -> BacktrackingEncoder:
     """A worker keeps its encoder, with all that it remembers, from task to task."""
-    return BacktrackingEncoder(parse_ranks(content), pattern, remembered_words)
+    return BacktrackingEncoder(parse_ranks(content), pattern)
 
 
 @lru_cache(maxsize=1)

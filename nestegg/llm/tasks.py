@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from itertools import chain, groupby, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -102,6 +103,40 @@ class WordMemo(dict):
         return result
 
 
+class BatchMemo:
+    """``memo(words)`` is ``function`` of each word. Held in Arrow, a word takes a fifth of what it does in a dict.
+
+    Beyond ``max_bytes``, the newest words are forgotten: frequent ones tend to have been seen early.
+    """
+
+    def __init__(self, function: Callable[[str], object], result_type: pa.DataType, max_bytes: int):
+        self._function, self._max_bytes = function, max_bytes
+        self._schema = pa.schema({"word": pa.string(), "result": result_type})
+        self._known: list[pa.RecordBatch] = []
+
+    def __call__(self, words: pa.StringArray) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct, known = coded.dictionary, pa.Table.from_batches(self._known, self._schema)
+        met = known.filter(pc.is_in(known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, met["word"])))
+        learned = pa.record_batch([new, list(map(self._function, new.to_pylist()))], schema=self._schema)
+        self._remember(learned)
+        results = pa.concat_batches([*met.to_batches(), learned])
+        return results["result"].take(pc.index_in(distinct, results["word"]).take(coded.indices))
+
+    def _remember(self, learned: pa.RecordBatch) -> None:
+        if self._known and self._known[-1].num_rows < ROWS_PER_BATCH:
+            learned = pa.concat_batches([self._known.pop(), learned])
+        self._known.append(learned)
+        if self.nbytes > self._max_bytes:
+            while self.nbytes > self._max_bytes // 2:
+                self._known.pop()
+
+    @property
+    def nbytes(self) -> int:
+        return sum(batch.get_total_buffer_size() for batch in self._known)
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     set_defaults(spark, WORKER_SETTINGS)
     ship_package(spark)

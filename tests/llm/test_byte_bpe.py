@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nestegg.llm.byte_bpe import BacktrackingEncoder, decode_tokens, encode_and_decode, encode_texts, parse_ranks
 from nestegg.llm.inputs import MULTILINGUAL_RANKS, vocabulary_file
+from nestegg.llm.tasks import BatchMemo
 from tests.llm.brute_force import library_encoding
 from tests.llm.samples import bag, documents, frame, odd_rows, with_clashing_columns
 
@@ -56,6 +58,16 @@ def test_one_very_long_word_takes_linear_time(encoders):
     assert own.encode(word).tolist() == library.encode_ordinary(word)
 
 
+def test_remembered_words_are_computed_once_and_stay_within_their_bytes():
+    asked = []
+    memo = BatchMemo(lambda word: asked.append(word) or len(word), pa.int32(), max_bytes=60_000)
+    for first in range(0, 20_000, 2_000):
+        words = ["common", *map(str, range(first, first + 2_000)), "x" * 5 * first, "common"]
+        assert memo(pa.array(words)).to_pylist() == list(map(len, words))
+        assert memo.nbytes <= 60_000
+    assert asked.count("common") == 1 and len(memo(pa.array([], pa.string()))) == 0
+
+
 def test_a_vocabulary_without_every_byte_is_refused():
     with pytest.raises(ValueError, match="256 bytes"):
         BacktrackingEncoder({b"a": 0})
