@@ -8,7 +8,7 @@ can forge a turn, and ordinary text is never touched.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestegg.llm.columns import SPANS, text_or_empty
-from nestegg.llm.tasks import chunks, map_groups
-from nestegg.operators.frames import named
+from nestegg.llm.tasks import chunks, map_groups, with_results
+from nestegg.operators.frames import named, present
+from nestegg.operators.joins import lookup
+from nestegg.session import materialize
 
 TURNS_PER_ROW = 1_024
 
+_FIGURES = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+
 
 class ChatSyntaxError(ValueError):
     """A text is not a sequence of well-formed turns."""
@@ -118,54 +122,78 @@ def format_chats(
     loss_roles: Collection[str] = ("assistant",),
     turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, text) into (conv_id, section, part, formatted, loss_spans, n_escaped).
+    """Turn (conv_id, turn, role, text) into (conv_id, section, part, is_whole, formatted, loss_spans, n_escaped).
 
     ``loss_spans`` are the code points of ``formatted`` that hold the texts of the ``loss_roles``. Rows go by
     ``turn`` with nulls last, and ties by role and text; a repeated row is a further turn. A null role or text is
     empty, a text of any length stays whole, and rows without ``conv_id`` are one conversation. Other columns
     are ignored.
 
-    A conversation is normally one row. So that none outgrows a task, each range of ``turns_per_row`` turn
-    numbers is a ``section`` (null for null turns) that is rendered apart, in parts of at most that many turns.
-    In that order, the rows add up to the whole text.
+    A conversation is normally one row, which ``is_whole``. So that none outgrows a task, each range of
+    ``turns_per_row`` turn numbers is a ``section`` (null for null turns) that is rendered apart, in parts of at
+    most that many turns. In that order, the rows add up to the whole text.
     """
 
     def render(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        conv_id, section, is_whole = key
         for part, turns in enumerate(chunks(((role, text) for _, role, text in rows), turns_per_row)):
             formatted, parsed, n_escaped = template.render(turns)
             loss_spans = [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
-            yield *key, part, formatted, loss_spans, n_escaped
+            yield conv_id, section, part, is_whole, formatted, loss_spans, n_escaped
 
     content = {name: F.make_valid_utf8(text_or_empty(name)) for name in ("role", "text")}
     turns = conversations.select("conv_id", "turn", *named(**content, section=F.floor(F.col("turn") / turns_per_row)))
-    schema = _with_id(turns, f"section bigint, part int, formatted string, loss_spans {SPANS}, n_escaped int")
-    return map_groups(turns, ["conv_id", "section"], render, schema, order=["turn", "role", "text"])
+    schema = f"section bigint, part int, is_whole boolean, formatted string, loss_spans {SPANS}, n_escaped int"
+    keys, order = ["conv_id", "section", "is_whole"], ["turn", "role", "text"]
+    return map_groups(_with_is_whole(turns, turns_per_row), keys, render, _with_id(turns, schema), order)
 
 
 def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read the output of ``format_chats`` back: one row of counts and digests for each conversation.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss spans. A digest needs its input in order, so the
-    rows of a conversation pass through one task, one at a time.
+    ``loss_sha256`` cover the unescaped text under the loss spans. A whole conversation is read where it lies.
+    A digest needs its input in order, so the rows of any other pass through one task, one at a time.
     """
 
-    def audit(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-        turns_digest, loss_digest = sha256(), sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, _, text, loss_spans in rows:
-            turns = template.parse(text)
-            learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in loss_spans)
-            turns_digest.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
-            loss_digest.update(learned.encode())
-            n_turns += len(turns)
-            loss_chars += len(learned)
-            formatted_chars += len(text)
-        yield *key, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
-
-    parts = formatted.select("conv_id", "section", "part", "formatted", "loss_spans")
-    figures = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return map_groups(parts, ["conv_id"], audit, _with_id(parts, figures), [F.asc_nulls_last("section"), "part"])
+    def audit_whole(row: dict | None) -> tuple | None:
+        return row and _figures([row], template)
+
+    def audit_parts(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+        yield *key, *_figures((row for _, _, row in rows), template)
+
+    content, is_whole = F.struct("formatted", "loss_spans"), F.col("is_whole")
+    sides = named(whole=F.when(is_whole, content), unread=F.when(~is_whole, content))
+    read = with_results(formatted.select("conv_id", "section", "part", *sides), audit_whole, F.col("whole"), _FIGURES)
+    stored = materialize(read.drop("whole"), "audits")
+    parts = stored.filter(present("unread")).select("conv_id", "section", "part", "unread")
+    order = [F.asc_nulls_last("section"), "part"]
+    pieced = map_groups(parts, ["conv_id"], audit_parts, _with_id(parts, _FIGURES), order)
+    return pieced.union(stored.filter(~present("unread")).select(*pieced.columns))
+
+
+def _with_is_whole(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add whether a turn's conversation fits one row. Those that do not are found without reading any text."""
+    fits = (F.count("*") <= turns_per_row) & (F.count_distinct(F.struct("section")) == 1)
+    # As text, a null id can be joined like any other.
+    keyed = turns.withColumn("key", F.to_json(F.struct("conv_id")))
+    split = materialize(keyed.groupBy("key").agg(fits.alias("is_whole")).filter(~F.col("is_whole")), "split-chats")
+    return lookup(keyed, split, "key").drop("key").fillna({"is_whole": True})
+
+
+def _figures(rows: Iterable[dict], template: ChatTemplate) -> tuple[int, str, int, str, int]:
+    turns_digest, loss_digest = sha256(), sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for row in rows:
+        text = row["formatted"]
+        turns = template.parse(text)
+        learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in row["loss_spans"])
+        turns_digest.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
+        loss_digest.update(learned.encode())
+        n_turns += len(turns)
+        loss_chars += len(learned)
+        formatted_chars += len(text)
+    return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
 
 def _with_id(rows: DataFrame, schema: str) -> str:

@@ -77,5 +77,12 @@ def test_odd_rows_are_read_back_in_their_order(spark, turns_per_row):
     assert bag(audit_chats(formatted)) == Counter(map(audit, (1, 2, None)))
 
 
+def test_a_row_is_whole_exactly_if_its_conversation_has_no_other(any_session):
+    turns = {1: [0, 1], 2: [None, None], 3: [1, 2], 4: [0, 0, 0], 5: [0, None], None: [0, 7]}
+    rows = frame(any_session, CONVERSATIONS.ddl, [(key, turn, "user", "hi") for key in turns for turn in turns[key]])
+    expected = [(1, True), (2, True), *[(key, False) for key in (3, 4, 5, None)] * 2]
+    assert bag(format_chats(rows, turns_per_row=2), "conv_id", "is_whole") == Counter(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert audit_chats(format_chats(frame(spark, CONVERSATIONS.ddl, []))).collect() == []
