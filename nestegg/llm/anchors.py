@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_digest
 
 from nestegg.llm.ngrams import SPREAD
 
@@ -25,6 +25,7 @@ GRAM_BYTES = 8
 WINDOWS_PER_SLICE = 2**18
 POSITION_MASK = np.uint64(2**24 - 1)
 NARROWING = 6
+WORD_CODE_BYTES = 4
 
 
 class Piece(NamedTuple):
@@ -102,6 +103,20 @@ class Anchoring:
             yield from zip(bounds.tolist(), anchors.tolist(), (bounds[1:] + self.window - 1).tolist())
 
 
+class WordAnchoring(Anchoring):
+    """Works on a text's word codes, so that a window holds a fixed number of words however long they are."""
+
+    def cores(self, text: bytes) -> list[int]:
+        return super().cores(_word_codes(text))
+
+    def pieces(self, text: bytes, cores: Set[int]) -> Iterator[Piece]:
+        return super().pieces(_word_codes(text), cores)
+
+
+def _word_codes(text: bytes) -> bytes:
+    return b"".join(map(xxh32_digest, text.split()))
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

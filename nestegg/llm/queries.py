@@ -33,6 +33,7 @@ from nestegg.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from nestegg.session import scratch_folder
 
 CONTEXT_TOKENS = 2_048
+MIN_PASSAGE_WORDS = 51
 NEAR_COPY = Similarity(percent=85)
 TRAINING_SHARDS = 64
 URL_RULES = ((BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/"))
@@ -62,14 +63,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, the bytes that lie in repeats of 400 or more, and a digest of the rest."""
+    """For each document, the bytes that lie in repeats of 400 or more, and a digest of the rest.
+
+    ``n_repeated_words`` counts the words in repeats of over 50 words, including those with too few bytes to be removed.
+    """
     spans = F.col("repeated_bytes")
-    return find_repeats(read_documents(spark, folder)).select(
+    return find_repeats(read_documents(spark, folder), min_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(bytes_outside(spans), 256).alias("kept_sha256"),
+        total_length(F.col("repeated_words")).alias("n_repeated_words"),
     )
 
 

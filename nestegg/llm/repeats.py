@@ -9,6 +9,8 @@ Only the suffixes at anchors are sorted (see ``anchors``), about one in a hundre
 
 Where too many different pieces have one core, as at the edges of boilerplate, they are split into pieces
 with longer cores until every part is small. Hashes only decide which pieces meet; bytes decide what goes.
+
+Passages of a given number of words are found by the same steps, over a four-byte code for each word.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestegg.llm.anchors import GRAM_BYTES, WINDOWS_PER_SLICE, Anchoring, Piece
+from nestegg.llm.anchors import GRAM_BYTES, WINDOWS_PER_SLICE, WORD_CODE_BYTES, Anchoring, Piece, WordAnchoring
 from nestegg.llm.columns import (
     ROW_KEY,
     SPANS,
@@ -49,7 +51,10 @@ _PIECES = f"{ROW_KEY} binary, core bigint, anchor int, content binary, start int
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, max_pieces_per_core: int = MAX_PIECES_PER_CORE
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    max_pieces_per_core: int = MAX_PIECES_PER_CORE,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeated_bytes``: the maximal runs covered by strings of ``min_bytes`` that also start elsewhere.
 
@@ -57,13 +62,22 @@ def find_repeats(
     crosses texts. Every occurrence counts, the first too, so ties need no breaking. A repeated row is a copy
     like any other, and ids may be null or shared. Long texts are searched whole, a slice at a time.
     ``max_pieces_per_core`` bounds the memory of a sort and never changes the result.
+
+    A passage of many short words can stay under ``min_bytes``. With ``min_words``, also add ``repeated_words``:
+    the maximal runs of word positions covered by that many consecutive words that also start elsewhere.
+    Any ASCII white space separates words. They are compared by 32-bit hashes, so no repeat is missed, and two
+    different words pass as equal with a chance of one in four billion.
     """
     if not 2 * GRAM_BYTES <= min_bytes <= WINDOWS_PER_SLICE:
         raise ValueError(f"min_bytes must be between {2 * GRAM_BYTES} and {WINDOWS_PER_SLICE}")
-    texts = docs.select(row_key().alias(ROW_KEY), text_bytes().alias("text")).filter(F.length("text") >= min_bytes)
-    job = partial(_repeated_spans, texts, Anchoring(min_bytes, min_bytes // 2), max_pieces_per_core)
-    found = with_findings(docs, materialize_steps(prepare(docs.sparkSession), "repeats", job))
-    return found.withColumn("repeated_bytes", F.coalesce("repeated_bytes", F.array().cast(SPANS)))
+    fewest_words, most_words = 2 * GRAM_BYTES // WORD_CODE_BYTES, WINDOWS_PER_SLICE // WORD_CODE_BYTES
+    if min_words is not None and not fewest_words <= min_words <= most_words:
+        raise ValueError(f"min_words must be between {fewest_words} and {most_words}")
+    findings = _search(docs, min_bytes, Anchoring(min_bytes, min_bytes // 2), max_pieces_per_core)
+    if min_words is not None:
+        findings = findings.join(_repeated_words(docs, min_words, max_pieces_per_core), ROW_KEY, "full")
+    or_empty = {name: F.coalesce(name, F.array().cast(SPANS)) for name in findings.drop(ROW_KEY).columns}
+    return with_findings(docs, findings).withColumns(or_empty)
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -74,6 +88,21 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame
     return originals_without(find_repeats(with_original(docs), min_bytes), F.col("repeated_bytes"))
 
 
+def _repeated_words(docs: DataFrame, min_words: int, max_pieces_per_core: int) -> DataFrame:
+    def whole_words(codes: Column) -> Column:
+        return span(F.ceil(codes["start"] / WORD_CODE_BYTES), F.floor(codes["end"] / WORD_CODE_BYTES))
+
+    window = min_words * WORD_CODE_BYTES
+    found = _search(docs, 2 * min_words - 1, WordAnchoring(window, window // 2), max_pieces_per_core)
+    return found.select(ROW_KEY, F.transform("repeated_bytes", whole_words).cast(SPANS).alias("repeated_words"))
+
+
+def _search(docs: DataFrame, min_text_bytes: int, anchoring: Anchoring, max_pieces_per_core: int) -> DataFrame:
+    texts = docs.select(row_key().alias(ROW_KEY), text_bytes().alias("text")).filter(F.length("text") >= min_text_bytes)
+    job = partial(_repeated_spans, texts, anchoring, max_pieces_per_core)
+    return materialize_steps(prepare(docs.sparkSession), "repeats", job)
+
+
 def _repeated_spans(texts: DataFrame, anchoring: Anchoring, max_pieces_per_core: int) -> DataFrame:
     pieces = _split_crowded(_pieces_with_shared_cores(texts, anchoring), anchoring, max_pieces_per_core)
     copies = F.sum(F.when(F.col("last_start") > F.col("start"), 2).otherwise(1))

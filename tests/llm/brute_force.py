@@ -73,6 +73,13 @@ def repeated_runs(texts: Sequence[str | None], width: int) -> list[tuple]:
     return results
 
 
+def repeated_word_runs(texts: Sequence[str | None], width: int) -> list[tuple]:
+    listed = [windows(re.findall(r"[^\x20\x09-\x0D]+", text or ""), width) for text in texts]
+    counts = Counter(window for own in listed for window in own)
+    starts = ([at for at, window in enumerate(own) if counts[window] > 1] for own in listed)
+    return [runs({at + step for at in own for step in range(width)}) for own in starts]
+
+
 def without_runs(text: str | None, spans: Sequence[tuple[int, int]]) -> bytes:
     data = bytearray((text or "").encode())
     for start, end in reversed(spans):

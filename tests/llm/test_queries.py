@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nestegg.catalog import equivalent_sql
@@ -14,7 +15,7 @@ from nestegg.llm.inputs import MULTILINGUAL_RANKS, WORD_TOKENIZER, vocabulary_fi
 from tests.compare import assert_same_result, physical_plan, run_sql
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
-from tests.llm.samples import bag, stored_rows
+from tests.llm.samples import bag, documents, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -43,14 +44,27 @@ def test_benchmark_contamination(spark, folder, texts):
 
 
 def test_repeated_passages(spark, folder, texts):
-    def figures(key, runs):
+    def figures(key, runs, word_runs):
         size, rest = len(texts[key].encode()), brute_force.without_runs(texts[key], runs)
-        return key, size, size - len(rest), len(runs), digest(rest)
+        return key, size, size - len(rest), len(runs), digest(rest), sum(end - start for start, end in word_runs)
 
-    expected = map(figures, texts, brute_force.repeated_runs(texts.values(), 400))
+    by_words = brute_force.repeated_word_runs(texts.values(), 51)
+    expected = map(figures, texts, brute_force.repeated_runs(texts.values(), 400), by_words)
     assert bag(queries.repeated_passages(spark, folder)) == Counter(expected)
 
 
+def test_a_repeat_of_51_short_words_is_reported_but_not_removed(spark, tmp_path):
+    # The texts are made up for the test.
+    long_enough, too_short = (" ".join(f"{letter}{at}" for at in range(n)) for letter, n in (("a", 51), ("b", 50)))
+    made_up = [f"one {long_enough} two", f"three {long_enough}", f"four {too_short} five", f"six {too_short} seven"]
+    docs = documents(spark, enumerate(made_up))
+    docs = docs.withColumns({"lang": F.lit("en"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.repeated_passages(spark, tmp_path)) == Counter(
+        (key, len(text), 0, 0, digest(text), 51 * (long_enough in text)) for key, text in enumerate(made_up)
+    )
+
+
 def test_page_languages_are_those_in_the_paths(spark, folder):
     in_path = {key: url.split("/")[3] for key, url in stored_rows(folder, "pages", "page_id", "url")}
     found = queries.page_languages(spark, folder).collect()

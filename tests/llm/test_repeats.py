@@ -94,6 +94,28 @@ def test_the_edges_of_boilerplate_are_split_until_no_sort_gets_many(strained, mo
     assert results[0] <= 10
 
 
+def test_repeats_by_words_are_found_beside_those_by_bytes(strained):
+    short_words = [f"w{at}" for at in range(51)]
+    rows = [
+        (1, " ".join(short_words)),
+        (2, "before\t" + " \r\n".join(short_words) + "\vafter"),
+        (3, " ".join(["other", *short_words[1:], "words"])),
+        (4, "\N{NO-BREAK SPACE}".join(short_words)),
+        (5, f"{prose(5, 51)} | {prose(5, 51)}"),
+        *[(6, " ".join(chr(33 + at) for at in range(51)))] * 2,
+        *[(10 + seed, edited(prose(8, 600), seed, 5)) for seed in range(6)],
+        *odd_rows(),
+    ]
+    docs = with_clashing_columns(documents(strained, rows), "repeated_bytes", "repeated_words")
+    found = find_repeats(docs, max_pieces_per_core=3, min_words=51)
+    assert found.columns == docs.columns
+    texts = [text for _, text in rows]
+    by_bytes, by_words = brute_force.repeated_runs(texts, 400), brute_force.repeated_word_runs(texts, 51)
+    assert by_words[:6] == [((0, 51),), ((1, 52),), (), (), ((0, 51), (52, 103)), ((0, 51),)]
+    expected = Counter((*row, *runs) for row, *runs in zip(rows, by_bytes, by_words))
+    assert bag(found, "doc_id", "text", "repeated_bytes", "repeated_words") == expected
+
+
 def test_cutting_leaves_whole_characters(spark):
     passage = prose(1, 100)
     # The characters on each side differ between the texts in one byte only.
@@ -111,3 +133,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_a_length_too_short_to_anchor_is_refused(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         find_repeats(documents(spark, []), 15)
+
+
+def test_too_few_words_to_anchor_are_refused(spark):
+    with pytest.raises(ValueError, match="min_words"):
+        find_repeats(documents(spark, []), min_words=3)
